@@ -1,3 +1,7 @@
 """A PySpark warehouse for token transfers that leave a blockchain over bridges."""
 
+import logging
+
 __version__ = "0.1.0"
+
+logging.getLogger(__name__).addHandler(logging.NullHandler())

@@ -9,10 +9,11 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spanledger.operators.joins import join_lookup
-from spanledger.sources.workspace import new_folder, scratch_folder, stage
+from spanledger.operators.joins import Salt, join_lookup
+from spanledger.operators.sizing import settle
+from spanledger.sources.workspace import scratch_folder, stage, staging_folder
 
-# PageRank steps run as one Spark job before progress is written and convergence is tested.
+# This many PageRank steps run as one query before progress is written and convergence is tested.
 STEPS_PER_STAGE = 6
 
 
@@ -21,26 +22,26 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Directions are ignored, and an edge from a node to itself just introduces the node.
 
-    This is randomised contraction (Bögeholz, Brand and Todor, 2020). In each step every node takes the name
-    of the neighbour, or itself, that hashes lowest, and nodes with equal names merge. The graph shrinks by a
-    constant factor whatever its shape, so even one long path needs only logarithmically many steps.
+    This is randomised contraction (Bögeholz, Brand and Todor, 2020). In each step every node points to the
+    neighbour, or itself, that hashes lowest, and takes the name of the node three pointers on. Nodes with
+    equal names merge. The graph shrinks by a constant factor whatever its shape, so even one long path needs
+    only logarithmically many steps.
     """
-    spark = edges.sparkSession
-    with scratch_folder(spark) as folder:
-        graph = stage(_undirected(edges), folder)
+    result_folder = staging_folder(edges.sparkSession)
+    with scratch_folder(edges.sparkSession):
+        graph = stage(_undirected(edges))
         renamings = []
-        for step in count():
-            ends = graph.select(F.explode(F.array("source", "target")).alias("node"), _lower_end(step).alias("end"))
-            names = ends.groupBy("node").agg(F.min_by("end", _priority(F.col("end"), step)).alias("component"))
-            renamings.append(stage(names, folder))
-            merged = _renamed(_renamed(_without_loops(graph), "source", renamings[-1]), "target", renamings[-1], graph)
-            graph = stage(_undirected(_without_loops(merged)), folder)
-            if graph.isEmpty():
-                break
+        while not renamings or not graph.isEmpty():
+            choices = stage(_lowest_neighbours(graph, seed=len(renamings)))
+            names = settle(_renamed(_renamed(choices, "component", choices), "component", choices))
+            merged = _renamed(_renamed(_without_loops(graph), "source", names), "target", names, like=graph)
+            graph = stage(_undirected(_without_loops(merged)))
+            renamings.append(names)
+        # Later renamings are smaller, so composing them from the last keeps every join but one small.
         components = renamings.pop()
         while renamings:
-            components = _composed(renamings.pop(), components, len(renamings))
-        return stage(components, new_folder(spark, "stage"))
+            components = _renamed(renamings.pop(), "component", components)
+        return stage(components, result_folder)
 
 
 def _undirected(edges: DataFrame) -> DataFrame:
@@ -49,28 +50,23 @@ def _undirected(edges: DataFrame) -> DataFrame:
 
 
 def _without_loops(edges: DataFrame) -> DataFrame:
-    return edges.where(F.col("source") != F.col("target"))
-
+    return edges.where("source != target")
 
-def _priority(node: Column, step: int) -> Column:
-    return F.struct(F.xxhash64(node, F.lit(step)).alias("hash"), node.alias("node"))
 
+def _lowest_neighbours(graph: DataFrame, seed: int) -> DataFrame:
+    def ranked(end: str) -> Column:
+        return F.struct(F.xxhash64(end, F.lit(seed)).alias("hash"), F.col(end).alias("name"))
 
-def _lower_end(step: int) -> Column:
-    source, target = F.col("source"), F.col("target")
-    return F.when(_priority(source, step) < _priority(target, step), source).otherwise(target)
+    lower_end = F.least(ranked("source"), ranked("target"))
+    offers = graph.select(F.explode(F.array("source", "target")).alias("node"), lower_end.alias("offer"))
+    return offers.groupBy("node").agg(F.min("offer")["name"].alias("component"))
 
 
 def _renamed(rows: DataFrame, column: str, names: DataFrame, like: DataFrame | None = None) -> DataFrame:
-    lookup = names.select(F.col("node").alias(column), F.col("component").alias("_name"))
-    named = join_lookup(rows, lookup, [column], like=like)
+    named = join_lookup(rows, names.toDF(column, "_name"), [column], like=like)
     return named.withColumn(column, F.coalesce("_name", column)).drop("_name")
 
 
-def _composed(earlier: DataFrame, later: DataFrame, step: int) -> DataFrame:
-    return _renamed(earlier, "component", later)
-
-
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
     """Weighted PageRank: each ``node`` with its ``score``, ``in_degree`` and ``out_degree``.
 
@@ -82,32 +78,19 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3)
     is proportional to all it ever held. Once no node receives more than t units in a step, what is still to
     come is at most t times each node's final total, which is why the bound holds for every node.
     """
-    spark = edges.sparkSession
-    with scratch_folder(spark) as folder:
-        edges = stage(edges, folder)
-        nodes = stage(_degrees(edges), folder)
-        senders = nodes.where(F.col("out_degree") > 0)
-        shares = join_lookup(edges, senders.select(F.col("node").alias("source"), "out_weight"), ["source"], "inner")
-        links = shares.select("source", "target", (damping * F.col("weight") / F.col("out_weight")).alias("share"))
-        links = stage(links, folder)
-
-        # Nodes that pass nothing on cannot affect the others, so they wait until the end. A link without a
-        # share from each node to itself carries its total along.
-        inner = join_lookup(links, senders.select(F.col("node").alias("target")), ["target"], "left_semi")
-        loops = senders.select(F.col("node").alias("source"), F.col("node").alias("target"))
-        circuit = stage(inner.unionByName(loops, allowMissingColumns=True), folder)
-        state = senders.select(F.col("node").alias("source"), F.lit(1.0).alias("held"), F.lit(1.0).alias("fresh"))
-        while not state.where(F.col("fresh") > tolerance).isEmpty():
-            for _ in range(STEPS_PER_STAGE):
-                received = F.coalesce(F.sum(F.col("fresh") * F.col("share")), F.lit(0.0))
-                kept = F.sum(F.when(F.col("share").isNull(), F.col("held")))
-                state = circuit.join(state, "source").groupBy(F.col("target").alias("source")).agg((kept + received).alias("held"), received.alias("fresh"))
-            state = stage(state, folder)
-
-        flows = join_lookup(links, state, ["source"], "inner").groupBy(F.col("target").alias("node"))
+    result_folder = staging_folder(edges.sparkSession)
+    with scratch_folder(edges.sparkSession):
+        edges = stage(edges)
+        nodes = stage(_degrees(edges))
+        senders = nodes.where("out_degree > 0").select(F.col("node").alias("source"), "out_weight")
+        share = (damping * F.col("weight") / F.col("out_weight")).alias("share")
+        links = stage(join_lookup(edges, senders, ["source"], "inner").select("source", "target", share))
+
+        # Nodes that pass nothing on cannot affect the others, so they get their due only at the end.
+        sent = _circulate(links, senders.select("source"), damping, tolerance / (1 + tolerance))
+        flows = join_lookup(links, sent, ["source"], "inner").groupBy(F.col("target").alias("node"))
         inflow = flows.agg(F.sum(F.col("held") * F.col("share")).alias("inflow"))
-        held = nodes.join(inflow, "node", "left").withColumn("held", 1 + F.coalesce("inflow", F.lit(0.0)))
-        totals = stage(held, new_folder(spark, "stage"))
+        totals = stage(nodes.join(inflow, "node", "left").withColumn("held", 1 + F.zeroifnull("inflow")), result_folder)
     overall = totals.agg(F.sum("held")).first()[0]
     return totals.select("node", (F.col("held") / overall).alias("score"), "in_degree", "out_degree")
 
@@ -122,33 +105,68 @@ def _degrees(edges: DataFrame) -> DataFrame:
     )
 
 
+def _circulate(links: DataFrame, senders: DataFrame, damping: float, negligible: float) -> DataFrame:
+    """Pass units among the senders until none receives more than is negligible; ``held`` is each one's total."""
+    among_senders = join_lookup(links, senders.toDF("target"), ["target"], "left_semi")
+    # A link without a share from each node to itself carries its total along, which saves a join per step.
+    circuit = stage(among_senders.unionByName(senders.withColumn("target", F.col("source")), allowMissingColumns=True))
+    salt = Salt(circuit, ["source"])
+    dealt = salt.deal(circuit.where(F.col("target").isNotNull()))
+    received = F.zeroifnull(F.sum(F.col("fresh") * F.col("share")))
+    kept = F.sum(F.when(F.col("share").isNull(), F.col("held")))
+    receiver, totals = F.col("target").alias("source"), [(kept + received).alias("held"), received.alias("fresh")]
+
+    state, largest = senders.withColumns({"held": F.lit(1.0), "fresh": F.lit(1.0)}), 1.0
+    while largest > negligible:
+        before = state
+        for _ in range(STEPS_PER_STAGE):
+            # A merge join keeps the partitioning of the step before and shuffles the links once per query.
+            flows = dealt.join(salt.copy(state).hint("merge"), ["source", *salt.columns])
+            state = flows.groupBy(receiver).agg(*totals)
+        state, largest = _extrapolated(before, state, damping**STEPS_PER_STAGE)
+    return state
+
+
+def _extrapolated(before: DataFrame, after: DataFrame, decay: float) -> tuple[DataFrame, float]:
+    """The state to go on from, written down, and the most that any node in it has yet to pass on.
+
+    Units caught in closed loops shrink by exactly ``decay`` from one state to the next, so their limit can be
+    jumped to (Haveliwala and others, 2003). The jump is taken if it leaves less to pass on.
+    """
+
+    def limit(name: str) -> Column:
+        return (F.col(name) - decay * F.col(f"{name}_before")) / (1 - decay)
+
+    both = stage(after.join(before.toDF("source", "held_before", "fresh_before"), "source"))
+    staying, jumping = both.agg(*(F.zeroifnull(F.max(F.abs(fresh))) for fresh in ("fresh", limit("fresh")))).first()
+    if jumping < staying:
+        both = both.withColumns({"held": limit("held"), "fresh": limit("fresh")})
+    return both.select(*after.columns), min(staying, jumping)
+
+
 def reachable_in_time(edges: DataFrame, origin: str) -> DataFrame:
     """Each ``node`` that a trail from ``origin`` reaches over edges whose time ``at`` never decreases.
 
     ``first_reached`` is the earliest time at which a trail ends there and ``hops`` the fewest edges in any.
 
     Step n extends only the nodes that step n - 1 reached sooner than before. Arriving earlier never closes
-    a way, so that finds the earliest arrival over all trails of up to n edges.
+    a way, so that finds the earliest arrival over all trails of up to n edges. A step writes nothing but
+    its own improvements.
     """
-    spark = edges.sparkSession
+    spark, result_folder = edges.sparkSession, staging_folder(edges.sparkSession)
     with scratch_folder(spark) as folder:
-        edges = stage(_without_loops(edges).where(F.col("target") != origin).distinct(), folder)
-        arrivals = edges.where(F.col("source") == origin)
-        reached = arrivals.select("target", "at", F.lit(0).alias("hops")).limit(0)
-        for step in count(1):
-            is_known = F.col("hops") < step
-            offers = reached.select("target", "at", "hops").union(arrivals.select("target", "at", F.lit(step)))
-            reached = stage(
-                offers.groupBy("target").agg(
-                    F.min("at").alias("at"),
-                    F.min("hops").alias("hops"),
-                    (~F.min("at").eqNullSafe(F.min(F.when(is_known, F.col("at"))))).alias("improved"),
-                ),
-                folder,
-            )
-            frontier = reached.where("improved").select(F.col("target").alias("source"), F.col("at").alias("since"))
+        edges = stage(_without_loops(edges).where(F.col("target") != origin).distinct())
+        is_in_time, earliest = F.col("at") >= F.col("since"), F.min("at").alias("at")
+        is_no_better = (F.col("target") == F.col("node")) & is_in_time
+        improved = edges.where(F.col("source") == origin).groupBy("target").agg(earliest)
+        reader, log = spark.read.schema(improved.schema), f"{folder}/arrivals"
+        for hops in count(1):
+            improved.write.parquet(f"{log}/hops={hops}")
+            frontier = reader.parquet(f"{log}/hops={hops}").toDF("source", "since")
             if frontier.isEmpty():
                 break
-            arrivals = join_lookup(edges, frontier, ["source"], "inner", where=F.col("at") >= F.col("since"))
-        found = reached.select(F.col("target").alias("node"), F.col("at").alias("first_reached"), "hops")
-        return stage(found, new_folder(spark, "stage"))
+            offers = join_lookup(edges, frontier, ["source"], "left_semi", where=is_in_time)
+            known = reader.parquet(log).toDF("node", "since", "hops")
+            improved = offers.groupBy("target").agg(earliest).join(known, is_no_better, "left_anti")
+        nodes = reader.parquet(log).groupBy(F.col("target").alias("node"))
+        return stage(nodes.agg(F.min("at").alias("first_reached"), F.min("hops").alias("hops")), result_folder)

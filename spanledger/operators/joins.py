@@ -1,20 +1,19 @@
 """Joins from many rows to few that stay balanced when one key holds a large share of the rows."""
 
+import math
 from collections.abc import Sequence
 from datetime import timedelta
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spanledger.functions.time import floor_time, shift
 from spanledger.operators.sizing import input_bytes, is_small
-from spanledger.sources.workspace import checkpoint
 
-# Crowded keys are looked for in a sample that stands for about this much input.
-PROFILE_BYTES = 256 * 2**20
-
-# Keys are profiled by hash slot, which bounds the profile's size whatever the data.
-PROFILE_SLOTS = 2**16
+# Crowded keys are looked for in a sample that stands for about this much input, or this share if it is more.
+PROFILE_BYTES = 32 * 2**20
+LEAST_PROFILE_SHARE = 1e-4
 
 # A crowded key is cut into pieces of at most a shuffle partition's fair share divided by this.
 PIECES_PER_PARTITION = 4
@@ -31,9 +30,9 @@ def join_lookup(
 ) -> DataFrame:
     """Join ``facts`` to a ``lookup`` that has few rows for each key. Null keys match nothing.
 
-    A small lookup is left to Spark, which broadcasts it. With a larger one both sides are shuffled, so
-    crowded keys are salted first: their facts are dealt out over several tasks, and their lookup rows are
-    copied to each of those tasks.
+    The plan follows the measured sizes. A small lookup is broadcast. Few facts pick their keys out of a large
+    lookup before anything is shuffled. If both sides are large, crowded keys are salted: their facts are
+    dealt out over several tasks, and their lookup rows are copied to each of those tasks.
 
     Args:
         how: "left", "inner", "left_semi" or "left_anti".
@@ -42,17 +41,18 @@ def join_lookup(
             before parsing or de-duplication. They decide only what is salted, never the result.
     """
     if is_small(lookup):
-        return _join(facts, lookup, on, how, where)
+        return _join(facts, F.broadcast(lookup), on, how, where)
+    if is_small(facts):
+        needed = _join(lookup, F.broadcast(facts.select(*on).distinct()), on, "left_semi", None)
+        return _join(facts, needed, on, how, where)
     salt = Salt(facts if like is None else like, on)
-    return _join(salt.deal(facts), salt.copy(lookup), [*on, salt.column], how, where).drop(salt.column)
+    return _join(salt.deal(facts), salt.copy(lookup), [*on, *salt.columns], how, where).drop(*salt.columns)
 
 
 def join_many(left: DataFrame, right: DataFrame, on: Sequence[str], where: Column | None = None) -> DataFrame:
     """An inner join in which either side may have crowded keys. Each is salted against the other."""
-    if is_small(left) or is_small(right):
-        return _join(left, right, on, "inner", where)
     first, second = Salt(left, on, "_left_salt"), Salt(right, on, "_right_salt")
-    salts = (first.column, second.column)
+    salts = [*first.columns, *second.columns]
     sides = second.copy(first.deal(left)), first.copy(second.deal(right))
     return _join(*sides, [*on, *salts], "inner", where).drop(*salts)
 
@@ -66,12 +66,15 @@ def _join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, wher
 
 
 class Salt:
-    """An extra join key that cuts each crowded key of ``rows`` into pieces, in proportion to its share."""
+    """An extra join key that cuts each crowded key of ``rows`` into pieces, in proportion to its share.
+
+    Join on ``columns`` as well as on the keys. If no key is crowded there are none, and rows pass unchanged.
+    """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], column: str = "_salt") -> None:
-        self.column = column
-        self._slot = F.pmod(F.xxhash64(*keys), PROFILE_SLOTS)
-        self._crowded = F.broadcast(_crowded_slots(rows, self._slot))
+        self._key_hash = F.xxhash64(*keys)
+        self._pieces = {} if is_small(rows) else _pieces_of_crowded_keys(rows, self._key_hash)
+        self.columns = [column] if self._pieces else []
 
     def deal(self, rows: DataFrame) -> DataFrame:
         """Put each row in one piece of its key, by a hash of the whole row that a retried task repeats."""
@@ -83,20 +86,22 @@ class Salt:
         return self._with_salt(rows, F.explode(F.sequence(F.lit(0), F.zeroifnull(F.col("_pieces") - 1))))
 
     def _with_salt(self, rows: DataFrame, salt: Column) -> DataFrame:
-        profiled = rows.join(self._crowded, self._slot == F.col("_slot"), "left")
-        return profiled.select(*rows.columns, salt.alias(self.column))
-
-
-def _crowded_slots(rows: DataFrame, slot: Column) -> DataFrame:
-    """The slots that need more than one piece: at most ``PROFILE_SLOTS`` rows of two numbers."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    fraction = min(1.0, max(PROFILE_BYTES / (input_bytes(rows) + 1), 1e-4))
-    sample = rows.select(slot.alias("_slot")).sample(fraction, seed=0)
-    # Both sides of the join must see the same profile, also after a retry.
-    counts = checkpoint(sample.groupBy("_slot").count())
-    sampled = counts.agg(F.sum("count")).first()[0] or 1
-    pieces = F.ceil(F.col("count") * (partitions * PIECES_PER_PARTITION / sampled)).cast("int")
-    return counts.select("_slot", pieces.alias("_pieces")).where(F.col("_pieces") > 1)
+        if not self._pieces:
+            return rows
+        profile = pa.table({"_key_hash": list(self._pieces), "_pieces": list(self._pieces.values())})
+        crowded = F.broadcast(rows.sparkSession.createDataFrame(profile))
+        profiled = rows.join(crowded, self._key_hash == F.col("_key_hash"), "left")
+        return profiled.withColumn(self.columns[0], salt).drop(*profile.column_names)
+
+
+def _pieces_of_crowded_keys(rows: DataFrame, key_hash: Column) -> dict[int, int]:
+    """How many pieces each crowded key needs. There cannot be more such keys than there are pieces in all."""
+    all_pieces = PIECES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    share = min(1.0, max(PROFILE_BYTES / (input_bytes(rows) + 1), LEAST_PROFILE_SHARE))
+    sample = rows.select(key_hash.alias("key")).sample(share, seed=0)
+    counts = dict(sample.rollup("key").count().orderBy(F.desc("count")).take(all_pieces + 1))
+    piece_size = counts.pop(None, 0) / all_pieces
+    return {key: math.ceil(count / piece_size) for key, count in counts.items() if count > max(piece_size, 1)}
 
 
 def join_as_of(

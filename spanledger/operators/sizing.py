@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame
 
-from spanledger.sources.workspace import new_folder, stage
+from spanledger.sources.workspace import stage
 
 
 def input_bytes(rows: DataFrame) -> int:
     """The combined size of the files and checkpoints that ``rows`` are computed from."""
+    # PySpark has no public way to ask this. The optimizer's own estimate would be a guess, not a measure.
     inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
     return sum(int(inputs.apply(index).computeStats().sizeInBytes()) for index in range(inputs.size()))
 
@@ -22,4 +23,4 @@ def settle(rows: DataFrame) -> DataFrame:
 
     A few keys picked from a huge table then count as small again. Small input is cheaper to read twice.
     """
-    return rows if is_small(rows) else stage(rows, new_folder(rows.sparkSession, "stage"))
+    return rows if is_small(rows) else stage(rows)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from spanledger.operators.bounds import bounds, prune_to_range
 from spanledger.operators.joins import join_lookup
 from spanledger.operators.ranking import first_per_key
-from spanledger.operators.sizing import is_small
+from spanledger.operators.sizing import is_small, settle
 from spanledger.sources.table import Table
 from spanledger.sources.workspace import staged
 
@@ -22,16 +22,23 @@ class DuplicateKey(ValueError):
     """A batch has two rows for one key, so a merge could not tell which to apply."""
 
 
-def replace_groups(table: Table, batch: DataFrame, keys: Sequence[str]) -> None:
-    """Delete every stored row whose ``keys`` occur in the batch, and add the batch."""
+def replace_groups(
+    table: Table, batch: DataFrame, keys: Sequence[str], *, groups: DataFrame | None = None, progress: int | None = None
+) -> None:
+    """Delete every stored row whose ``keys`` occur in the batch, and add the batch.
+
+    Args:
+        groups: The distinct keys to delete, if some of them have no rows left in the batch.
+        progress: Becomes the table's ``progress`` together with the update.
+    """
     if not table.exists:
-        table.overwrite(batch)
+        table.overwrite(batch, progress)
         return
     with staged(batch) as arriving:
-        groups = arriving.select(*keys).distinct()
-        touched = _partitions_holding(table, table.read(), groups)
+        groups = _distinct_keys(arriving, keys) if groups is None else groups
+        touched = _partitions_holding(table, groups)
         others = join_lookup(table.read(touched), groups, keys, "left_anti")
-        table.replace(touched, others.unionByName(table.aligned(arriving), allowMissingColumns=True))
+        table.replace(touched, others.unionByName(table.aligned(arriving), allowMissingColumns=True), progress)
 
 
 def combine(table: Table, batch: DataFrame, keys: Sequence[str], reduce: Callable[[DataFrame], DataFrame]) -> None:
@@ -43,11 +50,13 @@ def combine(table: Table, batch: DataFrame, keys: Sequence[str], reduce: Callabl
         table.overwrite(reduce(batch))
         return
     with staged(batch) as arriving:
-        arriving_keys = arriving.select(*keys).distinct()
-        touched = _partitions_holding(table, table.read(), arriving_keys)
+        arriving_keys = _distinct_keys(arriving, keys)
+        touched = _partitions_holding(table, arriving_keys)
         stored = table.read(touched)
-        rivals = stored.join(arriving_keys, list(keys), "left_semi")
-        others = stored.join(arriving_keys, list(keys), "left_anti")
+        rivals, others = stored, stored.limit(0)
+        if is_small(arriving_keys) and not is_small(stored):
+            # Rows of other keys are then cheap to tell apart, and need not be shuffled by ``reduce``.
+            rivals, others = (join_lookup(stored, arriving_keys, keys, how) for how in ("left_semi", "left_anti"))
         reduced = reduce(rivals.unionByName(table.aligned(arriving), allowMissingColumns=True))
         table.replace(touched, others.unionByName(reduced, allowMissingColumns=True))
 
@@ -63,13 +72,12 @@ def append_new(table: Table, batch: DataFrame, keys: Sequence[str]) -> None:
     The table is its own memory of what was seen. If it is partitioned by one of the keys, only the
     partitions that the batch falls into are consulted.
     """
-    distinct = first_per_key(batch, keys, keys)
     if not table.exists:
-        table.overwrite(distinct)
+        table.overwrite(batch.distinct())
         return
-    with staged(distinct) as arriving:
+    with staged(batch.distinct()) as arriving:
         stored = table.read(table.partitions_of(arriving) if table.is_partitioned_by(*keys) else None)
-        table.append(arriving.join(stored.select(*keys), list(keys), "left_anti"))
+        table.append(join_lookup(arriving, stored.select(*keys), keys, "left_anti"))
 
 
 def merge(
@@ -95,27 +103,26 @@ def merge(
     """
     with staged(batch) as arriving:
         _require_unique(arriving, keys)
+        updates, inserts = (_noted(arriving, action_column, action) for action in ("updated", "inserted"))
         if not table.exists:
-            table.overwrite(_noted(arriving, action_column, "inserted"))
+            table.overwrite(inserts)
             return
-        candidates, is_match = table.read(), F.col("batch").isNotNull()
+        candidates, is_match = None, F.col("batch").isNotNull()
         for condition in conditions:
             is_match &= condition
         if range_column:
             low, high = bounds(arriving, range_column)
             candidates = table.between(range_column, low, high)
             is_match &= F.col("target")[range_column].between(low, high)
-        touched = _partitions_holding(table, candidates, arriving.select(*keys))
+        touched = _partitions_holding(table, arriving.select(*keys), candidates)
 
-        incoming = table.aligned(arriving)
-        stored = table.read(touched)
-        pairs = join_lookup(_packed(stored, keys, "target"), _packed(incoming, keys, "batch"), keys)
-        side = {name: "batch" if name in arriving.columns else "target" for name in incoming.columns}
-        updated = pairs.where(is_match).select(*(F.col(side[name])[name].alias(name) for name in side))
-        kept = pairs.where(~is_match.eqNullSafe(True)).select("target.*")
-        inserted = incoming.join(updated.select(*keys).distinct(), list(keys), "left_anti")
-        written = _noted(updated, action_column, "updated").unionByName(_noted(inserted, action_column, "inserted"))
-        table.replace(touched, kept.unionByName(written, allowMissingColumns=True))
+        inserts = table.aligned(inserts)
+        stored = table.read(touched).unionByName(inserts.limit(0), allowMissingColumns=True)
+        pairs = join_lookup(_packed(stored, keys, "target"), _packed(updates, keys, "batch"), keys)
+        updated = F.struct(*(f"{'batch' if name in updates.columns else 'target'}.{name}" for name in stored.columns))
+        merged = settle(pairs.select(F.when(is_match, updated).otherwise(F.col("target")), is_match).toDF("row", "hit"))
+        unmatched = inserts.join(merged.where("hit").select("row.*").select(*keys).distinct(), list(keys), "left_anti")
+        table.replace(touched, merged.select("row.*").unionByName(unmatched))
 
 
 def compact(table: Table, most_folders: int = 1) -> None:
@@ -124,17 +131,21 @@ def compact(table: Table, most_folders: int = 1) -> None:
         table.replace(scattered, table.read(scattered))
 
 
-def _partitions_holding(table: Table, candidates: DataFrame, wanted: DataFrame) -> list[str | None]:
-    """The partitions in which ``candidates`` may have a row with one of the distinct ``wanted`` keys."""
+def _distinct_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return settle(rows.select(*keys).distinct())
+
+
+def _partitions_holding(table: Table, wanted: DataFrame, candidates: DataFrame | None = None) -> list[str | None]:
+    """The partitions in which the table, or its ``candidates``, may have one of the distinct ``wanted`` keys."""
     keys, partitioning = wanted.columns, table.layout.partitioning
     if partitioning is None or partitioning.source in keys:
         return table.partitions_of(wanted)
-    partition = partitioning.value().cast("string").alias("_partition")
-    places = prune_to_range(candidates, keys[0], wanted).select(*keys, partition)
+    nearby = prune_to_range(table.read() if candidates is None else candidates, keys[0], wanted)
+    places = nearby.select(*keys, partitioning.value().alias("_partition"))
     if not is_small(wanted):
         # The join will shuffle, so a crowded key is first reduced to one row for each partition.
         places = places.distinct()
-    holding = places.join(wanted, keys, "left_semi").select("_partition").distinct()
+    holding = places.join(wanted, keys, "left_semi").select(F.col("_partition").cast("string")).distinct()
     return [name for (name,) in holding.collect()]
 
 
@@ -145,7 +156,7 @@ def _require_unique(batch: DataFrame, keys: Sequence[str]) -> None:
 
 
 def _packed(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
-    return rows.select(*keys, F.struct(*rows.columns).alias(name))
+    return rows.select(*keys, F.struct("*").alias(name))
 
 
 def _noted(rows: DataFrame, action_column: str | None, action: str) -> DataFrame:

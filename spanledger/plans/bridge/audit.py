@@ -25,7 +25,8 @@ def reconcile(deliveries: DataFrame, stored: DataFrame, feeds_start: datetime, h
     was_loaded = F.col("_inserted_timestamp") <= highest(stored, "_inserted_timestamp")
     is_expected = (was_loaded & (F.lower("destination_chain") != home_chain)).eqNullSafe(True)
     compared = F.struct("block_number", "token_address", "amount_unadj")
-    best = first_per_key(deliveries.withColumn("is_expected", is_expected), ["_id"], [F.desc("is_expected"), *newest_first()])
+    expected_first = [F.desc("is_expected"), *newest_first()]
+    best = first_per_key(deliveries.withColumn("is_expected", is_expected), ["_id"], expected_first)
     in_feeds = best.select("_id", "is_expected", F.when(F.col("is_expected"), compared).alias("expected"))
     in_table = newest_per_key(stored, "_id").select("_id", "block_timestamp", compared.alias("held"))
 

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from spanledger.operators.joins import join_lookup
 from spanledger.plans.bridge.feeds import DELIVERY_KEY, pool_feeds
 from spanledger.sources.catalog import Sources
+from spanledger.sources.layout import Layout
 from spanledger.sources.schemas import SCHEMAS
-from spanledger.sources.table import Layout, save_table
+from spanledger.sources.table import save_table
 from spanledger.sources.text import read_csv, write_csv
 from spanledger.sources.workspace import scratch_folder
 
@@ -57,16 +58,10 @@ def resolve_destinations(deliveries: DataFrame, directory: DataFrame) -> DataFra
 
 
 def with_standard_name(rows: DataFrame, aliases: DataFrame) -> DataFrame:
-    """Replace ``destination_chain`` by its standard name. A spelling that is listed twice doubles its rows."""
-    names = aliases.select(F.col("variation").alias("destination_chain"), "standardized_name")
-    named = join_lookup(rows, names, ["destination_chain"])
-    standard = F.coalesce("standardized_name", "destination_chain")
-    return named.withColumn("destination_chain", standard).drop("standardized_name")
-
-
-def unambiguous_aliases(aliases: DataFrame) -> DataFrame:
-    """Each spelling once, with the lowest of its standard names."""
-    return aliases.groupBy("variation").agg(F.min("standardized_name").alias("standardized_name"))
+    """Replace ``destination_chain`` by its standard name. Of several the lowest counts, so no row is doubled."""
+    spellings = aliases.groupBy(F.col("variation").alias("destination_chain"))
+    named = join_lookup(rows, spellings.agg(F.min("standardized_name").alias("_standard")), ["destination_chain"])
+    return named.withColumn("destination_chain", F.coalesce("_standard", "destination_chain")).drop("_standard")
 
 
 def load_aliases(spark: SparkSession, csv_path: str, output_dir: str | None = None) -> DataFrame:

@@ -9,8 +9,9 @@ from spanledger.functions.hexadecimal import contains_hex
 from spanledger.plans.bridge.feeds import conform
 from spanledger.settings import FEEDS
 from spanledger.sources.catalog import Sources
+from spanledger.sources.layout import BY_LOAD_DATE, Layout
 from spanledger.sources.schemas import SCHEMAS
-from spanledger.sources.table import BY_LOAD_DATE, Layout, save_table
+from spanledger.sources.table import save_table
 from spanledger.sources.text import read_json_lines, write_json_lines
 from spanledger.sources.workspace import output_folder, scratch_folder
 

@@ -17,6 +17,7 @@ from spanledger.plans.bridge.storage import BLOCK_GROUP, LAYOUT, ROW_KEY, workin
 from spanledger.settings import DEFAULT_RUN, RunSettings
 from spanledger.sources.catalog import Sources
 from spanledger.sources.table import Table
+from spanledger.sources.workspace import scratch_folder
 
 
 class RunStopped(RuntimeError):
@@ -39,10 +40,11 @@ def next_batch(stored: DataFrame, sources: Sources, settings: RunSettings) -> Da
 
 def load(table: Table, sources: Sources, settings: RunSettings) -> None:
     """Update the table from the feeds, or build it in full on request or if it does not exist."""
-    if settings.mode == "full" or not table.exists:
-        table.overwrite(build.all_transfers(sources, settings))
-    else:
-        replace_groups(table, next_batch(table.read(), sources, settings), BLOCK_GROUP)
+    with scratch_folder(sources.spark):
+        if settings.mode == "full" or not table.exists:
+            table.overwrite(build.all_transfers(sources, settings))
+        else:
+            replace_groups(table, next_batch(table.read(), sources, settings), BLOCK_GROUP)
 
 
 def backfill(table: Table, sources: Sources, first_day: date, last_day: date, settings: RunSettings) -> None:

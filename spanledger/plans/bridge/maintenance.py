@@ -11,8 +11,9 @@ from spanledger.operators.upsert import append_new
 from spanledger.plans.bridge.feeds import conform, without_repeats
 from spanledger.plans.bridge.storage import BLOCK_GROUP, ROW_KEY, TABLE_NAME, activity_table, working_table
 from spanledger.sources.catalog import Sources
-from spanledger.sources.table import Layout, Table, open_table
-from spanledger.sources.workspace import new_folder, output_folder, stage, staged
+from spanledger.sources.layout import Layout
+from spanledger.sources.table import Table, open_table
+from spanledger.sources.workspace import output_folder, stage
 
 # Tells stored rows apart even where two feeds delivered one version of a transfer under different blocks.
 _STORED_ROW = (*ROW_KEY, *BLOCK_GROUP)
@@ -27,9 +28,9 @@ def superseded_rows(stored: DataFrame) -> DataFrame:
 
     Only the ids pass through a shuffle of the whole table; full rows are fetched for the repeated ones alone.
     """
-    with staged(join_lookup(stored, repeated_values(stored, "_id"), ["_id"], "left_semi")) as contested:
-        newest = first_per_key(contested.select(*_STORED_ROW), ["_id"], [F.desc("_inserted_timestamp"), *BLOCK_GROUP])
-        return stage(_without(contested, newest), new_folder(stored.sparkSession, "stage"))
+    contested = stage(join_lookup(stored, repeated_values(stored, "_id"), ["_id"], "left_semi"))
+    newest = first_per_key(contested.select(*_STORED_ROW), ["_id"], [F.desc("_inserted_timestamp"), *BLOCK_GROUP])
+    return stage(_without(contested, newest))
 
 
 def _without(rows: DataFrame, unwanted: DataFrame) -> DataFrame:

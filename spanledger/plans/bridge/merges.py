@@ -9,7 +9,8 @@ from spanledger.operators.ranking import newest_per_key
 from spanledger.operators.upsert import merge
 from spanledger.plans.bridge.feeds import conform
 from spanledger.sources.catalog import Sources
-from spanledger.sources.table import BY_BLOCK_DATE, Layout, Table, open_table
+from spanledger.sources.layout import BY_BLOCK_DATE, Layout
+from spanledger.sources.table import Table, open_table
 
 LEDGER_COLUMNS = (
     "_id",

@@ -1,59 +1,57 @@
-"""The view of the bridge activity table that analysts query."""
+"""The view of the bridge activity table that analysts query.
 
-from datetime import UTC, datetime
+It is written in Spark SQL rather than with DataFrames, because a catalog stores a view as text.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from spanledger.functions.money import USD_CAP, to_cents
-from spanledger.plans.bridge.build import row_id
-from spanledger.plans.bridge.chains import with_standard_name
+from spanledger.functions.money import USD_CAP
 from spanledger.sources.catalog import Sources
 
 VIEW_NAME = "public_bridge_activity"
 
 # Shown for rows written before runs stamped them.
-UNKNOWN_STAMP = datetime(2000, 1, 1, tzinfo=UTC)
-
-
-def public_rows(stored: DataFrame, aliases: DataFrame) -> DataFrame:
-    """Stored rows with standard chain names, implausible USD values blanked and bookkeeping left out."""
-    usd = F.col("amount_usd")
-    return with_standard_name(stored, aliases).select(
-        "block_number",
-        "block_timestamp",
-        "origin_from_address",
-        "origin_to_address",
-        "origin_function_signature",
-        "tx_hash",
-        "event_index",
-        "bridge_address",
-        "event_name",
-        "platform",
-        "sender",
-        "receiver",
-        "destination_chain_receiver",
-        "destination_chain",
-        "destination_chain_id",
-        "token_address",
-        "token_symbol",
-        "amount_unadj",
-        "amount",
-        F.when(usd < USD_CAP, to_cents(usd)).alias("amount_usd"),
-        "token_is_verified",
-        F.coalesce("complete_bridge_activity_id", row_id()).alias("ez_bridge_activity_id"),
-        F.coalesce("inserted_timestamp", F.lit(UNKNOWN_STAMP)).alias("inserted_timestamp"),
-        F.coalesce("modified_timestamp", F.lit(UNKNOWN_STAMP)).alias("modified_timestamp"),
-    )
+_UNKNOWN_STAMP = "TIMESTAMP '2000-01-01 00:00:00Z'"
+
+_PUBLIC_ROWS = f"""
+    SELECT
+        block_number, block_timestamp, origin_from_address, origin_to_address, origin_function_signature, tx_hash,
+        event_index, bridge_address, event_name, platform, sender, receiver, destination_chain_receiver,
+        nvl(standardized_name, destination_chain) AS destination_chain, destination_chain_id,
+        token_address, token_symbol, amount_unadj, amount,
+        if(amount_usd < {USD_CAP:e}, round(amount_usd, 2), NULL) AS amount_usd, token_is_verified,
+        nvl(complete_bridge_activity_id, md5(_id)) AS ez_bridge_activity_id,
+        nvl(inserted_timestamp, {_UNKNOWN_STAMP}) AS inserted_timestamp,
+        nvl(modified_timestamp, {_UNKNOWN_STAMP}) AS modified_timestamp
+    FROM {{stored}} LEFT JOIN {{aliases}} ON variation = destination_chain"""
+
+_DESCRIPTION = "Transfers that left the home chain over a bridge, valued at the token price of their hour."
 
 
 def publish(stored: DataFrame, aliases: DataFrame, view_name: str) -> DataFrame:
-    """Register the public rows as a view, which stores nothing, and return them as read through it."""
-    public_rows(stored, aliases).createOrReplaceTempView(view_name)
-    return stored.sparkSession.table(view_name)
+    """Publish a view to this session, and return its rows.
+
+    They have standard chain names, implausible USD values blanked and the bookkeeping columns left out. A
+    spelling that the alias list has twice doubles its rows; ``chain_alias_seed_load`` reports those.
+    """
+    spark = stored.sparkSession
+    spark.sql(_PUBLIC_ROWS, stored=stored, aliases=aliases).createOrReplaceTempView(view_name)
+    return spark.table(view_name)
+
+
+def publish_to_catalog(spark: SparkSession, stored: str, aliases: str, view_name: str) -> DataFrame:
+    """Like ``publish``, for every session that shares the catalog. The tables are given as SQL relations.
+
+    The view shows one version of the table, so analysts see a load only once it has been published.
+    """
+    spark.sql(
+        f"CREATE OR REPLACE VIEW {view_name} COMMENT '{_DESCRIPTION}' TBLPROPERTIES ('subject' = 'bridges') AS"
+        + _PUBLIC_ROWS.format(stored=stored, aliases=aliases)
+    )
+    return spark.table(view_name)
 
 
 def bridge_public_view(spark: SparkSession, source_dir: str, *, view_name: str = VIEW_NAME) -> DataFrame:
-    """Publish the stored table for analysts as a named view."""
+    """Publish the stored table for analysts as a named view, which stores no rows."""
     sources = Sources(spark, source_dir)
     return publish(sources.read("bridge_activity"), sources.read("chain_aliases"), view_name)

@@ -9,7 +9,8 @@ from spanledger.operators import checks
 from spanledger.plans.bridge.storage import ROW_KEY, TABLE_NAME
 from spanledger.settings import DEFAULT_RUN, RunSettings
 from spanledger.sources.catalog import Sources
-from spanledger.sources.table import Layout, Partitioning, save_table
+from spanledger.sources.layout import Layout, Partitioning
+from spanledger.sources.table import save_table
 from spanledger.sources.workspace import output_folder
 
 ALWAYS_REQUIRED = (
@@ -50,7 +51,7 @@ FAILURES_TABLE = f"{TABLE_NAME}_failures"
 REPORT_TABLE = f"{TABLE_NAME}_checks"
 
 # One folder for each check, named like "hex.sender", so that its failures can be read alone.
-FAILURES_LAYOUT = Layout(Partitioning("check", "check_name", lambda name: name))
+FAILURES_LAYOUT = Layout(Partitioning("check", "check_name"))
 
 
 def activity_checks(settings: RunSettings) -> list[checks.Check]:

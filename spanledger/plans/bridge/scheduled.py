@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from spanledger.plans.bridge.load import load
-from spanledger.plans.bridge.publish import VIEW_NAME, publish
+from spanledger.plans.bridge.publish import VIEW_NAME, publish, publish_to_catalog
 from spanledger.plans.bridge.quality import run_checks
 from spanledger.plans.bridge.storage import activity_table, working_table
 from spanledger.settings import DEFAULT_RUN, RunSettings
@@ -20,26 +20,35 @@ def bridge_scheduled_run(
     source_dir: str,
     output_dir: str | None = None,
     *,
-    environment: str = "prod",
+    environment: str | None = None,
+    database: str | None = None,
     settings: RunSettings = DEFAULT_RUN,
 ) -> DataFrame:
     """Load the feeds into the stored table, test it, publish it and return the published rows.
 
-    An environment reads its own copy of a source table where ``<source_dir>/<environment>`` has one, writes
-    below ``<output_dir>/<environment>`` and publishes the view ``<environment>_public_bridge_activity``.
     Failed checks are stored and logged; they neither remove rows nor stop publication.
+
+    An ``environment`` such as "dev" keeps a trial away from production: it reads its own copy of a table where
+    ``<source_dir>/<environment>`` has one, writes below ``<output_dir>/<environment>`` and puts its name before
+    the view's. The view goes into the catalog's ``database`` or, without one, to this session alone.
     """
-    if not environment.isidentifier():
-        raise ValueError(f"{environment!r} cannot name both a folder and a view")
+    for name in filter(None, (environment, *(database or "").split("."))):
+        if not name.isidentifier():
+            raise ValueError(f"{name!r} cannot be part of a view's name")
     sources = Sources(spark, source_dir, environment)
-    target_dir = f"{output_folder(spark, output_dir)}/{environment}"
+    target_dir, view_name = output_folder(spark, output_dir), VIEW_NAME
+    if environment:
+        target_dir, view_name = f"{target_dir}/{environment}", f"{environment}_{view_name}"
     table = activity_table(sources, target_dir) if settings.mode == "full" else working_table(sources, target_dir)
 
     load(table, sources, settings)
     logger.info("run %s wrote version %d of %s", settings.run_id, table.version, table.path)
 
     stored = table.read()
+    # The report has one row for each check.
     for check in run_checks(stored, target_dir, settings).where("NOT passed").collect():
-        logger.info("check %s of %s has %d failures", check.rule, check.column_name, check.failures)
+        logger.warning("check %s of %s has %d failures", check.rule, check.column_name, check.failures)
 
-    return publish(stored, sources.read("chain_aliases"), f"{environment}_{VIEW_NAME}")
+    if database:
+        return publish_to_catalog(spark, table.relation(), sources.relation("chain_aliases"), f"{database}.{view_name}")
+    return publish(stored, sources.read("chain_aliases"), view_name)

@@ -1,8 +1,8 @@
 """The shape of the bridge activity table, and where a job finds it."""
 
-from spanledger.sources import files
 from spanledger.sources.catalog import Sources
-from spanledger.sources.table import BY_BLOCK_DATE, Layout, Table, open_table
+from spanledger.sources.layout import BY_BLOCK_DATE, Layout
+from spanledger.sources.table import Table, open_table
 
 TABLE_NAME = "bridge_activity"
 
@@ -71,6 +71,6 @@ def activity_table(sources: Sources, output_dir: str | None) -> Table:
 def working_table(sources: Sources, output_dir: str | None) -> Table:
     """The table to update. On first use it starts as a copy of the history in the sources, if they have one."""
     table = activity_table(sources, output_dir)
-    if not table.exists and files.exists(sources.spark, sources.path(TABLE_NAME)):
+    if not table.exists and sources.has(TABLE_NAME):
         table.overwrite(sources.read_as_stored(TABLE_NAME))
     return table

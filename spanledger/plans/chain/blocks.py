@@ -9,8 +9,9 @@ from spanledger.functions.hexadecimal import hex_to_integer, hex_to_timestamp
 from spanledger.operators.bounds import highest
 from spanledger.operators.upsert import merge
 from spanledger.sources.catalog import Sources
+from spanledger.sources.layout import BY_BLOCK_RANGE, Layout
 from spanledger.sources.rpc import newest_usable, parse_answers, result_list
-from spanledger.sources.table import BY_BLOCK_RANGE, Layout, Table, open_table, save_table
+from spanledger.sources.table import Table, open_table, save_table
 
 # Tables that follow the chain are split by block number, which unlike the block time is always known.
 CHAIN_LAYOUT = Layout(BY_BLOCK_RANGE, sort_by=("block_number",))

@@ -9,7 +9,8 @@ from spanledger.plans.chain.blocks import TX_KEY
 from spanledger.plans.chain.logs import receipt_logs
 from spanledger.plans.chain.traces import CREATION_TYPES, traces
 from spanledger.sources.catalog import Sources
-from spanledger.sources.table import Layout, save_table
+from spanledger.sources.layout import Layout
+from spanledger.sources.table import save_table
 
 ADDRESS_LAYOUT = Layout(sort_by=("address",))
 

@@ -11,7 +11,8 @@ from spanledger.operators.cumulative import running_total
 from spanledger.plans.chain.blocks import TX_KEY, block_answers
 from spanledger.plans.chain.transactions import block_slots, receipt_outcomes
 from spanledger.sources.catalog import Sources
-from spanledger.sources.table import Layout, save_table
+from spanledger.sources.layout import Layout
+from spanledger.sources.table import save_table
 from spanledger.sources.workspace import checkpoint
 
 

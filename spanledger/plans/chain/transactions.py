@@ -8,8 +8,9 @@ from spanledger.functions.money import NATIVE_DECIMALS, in_units, total
 from spanledger.functions.time import utc_hour
 from spanledger.plans.chain.blocks import CHAIN_LAYOUT, TX_KEY
 from spanledger.sources.catalog import Sources
+from spanledger.sources.layout import Layout
 from spanledger.sources.rpc import newest_usable, parse_answers, result_list
-from spanledger.sources.table import Layout, save_table
+from spanledger.sources.table import save_table
 
 _TRANSACTION_FIELDS = "hash string, `from` string, `to` string, value string, input string"
 _OUTCOME_FIELDS = "transactionHash string, status string, gasUsed string, effectiveGasPrice string"

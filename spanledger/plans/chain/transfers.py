@@ -53,7 +53,8 @@ def _transfer_events(log_table: DataFrame, has_shape: Column, quantity: Column)
 def fungible_transfers(log_table: DataFrame) -> DataFrame:
     """The transfer events that carry an amount as their data. ``raw_amount`` is text, to keep all 256 bits."""
     data = F.col("data")
-    return _transfer_events(log_table, F.col("topic_3").isNull() & is_word(data), word_to_digits(data).alias("raw_amount"))
+    has_shape = F.col("topic_3").isNull() & is_word(data)
+    return _transfer_events(log_table, has_shape, word_to_digits(data).alias("raw_amount"))
 
 
 def token_transfers(log_table: DataFrame, contracts: DataFrame, prices: DataFrame) -> DataFrame:

@@ -58,7 +58,8 @@ def forecast_transfers(stored: DataFrame, first_day: date, horizon: int) -> Data
     Beside it stand the ``actual`` count and, as a ``baseline``, the chain's plain daily average.
     """
     offset, transfers = F.col("offset"), F.col("transfers")
-    dated = stored.select("destination_chain", F.datediff(utc_date("block_timestamp"), F.lit(first_day)).alias("offset"))
+    days_on = F.datediff(utc_date("block_timestamp"), F.lit(first_day))
+    dated = stored.select("destination_chain", days_on.alias("offset"))
     daily = checkpoint(dated.where(offset < horizon).groupBy(*dated.columns).agg(F.count("*").alias("transfers")))
     # One number for each calendar day of history.
     totals = dict(daily.where(offset < 0).groupBy("offset").agg(F.sum(transfers)).collect()) or {-1: 1}

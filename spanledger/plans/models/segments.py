@@ -1,6 +1,7 @@
 """Behavioural segments of sending wallets, found by k-means."""
 
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,11 +33,14 @@ def with_segment(features: DataFrame, segments: int) -> DataFrame:
     """Add ``segment``, from 0, by clustering the standardised features so that each weighs the same."""
     features = checkpoint(features)
     moments = features.agg(*(F.array(F.avg(name), F.stddev_pop(name)).alias(name) for name in FEATURES)).first()
-    varying = {name: (mean, spread) for name, (mean, spread) in moments.asDict().items() if (spread or 0) > _LEAST_SPREAD}
-    if not varying:
+    standardised = [
+        (F.col(name) - mean) / spread
+        for name, (mean, spread) in moments.asDict().items()
+        if (spread or 0) > _LEAST_SPREAD
+    ]
+    if not standardised:
         return features.withColumn("segment", F.lit(0))
-    point = F.array(*((F.col(name) - mean) / spread for name, (mean, spread) in varying.items()))
-    points = features.withColumn("point", point)
+    points = features.withColumn("point", array_to_vector(F.array(*standardised)))
     model = KMeans(featuresCol="point", predictionCol="segment", k=segments, maxIter=100, tol=2e-3, seed=1).fit(points)
     return model.transform(points).drop("point")
 

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from spanledger.operators.ranking import first_per_key
 from spanledger.sources.catalog import Sources
-from spanledger.sources.table import Layout, save_table
+from spanledger.sources.layout import Layout
+from spanledger.sources.table import save_table
 
 
 def assets(listings: DataFrame, contracts: DataFrame, prices: DataFrame) -> DataFrame:

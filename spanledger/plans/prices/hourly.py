@@ -9,7 +9,8 @@ from spanledger.operators.bounds import highest
 from spanledger.operators.ranking import first_per_key
 from spanledger.plans.prices.lookup import PRICE_KEY
 from spanledger.sources.catalog import Sources
-from spanledger.sources.table import Layout, Partitioning, save_table
+from spanledger.sources.layout import Layout, Partitioning
+from spanledger.sources.table import save_table
 
 # Prices are read as long series of a few tokens, so folders span a month and files are sorted by token.
 PRICE_LAYOUT = Layout(Partitioning("month", "hour", utc_month), sort_by=PRICE_KEY)

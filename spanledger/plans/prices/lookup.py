@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from spanledger.functions.time import utc_hour
 from spanledger.operators.bounds import prune_to_range
 from spanledger.operators.joins import join_lookup
+from spanledger.operators.sizing import is_small
+from spanledger.sources.workspace import stage
 
 PRICE_KEY = ("token_address", "hour")
 
@@ -45,9 +47,21 @@ def with_hourly_price(rows: DataFrame, prices: DataFrame, like: DataFrame | None
 def with_token_facts(
     rows: DataFrame, contracts: DataFrame, prices: DataFrame, like: DataFrame | None = None
 ) -> DataFrame:
-    """Add the columns of both ``with_contract`` and ``with_hourly_price``."""
+    """Add the columns of both ``with_contract`` and ``with_hourly_price``.
+
+    ``like`` must hold every token and block time of ``rows``. If neither lookup can be broadcast, both are
+    first joined to its distinct tokens and hours, so that the wide rows are shuffled once at most.
+    """
     like = rows if like is None else like
-    return with_hourly_price(with_contract(rows, contracts, like), prices, like)
+    if is_small(contracts) or is_small(prices):
+        return with_hourly_price(with_contract(rows, contracts, like), prices, like)
+    wanted = stage(like.select("token_address", utc_hour("block_timestamp").alias("block_timestamp")).distinct())
+    facts = with_contract(stage(with_hourly_price(wanted, prices)), contracts)
+    # A row without a time still has a contract, so it is filed under a second at which no hour starts.
+    hour = {"_hour": F.coalesce(F.unix_seconds(utc_hour("block_timestamp")), F.lit(-1))}
+    lookup = stage(facts.withColumns(hour).drop("block_timestamp"))
+    found = join_lookup(rows.withColumns(hour), lookup, ["token_address", "_hour"], like=like.withColumns(hour))
+    return found.drop("_hour")
 
 
 def with_native_price(rows: DataFrame, prices: DataFrame) -> DataFrame:

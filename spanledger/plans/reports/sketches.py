@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from spanledger.functions.money import known_usd
 from spanledger.functions.time import utc_date
 from spanledger.sources.catalog import Sources
-from spanledger.sources.table import Layout, save_table
+from spanledger.sources.layout import Layout
+from spanledger.sources.table import save_table
 
 # 2^14 registers: a standard error of 0.8%, in at most 16 kB.
 HLL_LOG_REGISTERS = 14

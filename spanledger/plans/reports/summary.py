@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from spanledger.functions.money import known_usd, total
 from spanledger.functions.time import DAY, day_start, shift, utc_date
 from spanledger.sources.catalog import Sources
-from spanledger.sources.table import BY_BLOCK_DATE, Layout, Partitioning, Table, open_table
+from spanledger.sources.layout import BY_BLOCK_DATE, Layout, Partitioning
+from spanledger.sources.table import Table, open_table
 
-SUMMARY_LAYOUT = Layout(Partitioning("summary_day", "day", lambda day: day))
+SUMMARY_LAYOUT = Layout(Partitioning("summary_day", "day"))
 
 
 def daily_summary(stored: DataFrame) -> DataFrame:

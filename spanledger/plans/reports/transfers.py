@@ -1,18 +1,17 @@
 """The rows that reports start from."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spanledger.functions.money import known_usd
 from spanledger.operators.ranking import newest_per_key
-from spanledger.sources.catalog import Sources
 
 
-def current_transfers(spark: SparkSession, source_dir: str) -> DataFrame:
+def current_transfers(stored: DataFrame) -> DataFrame:
     """Each stored transfer once, in its newest version, with its plausible USD value or null as ``usd``."""
-    return newest_per_key(Sources(spark, source_dir).read("bridge_activity"), "_id").withColumn("usd", known_usd())
+    return newest_per_key(stored, "_id").withColumn("usd", known_usd())
 
 
-def dated_transfers(spark: SparkSession, source_dir: str) -> DataFrame:
+def dated_transfers(stored: DataFrame) -> DataFrame:
     """The ``current_transfers`` that have a block time."""
-    return current_transfers(spark, source_dir).where(F.col("block_timestamp").isNotNull())
+    return current_transfers(stored).where(F.col("block_timestamp").isNotNull())

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spanledger.functions.money import USD_CAP, is_positive_finite
@@ -16,28 +16,31 @@ from spanledger.plans.reports.transfers import current_transfers
 from spanledger.sources.catalog import Sources
 
 
-def usd_gap_reasons(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Explain for each day why stored transfers have no usable USD value.
+def lacks_only_price() -> Column:
+    """Whether a stored row has no USD value although its amount in whole tokens is known."""
+    return F.col("amount_usd").isNull() & F.col("token_decimals").isNotNull() & F.col("amount").isNotNull()
+
+
+def gap_reasons(stored: DataFrame, contracts: DataFrame, prices: DataFrame) -> DataFrame:
+    """Count each day's rows without a usable USD value under the first reason that applies.
 
-    Each row gets the first reason that applies. "fixable" means that today's lookups could value it.
+    "fixable" means that today's lookups could value the row.
     """
-    read = Sources(spark, source_dir).read
     usd = F.col("amount_usd")
     lacks_input = F.col("token_address").isNull() | F.col("block_timestamp").isNull() | F.col("amount_unadj").isNull()
     own_fault = F.when(usd.isNotNull(), "implausible").when(lacks_input, "incomplete_row")
     # Counting first leaves a token three rows per hour at most, so no token can crowd the joins.
     gaps = (
-        read("bridge_activity")
-        .where(usd.isNull() | F.isnan(usd) | (usd >= USD_CAP))
+        stored.where(usd.isNull() | F.isnan(usd) | (usd >= USD_CAP))
         .groupBy("token_address", utc_hour("block_timestamp").alias("hour"), own_fault.alias("own_fault"))
         .agg(F.count("*").alias("transfers"))
     )
 
     has_decimals = F.col("token_decimals").isNotNull().alias("has_decimals")
-    contracts = read("token_contracts").select(F.col("contract_address").alias("token_address"), has_decimals)
-    prices = read("prices_hourly").where(F.col("price").isNotNull())
-    ever = prices.select("token_address", F.lit(True).alias("priced_ever")).distinct()
-    then = prices.select(*PRICE_KEY, F.lit(True).alias("priced_then")).distinct()
+    described = contracts.select(F.col("contract_address").alias("token_address"), has_decimals)
+    priced = prices.where(F.col("price").isNotNull())
+    ever = priced.select("token_address", F.lit(True).alias("priced_ever")).distinct()
+    then = priced.select(*PRICE_KEY, F.lit(True).alias("priced_then")).distinct()
     lookup_fault = (
         F.when(F.col("has_decimals").isNull(), "no_contract")
         .when(~F.col("has_decimals"), "no_decimals")
@@ -47,29 +50,25 @@ def usd_gap_reasons(spark: SparkSession, source_dir: str) -> DataFrame:
     )
     return (
         gaps.join(then, list(PRICE_KEY), "left")
-        .join(contracts, "token_address", "left")
+        .join(described, "token_address", "left")
         .join(ever, "token_address", "left")
         .groupBy(utc_date("hour").alias("day"), F.coalesce("own_fault", lookup_fault).alias("reason"))
         .agg(F.sum("transfers").alias("transfers"), F.count_distinct("token_address").alias("tokens"))
     )
 
 
-def usd_last_known_price(spark: SparkSession, source_dir: str, *, max_age: timedelta = DAY) -> DataFrame:
-    """Estimate a USD value for unpriced transfers from the token's latest price within ``max_age`` before."""
-    read = Sources(spark, source_dir).read
+def estimated_values(stored: DataFrame, prices: DataFrame, max_age: timedelta) -> DataFrame:
+    """The unpriced rows, valued at their token's latest price from at most ``max_age`` before, if any."""
     copied = (*ROW_KEY, "token_address", "block_timestamp")
-    lacks_only_price = F.col("amount_usd").isNull() & F.col("amount").isNotNull()
-    unpriced = read("bridge_activity").where(lacks_only_price).dropna(subset=[*copied, "token_decimals"])
-    prices = distinct_prices(read("prices_hourly").where(is_positive_finite("price"))).select(
-        "token_address", F.col("hour").alias("price_hour"), "price"
-    )
-    facts = unpriced.select(*copied, "amount")
-    priced = join_as_of(facts, prices, ["token_address"], "block_timestamp", "price_hour", max_age)
+    unpriced = stored.where(lacks_only_price()).select(*copied, "amount").dropna(subset=list(copied))
+    usable = distinct_prices(prices.where(is_positive_finite("price")))
+    history = usable.select("token_address", F.col("hour").alias("price_hour"), "price")
+    priced = join_as_of(unpriced, history, ["token_address"], "block_timestamp", "price_hour", max_age)
     return priced.select(*copied, "price_hour", "price", (F.col("amount") * F.col("price")).alias("estimated_usd"))
 
 
-def usd_outliers(spark: SparkSession, source_dir: str, *, factor: float = 20.0, least_rows: int = 5) -> DataFrame:
-    """Flag transfers whose implied price is more than ``factor`` times off their token's exact median.
+def price_outliers(stored: DataFrame, factor: float, least_rows: int) -> DataFrame:
+    """The transfers whose implied price is more than ``factor`` times off their token's exact median.
 
     Values under one dollar are left out, since rounding to cents distorts their price, and so are tokens with
     fewer than ``least_rows`` transfers. ``over_cap`` marks what the public view blanks anyway.
@@ -77,11 +76,28 @@ def usd_outliers(spark: SparkSession, source_dir: str, *, factor: float = 20.0,
     usd, implied = F.col("amount_usd"), F.col("implied_price")
     is_judged = is_positive_finite("amount") & is_positive_finite("amount_usd") & (usd >= 1)
     priced = settle(
-        current_transfers(spark, source_dir)
+        current_transfers(stored)
         .where(F.col("token_address").isNotNull() & is_judged)
         .select("_id", "token_address", "amount_usd", F.try_divide(usd, "amount").alias("implied_price"))
     )
     ranked = rank_values(priced, ["token_address"], "implied_price").where(F.col("overall") >= least_rows)
-    medians = ranked.groupBy("token_address").agg(median("implied_price").alias("median_price"))
+    medians = settle(ranked.groupBy("token_address").agg(median("implied_price").alias("median_price")))
     is_far = (implied > F.col("median_price") * factor) | (implied < F.col("median_price") / factor)
     return join_lookup(priced, medians, ["token_address"], "inner", where=is_far).withColumn("over_cap", usd >= USD_CAP)
+
+
+def usd_gap_reasons(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Explain for each day why stored transfers have no usable USD value, and how many a re-pricing would fix."""
+    read = Sources(spark, source_dir).read
+    return gap_reasons(read("bridge_activity"), read("token_contracts"), read("prices_hourly"))
+
+
+def usd_last_known_price(spark: SparkSession, source_dir: str, *, max_age: timedelta = DAY) -> DataFrame:
+    """Estimate a USD value for unpriced transfers from the token's latest earlier price."""
+    read = Sources(spark, source_dir).read
+    return estimated_values(read("bridge_activity"), read("prices_hourly"), max_age)
+
+
+def usd_outliers(spark: SparkSession, source_dir: str, *, factor: float = 20.0, least_rows: int = 5) -> DataFrame:
+    """Flag transfers whose implied token price is far from the usual one, which a fixed USD cap lets through."""
+    return price_outliers(Sources(spark, source_dir).read("bridge_activity"), factor, least_rows)

@@ -7,17 +7,16 @@ from spanledger.functions.money import to_cents, total
 from spanledger.functions.time import utc_date, utc_month, utc_week
 from spanledger.operators.ranking import top_per_key
 from spanledger.operators.series import fill_dates
-from spanledger.plans.bridge.chains import unambiguous_aliases, with_standard_name
+from spanledger.plans.bridge.chains import with_standard_name
 from spanledger.plans.reports.transfers import current_transfers, dated_transfers
 from spanledger.sources.catalog import Sources
 
 WEEK_DAYS = 7
 
 
-def daily_route_volume(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Report transfers, senders and USD volume for each day, platform and standard destination chain."""
-    aliases = unambiguous_aliases(Sources(spark, source_dir).read("chain_aliases"))
-    transfers = dated_transfers(spark, source_dir).select(
+def route_volume(stored: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Each day's figures by platform and standard chain name. ``unpriced`` transfers add nothing to the sums."""
+    transfers = dated_transfers(stored).select(
         "_id", "block_timestamp", "platform", "destination_chain", "sender", "usd", "token_is_verified"
     )
     routes = with_standard_name(transfers, aliases).groupBy(
@@ -32,15 +31,12 @@ def daily_route_volume(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def volume_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Report volume by month, platform and destination, with subtotals and a grand total.
-
-    ``level`` is the number of those columns that a row is grouped by.
-    """
+def rolled_up_volume(stored: DataFrame) -> DataFrame:
+    """Figures by month, platform and destination. ``level`` is how many of those a row is grouped by."""
     dimensions = ("month", "platform", "destination_chain")
-    transfers = dated_transfers(spark, source_dir).withColumn("month", utc_month("block_timestamp"))
+    transfers = dated_transfers(stored).withColumn("month", utc_month("block_timestamp"))
     # A rollup of nothing has no rows. One blank row, which no aggregate counts, keeps the grand total.
-    blank = spark.range(0, 1, 1, 1).select(F.lit(None).cast("date").alias("month"))
+    blank = stored.sparkSession.range(0, 1, 1, 1).select(F.lit(None).cast("date").alias("month"))
     padded = transfers.unionByName(blank, allowMissingColumns=True)
     totals = padded.rollup(*dimensions).agg(
         (len(dimensions) - F.bit_count(F.grouping_id())).alias("level"),
@@ -53,9 +49,9 @@ def volume_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     return real.select("level", *dimensions, "transfers", "senders", "tokens", "volume_usd")
 
 
-def top_tokens_per_chain(spark: SparkSession, source_dir: str, *, count: int = 10) -> DataFrame:
-    """Rank the verified tokens that carry the most USD to each chain, with their share of its volume."""
-    verified = current_transfers(spark, source_dir).where(
+def leading_tokens(stored: DataFrame, count: int) -> DataFrame:
+    """Each chain's ``count`` largest verified tokens, with their share of all its verified volume."""
+    verified = current_transfers(stored).where(
         F.col("token_is_verified") & F.col("token_address").isNotNull() & (F.col("usd") > 0)
     )
     tokens = verified.groupBy("destination_chain", "token_address").agg(
@@ -69,10 +65,10 @@ def top_tokens_per_chain(spark: SparkSession, source_dir: str, *, count: int = 1
     return leaders.select("destination_chain", "token_rank", "token_address", "transfers", "volume_usd", share)
 
 
-def platform_weekly_share(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Track each platform version's share of a week's USD volume, and its growth on the week before."""
+def weekly_shares(stored: DataFrame) -> DataFrame:
+    """Each platform version's weekly volume, as a share of the week's and as a multiple of the week before's."""
     weekly = (
-        dated_transfers(spark, source_dir)
+        dated_transfers(stored)
         .groupBy(utc_week("block_timestamp").alias("week"), "platform", "version")
         .agg(F.count("*").alias("transfers"), total("usd").alias("volume_usd"))
     )
@@ -86,15 +82,15 @@ def platform_weekly_share(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def rolling_chain_volume(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Give each destination chain a gap-free daily series with seven-day and cumulative figures.
+def rolling_volume(stored: DataFrame) -> DataFrame:
+    """Daily, seven-day and cumulative figures for each chain, from its first day to the last day of any.
 
     Distinct senders over seven days need no sets. Each active day of a sender stays in the count for a week,
     or until the sender's next active day takes over, so every sender is counted through exactly one day.
     """
     chain = "destination_chain"
     active = (
-        dated_transfers(spark, source_dir)
+        dated_transfers(stored)
         .groupBy(chain, "sender", utc_date("block_timestamp").alias("day"))
         .agg(F.count("*").alias("transfers"), F.sum("usd").alias("usd"))
     )
@@ -120,3 +116,29 @@ def rolling_chain_volume(spark: SparkSession, source_dir: str) -> DataFrame:
         F.sum("volume_usd").over(days).alias("volume_to_date"),
         sum(F.lag(f"staying_{age}", age, 0).over(days) for age in range(WEEK_DAYS)).alias("senders_7d"),
     )
+
+
+def daily_route_volume(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Report transfers, senders and USD volume for each day, platform and standard destination chain."""
+    read = Sources(spark, source_dir).read
+    return route_volume(read("bridge_activity"), read("chain_aliases"))
+
+
+def volume_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Report volume by month, platform and destination, with subtotals and a grand total."""
+    return rolled_up_volume(Sources(spark, source_dir).read("bridge_activity"))
+
+
+def top_tokens_per_chain(spark: SparkSession, source_dir: str, *, count: int = 10) -> DataFrame:
+    """Rank the verified tokens that carry the most USD to each destination chain."""
+    return leading_tokens(Sources(spark, source_dir).read("bridge_activity"), count)
+
+
+def platform_weekly_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Track each platform version's share of a week's USD volume, and its growth on the week before."""
+    return weekly_shares(Sources(spark, source_dir).read("bridge_activity"))
+
+
+def rolling_chain_volume(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Give each destination chain a gap-free daily series with seven-day and cumulative figures."""
+    return rolling_volume(Sources(spark, source_dir).read("bridge_activity"))

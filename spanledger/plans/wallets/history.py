@@ -12,11 +12,12 @@ from spanledger.operators.series import fill_dates
 from spanledger.operators.sessions import session_spans
 from spanledger.operators.sizing import settle
 from spanledger.plans.reports.transfers import dated_transfers
+from spanledger.sources.catalog import Sources
 
 
-def _wallet_transfers(spark: SparkSession, source_dir: str) -> DataFrame:
+def wallet_transfers(stored: DataFrame) -> DataFrame:
     """The dated transfers that have a sender, which is lower-cased since its case means nothing."""
-    return dated_transfers(spark, source_dir).withColumn("sender", F.lower("sender")).dropna(subset="sender")
+    return dated_transfers(stored).withColumn("sender", F.lower("sender")).dropna(subset="sender")
 
 
 def peak_senders(transfers: DataFrame, span: timedelta) -> DataFrame:
@@ -34,10 +35,10 @@ def peak_senders(transfers: DataFrame, span: timedelta) -> DataFrame:
     return present.groupBy("collector").agg(F.max("running").alias("peak_senders"))
 
 
-def sender_profiles(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Summarise each sending wallet's bridge history in one row."""
+def profiles(stored: DataFrame) -> DataFrame:
+    """For each sender when, how much and how widely it bridged, and the chain it sent to most often."""
     facets = ("destination_chain", "token_address", "day")
-    transfers = _wallet_transfers(spark, source_dir).withColumn("day", utc_date("block_timestamp"))
+    transfers = wallet_transfers(stored).withColumn("day", utc_date("block_timestamp"))
     # One row for each chain, token and day of a wallet. Its day rows cover every transfer exactly once.
     parts = transfers.groupingSets([["sender", facet] for facet in facets], "sender", *facets).agg(
         F.count("*").alias("transfers"),
@@ -60,9 +61,9 @@ def sender_profiles(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def sender_retention(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Show how many wallets of each weekly cohort bridge again in each later week."""
-    active = _wallet_transfers(spark, source_dir).select("sender", utc_week("block_timestamp").alias("week")).distinct()
+def retention(stored: DataFrame) -> DataFrame:
+    """For the wallets that first bridged in each week, the share that is active in every week from then on."""
+    active = wallet_transfers(stored).select("sender", utc_week("block_timestamp").alias("week")).distinct()
     cohorts = active.withColumn("cohort_week", F.min("week").over(Window.partitionBy("sender")))
     counts = cohorts.groupBy("cohort_week", "week").agg(F.count("*").alias("active_wallets"))
     # All of a cohort is active in its first week.
@@ -76,15 +77,30 @@ def sender_retention(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def shared_receivers(spark: SparkSession, source_dir: str, *, least_senders: int = 3) -> DataFrame:
-    """Find far-chain addresses that collect funds from many different senders, a sign of wallet farms."""
+def collectors(stored: DataFrame, least_senders: int) -> DataFrame:
+    """The far-chain addresses that received from at least ``least_senders`` other addresses."""
     transfers = settle(
-        _wallet_transfers(spark, source_dir)
+        wallet_transfers(stored)
         .select(F.lower("destination_chain_receiver").alias("collector"), "sender", "block_timestamp", "usd")
         .where(F.col("collector") != F.col("sender"))
     )
-    collectors = transfers.groupBy("collector").agg(
+    inflows = transfers.groupBy("collector").agg(
         F.count_distinct("sender").alias("senders"), F.count("*").alias("transfers"), total("usd").alias("volume_usd")
     )
     peaks = peak_senders(transfers, DAY).withColumnRenamed("peak_senders", "peak_senders_24h")
-    return collectors.where(F.col("senders") >= least_senders).join(peaks, "collector")
+    return inflows.where(F.col("senders") >= least_senders).join(peaks, "collector")
+
+
+def sender_profiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Summarise each sending wallet's bridge history in one row."""
+    return profiles(Sources(spark, source_dir).read("bridge_activity"))
+
+
+def sender_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Show how many wallets of each weekly cohort bridge again in each later week."""
+    return retention(Sources(spark, source_dir).read("bridge_activity"))
+
+
+def shared_receivers(spark: SparkSession, source_dir: str, *, least_senders: int = 3) -> DataFrame:
+    """Find far-chain addresses that collect funds from many different senders, a sign of wallet farms."""
+    return collectors(Sources(spark, source_dir).read("bridge_activity"), least_senders)

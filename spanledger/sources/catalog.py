@@ -1,37 +1,57 @@
-"""Finding and reading source tables by name."""
+"""Finding and reading tables by name."""
 
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from spanledger.sources import files
+from spanledger.sources.layout import Layout
 from spanledger.sources.schemas import SCHEMAS
+from spanledger.sources.table import Table
 
 
 @dataclass(frozen=True)
 class Sources:
-    """The source tables under ``root``, each a Parquet file or folder called ``<name>.parquet``.
+    """The tables under ``root``.
 
-    An ``environment`` reads its own copy of a table, ``<root>/<environment>/<name>.parquet``, where it has
-    one, and the shared table otherwise.
+    A table that a job has written there, ``<root>/<name>``, comes before a delivered Parquet file or folder,
+    ``<root>/<name>.parquet``. So jobs that share one folder for input and output build on each other.
+    An ``environment`` looks in ``<root>/<environment>`` first, and shares the tables it has no copy of.
     """
 
     spark: SparkSession
     root: str
     environment: str | None = None
 
-    def path(self, name: str) -> str:
-        """Where the table is, for this environment."""
-        if self.environment:
-            own = f"{self.root}/{self.environment}/{name}.parquet"
-            if files.exists(self.spark, own):
-                return own
-        return f"{self.root}/{name}.parquet"
+    def has(self, name: str) -> bool:
+        """Whether there is such a table."""
+        return self._find(name) is not None
 
     def read(self, name: str) -> DataFrame:
-        """The table with its declared schema."""
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+        """The table, with the declared schema if it was delivered and its own if a job wrote it."""
+        found = self._require(name)
+        return found.read() if isinstance(found, Table) else self.spark.read.schema(SCHEMAS[name]).parquet(found)
 
     def read_as_stored(self, name: str) -> DataFrame:
         """The table with the columns and types its files really have."""
-        return self.spark.read.parquet(self.path(name))
+        found = self._require(name)
+        return found.read() if isinstance(found, Table) else self.spark.read.parquet(found)
+
+    def relation(self, name: str) -> str:
+        """The table in the words of Spark SQL's ``FROM`` clause."""
+        found = self._require(name)
+        return found.relation() if isinstance(found, Table) else f"parquet.`{found}`"
+
+    def _require(self, name: str) -> Table | str:
+        if found := self._find(name):
+            return found
+        raise FileNotFoundError(f"there is no table {name} in {self.root}")
+
+    def _find(self, name: str) -> Table | str | None:
+        own = [f"{self.root}/{self.environment}"] if self.environment else []
+        for folder in (*own, self.root):
+            if (written := Table(self.spark, f"{folder}/{name}", Layout())).exists:
+                return written
+            if files.exists(self.spark, delivered := f"{folder}/{name}.parquet"):
+                return delivered
+        return None

@@ -12,7 +12,6 @@ Partitions that an update does not touch stay where they are, and nothing is eve
 
 import json
 from collections.abc import Callable, Iterable
-from dataclasses import dataclass
 from urllib.parse import unquote
 from uuid import uuid4
 
@@ -20,79 +19,28 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from spanledger.functions.time import utc_date
 from spanledger.sources import files
+from spanledger.sources.layout import Layout
 from spanledger.sources.workspace import output_folder
 
 # What Spark calls the folder of a null partition value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-BLOCKS_PER_PARTITION = 250_000
-
 
 class ConcurrentUpdate(RuntimeError):
     """Another writer changed the table after this one opened it."""
 
 
-@dataclass(frozen=True)
-class Partitioning:
-    """A folder column called ``name``, whose value ``derive`` computes from the column ``source``."""
-
-    name: str
-    source: str
-    derive: Callable[[Column], Column]
-
-    def value(self) -> Column:
-        """Each row's partition."""
-        return self.derive(F.col(self.source))
-
-    def of(self, rows: DataFrame) -> list[str | None]:
-        """The partitions that ``rows`` fall into: one short value for each folder."""
-        return [value for (value,) in rows.select(self.value().cast("string")).distinct().collect()]
-
-
-def by_date(source: str, name: str) -> Partitioning:
-    """One folder for each UTC date of a timestamp column."""
-    return Partitioning(name, source, utc_date)
-
-
-BY_BLOCK_DATE = by_date("block_timestamp", "block_date")
-BY_LOAD_DATE = by_date("_inserted_timestamp", "load_date")
-BY_BLOCK_RANGE = Partitioning("block_range", "block_number", lambda n: n - n % BLOCKS_PER_PARTITION)
-
-
-@dataclass(frozen=True)
-class Layout:
-    """How a table's rows are arranged so that reads can skip most of them.
-
-    Attributes:
-        partitioning: Splits the table into folders, which are also the unit of rewriting.
-        sort_by: The order within each file, which makes Parquet's min/max statistics selective.
-        indexed: Columns that get Bloom filters, for lookups of single values.
-    """
-
-    partitioning: Partitioning | None = None
-    sort_by: tuple[str, ...] = ()
-    indexed: tuple[str, ...] = ()
-
-    def write(self, rows: DataFrame, folder: str) -> None:
-        """Write ``rows`` to a new folder."""
-        folders = [self.partitioning.name] if self.partitioning else []
-        if self.partitioning:
-            # Unlike repartition, rebalance splits a crowded partition over many tasks.
-            rows = rows.withColumn(folders[0], self.partitioning.value()).hint("rebalance", *folders)
-        if self.sort_by:
-            rows = rows.sortWithinPartitions(*folders, *self.sort_by)
-        options = {f"parquet.bloom.filter.enabled#{column}": "true" for column in self.indexed}
-        options["parquet.bloom.filter.adaptive.enabled"] = "true"
-        rows.write.options(**options).partitionBy(*folders).parquet(folder)
-
-
 class Table:
     """The table at ``path``, as it was when opened or as this object last left it.
 
     ``audit`` is called with the rows an update has written, just before they become visible. If it raises,
     the table stays as it was.
+
+    Attributes:
+        version: The number of completed updates.
+        folders: For each partition, the folders that hold its rows.
+        progress: How far into its input the table reaches, if its job says so with each update.
     """
 
     def __init__(
@@ -103,13 +51,12 @@ class Table:
         audit: Callable[[DataFrame], None] | None = None,
     ) -> None:
         self.spark, self.path, self.layout, self.audit = spark, path, layout, audit
-        self.version = 0
-        self.schema = StructType()
-        self.folders: dict[str, list[str]] = {}
-        if versions := files.list_names(spark, f"{path}/versions"):
-            self.version = int(versions[-1].removesuffix(".json"))
-            latest = self._listing(self.version)
-            self.schema, self.folders = StructType.fromJson(latest["schema"]), latest["folders"]
+        versions = files.list_names(spark, f"{path}/versions")
+        self.version = int(versions[-1].removesuffix(".json")) if versions else 0
+        latest = self._listing(self.version)
+        self.schema = StructType.fromJson(latest["schema"])
+        self.folders: dict[str, list[str]] = latest["folders"]
+        self.progress: int | None = latest["progress"]
 
     @property
     def exists(self) -> bool:
@@ -118,14 +65,13 @@ class Table:
 
     def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
         """All rows, or those of the named partitions."""
-        return self.scan(partitions).select(*self.schema.names)
+        return _only(self.scan(partitions), self.schema)
 
     def scan(self, partitions: Iterable[object] | None = None) -> DataFrame:
         """Like ``read``, with the partition column added, so that filters on it skip whole folders."""
         if not self.exists:
             raise FileNotFoundError(f"no table has been written at {self.path}")
-        names = self.folders if partitions is None else _partition_names(partitions)
-        return self._load([folder for name in names for folder in self.folders.get(name, ())], self.schema)
+        return self._load(self._folders_of(partitions), self.schema)
 
     def between(self, column: str, low: Column, high: Column | None = None) -> DataFrame:
         """The rows whose ``column`` is from ``low`` up to ``high``, if given, skipping folders if possible."""
@@ -136,30 +82,36 @@ class Table:
         rows = self.scan().where(within(F.col(column), lambda bound: bound))
         if self.is_partitioned_by(column):
             rows = rows.where(within(F.col(self.layout.partitioning.name), self.layout.partitioning.derive))
-        return rows.select(*self.schema.names)
+        return _only(rows, self.schema)
+
+    def relation(self) -> str:
+        """This version in the words of Spark SQL's ``FROM`` clause, for sessions that lack this library."""
+        if folders := self._folders_of(None):
+            return f"parquet.`{self.path}/data/{{{','.join(folders)}}}`"
+        return f"(SELECT inline(CAST(array() AS array<{self.schema.simpleString()}>)))"
 
     def is_partitioned_by(self, *columns: str) -> bool:
         """Whether one of the columns decides which partition a row is in."""
         return self.layout.partitioning is not None and self.layout.partitioning.source in columns
 
-    def changed_since(self, version: int) -> set[str]:
-        """The partitions that any update after ``version`` has added to, rewritten or emptied."""
-        states = [self._listing(number)["folders"] if number else {} for number in range(version, self.version)]
-        return {name for old in states for name in old | self.folders if old.get(name) != self.folders.get(name)}
-
     def partitions_of(self, rows: DataFrame) -> list[str | None]:
         """The partitions that ``rows`` belong in. A table without partitioning has a single, null one."""
         return self.layout.partitioning.of(rows) if self.layout.partitioning else [None]
 
-    def overwrite(self, rows: DataFrame) -> None:
+    def changed_since(self, version: int) -> set[str]:
+        """The partitions that have been added to, rewritten or emptied since an earlier version."""
+        earlier = self._listing(version)["folders"]
+        return {name for name in earlier | self.folders if earlier.get(name) != self.folders.get(name)}
+
+    def overwrite(self, rows: DataFrame, progress: int | None = None) -> None:
         """Replace all rows and the schema."""
-        self._update(rows, {})
+        self._update(rows, {}, progress)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, and any columns they bring, without rewriting anything."""
         self.replace((), rows)
 
-    def replace(self, partitions: Iterable[object], rows: DataFrame) -> None:
+    def replace(self, partitions: Iterable[object], rows: DataFrame, progress: int | None = None) -> None:
         """Empty the named partitions and add ``rows``, wherever they belong, in one step.
 
         New columns go after the existing ones and read as null in older rows. Columns that ``rows`` lack
@@ -167,14 +119,7 @@ class Table:
         """
         emptied = _partition_names(partitions)
         kept = {name: folders for name, folders in self.folders.items() if name not in emptied}
-        self._update(self.aligned(rows), kept)
-
-    def unused_folders(self) -> list[str]:
-        """Folders of replaced partitions and unfinished writes, for the site's retention job to expire."""
-        live = {folder for folders in self.folders.values() for folder in folders}
-        writes = files.list_names(self.spark, f"{self.path}/data")
-        found = (folder for write in writes for folder in self._written(write).values() or [write])
-        return [f"{self.path}/data/{folder}" for folder in found if folder not in live]
+        self._update(self.aligned(rows), kept, self.progress if progress is None else progress)
 
     def aligned(self, rows: DataFrame) -> DataFrame:
         """``rows`` with the table's columns, null where they lack one, followed by any new columns."""
@@ -182,35 +127,48 @@ class Table:
         arriving = dict(rows.dtypes)
         if retyped := [name for name, kind in stored.items() if arriving.get(name, kind) != kind]:
             raise TypeError(f"columns {retyped} of {self.path} would change their type")
+        if list(stored | arriving) == list(arriving):
+            return rows
         absent = {name: F.lit(None).cast(kind) for name, kind in stored.items() if name not in arriving}
         return rows.withColumns(absent).select(*(stored | arriving))
 
-    def _update(self, rows: DataFrame, kept: dict[str, list[str]]) -> None:
+    def unused_folders(self) -> list[str]:
+        """Folders of replaced partitions and unfinished writes, for the site's retention job to expire."""
+        live = set(self._folders_of(None))
+        writes = files.list_names(self.spark, f"{self.path}/data")
+        found = (folder for write in writes for folder in self._partition_folders(write).values() or [write])
+        return [f"{self.path}/data/{folder}" for folder in found if folder not in live]
+
+    def _update(self, rows: DataFrame, kept: dict[str, list[str]], progress: int | None) -> None:
         write = f"write=w{uuid4().hex}"
         self.layout.write(rows, f"{self.path}/data/{write}")
-        written = self._written(write)
+        written = self._partition_folders(write) if self.layout.partitioning else {NULL_PARTITION: write}
         if self.audit:
-            self.audit(self._load(list(written.values()), rows.schema).select(*rows.columns))
+            self.audit(_only(self._load(list(written.values()), rows.schema), rows.schema))
         folders = kept | {name: [*kept.get(name, ()), folder] for name, folder in written.items()}
         version = self.version + 1
-        listing = json.dumps({"schema": rows.schema.jsonValue(), "folders": folders})
+        listing = json.dumps({"schema": rows.schema.jsonValue(), "folders": folders, "progress": progress})
         try:
             files.create_text(self.spark, self._version_file(version), listing)
         except FileExistsError as error:
             raise ConcurrentUpdate(f"{self.path} changed during this update; run it again") from error
-        self.version, self.schema, self.folders = version, rows.schema, folders
+        self.version, self.schema, self.folders, self.progress = version, rows.schema, folders, progress
 
     def _version_file(self, version: int) -> str:
         return f"{self.path}/versions/{version:08d}.json"
 
     def _listing(self, version: int) -> dict:
+        if version == 0:
+            return {"schema": StructType().jsonValue(), "folders": {}, "progress": None}
         return json.loads(files.read_text(self.spark, self._version_file(version)))
 
-    def _written(self, write: str) -> dict[str, str]:
-        if not self.layout.partitioning:
-            return {NULL_PARTITION: write}
+    def _folders_of(self, partitions: Iterable[object] | None) -> list[str]:
+        names = self.folders if partitions is None else _partition_names(partitions)
+        return [folder for name in names for folder in self.folders.get(name, ())]
+
+    def _partition_folders(self, write: str) -> dict[str, str]:
         names = files.list_names(self.spark, f"{self.path}/data/{write}")
-        return {unquote(name.partition("=")[2]): f"{write}/{name}" for name in names}
+        return {unquote(name.partition("=")[2]): f"{write}/{name}" for name in names if "=" in name}
 
     def _load(self, folders: list[str], schema: StructType) -> DataFrame:
         base = f"{self.path}/data"
@@ -222,6 +180,10 @@ class Table:
         return empty.withColumn(partitioning.name, partitioning.value()) if partitioning else empty
 
 
+def _only(rows: DataFrame, schema: StructType) -> DataFrame:
+    return rows.drop(*(set(rows.columns) - set(schema.names)))
+
+
 def _partition_names(partitions: Iterable[object]) -> set[str]:
     return {NULL_PARTITION if value is None else str(value) for value in partitions}
 

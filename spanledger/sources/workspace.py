@@ -3,19 +3,22 @@
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from spanledger.sources import files
 
+_innermost_scratch: ContextVar[str | None] = ContextVar("innermost_scratch", default=None)
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root is None:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
         root = tempfile.mkdtemp(prefix="spanledger-")
     if context.getCheckpointDir() is None:
@@ -23,46 +26,53 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def new_folder(spark: SparkSession, label: str) -> str:
-    """A path in the shared folder that nothing else uses."""
+def _new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark)}/spanledger-{label}-{uuid4().hex}"
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     """Where a job writes: ``output_dir``, or a new shared folder if the caller named none."""
-    return output_dir.rstrip("/") if output_dir else new_folder(spark, "output")
+    return output_dir.rstrip("/") if output_dir else _new_folder(spark, "output")
 
 
 @contextmanager
 def scratch_folder(spark: SparkSession) -> Iterator[str]:
-    """Make a new shared folder, and remove it again when the block ends."""
-    folder = new_folder(spark, "scratch")
+    """Make a new shared folder for all that is staged within the block, and remove it when the block ends."""
+    folder = _new_folder(spark, "scratch")
     system, location = files.resolve(spark, folder)
     system.mkdirs(location)
+    outer = _innermost_scratch.set(folder)
     try:
         yield folder
     finally:
+        _innermost_scratch.reset(outer)
         system.delete(location, True)
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and keep them in the shared folder, for a result that is used more than once."""
-    shared_root(rows.sparkSession)
-    return rows.checkpoint()
+def staging_folder(spark: SparkSession) -> str:
+    """The folder of the enclosing ``scratch_folder`` block or, outside any, a new one that is never removed."""
+    return _innermost_scratch.get() or _new_folder(spark, "stage")
 
 
-def stage(rows: DataFrame, folder: str) -> DataFrame:
-    """Write ``rows`` as Parquet below ``folder`` and read them back.
+def stage(rows: DataFrame, folder: str | None = None) -> DataFrame:
+    """Write ``rows`` as Parquet below ``folder``, by default the ``staging_folder``, and read them back.
 
     Unlike a checkpoint, the copy can be read a column at a time and tells the optimizer its true size.
     """
-    path = f"{folder}/{uuid4().hex}"
+    spark = rows.sparkSession
+    path = f"{folder or staging_folder(spark)}/{uuid4().hex}"
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
 def staged(rows: DataFrame) -> Iterator[DataFrame]:
-    """A written copy of ``rows`` that lasts until the block ends."""
-    with scratch_folder(rows.sparkSession) as folder:
-        yield stage(rows, folder)
+    """A written copy of ``rows`` in a ``scratch_folder`` that lasts until the block ends."""
+    with scratch_folder(rows.sparkSession):
+        yield stage(rows)
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once and keep them, partition by partition, in the shared folder."""
+    shared_root(rows.sparkSession)
+    return rows.checkpoint()

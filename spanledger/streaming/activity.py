@@ -14,10 +14,12 @@ from spanledger.plans.bridge.feeds import newest_first, pool_feeds
 from spanledger.plans.bridge.storage import LAYOUT, ROW_KEY
 from spanledger.plans.prices.hourly import best_quote_first, usable_quotes
 from spanledger.plans.prices.lookup import PRICE_KEY
+from spanledger.plans.reports.valuation import lacks_only_price
 from spanledger.settings import DEFAULT_RUN, FEEDS, RunSettings
 from spanledger.sources.catalog import Sources
-from spanledger.sources.table import BY_LOAD_DATE, Layout, Table, open_table
-from spanledger.streaming.runner import REPLAY_BATCHES, Inbox, each_batch, replay
+from spanledger.sources.layout import BY_LOAD_DATE, Layout
+from spanledger.sources.table import Table, open_table
+from spanledger.streaming.runner import REPLAY, Inbox, StreamSettings, each_batch, run_stream
 
 
 def upsert_transfers(inbox: Inbox, sources: Sources, table: Table, home_chain: str) -> DataStreamWriter:
@@ -34,14 +36,14 @@ def upsert_transfers(inbox: Inbox, sources: Sources, table: Table, home_chain: s
     return each_batch(pool_feeds(inbox.read), apply, table)
 
 
-def heal_prices(inbox: Inbox, stored: DataFrame, table: Table) -> DataStreamWriter:
+def heal_prices(inbox: Inbox, sources: Sources, table: Table) -> DataStreamWriter:
     """Keep in ``table`` the best quote so far for each stored row that lacks nothing but a price."""
-    waiting = stored.where(F.col("amount_usd").isNull() & F.col("token_decimals").isNotNull() & F.col("amount").isNotNull())
 
     def apply(quotes: DataFrame) -> None:
         first, last = bounds(quotes, "hour")
-        in_reach = waiting.where(F.col("block_timestamp").between(first, shift(last, HOUR)))
-        rows = in_reach.select(*ROW_KEY, "token_address", utc_hour("block_timestamp").alias("hour"), "amount")
+        in_reach = F.col("block_timestamp").between(first, shift(last, HOUR))
+        waiting = sources.read("bridge_activity").where(lacks_only_price() & in_reach)
+        rows = waiting.select(*ROW_KEY, "token_address", utc_hour("block_timestamp").alias("hour"), "amount")
         quoted = join_lookup(rows, first_per_key(quotes, PRICE_KEY, best_quote_first()), PRICE_KEY, "inner")
         valued = quoted.withColumn("amount_usd", F.col("amount") * F.col("price")).drop("hour", "amount")
         keep_best(table, valued, ROW_KEY, best_quote_first())
@@ -54,21 +56,21 @@ def stream_bridge_upsert(
     source_dir: str,
     output_dir: str | None = None,
     *,
-    batches: int = REPLAY_BATCHES,
+    stream: StreamSettings = REPLAY,
     settings: RunSettings = DEFAULT_RUN,
 ) -> DataFrame:
     """Stream both feeds into the table ``bridge_activity_live``, which ends up equal to a full build."""
     sources = Sources(spark, source_dir)
     table = open_table(spark, output_dir, "bridge_activity_live", LAYOUT)
-    replay(sources, FEEDS, lambda inbox: upsert_transfers(inbox, sources, table, settings.home_chain), batches)
+    run_stream(lambda inbox: upsert_transfers(inbox, sources, table, settings.home_chain), sources, FEEDS, stream)
     return table.read().drop("feed")
 
 
 def stream_price_heal(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, *, batches: int = REPLAY_BATCHES
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, *, stream: StreamSettings = REPLAY
 ) -> DataFrame:
     """Stream price quotes and value the unpriced stored transfers in the table ``healed_prices``."""
     sources = Sources(spark, source_dir)
     table = open_table(spark, output_dir, "healed_prices", Layout(BY_LOAD_DATE))
-    replay(sources, ["token_prices"], lambda inbox: heal_prices(inbox, sources.read("bridge_activity"), table), batches)
+    run_stream(lambda inbox: heal_prices(inbox, sources, table), sources, ["token_prices"], stream)
     return table.read().select(*ROW_KEY, "token_address", "quoted_at", "price", "amount_usd")

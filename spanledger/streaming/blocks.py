@@ -8,8 +8,8 @@ from spanledger.operators.upsert import append_new
 from spanledger.plans.chain.blocks import CHAIN_LAYOUT, block_answers
 from spanledger.sources.catalog import Sources
 from spanledger.sources.table import Table, open_table
-from spanledger.sources.workspace import output_folder, staged
-from spanledger.streaming.runner import REPLAY_BATCHES, Inbox, each_batch, replay
+from spanledger.sources.workspace import output_folder, stage
+from spanledger.streaming.runner import REPLAY, Inbox, StreamSettings, each_batch, run_stream
 
 _ATTEMPT = ("block_number", "_inserted_timestamp")
 _HEADER = ("block_hash", "block_timestamp", "tx_count")
@@ -17,37 +17,41 @@ _HEADER = ("block_hash", "block_timestamp", "tx_count")
 
 def block_status(attempts: DataFrame) -> DataFrame:
     """For each block its distinct attempts, the failed ones, and the header from the newest usable one."""
-    arrived = F.col("_inserted_timestamp")
-    answer = F.max_by(F.struct(*_HEADER, arrived.alias("answered_at")), F.when(F.col("usable"), arrived))
-    return (
-        attempts.distinct()
-        .groupBy("block_number")
-        .agg(F.count("*").alias("attempts"), F.count_if(~F.col("usable")).alias("failed_attempts"), answer.alias("answer"))
-        .select("block_number", "attempts", "failed_attempts", "answer.*")
+    arrived, usable = F.col("_inserted_timestamp"), F.col("usable")
+    per_block = attempts.distinct().groupBy("block_number")
+    counted = per_block.agg(
+        F.count("*").alias("attempts"),
+        F.count_if(~usable).alias("failed_attempts"),
+        F.max_by(F.struct(*_HEADER, arrived.alias("answered_at")), F.when(usable, arrived)).alias("answer"),
     )
+    return counted.select("block_number", "attempts", "failed_attempts", "answer.*")
 
 
 def ingest_blocks(inbox: Inbox, attempts: Table, quarantine: Table, status: Table) -> DataStreamWriter:
-    """Parse each answer once, log it in ``attempts`` and update ``status``. Bad text goes to ``quarantine``."""
+    """Parse each answer once, log it in ``attempts`` and update ``status``. Bad text goes to ``quarantine``.
+
+    Counts are taken from the log instead of added up, so a replayed answer or batch changes none of them.
+    """
 
     def apply(batch: DataFrame) -> None:
-        bad_text = F.when(~F.col("usable"), F.col("data")).alias("data")
-        with staged(block_answers(batch, "data").select(*_ATTEMPT, *_HEADER, "usable", bad_text)) as parsed:
-            append_new(quarantine, parsed.where(~F.col("usable")).select(*_ATTEMPT, "data"), _ATTEMPT)
-            attempts.append(parsed.drop("data"))
-            touched = attempts.partitions_of(parsed)
+        parsed = stage(batch.distinct())
+        append_new(quarantine, parsed.where(~F.col("usable")).select(*_ATTEMPT, "data"), _ATTEMPT)
+        attempts.append(parsed.drop("data"))
+        touched = attempts.partitions_of(parsed)
         status.replace(touched, block_status(attempts.read(touched)))
 
-    return each_batch(inbox.read("raw_blocks"), apply, attempts, quarantine)
+    bad_text = F.when(~F.col("usable"), F.col("data")).alias("data")
+    answers = block_answers(inbox.read("raw_blocks"), "data").select(*_ATTEMPT, *_HEADER, "usable", bad_text)
+    return each_batch(answers, apply, attempts, quarantine)
 
 
 def stream_block_ingest(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, *, batches: int = REPLAY_BATCHES
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, *, stream: StreamSettings = REPLAY
 ) -> DataFrame:
     """Stream block answers into the table ``block_status``, setting bad ones aside in ``block_quarantine``."""
-    output_dir = output_folder(spark, output_dir)
+    sources, output_dir = Sources(spark, source_dir), output_folder(spark, output_dir)
     attempts, quarantine, status = (
         open_table(spark, output_dir, f"block_{name}", CHAIN_LAYOUT) for name in ("attempts", "quarantine", "status")
     )
-    replay(Sources(spark, source_dir), ["raw_blocks"], lambda inbox: ingest_blocks(inbox, attempts, quarantine, status), batches)
+    run_stream(lambda inbox: ingest_blocks(inbox, attempts, quarantine, status), sources, ["raw_blocks"], stream)
     return status.read()

@@ -1,32 +1,23 @@
-"""Streaming jobs over single deliveries: passing each on once, raising alerts, spotting double reports."""
-
-from datetime import timedelta
+"""Streaming jobs over single deliveries: passing each on once, and raising alerts."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from spanledger.functions.hexadecimal import is_word
 from spanledger.functions.money import known_usd
-from spanledger.functions.time import shift
-from spanledger.operators.bounds import bounds
-from spanledger.operators.joins import join_many
-from spanledger.operators.sizing import settle
-from spanledger.operators.upsert import append_new, combine
+from spanledger.operators.upsert import append_new
 from spanledger.plans.bridge.build import derived_values
 from spanledger.plans.bridge.feeds import DELIVERY_KEY, pool_feeds
 from spanledger.plans.prices.lookup import with_token_facts
 from spanledger.settings import DEFAULT_RUN, FEEDS, RunSettings
 from spanledger.sources.catalog import Sources
-from spanledger.sources.table import BY_LOAD_DATE, Layout, Table, by_date, open_table
-from spanledger.sources.workspace import output_folder
-from spanledger.streaming.runner import REPLAY_BATCHES, Inbox, each_batch, replay
+from spanledger.sources.layout import BY_LOAD_DATE, Layout
+from spanledger.sources.table import Table, open_table
+from spanledger.streaming.runner import REPLAY, Inbox, StreamSettings, each_batch, run_stream
 
 # A replay repeats its load time, so however late it comes it is looked for in one partition only.
 DELIVERY_LAYOUT = Layout(BY_LOAD_DATE)
 
-_PAIR = ("layerzero_id", "stargate_id")
-
 
 def pass_once(inbox: Inbox, output: Table) -> DataStreamWriter:
     """Append each delivery to ``output`` exactly once. Corrections are deliveries of their own."""
@@ -46,65 +37,29 @@ def pass_once(inbox: Inbox, output: Table) -> DataStreamWriter:
 
 def raise_alerts(inbox: Inbox, sources: Sources, alerts: Table, least_usd: float, home_chain: str) -> DataStreamWriter:
     """Append to ``alerts``, once, each outbound delivery of a verified token worth ``least_usd`` or more."""
-    chain = F.lower("destination_chain")
     outbound = (
         pool_feeds(inbox.read)
-        .where(chain != home_chain)
-        .select(*DELIVERY_KEY, "sender", chain.alias("destination_chain"), "block_timestamp", "token_address", "amount_unadj")
+        .withColumn("destination_chain", F.lower("destination_chain"))
+        .where(F.col("destination_chain") != home_chain)
+        .select(*DELIVERY_KEY, "sender", "destination_chain", "block_timestamp", "token_address", "amount_unadj")
     )
 
     def apply(batch: DataFrame) -> None:
-        contracts, prices = sources.read("token_contracts"), sources.read("prices_hourly")
+        contracts, prices = sources.read("token_contracts"), sources.read("prices_hourly").where("is_verified")
         valued = with_token_facts(batch.distinct(), contracts, prices, like=batch).withColumns(derived_values())
-        large = valued.where(F.col("token_is_verified") & (known_usd() >= least_usd))
+        large = valued.where(known_usd() >= least_usd)
         shown = large.select(*DELIVERY_KEY, "sender", "destination_chain", "token_symbol", "amount_usd")
         append_new(alerts, shown, DELIVERY_KEY)
 
     return each_batch(outbound, apply, alerts)
 
 
-def double_reports(deliveries: DataFrame, within: timedelta) -> DataFrame:
-    """The pairs of ids under which the two feeds delivered one transaction at most ``within`` apart."""
-
-    def side(protocol: str) -> DataFrame:
-        details = F.struct("_id", F.col("_inserted_timestamp").alias("at"), "token_address", "amount_unadj")
-        return settle(deliveries.where(F.col("feed") == f"{protocol}_feed").select("tx_hash", details.alias(protocol)))
-
-    one, other = F.col("layerzero"), F.col("stargate")
-    is_close = one["at"].between(shift(other["at"], -within), shift(other["at"], within))
-    same_funds = (one["token_address"] == other["token_address"]) & (one["amount_unadj"] == other["amount_unadj"])
-    matches = join_many(side("layerzero"), side("stargate"), ["tx_hash"], where=is_close).select(
-        one["_id"].alias("layerzero_id"),
-        other["_id"].alias("stargate_id"),
-        F.greatest(one["at"], other["at"]).alias("matched_at"),
-        same_funds.eqNullSafe(True).alias("same_funds"),
-    )
-    return _one_per_pair(matches)
-
-
-def _one_per_pair(matches: DataFrame) -> DataFrame:
-    return matches.groupBy(*_PAIR).agg(F.min("matched_at").alias("matched_at"), F.max("same_funds").alias("same_funds"))
-
-
-def match_feeds(inbox: Inbox, seen: Table, matches: Table, within: timedelta) -> DataStreamWriter:
-    """Keep the ``double_reports`` in ``matches``. Each batch meets the ``seen`` deliveries loaded near it."""
-    deliveries = pool_feeds(inbox.read).where(is_word(F.col("tx_hash")))
-
-    def apply(batch: DataFrame) -> None:
-        append_new(seen, batch, DELIVERY_KEY)
-        first, last = bounds(batch, "_inserted_timestamp")
-        nearby = seen.between("_inserted_timestamp", shift(first, -within), shift(last, within))
-        combine(matches, double_reports(nearby, within), _PAIR, _one_per_pair)
-
-    return each_batch(deliveries.select(*DELIVERY_KEY, "tx_hash", "token_address", "amount_unadj"), apply, seen, matches)
-
-
 def stream_replay_dedupe(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, *, batches: int = REPLAY_BATCHES
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, *, stream: StreamSettings = REPLAY
 ) -> DataFrame:
     """Stream both feeds into the table ``distinct_deliveries``, dropping replays and keeping corrections."""
     output = open_table(spark, output_dir, "distinct_deliveries", DELIVERY_LAYOUT)
-    replay(Sources(spark, source_dir), FEEDS, lambda inbox: pass_once(inbox, output), batches)
+    run_stream(lambda inbox: pass_once(inbox, output), Sources(spark, source_dir), FEEDS, stream)
     return output.read()
 
 
@@ -114,27 +69,11 @@ def stream_large_transfer_alerts(
     output_dir: str | None = None,
     *,
     least_usd: float = 10_000.0,
-    batches: int = REPLAY_BATCHES,
+    stream: StreamSettings = REPLAY,
     settings: RunSettings = DEFAULT_RUN,
 ) -> DataFrame:
     """Stream both feeds and record each large transfer of a verified token in the table ``transfer_alerts``."""
-    sources = Sources(spark, source_dir)
+    sources, home_chain = Sources(spark, source_dir), settings.home_chain
     alerts = open_table(spark, output_dir, "transfer_alerts", DELIVERY_LAYOUT)
-    replay(sources, FEEDS, lambda inbox: raise_alerts(inbox, sources, alerts, least_usd, settings.home_chain), batches)
+    run_stream(lambda inbox: raise_alerts(inbox, sources, alerts, least_usd, home_chain), sources, FEEDS, stream)
     return alerts.read()
-
-
-def stream_cross_feed_match(
-    spark: SparkSession,
-    source_dir: str,
-    output_dir: str | None = None,
-    *,
-    within: timedelta = timedelta(hours=4),
-    batches: int = REPLAY_BATCHES,
-) -> DataFrame:
-    """Stream both feeds and record in ``cross_feed_matches`` the transactions that would be counted twice."""
-    output_dir = output_folder(spark, output_dir)
-    seen = open_table(spark, output_dir, "cross_feed_seen", DELIVERY_LAYOUT)
-    matches = open_table(spark, output_dir, "cross_feed_matches", Layout(by_date("matched_at", "match_date")))
-    replay(Sources(spark, source_dir), FEEDS, lambda inbox: match_feeds(inbox, seen, matches, within), batches)
-    return matches.read()

@@ -1,8 +1,9 @@
 """Reading tables as file streams, and running a streaming job live or over stored history.
 
-A streaming job is a function from an ``Inbox`` to an unstarted writer. The jobs keep what they must remember
-in partitioned tables instead of the state store: a watermark would drop late rows, and state without one
-would grow for ever. Every batch can safely be applied twice, which is all that a restart can cause.
+A streaming job is a function from an ``Inbox`` to an unstarted writer. Jobs that must honour a row however
+late it comes keep their memory in partitioned tables instead of the state store: a watermark would drop the
+row, and state without one would grow for ever. Every batch can safely be applied twice, which is all that a
+restart can cause.
 """
 
 from collections.abc import Callable, Sequence
@@ -21,12 +22,38 @@ from spanledger.sources.schemas import LOAD_TIME, SCHEMAS
 from spanledger.sources.table import Table
 from spanledger.sources.workspace import scratch_folder
 
-REPLAY_BATCHES = 3
-
 # A partition is compacted once this many batches have each added a folder to it.
 MOST_FOLDERS = 32
 
 
+@dataclass(frozen=True)
+class StreamSettings:
+    """Where a streaming job gets its rows. By default it replays the stored source tables.
+
+    Attributes:
+        inbox_dir: Follow the Parquet files that land below "<inbox_dir>/<table>" instead.
+        progress_dir: Where a job that follows an inbox saves how far it has read. Each job needs its own.
+        every: Keep running and look into the inbox at this interval, rather than stop when it is done.
+        replay_batches: The number of batches in which stored tables are replayed.
+    """
+
+    inbox_dir: str | None = None
+    progress_dir: str | None = None
+    every: timedelta | None = None
+    replay_batches: int = 3
+
+    def __post_init__(self) -> None:
+        if bool(self.inbox_dir) != bool(self.progress_dir):
+            raise ValueError("inbox_dir and progress_dir must be given together")
+        if self.every and not self.inbox_dir:
+            raise ValueError("only a job that follows an inbox can keep running")
+        if self.replay_batches < 1:
+            raise ValueError("a replay needs at least one batch")
+
+
+REPLAY = StreamSettings()
+
+
 @dataclass(frozen=True)
 class Inbox:
     """A folder in which new Parquet files of each table land, anywhere below ``<root>/<table name>``.
@@ -44,11 +71,15 @@ class Inbox:
         return self.spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(f"{self.root}/{name}")
 
 
+StreamingJob = Callable[[Inbox], DataStreamWriter]
+
+
 def each_batch(stream: DataFrame, apply: Callable[[DataFrame], None], *tables: Table) -> DataStreamWriter:
     """A writer that hands every batch to ``apply`` and keeps the ``tables`` it writes compact."""
 
     def handle(batch: DataFrame, _batch_id: int) -> None:
-        apply(batch)
+        with scratch_folder(stream.sparkSession):
+            apply(batch)
         for table in tables:
             compact(table, MOST_FOLDERS)
 
@@ -61,28 +92,34 @@ def start(writer: DataStreamWriter, progress_dir: str, every: timedelta | None =
     return writer.option("checkpointLocation", progress_dir).trigger(**trigger).start()
 
 
-def replay(sources: Sources, names: Sequence[str], job: Callable[[Inbox], DataStreamWriter], batches: int) -> None:
+def run_stream(job: StreamingJob, sources: Sources, names: Sequence[str], stream: StreamSettings) -> None:
+    """Run a job that reads the named tables, and wait until it stops."""
+    if stream.inbox_dir:
+        start(job(Inbox(sources.spark, stream.inbox_dir)), stream.progress_dir, stream.every).awaitTermination()
+    else:
+        replay(job, sources, names, stream.replay_batches)
+
+
+def replay(job: StreamingJob, sources: Sources, names: Sequence[str], batches: int) -> None:
     """Run a streaming job over stored tables, as if their rows were arriving now in the order they once did.
 
-    The rows land in equal waves. The job stops after each and resumes from its saved progress for the next.
+    This is how a new job's tables get their history. The rows land in equal waves; the job stops after each
+    and resumes from its saved progress for the next.
     """
-    if batches < 1:
-        raise ValueError("a replay needs at least one batch")
-    spark = sources.spark
-    arrivals = {name: F.unix_seconds(LOAD_TIME[name]) for name in names}
-    times = reduce(DataFrame.union, (sources.read(name).select(arrivals[name].alias("at")) for name in names))
+    spark, tables = sources.spark, {name: sources.read(name) for name in names}
+    arrivals = {name: F.unix_seconds(LOAD_TIME[name]).alias("at") for name in names}
+    times = reduce(DataFrame.union, (tables[name].select(arrivals[name]) for name in names))
     cuts = times.approxQuantile("at", [wave / batches for wave in range(1, batches + 1)], 0.01)[:-1]
     with scratch_folder(spark) as folder:
-        inbox = Inbox(spark, f"{folder}/inbox")
-        for name in names:
-            wave = sum(((arrivals[name] > cut).cast("int") for cut in cuts), F.lit(0))
-            waiting = f"{folder}/waiting/{name}"
-            sources.read(name).withColumn("wave", F.zeroifnull(wave)).write.partitionBy("wave").parquet(waiting)
-            if not files.exists(spark, f"{waiting}/wave=0"):
+        for name, rows in tables.items():
+            wave = F.zeroifnull(sum(((arrivals[name] > cut).cast("int") for cut in cuts), F.lit(0)))
+            rows.withColumn("wave", wave).write.partitionBy("wave").parquet(f"{folder}/waiting/{name}")
+            if not files.exists(spark, first := f"{folder}/waiting/{name}/wave=0"):
                 # An empty file still makes a first batch, in which the job creates its tables.
-                sources.read(name).limit(0).write.parquet(f"{waiting}/wave=0")
+                rows.limit(0).write.parquet(first)
+        inbox = Inbox(spark, f"{folder}/inbox")
         for number in range(batches):
             for name in names:
-                if files.exists(spark, landed := f"{folder}/waiting/{name}/wave={number}"):
-                    files.move(spark, landed, f"{inbox.root}/{name}/{number}")
+                if files.exists(spark, waiting := f"{folder}/waiting/{name}/wave={number}"):
+                    files.move(spark, waiting, f"{inbox.root}/{name}/{number}")
             start(job(inbox), f"{folder}/progress").awaitTermination()

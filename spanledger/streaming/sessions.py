@@ -6,22 +6,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from spanledger.functions.time import DAY, floor_time, shift
+from spanledger.functions.time import shift
 from spanledger.operators.bounds import lowest
+from spanledger.operators.joins import join_lookup
 from spanledger.operators.sessions import with_session_start
+from spanledger.operators.sizing import settle
 from spanledger.plans.bridge.feeds import pool_feeds
 from spanledger.settings import FEEDS
 from spanledger.sources.catalog import Sources
-from spanledger.sources.table import BY_BLOCK_DATE, Layout, Table, by_date, open_table
-from spanledger.sources.workspace import output_folder
-from spanledger.streaming.runner import REPLAY_BATCHES, Inbox, each_batch, replay
+from spanledger.sources.layout import BY_BLOCK_DATE, Layout, by_date
+from spanledger.sources.table import Table, open_table
+from spanledger.sources.workspace import output_folder, stage
+from spanledger.streaming.runner import REPLAY, Inbox, StreamSettings, each_batch, run_stream
+
+_SESSION = ("sender", "session_start")
 
 
 def sender_sessions(events: DataFrame, gap: timedelta) -> DataFrame:
     """One row for each session of each sender, with its distinct transfers and destination chains."""
     return (
-        with_session_start(events.distinct(), ["sender"], "block_timestamp", gap)
-        .groupBy("sender", "session_start")
+        with_session_start(events, ["sender"], "block_timestamp", gap)
+        .groupBy(*_SESSION)
         .agg(
             F.max("block_timestamp").alias("session_end"),
             F.count_distinct("_id").alias("transfers"),
@@ -30,27 +35,36 @@ def sender_sessions(events: DataFrame, gap: timedelta) -> DataFrame:
     )
 
 
+def _from_each_senders_time(table: Table, column: str, times: DataFrame) -> DataFrame:
+    """The table's rows of the senders in ``times``, each from the earliest ``since`` given for it."""
+    earliest = settle(times.groupBy("sender").agg(F.min("since").alias("since")))
+    recent = table.between(column, lowest(times, "since"))
+    return join_lookup(recent, earliest, ["sender"], "left_semi", where=F.col(column) >= F.col("since"))
+
+
 def track_sessions(inbox: Inbox, events: Table, sessions: Table, gap: timedelta) -> DataStreamWriter:
     """Log what senders do in ``events`` and keep their sessions, open ones included, in ``sessions``.
 
-    A batch can extend or join only sessions that end near or after its earliest block. Those are made again
-    from the log, so a batch costs as much history as it is late, and no row is too late to count.
+    A new row can extend or join only those sessions of its own sender that end near or after it. Just these
+    are made again from the log, so no row is too late to count and other senders' history is left alone.
     """
-    arriving = pool_feeds(inbox.read).select(
-        F.lower("sender").alias("sender"), "block_timestamp", "_id", F.lower("destination_chain").alias("chain")
-    )
 
     def apply(batch: DataFrame) -> None:
-        events.append(batch)
-        horizon = floor_time(shift(lowest(batch, "block_timestamp"), -gap), DAY)
-        start, redone = horizon, []
-        if sessions.exists:
-            reopened = sessions.between("session_end", horizon)
-            start, redone = F.least(horizon, lowest(reopened, "session_start")), sessions.partitions_of(reopened)
-        rebuilt = sender_sessions(events.between("block_timestamp", start), gap)
-        sessions.replace(redone, rebuilt.where(F.col("session_end") >= horizon))
+        events.append(batch.distinct())
+        if not sessions.exists:
+            sessions.overwrite(sender_sessions(events.read(), gap))
+            return
+        reach = batch.select("sender", shift("block_timestamp", -gap).alias("since"))
+        reopened = stage(_from_each_senders_time(sessions, "session_end", reach))
+        affected = _from_each_senders_time(events, "block_timestamp", reach.union(reopened.select(*_SESSION)))
+        touched = sessions.partitions_of(reopened)
+        closed = join_lookup(sessions.read(touched), reopened, _SESSION, "left_anti")
+        sessions.replace(touched, closed.unionByName(sender_sessions(settle(affected), gap)))
 
-    return each_batch(arriving.dropna(subset=["sender", "block_timestamp"]), apply, events)
+    arriving = pool_feeds(inbox.read).select(
+        F.lower("sender").alias("sender"), "block_timestamp", "_id", F.lower("destination_chain").alias("chain")
+    )
+    return each_batch(arriving.dropna(subset=["sender", "block_timestamp"]), apply, events, sessions)
 
 
 def stream_sender_sessions(
@@ -59,11 +73,11 @@ def stream_sender_sessions(
     output_dir: str | None = None,
     *,
     gap: timedelta = timedelta(minutes=30),
-    batches: int = REPLAY_BATCHES,
+    stream: StreamSettings = REPLAY,
 ) -> DataFrame:
     """Stream both feeds into the table ``sender_sessions``. A pause longer than ``gap`` ends a session."""
     output_dir = output_folder(spark, output_dir)
     events = open_table(spark, output_dir, "sender_events", Layout(BY_BLOCK_DATE))
     sessions = open_table(spark, output_dir, "sender_sessions", Layout(by_date("session_end", "end_date")))
-    replay(Sources(spark, source_dir), FEEDS, lambda inbox: track_sessions(inbox, events, sessions, gap), batches)
+    run_stream(lambda inbox: track_sessions(inbox, events, sessions, gap), Sources(spark, source_dir), FEEDS, stream)
     return sessions.read()

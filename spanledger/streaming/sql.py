@@ -68,3 +68,9 @@ BLOCK_STATUS = f"""
         FROM raw_blocks LEFT JOIN ({usable_answers("raw_blocks")}) USING (block_number, _inserted_timestamp)
         GROUP BY block_number
     ) LEFT JOIN ({BLOCKS}) USING (block_number)"""
+
+FEED_MONITOR = f"""
+    SELECT date_trunc('hour', _inserted_timestamp) AS load_hour, feed, platform, count(*) AS deliveries,
+        count(*) FILTER (lag > 14400) AS late_deliveries, max(lag) AS max_lag, max(block_number) AS highest_block
+    FROM (SELECT *, (epoch_us(_inserted_timestamp) - epoch_us(block_timestamp)) / 1e6 AS lag FROM ({POOLED_FEEDS}))
+    GROUP BY ALL"""

@@ -13,9 +13,10 @@ from spanledger.plans.bridge.feeds import conform
 from spanledger.plans.bridge.storage import ROW_KEY
 from spanledger.plans.prices.lookup import with_token_facts
 from spanledger.sources.catalog import Sources
-from spanledger.sources.table import Layout, Table, by_date, open_table
+from spanledger.sources.layout import Layout, by_date
+from spanledger.sources.table import Table, open_table
 from spanledger.sources.workspace import output_folder
-from spanledger.streaming.runner import REPLAY_BATCHES, Inbox, each_batch, replay
+from spanledger.streaming.runner import REPLAY, Inbox, StreamSettings, each_batch, run_stream
 
 # Transfers and their summary share this layout, so that a partition of one is made from one of the other.
 HOURLY_LAYOUT = Layout(by_date("hour", "block_date"))
@@ -50,12 +51,12 @@ def track_volume(inbox: Inbox, feed: str, sources: Sources, transfers: Table, su
             derived_values()["amount_usd"].alias("amount_usd"),
         )
         keep_best(transfers, valued, ["_id"], [F.desc("_inserted_timestamp")])
-        # The summary's version never runs ahead, so this also makes up for a stop between the two updates.
-        stale = transfers.changed_since(summary.version)
-        summary.replace(stale, hourly_volume(transfers.read(stale)))
+        # Going by the version that was last summed also makes up for a stop between the two updates.
+        stale = transfers.changed_since(summary.progress or 0)
+        summary.replace(stale, hourly_volume(transfers.read(stale)), progress=transfers.version)
 
     needed = deliveries.select(*ROW_KEY, "block_timestamp", "platform", "token_address", "amount_unadj")
-    return each_batch(needed, apply)
+    return each_batch(needed, apply, transfers)
 
 
 def stream_hourly_volume(
@@ -64,11 +65,11 @@ def stream_hourly_volume(
     output_dir: str | None = None,
     *,
     feed: str = "stargate_feed",
-    batches: int = REPLAY_BATCHES,
+    stream: StreamSettings = REPLAY,
 ) -> DataFrame:
     """Stream one feed into the table ``hourly_volume``, in which each transfer counts in its newest version."""
     sources, output_dir = Sources(spark, source_dir), output_folder(spark, output_dir)
     transfers = open_table(spark, output_dir, "hourly_volume_transfers", HOURLY_LAYOUT)
     summary = open_table(spark, output_dir, "hourly_volume", HOURLY_LAYOUT)
-    replay(sources, [feed], lambda inbox: track_volume(inbox, feed, sources, transfers, summary), batches)
+    run_stream(lambda inbox: track_volume(inbox, feed, sources, transfers, summary), sources, [feed], stream)
     return summary.read()
