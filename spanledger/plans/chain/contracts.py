@@ -20,16 +20,20 @@ def _token_metadata(token_contracts: DataFrame) -> DataFrame:
     return token_contracts.select(address, "token_name", "token_symbol", "token_decimals")
 
 
-def contracts(trace_table: DataFrame, token_contracts: DataFrame) -> DataFrame:
-    """One row for each address that was created or has token metadata. Of several creations the first counts."""
+def creations(trace_table: DataFrame) -> DataFrame:
+    """Where and by whom each contract was created. Of several creations at one address the first counts."""
     is_creation = F.col("trace_succeeded") & F.col("call_type").isin(*CREATION_TYPES) & F.col("to_address").isNotNull()
-    creations = first_per_key(trace_table.where(is_creation), ["to_address"], [*TX_KEY, "trace_index"]).select(
+    return first_per_key(trace_table.where(is_creation), ["to_address"], [*TX_KEY, "trace_index"]).select(
         F.col("to_address").alias("address"),
         F.col("block_number").alias("created_block"),
         F.col("tx_position").alias("created_tx_position"),
         F.col("from_address").alias("creator_address"),
     )
-    return creations.join(_token_metadata(token_contracts), "address", "full")
+
+
+def contracts(trace_table: DataFrame, token_contracts: DataFrame) -> DataFrame:
+    """One row for each address that was created or has token metadata."""
+    return creations(trace_table).join(_token_metadata(token_contracts), "address", "full")
 
 
 def unread_tokens(log_table: DataFrame, stored: DataFrame, token_contracts: DataFrame) -> DataFrame:

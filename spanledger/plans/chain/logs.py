@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from spanledger.functions.hexadecimal import hex_to_integer
 from spanledger.operators.joins import join_lookup
+from spanledger.operators.sizing import settle
 from spanledger.plans.chain.blocks import CHAIN_LAYOUT, TX_KEY, blocks
 from spanledger.sources.catalog import Sources
 from spanledger.sources.rpc import newest_usable, parse_answers, result_list
@@ -34,7 +35,8 @@ def receipt_logs(raw_receipts: DataFrame) -> DataFrame:
 
 def with_block_time(rows: DataFrame, block_table: DataFrame, like: DataFrame | None = None) -> DataFrame:
     """Add ``block_timestamp``, null where the block is not known. See ``join_lookup`` for ``like``."""
-    return join_lookup(rows, block_table.select("block_number", "block_timestamp"), ["block_number"], like=like)
+    times = settle(block_table.select("block_number", "block_timestamp"))
+    return join_lookup(rows, times, ["block_number"], like=like)
 
 
 def event_logs(raw_receipts: DataFrame, block_table: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """What the wallet jobs return, stated in DuckDB SQL. See ``spanledger.functions.sql``."""
 
+from spanledger.plans.chain.sql import FUNGIBLE_TRANSFERS, NFT_TRANSFERS, TRANSACTIONS
+from spanledger.plans.decoding.sql import SWAPS
 from spanledger.plans.reports.sql import DATED_TRANSFERS
 
 _WALLET_TRANSFERS = f"SELECT * REPLACE (lower(sender) AS sender) FROM ({DATED_TRANSFERS}) WHERE sender IS NOT NULL"
@@ -34,3 +36,24 @@ SHARED_RECEIVERS = f"""
             AND o.block_timestamp BETWEEN i.block_timestamp - INTERVAL 24 HOUR AND i.block_timestamp))
             AS peak_senders_24h
     FROM inflows i GROUP BY collector HAVING senders >= 3"""
+
+_POINTS = ", ".join(
+    f"coalesce(max(points) FILTER (area = '{area}'), 0) AS {area}_points"
+    for area in ("transaction", "token", "nft", "trade", "bridge")
+)
+
+WALLET_SCORES = f"""
+    WITH actions (wallet, area, subject, acted_at) AS (
+        SELECT from_address, 'transaction', to_address, block_timestamp FROM ({TRANSACTIONS})
+        UNION ALL SELECT from_address, 'token', contract_address, block_timestamp FROM ({FUNGIBLE_TRANSFERS})
+        UNION ALL SELECT to_address, 'nft', contract_address, block_timestamp FROM ({NFT_TRANSFERS})
+        UNION ALL SELECT trader, 'trade', pool_address, block_timestamp FROM ({SWAPS})
+        UNION ALL SELECT sender, 'bridge', destination_chain, block_timestamp FROM ({_WALLET_TRANSFERS}))
+    SELECT wallet, sum(area_actions)::BIGINT AS actions, max(last_at) AS last_active, {_POINTS},
+        sum(points)::INTEGER AS score
+    FROM (
+        SELECT wallet, area, count(*) AS area_actions, max(acted_at) AS last_at,
+            1 + if(count(*) >= 5, 1, 0) + if(count(DISTINCT subject) >= 3, 1, 0) AS points
+        FROM actions WHERE acted_at >= '2023-10-03' AND acted_at < '2024-01-31' GROUP BY wallet, area)
+    WHERE regexp_full_match(wallet, '0x[0-9a-f]{{40}}')
+    GROUP BY wallet HAVING bool_or(area IN ('transaction', 'bridge'))"""

@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import SparkSession
 
 RECOMMENDED = {
+    "spark.app.name": "spanledger",
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -19,20 +20,19 @@ RECOMMENDED = {
 }
 
 
-def create_session(app_name: str = "spanledger", settings: Mapping[str, str] | None = None) -> SparkSession:
+def create_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. The master and the resources come from ``spark-submit`` or ``settings``."""
-    chosen = {**RECOMMENDED, **(settings or {})}
-    return SparkSession.builder.appName(app_name).config(map=chosen).getOrCreate()
+    return SparkSession.builder.config(map={**RECOMMENDED, **(settings or {})}).getOrCreate()
 
 
-def local_session(cores: int, memory: str = "8g", settings: Mapping[str, str] | None = None) -> SparkSession:
+def local_session(cores: int, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session on this machine alone."""
     local = {
         "spark.master": f"local[{cores}]",
-        "spark.driver.memory": memory,
+        "spark.driver.memory": "8g",
         "spark.sql.shuffle.partitions": str(cores),
         "spark.ui.showConsoleProgress": "false",
         # Listing a local disk directly is quicker than starting a Spark job to do it.
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
     }
-    return create_session(settings={**local, **(settings or {})})
+    return create_session({**local, **(settings or {})})

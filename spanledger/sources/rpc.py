@@ -14,13 +14,18 @@ from spanledger.operators.ranking import first_per_key
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def parse_answers(raw: DataFrame, result_fields: str) -> DataFrame:
-    """Add ``result``, a struct of the declared fields that is null for an unusable answer, and ``usable``."""
+def parsed_result(result_type: str) -> Column:
+    """The ``result`` in an answer's ``data``; null if that is not valid JSON or has none of the declared type."""
     # from_json keeps what it could read of broken text and ignores whatever follows the first value. Read
     # as an element of a list, the text has to be complete and has to end.
     is_json = F.json_array_length(F.concat(F.lit("["), "data", F.lit(",0]"))) == 2
-    result = F.from_json("data", f"result struct<{result_fields}>", _STANDARD_JSON)["result"]
-    return raw.withColumn("result", F.when(is_json, result)).withColumn("usable", F.col("result").isNotNull())
+    return F.when(is_json, F.from_json("data", f"result {result_type}", _STANDARD_JSON)["result"])
+
+
+def parse_answers(raw: DataFrame, result_fields: str) -> DataFrame:
+    """Add ``result``, a struct of the declared fields that is null for an unusable answer, and ``usable``."""
+    parsed = raw.withColumn("result", parsed_result(f"struct<{result_fields}>"))
+    return parsed.withColumn("usable", F.col("result").isNotNull())
 
 
 def result_list(name: str, element_fields: str) -> Column:

@@ -36,6 +36,14 @@ SCHEMAS = {
     "raw_blocks": f"block_number bigint, {_NODE_ANSWER}",
     "raw_receipts": f"block_number bigint, tx_position int, {_NODE_ANSWER}",
     "raw_traces": f"block_number bigint, tx_position int, {_NODE_ANSWER}",
+    "raw_token_reads": f"contract_address string, function_selector string, {_NODE_ANSWER}",
+    "abi_submissions": "contract_address string, source string, abi string, submitted_at timestamp",
+    "bridge_contracts": """
+        bridge_address string, platform string, version string, token_address string, endpoint_address string""",
+    "bridge_endpoints": "endpoint_id bigint, chain string",
+    "label_store": """
+        blockchain string, address string, project_name string, label_type string, address_name string,
+        source string, is_curated boolean, is_deleted boolean, modified_timestamp timestamp""",
 }
 
 # The column that says when a row reached each continuously loaded table.
