@@ -69,7 +69,7 @@ def load_aliases(spark: SparkSession, csv_path: str, output_dir: str | None = No
     return save_table(read_csv(spark, csv_path, SCHEMAS["chain_aliases"]), output_dir, "chain_aliases", Layout())
 
 
-def review_aliases(aliases: DataFrame, stored: DataFrame) -> DataFrame:
+def alias_status(aliases: DataFrame, stored: DataFrame) -> DataFrame:
     """Give each alias a ``status`` and the number of ``stored_rows`` it applies to."""
     listings = aliases.groupBy("variation").agg(F.count("*").alias("listings"))
     usage = stored.groupBy(F.col("destination_chain").alias("variation")).agg(F.count("*").alias("stored_rows"))
@@ -117,17 +117,21 @@ def chain_directory_match(spark: SparkSession, source_dir: str) -> DataFrame:
     return resolved.select(*DELIVERY_KEY, "matched_by", "directory_id", "directory_chain", *destination)
 
 
-def chain_alias_seed_load(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load the alias list through CSV and flag entries that would double or miss rows in the public view.
+def chain_alias_seed_load(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, *, csv_path: str | None = None
+) -> DataFrame:
+    """Load the alias list from a CSV file and flag entries that would double or miss rows in the public view.
 
     The status is "blank" for a missing value, "repeated" for a spelling listed twice, and "unreachable" for
-    one with capitals, which no stored name has.
+    one with capitals, which no stored name has. Without a ``csv_path``, the file is made from the present list.
     """
     sources = Sources(spark, source_dir)
     with scratch_folder(spark) as folder:
-        write_csv(sources.read("chain_aliases"), f"{folder}/chain_aliases")
-        aliases = load_aliases(spark, f"{folder}/chain_aliases", output_dir)
-    return review_aliases(aliases, sources.read("bridge_activity"))
+        if csv_path is None:
+            csv_path = f"{folder}/chain_aliases"
+            write_csv(sources.read("chain_aliases"), csv_path)
+        aliases = load_aliases(spark, csv_path, output_dir)
+    return alias_status(aliases, sources.read("bridge_activity"))
 
 
 def unmapped_chain_names(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -50,11 +50,16 @@ def ingest_landed_feeds(spark: SparkSession, landing_dir: str, output_dir: str)
     return accepted, quarantined
 
 
-def feed_file_ingest(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Land both feeds as JSON lines and take them in. Returns accepted and quarantined rows together."""
-    sources = Sources(spark, source_dir)
-    with scratch_folder(spark) as landing_dir:
-        for name in FEEDS:
-            write_json_lines(sources.read(name), f"{landing_dir}/{name}")
-        accepted, quarantined = ingest_landed_feeds(spark, landing_dir, output_folder(spark, output_dir))
+def feed_file_ingest(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, *, landing_dir: str | None = None
+) -> DataFrame:
+    """Take in both feeds from JSON-lines files, and return accepted and quarantined rows together.
+
+    The files are those in ``<landing_dir>/<feed>``. Without that folder, the source tables are landed first.
+    """
+    with scratch_folder(spark) as folder:
+        if landing_dir is None:
+            for name in FEEDS:
+                write_json_lines(Sources(spark, source_dir).read(name), f"{folder}/{name}")
+        accepted, quarantined = ingest_landed_feeds(spark, landing_dir or folder, output_folder(spark, output_dir))
     return accepted.unionByName(quarantined.drop("unreadable_line"), allowMissingColumns=True)

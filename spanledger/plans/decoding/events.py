@@ -22,6 +22,7 @@ class Event:
         self.topic = topic or keccak256(f"{self.name}({','.join(kind for kind, *_ in words)})".encode())
         self._indexed = [parameter["name"] for parameter in self.inputs if parameter["indexed"]]
         self._in_data = [parameter["name"] for parameter in self.inputs if not parameter["indexed"]]
+        self._varies_in_size = any(kind.endswith(("bytes", "string", "]")) for kind, *_ in words)
 
     def description(self) -> dict:
         """The event as an entry of an interface description."""
@@ -33,7 +34,8 @@ class Event:
         found = ~F.col("event_removed") & (F.col("topic_0") == self.topic)
         for place, topic in enumerate(map(F.col, TOPICS[1:])):
             found &= is_word(topic) if place < len(self._indexed) else topic.isNull()
-        return found & is_data(data) & (F.octet_length(data) > 2 * WORD_BYTES * len(self._in_data))
+        spare_digits = F.octet_length(data) - len("0x") - 2 * WORD_BYTES * len(self._in_data)
+        return found & is_data(data) & (spare_digits >= 0 if self._varies_in_size else spare_digits == 0)
 
     def word(self, name: str) -> Column:
         """A parameter of fixed size, as ``0x`` and 64 digits."""

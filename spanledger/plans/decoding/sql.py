@@ -9,7 +9,7 @@ SWAPS = f"""
         {hex_digits("('0x' || substr(data, 67, 64))")} AS amount_out
     FROM ({EVENT_LOGS})
     WHERE NOT event_removed AND topic_0 = '0x5206b3bbb771ed3978303bf30727d8a0ea0db4acd49772db1fdc0b6b3888d46e'
-        AND {is_word("topic_1")} AND topic_2 IS NULL AND regexp_full_match(data, '0x([0-9a-f]{{2}}){{64,}}')"""
+        AND {is_word("topic_1")} AND topic_2 IS NULL AND regexp_full_match(data, '0x[0-9a-f]{{128}}')"""
 
 
 def _token_moved(pool_end: str, amount: str) -> str:

@@ -31,7 +31,7 @@ def _in_both_feeds(deliveries: DataFrame) -> DataFrame:
 
 
 def _sightings(deliveries: DataFrame, within: timedelta) -> DataFrame:
-    """The ``first`` and ``last`` load time of each id in each time slot: over all its versions, and by ``funds``.
+    """The first and last load time of each id in each time slot: over all its versions, and by ``funds``.
 
     Slots are as wide as the allowed distance, so those two times decide every match, however many versions
     lie between them.
@@ -41,7 +41,7 @@ def _sightings(deliveries: DataFrame, within: timedelta) -> DataFrame:
     return (
         slotted.withColumn("funds", F.explode(F.array_compact(F.array(F.lit(_ANY_FUNDS), funds))))
         .groupBy("tx_hash", "funds", "slot", "feed", "_id")
-        .agg(F.min("_inserted_timestamp").alias("first"), F.max("_inserted_timestamp").alias("last"))
+        .agg(F.min("_inserted_timestamp").alias("_first"), F.max("_inserted_timestamp").alias("_last"))
     )
 
 
@@ -55,18 +55,13 @@ def double_reports(deliveries: DataFrame, within: timedelta) -> DataFrame:
 
     def side(protocol: str) -> DataFrame:
         own = sightings.where(F.col("feed") == f"{protocol}_feed")
-        return own.select(*keys, F.struct("_id", "first", "last").alias(protocol))
+        return own.drop("feed").withColumnsRenamed({name: protocol + name for name in ("_id", "_first", "_last")})
 
-    one, other = F.col("layerzero"), F.col("stargate")
     nearby_slot = F.explode(F.array(*(shift("slot", within * step) for step in (-1, 0, 1))))
-    is_close = (one["first"] <= shift(other["last"], within)) & (other["first"] <= shift(one["last"], within))
-    matches = join_many(side("layerzero").withColumn("slot", nearby_slot), side("stargate"), keys, is_close).select(
-        one["_id"].alias("layerzero_id"),
-        other["_id"].alias("stargate_id"),
-        F.greatest(one["first"], other["first"]).alias("matched_at"),
-        (F.col("funds") != _ANY_FUNDS).alias("same_funds"),
-    )
-    return _one_per_pair(matches)
+    both_seen_at = F.greatest("layerzero_first", "stargate_first")
+    is_close = both_seen_at <= shift(F.least("layerzero_last", "stargate_last"), within)
+    matches = join_many(side("layerzero").withColumn("slot", nearby_slot), side("stargate"), keys, is_close)
+    return _one_per_pair(matches.withColumns({"matched_at": both_seen_at, "same_funds": F.col("funds") != _ANY_FUNDS}))
 
 
 def _one_per_pair(matches: DataFrame) -> DataFrame:

@@ -38,9 +38,9 @@ def assert_matches_sql(result: DataFrame, source_dir: str, statement: str) -> No
     assert actual.column_names == expected.column_names
     expected = expected.cast(pa.schema([field.with_type(_in_utc(field.type)) for field in expected.schema]))
     assert actual.schema.types == expected.schema.types
-    assert actual.num_rows == expected.num_rows
+    assert actual.num_rows == expected.num_rows, source_dir
     for found, wanted in zip(_sorted_rows(actual), _sorted_rows(expected), strict=True):
-        assert all(map(_agree, found, wanted)), f"found {found}, expected {wanted}"
+        assert all(map(_agree, found, wanted)), f"from {source_dir} came {found}, not {wanted}"
 
 
 def _in_utc(kind: pa.DataType) -> pa.DataType:
