@@ -17,15 +17,18 @@ def is_data(text: Column) -> Column:
     return text.rlike(r"\A0x[0-9a-f]*\z") & (F.octet_length(text) % 2 == 0)
 
 
+def _cut(data: Column, place: Column | int, size: Column | int) -> Column:
+    return F.substring(data, F.lit(place * 2 + 3).try_cast("int"), F.lit(size * 2).try_cast("int"))
+
+
 def digits_at(data: Column, place: Column | int, size: Column | int = WORD_BYTES) -> Column:
     """The digits of ``size`` bytes from a place on, without ``0x``."""
-    start, length = F.lit(place * 2 + 3), F.lit(size * 2)
-    return F.when(start + length <= F.octet_length(data) + 1, F.substring(data, start.cast("int"), length.cast("int")))
+    return F.when(F.octet_length(data) >= (place + size + 1) * 2, _cut(data, place, size))
 
 
 def _size_at(data: Column, place: Column | int) -> Column:
     """The length or offset in the word at a place."""
-    return F.conv(F.regexp_extract(digits_at(data, place), r"\A0{57}(.{7})", 1), 16, 10).try_cast("bigint")
+    return F.conv(F.regexp_extract(_cut(data, place, WORD_BYTES), r"\A0{57}(.{7})", 1), 16, 10).try_cast("bigint")
 
 
 def _sized_bytes_at(data: Column, place: Column) -> Column:
@@ -85,7 +88,8 @@ def _step(data: Column, place: Column, step: Column) -> Column:
 def decode_fields(layout: Column, topics: Column, data: Column) -> Column:
     """The ``name``, ``type`` and ``value`` of each field in a ``layout`` made by ``event_layouts``.
 
-    A value is text, a JSON list of texts for an array, or null if the log does not hold it.
+    ``topics`` are valid words or null. A value is text, a JSON list of texts for an array, or null if the log
+    does not hold it.
     """
 
     def decode(field: Column) -> Column:
@@ -98,7 +102,7 @@ def decode_fields(layout: Column, topics: Column, data: Column) -> Column:
             return F.when(kind.isin("bytes", "string"), _sized_bytes_at(data, place)).otherwise(digits_at(data, place))
 
         in_data = F.transform(F.aggregate(field["path"], F.array(F.lit(0).cast("bigint")), advance), read)
-        in_topic = F.array(digits_at(F.get(topics, field["topic"]), 0))
+        in_topic = F.array(_cut(F.get(topics, field["topic"]), 0, WORD_BYTES))
         texts = F.transform(F.nvl2(field["topic"], in_topic, in_data), lambda digits: _spelled(digits, kind))
 
         def joined(found: Column) -> Column:

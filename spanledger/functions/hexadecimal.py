@@ -90,4 +90,8 @@ def word_to_digits(word: Column) -> Column:
     digits = F.substring(word, -64, 64)
     chunks = F.regexp_extract_all(digits, F.lit("(.{8})"))
     wide = F.aggregate(chunks, F.array_repeat(F.lit(0).cast(_WIDE), 3), push, spell)
-    return F.when(digits.startswith("0" * 33), _last_128_bits(digits).cast("string")).otherwise(wide)
+    return (
+        F.when(digits.startswith("0" * 48), F.conv(F.substring(word, -16, 16), 16, 10))
+        .when(digits.startswith("0" * 33), _last_128_bits(digits).cast("string"))
+        .otherwise(wide)
+    )

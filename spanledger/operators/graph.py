@@ -111,6 +111,7 @@ def _circulate(links: DataFrame, senders: DataFrame, damping: float, negligible:
     # A link without a share from each node to itself carries its total along, which saves a join per step.
     circuit = stage(among_senders.unionByName(senders.withColumn("target", F.col("source")), allowMissingColumns=True))
     salt = Salt(circuit, ["source"])
+    # Spark infers this filter for all steps but the last. Stating it lets them all share one shuffle.
     dealt = salt.deal(circuit.where(F.col("target").isNotNull()))
     received = F.zeroifnull(F.sum(F.col("fresh") * F.col("share")))
     kept = F.sum(F.when(F.col("share").isNull(), F.col("held")))
@@ -120,7 +121,7 @@ def _circulate(links: DataFrame, senders: DataFrame, damping: float, negligible:
     while largest > negligible:
         before = state
         for _ in range(STEPS_PER_STAGE):
-            # A merge join keeps the partitioning of the step before and shuffles the links once per query.
+            # A merge join keeps the partitioning of the step before.
             flows = dealt.join(salt.copy(state).hint("merge"), ["source", *salt.columns])
             state = flows.groupBy(receiver).agg(*totals)
         state, largest = _extrapolated(before, state, damping**STEPS_PER_STAGE)

@@ -1,9 +1,16 @@
 """Choosing a plan by the size of its input, which is known from file listings before any work starts."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from spanledger.sources.workspace import stage
 
+# Less input than this is done sooner by one task than it could be shuffled.
+LEAST_SPREAD_BYTES = 2 * 2**20
+
+# With this much input for each core, the file splits alone keep all cores busy.
+SPLIT_BYTES = 128 * 2**20
+
 
 def input_bytes(rows: DataFrame) -> int:
     """The combined size of the files and checkpoints that ``rows`` are computed from."""
@@ -24,3 +31,15 @@ def settle(rows: DataFrame) -> DataFrame:
     A few keys picked from a huge table then count as small again. Small input is cheaper to read twice.
     """
     return rows if is_small(rows) else stage(rows)
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Ahead of costly work on each row, deal a scan out over all cores if it would keep only a few busy.
+
+    One task reads a whole Parquet row group, which can be an entire file.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if rows.isStreaming or not LEAST_SPREAD_BYTES < input_bytes(rows) < cores * SPLIT_BYTES:
+        return rows
+    busy = rows.select(F.spark_partition_id()).distinct().count()
+    return rows.repartition(cores) if 3 * busy <= cores else rows

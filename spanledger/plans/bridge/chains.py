@@ -24,22 +24,22 @@ def match_directory(deliveries: DataFrame, directory: DataFrame) -> DataFrame:
     A join on "id or name" would compare every delivery with every entry. Instead each delivery looks up the
     few entries under its id and those under its name, in one pass.
     """
-    entry = F.struct(F.col("chain_id").alias("directory_id"), F.col("chain").alias("directory_chain"))
-    by_id = directory.groupBy(F.col("chain_id").cast("string").alias("destination_chain_id"))
-    by_name = directory.groupBy(F.lower("chain").alias("_name"))
+
+    def entries_by(key: Column, way: str) -> DataFrame:
+        entry = F.expr(f"struct(chain_id AS directory_id, chain AS directory_chain, '{way}' AS matched_by)")
+        return directory.groupBy(key).agg(F.collect_list(entry).alias(f"_by_{way}"))
+
+    by_id = entries_by(F.col("chain_id").cast("string").alias("destination_chain_id"), "id")
+    by_name = entries_by(F.lower("chain").alias("_name"), "name")
     rows = deliveries.withColumn("_name", F.lower("destination_chain"))
-    rows = join_lookup(rows, by_id.agg(F.collect_list(entry).alias("_by_id")), ["destination_chain_id"])
-    rows = join_lookup(rows, by_name.agg(F.collect_list(entry).alias("_by_name")), ["_name"])
-
-    def has_id(directory_id: Column) -> Column:
-        return (directory_id.cast("string") == F.col("destination_chain_id")).eqNullSafe(True)
-
-    by_name_alone = F.filter("_by_name", lambda found: ~has_id(found["directory_id"]))
-    entries = F.coalesce(F.concat("_by_id", by_name_alone), "_by_id", "_by_name")
-    same_id, same_name = has_id(F.col("directory_id")), F.lower("directory_chain") == F.col("_name")
-    matched_by = F.when(same_id & same_name, "both").when(same_id, "id").when(same_name, "name").otherwise("none")
-    matches = rows.select(*deliveries.columns, "_name", F.inline_outer(entries))
-    return matches.withColumn("matched_by", matched_by).drop("_name")
+    rows = join_lookup(join_lookup(rows, by_id, ["destination_chain_id"]), by_name, ["_name"])
+    found = rows.select("*", F.inline_outer(F.coalesce(F.concat("_by_id", "_by_name"), "_by_id", "_by_name")))
+
+    same_id = F.col("directory_id").cast("string") == F.col("destination_chain_id")
+    both_ways = (same_id & (F.lower("directory_chain") == F.col("_name"))).eqNullSafe(True)
+    once = found.where(~both_ways | (F.col("matched_by") == "id"))
+    matched_by = F.coalesce(F.when(both_ways, "both"), "matched_by", F.lit("none"))
+    return once.withColumn("matched_by", matched_by).drop("_name", "_by_id", "_by_name")
 
 
 def resolve_destinations(deliveries: DataFrame, directory: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from spanledger.functions.call_tree import has_call_tree
 from spanledger.operators.cumulative import running_total
+from spanledger.operators.sizing import spread
 from spanledger.plans.chain.blocks import TX_KEY, block_answers
 from spanledger.plans.chain.transactions import block_slots, receipt_outcomes
 from spanledger.sources.catalog import Sources
@@ -45,7 +46,7 @@ def incomplete_blocks(raw_blocks: DataFrame, raw_receipts: DataFrame, raw_traces
     """The answered blocks whose receipts or traces do not match their list of transactions."""
     slots = block_slots(raw_blocks).select(*TX_KEY, "tx_hash", F.lit(True).alias("in_block"))
     receipts = receipt_outcomes(raw_receipts).select(*TX_KEY, F.struct("tx_hash").alias("receipt"))
-    trace_answers = raw_traces.select(*TX_KEY, has_call_tree("data").alias("traced"))
+    trace_answers = spread(raw_traces).select(*TX_KEY, has_call_tree("data").alias("traced"))
     traced = trace_answers.groupBy(*TX_KEY).agg(F.max("traced").alias("traced"))
     positions = slots.join(traced, list(TX_KEY), "left").join(receipts, list(TX_KEY), "full")
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from spanledger.functions.call_tree import flatten_calls
 from spanledger.functions.hexadecimal import hex_to_decimal
+from spanledger.operators.sizing import spread
 from spanledger.plans.chain.blocks import CHAIN_LAYOUT, TX_KEY
 from spanledger.sources.catalog import Sources
 from spanledger.sources.rpc import newest_usable
@@ -18,7 +19,8 @@ def traces(raw_traces: DataFrame) -> DataFrame:
 
     A failed call undoes everything below it, so ``trace_succeeded`` is false for its sub-calls too.
     """
-    answers = raw_traces.withColumn("calls", flatten_calls("data")).withColumn("usable", F.col("calls").isNotNull())
+    walked = spread(raw_traces).withColumn("calls", flatten_calls("data"))
+    answers = walked.withColumn("usable", F.col("calls").isNotNull())
     calls = newest_usable(answers, TX_KEY).select(*TX_KEY, F.posexplode("calls").alias("trace_index", "call"))
     call = F.col("call")
     return calls.select(

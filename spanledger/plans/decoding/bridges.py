@@ -66,7 +66,9 @@ def _sends(log_table: DataFrame, bridge_contracts: DataFrame) -> DataFrame:
 
 def _packets(log_table: DataFrame) -> DataFrame:
     packet = F.col("packet")
-    logged = log_table.where(PACKET_SENT.emitted()).withColumn("packet", PACKET_SENT.content("encodedPayload"))
+    # Filters cannot pass through an explode, so the join's test of the id does not decode the packet again.
+    decoded_once = F.explode(F.array(PACKET_SENT.content("encodedPayload")))
+    logged = log_table.where(PACKET_SENT.emitted()).withColumn("packet", decoded_once)
     packets = logged.select(
         *TX_KEY,
         F.col("contract_address").alias("endpoint_address"),

@@ -23,24 +23,25 @@ from spanledger.sources.workspace import output_folder, scratch_folder, stage
 _SHAPE = ("topic_0", "topic_count")
 
 
-def _listed_events(texts: DataFrame) -> DataFrame:
+def _listed_events(texts: DataFrame, name: str) -> DataFrame:
+    """For each description and log shape, the first such event in it, as the column ``name``."""
     events = texts.select("abi_hash", F.posexplode(event_layouts("abi")).alias("place", "event"))
-    return first_per_key(events.select("abi_hash", "place", "event.*"), ["abi_hash", *_SHAPE], ["place"])
+    first = first_per_key(events.select("abi_hash", "place", "event.*"), ["abi_hash", *_SHAPE], ["place"])
+    return first.select("abi_hash", *_SHAPE, F.struct("event_name", "layout").alias(name))
 
 
-def known_events(shapes: DataFrame, registry: DataFrame, texts: DataFrame) -> DataFrame:
-    """Give each contract and log shape the ``event`` that the contract's description, or else a standard, has."""
-    standards = json.dumps([event.description() for event in STANDARD_EVENTS])
-    built_in = texts.sparkSession.range(0, 1, 1, 1).select(F.lit("").alias("abi_hash"), F.lit(standards).alias("abi"))
-    event = F.struct("event_name", "layout")
+def _with_event(logs: DataFrame, registry: DataFrame, texts: DataFrame) -> DataFrame:
+    """Add the ``event`` that the contract's description, or else a standard, has for the log's shape."""
+    shapes = settle(logs.select("contract_address", *_SHAPE).distinct())
+    described = settle(join_lookup(shapes, registry, ["contract_address"], "inner"))
+    own = join_lookup(described, settle(_listed_events(texts, "own")), ["abi_hash", *_SHAPE], "inner")
+    matched = join_lookup(logs, stage(own.select(*shapes.columns, "abi_source", "own")), shapes.columns)
 
-    described = settle(join_lookup(shapes, registry, ["contract_address"]))
-    own = _listed_events(texts).select("abi_hash", *_SHAPE, event.alias("own"))
-    found = join_lookup(described, settle(own), ["abi_hash", *_SHAPE])
-    found = join_lookup(found, _listed_events(built_in).select(*_SHAPE, event.alias("standard")), _SHAPE)
-    source = F.when(F.col("own").isNotNull(), F.col("abi_source")).otherwise("standard")
-    chosen = found.select(*shapes.columns, source.alias("abi_source"), F.coalesce("own", "standard").alias("event"))
-    return chosen.where(F.col("event").isNotNull())
+    standards = json.dumps([event.description() for event in STANDARD_EVENTS])
+    built_in = logs.sparkSession.range(0, 1, 1, 1).select(F.lit("").alias("abi_hash"), F.lit(standards).alias("abi"))
+    matched = join_lookup(matched, _listed_events(built_in, "standard"), _SHAPE, like=logs)
+    source = F.coalesce("abi_source", F.when(F.col("standard").isNotNull(), "standard"))
+    return matched.withColumns({"abi_source": source, "event": F.coalesce("own", "standard")})
 
 
 def decode_logs(log_table: DataFrame, registry: DataFrame, texts: DataFrame) -> DataFrame:
@@ -50,9 +51,7 @@ def decode_logs(log_table: DataFrame, registry: DataFrame, texts: DataFrame) ->
     some of its fields. ``log_table`` is read twice, so it should be a written table.
     """
     logs = log_table.withColumn("topic_count", F.array_size(F.array_compact(F.array(*TOPICS))))
-    shapes = settle(logs.select("contract_address", *_SHAPE).distinct())
-    matched = join_lookup(logs, stage(known_events(shapes, registry, texts)), shapes.columns)
-
+    matched = _with_event(logs, registry, texts)
     topics = F.array(*(F.when(is_word(F.col(name)), F.col(name)) for name in TOPICS))
     checked = matched.withColumns({"topics": topics, "data": F.when(is_data(F.col("data")), F.col("data"))})
     decoded = checked.withColumn("fields", decode_fields(F.col("event.layout"), F.col("topics"), F.col("data")))

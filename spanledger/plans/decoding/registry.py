@@ -22,23 +22,30 @@ from spanledger.sources.workspace import output_folder
 SUBMISSION_SOURCES = ("verified", "user")
 
 
-def usable_submissions(submissions: DataFrame) -> DataFrame:
-    """The submissions from a known source that name a contract and describe at least one event or function."""
+def _abi_hash() -> Column:
+    return F.sha2("abi", 256).alias("abi_hash")
+
+
+def abi_texts(submissions: DataFrame) -> DataFrame:
+    """Each distinct description that is a JSON list with at least one event or function."""
     kinds = F.from_json("abi", "array<struct<type string>>")["type"]
 
     def entries(kind: str) -> Column:
         return F.array_size(F.filter(kinds, lambda listed: listed == kind)).alias(f"{kind}_count")
 
-    described = submissions.where(F.col("source").isin(*SUBMISSION_SOURCES) & (F.json_array_length("abi") > 0)).select(
-        F.lower("contract_address").alias("contract_address"),
-        F.col("source").alias("abi_source"),
-        "submitted_at",
-        "abi",
-        F.sha2("abi", 256).alias("abi_hash"),
-        entries("event"),
-        entries("function"),
+    # Taking the text from an aggregate keeps the filter, and so the parsing, from being applied to every copy.
+    distinct = submissions.groupBy(_abi_hash()).agg(F.first("abi").alias("abi"))
+    counted = distinct.where(F.json_array_length("abi") > 0).select("*", entries("event"), entries("function"))
+    return counted.where(F.col("event_count") + F.col("function_count") > 0)
+
+
+def usable_submissions(submissions: DataFrame, texts: DataFrame) -> DataFrame:
+    """The submissions from a known source that name a contract and hold one of the ``abi_texts``."""
+    address = F.lower("contract_address")
+    claims = submissions.where(F.col("source").isin(*SUBMISSION_SOURCES) & is_address(address)).select(
+        address.alias("contract_address"), F.col("source").alias("abi_source"), "submitted_at", _abi_hash()
     )
-    return described.where(is_address(F.col("contract_address")) & (F.col("event_count") + F.col("function_count") > 0))
+    return join_lookup(settle(claims.distinct()), settle(texts.drop("abi")), ["abi_hash"], "inner")
 
 
 def choose_abis(usable: DataFrame, trace_table: DataFrame) -> DataFrame:
@@ -48,7 +55,7 @@ def choose_abis(usable: DataFrame, trace_table: DataFrame) -> DataFrame:
     proxy emits the events of its implementation.
     """
     trust = F.array_position(F.lit(list(SUBMISSION_SOURCES)), F.col("abi_source"))
-    own = settle(first_per_key(usable.drop("abi"), ["contract_address"], [trust, F.desc("submitted_at"), "abi_hash"]))
+    own = settle(first_per_key(usable, ["contract_address"], [trust, F.desc("submitted_at"), "abi_hash"]))
     delegates = (F.col("call_type") == "DELEGATECALL") & F.col("trace_succeeded") & is_address(F.col("from_address"))
     # Within a transaction the first delegation leads to the implementation; later ones lead to its libraries.
     delegations = settle(
@@ -65,9 +72,8 @@ def choose_abis(usable: DataFrame, trace_table: DataFrame) -> DataFrame:
 def build_registry(sources: Sources, submissions: DataFrame, output_dir: str | None) -> tuple[DataFrame, DataFrame]:
     """Write the tables ``contract_abis`` and ``abi_texts``, and return both as read back."""
     output_dir = output_folder(sources.spark, output_dir)
-    usable = usable_submissions(submissions)
-    texts = save_table(usable.select("abi_hash", "abi").distinct(), output_dir, "abi_texts", Layout())
-    chosen = choose_abis(usable, traces(sources.read("raw_traces")))
+    texts = save_table(abi_texts(submissions), output_dir, "abi_texts", Layout())
+    chosen = choose_abis(usable_submissions(submissions, texts), traces(sources.read("raw_traces")))
     return save_table(chosen, output_dir, "contract_abis", Layout(sort_by=("contract_address",))), texts
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spanledger.operators.ranking import first_per_key
+from spanledger.operators.sizing import spread
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -24,7 +25,7 @@ def parsed_result(result_type: str) -> Column:
 
 def parse_answers(raw: DataFrame, result_fields: str) -> DataFrame:
     """Add ``result``, a struct of the declared fields that is null for an unusable answer, and ``usable``."""
-    parsed = raw.withColumn("result", parsed_result(f"struct<{result_fields}>"))
+    parsed = spread(raw).withColumn("result", parsed_result(f"struct<{result_fields}>"))
     return parsed.withColumn("usable", F.col("result").isNotNull())
 
 

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Spark's default format would cut timestamps to milliseconds.
-JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX", "timeZone": "UTC"}
+# Spark reads any ISO 8601 time, but by default would write only milliseconds.
+_EXACT_TIME = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 # RFC 4180 quoting. Spark's defaults would trim padding and escape quotes with a backslash.
-CSV_OPTIONS = {
+_CSV_OPTIONS = {
     "header": "true",
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
@@ -17,22 +17,22 @@ CSV_OPTIONS = {
 
 def write_json_lines(rows: DataFrame, folder: str) -> None:
     """Write one JSON object per line to a new folder."""
-    rows.write.options(**JSON_OPTIONS).json(folder)
+    rows.write.option("timeZone", "UTC").json(folder, timestampFormat=_EXACT_TIME)
 
 
 def read_json_lines(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read JSON lines. The extra column ``unreadable_line`` holds each line that does not fit the schema."""
-    reader = spark.read.schema(f"{schema}, unreadable_line string").options(**JSON_OPTIONS)
+    reader = spark.read.schema(f"{schema}, unreadable_line string").option("timeZone", "UTC")
     return reader.json(path, columnNameOfCorruptRecord="unreadable_line")
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:
     """Write CSV with a header to a new folder."""
-    rows.write.options(**CSV_OPTIONS).csv(folder, quoteAll=True)
+    rows.write.options(**_CSV_OPTIONS).csv(folder, quoteAll=True)
 
 
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read a hand-kept CSV file. Empty text loads as null; a wrong header or a broken line is an error."""
-    reader = spark.read.schema(schema).options(**CSV_OPTIONS)
+    reader = spark.read.schema(schema).options(**_CSV_OPTIONS)
     rows = reader.csv(path, multiLine=True, enforceSchema=False, mode="FAILFAST")
     return rows.withColumns({name: F.nullif(name, F.lit("")) for name, kind in rows.dtypes if kind == "string"})
