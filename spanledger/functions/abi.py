@@ -12,11 +12,6 @@ from spanledger.functions.hexadecimal import word_to_address, word_to_digits
 WORD_BYTES = 32
 
 
-def is_data(text: Column) -> Column:
-    """Whether the text is ``0x`` and whole bytes in lower-case digits."""
-    return text.rlike(r"\A0x[0-9a-f]*\z") & (F.octet_length(text) % 2 == 0)
-
-
 def _cut(data: Column, place: Column | int, size: Column | int) -> Column:
     return F.substring(data, F.lit(place * 2 + 3).try_cast("int"), F.lit(size * 2).try_cast("int"))
 

@@ -5,8 +5,8 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# What a hash or address must contain somewhere to pass the data tests.
-HEX_PATTERN = "0[xX][0-9a-fA-F]+"
+# What a hash or address must contain somewhere to pass the data tests: "0x" and at least one digit.
+HEX_PATTERN = "0[xX][0-9a-fA-F]"
 
 ZERO_ADDRESS = "0x" + "0" * 40
 
@@ -21,19 +21,26 @@ def contains_hex(text: Column) -> Column:
     return text.rlike(HEX_PATTERN)
 
 
+def is_bytes(text: Column, *sizes: int) -> Column:
+    """Whether the text is ``0x`` and whole bytes in lower-case digits: so many, if any ``sizes`` are given."""
+    length = F.octet_length(text)
+    fits = length.isin([len("0x") + 2 * size for size in sizes]) if sizes else length % 2 == 0
+    return fits & text.rlike(r"\A0x[0-9a-f]*\z")
+
+
 def is_address(text: Column) -> Column:
     """Whether the text is exactly a lower-case 20-byte address."""
-    return text.rlike(r"\A0x[0-9a-f]{40}\z")
+    return is_bytes(text, 20)
 
 
 def is_word(text: Column) -> Column:
     """Whether the text is exactly a lower-case 32-byte word, such as a hash or a topic."""
-    return text.rlike(r"\A0x[0-9a-f]{64}\z")
+    return is_bytes(text, 32)
 
 
 def is_wallet(text: Column) -> Column:
     """Whether the text is a lower-case address on any chain: some use 20 bytes, some 32."""
-    return is_address(text) | is_word(text)
+    return is_bytes(text, 20, 32)
 
 
 def word_to_address(word: Column) -> Column:

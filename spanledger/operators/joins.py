@@ -77,9 +77,13 @@ class Salt:
         self.columns = [column] if self._pieces else []
 
     def deal(self, rows: DataFrame) -> DataFrame:
-        """Put each row in one piece of its key, by a hash of the whole row that a retried task repeats."""
-        pieces = F.col("_pieces")
-        return self._with_salt(rows, F.when(pieces.isNull(), 0).otherwise(F.pmod(F.hash(*rows.columns), pieces)))
+        """Put each row in one piece of its key.
+
+        The piece follows from the row's values and, so that exact copies part too, from the partition it is in.
+        A retried task therefore deals exactly as before, which a random number would not.
+        """
+        pieces, row_hash = F.col("_pieces"), F.hash(*rows.columns, F.spark_partition_id())
+        return self._with_salt(rows, F.when(pieces.isNull(), 0).otherwise(F.pmod(row_hash, pieces)))
 
     def copy(self, rows: DataFrame) -> DataFrame:
         """Put a copy of each row in every piece of its key."""

@@ -14,8 +14,9 @@ from spanledger.operators.bounds import bounds, prune_to_range
 from spanledger.operators.joins import join_lookup
 from spanledger.operators.ranking import first_per_key
 from spanledger.operators.sizing import is_small, settle
+from spanledger.sources.layout import Partitioning
 from spanledger.sources.table import Table
-from spanledger.sources.workspace import staged
+from spanledger.sources.workspace import stage, staged
 
 
 class DuplicateKey(ValueError):
@@ -35,9 +36,8 @@ def replace_groups(
         table.overwrite(batch, progress)
         return
     with staged(batch) as arriving:
-        groups = _distinct_keys(arriving, keys) if groups is None else groups
-        touched = _partitions_holding(table, groups)
-        others = join_lookup(table.read(touched), groups, keys, "left_anti")
+        replaced, touched = _find_stored(table, arriving.select(*keys).distinct() if groups is None else groups)
+        others = join_lookup(table.read(touched), replaced, keys, "left_anti")
         table.replace(touched, others.unionByName(table.aligned(arriving), allowMissingColumns=True), progress)
 
 
@@ -50,13 +50,12 @@ def combine(table: Table, batch: DataFrame, keys: Sequence[str], reduce: Callabl
         table.overwrite(reduce(batch))
         return
     with staged(batch) as arriving:
-        arriving_keys = _distinct_keys(arriving, keys)
-        touched = _partitions_holding(table, arriving_keys)
+        contested, touched = _find_stored(table, arriving.select(*keys).distinct())
         stored = table.read(touched)
         rivals, others = stored, stored.limit(0)
-        if is_small(arriving_keys) and not is_small(stored):
+        if is_small(contested) and not is_small(stored):
             # Rows of other keys are then cheap to tell apart, and need not be shuffled by ``reduce``.
-            rivals, others = (join_lookup(stored, arriving_keys, keys, how) for how in ("left_semi", "left_anti"))
+            rivals, others = (join_lookup(stored, contested, keys, how) for how in ("left_semi", "left_anti"))
         reduced = reduce(rivals.unionByName(table.aligned(arriving), allowMissingColumns=True))
         table.replace(touched, others.unionByName(reduced, allowMissingColumns=True))
 
@@ -76,8 +75,8 @@ def append_new(table: Table, batch: DataFrame, keys: Sequence[str]) -> None:
         table.overwrite(batch.distinct())
         return
     with staged(batch.distinct()) as arriving:
-        stored = table.read(table.partitions_of(arriving) if table.is_partitioned_by(*keys) else None)
-        table.append(join_lookup(arriving, stored.select(*keys), keys, "left_anti"))
+        seen = _rows_near(table, arriving.select(*keys)).select(*keys)
+        table.append(join_lookup(arriving, seen, keys, "left_anti"))
 
 
 def merge(
@@ -114,15 +113,15 @@ def merge(
             low, high = bounds(arriving, range_column)
             candidates = table.between(range_column, low, high)
             is_match &= F.col("target")[range_column].between(low, high)
-        touched = _partitions_holding(table, arriving.select(*keys), candidates)
+        contested, touched = _find_stored(table, arriving.select(*keys), candidates)
 
-        inserts = table.aligned(inserts)
+        updates, inserts = settle(join_lookup(updates, contested, keys, "left_semi")), table.aligned(inserts)
         stored = table.read(touched).unionByName(inserts.limit(0), allowMissingColumns=True)
         pairs = join_lookup(_packed(stored, keys, "target"), _packed(updates, keys, "batch"), keys)
         updated = F.struct(*(f"{'batch' if name in updates.columns else 'target'}.{name}" for name in stored.columns))
-        merged = settle(pairs.select(F.when(is_match, updated).otherwise(F.col("target")), is_match).toDF("row", "hit"))
-        unmatched = inserts.join(merged.where("hit").select("row.*").select(*keys).distinct(), list(keys), "left_anti")
-        table.replace(touched, merged.select("row.*").unionByName(unmatched))
+        merged = pairs.select(F.when(is_match, updated).otherwise(F.col("target")).alias("row")).select("row.*")
+        matched = pairs.where(is_match).select(*keys).distinct() if conditions else contested
+        table.replace(touched, merged.unionByName(join_lookup(inserts, matched, keys, "left_anti")))
 
 
 def compact(table: Table, most_folders: int = 1) -> None:
@@ -131,22 +130,25 @@ def compact(table: Table, most_folders: int = 1) -> None:
         table.replace(scattered, table.read(scattered))
 
 
-def _distinct_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return settle(rows.select(*keys).distinct())
+def _rows_near(table: Table, wanted: DataFrame) -> DataFrame:
+    """The whole table or, if one of the ``wanted`` keys decides the partition, just those partitions."""
+    return table.read(table.partitions_of(wanted) if table.is_partitioned_by(*wanted.columns) else None)
 
 
-def _partitions_holding(table: Table, wanted: DataFrame, candidates: DataFrame | None = None) -> list[str | None]:
-    """The partitions in which the table, or its ``candidates``, may have one of the distinct ``wanted`` keys."""
+def _find_stored(
+    table: Table, wanted: DataFrame, candidates: DataFrame | None = None
+) -> tuple[DataFrame, list[str | None]]:
+    """Those of the distinct ``wanted`` keys that the table, or its ``candidates``, has, and their partitions.
+
+    Most keys of a batch are new. The rest are often few enough to broadcast even if the batch is not.
+    """
     keys, partitioning = wanted.columns, table.layout.partitioning
-    if partitioning is None or partitioning.source in keys:
-        return table.partitions_of(wanted)
-    nearby = prune_to_range(table.read() if candidates is None else candidates, keys[0], wanted)
-    places = nearby.select(*keys, partitioning.value().alias("_partition"))
-    if not is_small(wanted):
-        # The join will shuffle, so a crowded key is first reduced to one row for each partition.
-        places = places.distinct()
-    holding = places.join(wanted, keys, "left_semi").select(F.col("_partition").cast("string")).distinct()
-    return [name for (name,) in holding.collect()]
+    if candidates is None:
+        candidates = _rows_near(table, wanted)
+    partition = partitioning.value() if partitioning else F.lit(None).cast("string")
+    places = prune_to_range(candidates, keys[0], wanted).select(*keys, partition.alias("_partition"))
+    found = stage(join_lookup(places, wanted, keys, "left_semi").distinct())
+    return found.drop("_partition"), Partitioning("partition", "_partition").of(found)
 
 
 def _require_unique(batch: DataFrame, keys: Sequence[str]) -> None:

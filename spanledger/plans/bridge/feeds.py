@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 from spanledger.functions.time import shift
 from spanledger.operators.bounds import highest, prune_to_range
 from spanledger.operators.joins import join_lookup
-from spanledger.operators.ranking import first_per_key
-from spanledger.operators.sizing import is_small, settle
+from spanledger.operators.sizing import settle
 from spanledger.plans.bridge.storage import BLOCK_GROUP, EVENT_COLUMNS, ROW_KEY
 from spanledger.settings import DEFAULT_RUN, FEEDS, RunSettings
 from spanledger.sources.catalog import Sources
@@ -53,11 +52,6 @@ def newest_first() -> list[Column]:
     return [F.desc("_inserted_timestamp"), feed_rank()]
 
 
-def without_repeats(deliveries: DataFrame) -> DataFrame:
-    """Each delivery once. Corrected versions stay."""
-    return first_per_key(deliveries, DELIVERY_KEY, ["block_number"])
-
-
 def shared_cutoff(stored: DataFrame, lookback: timedelta) -> Column:
     """The newest stored load time less the look-back, as a constant; null if nothing is stored."""
     return shift(highest(stored, "_inserted_timestamp"), -lookback)
@@ -83,10 +77,7 @@ def due_deliveries(deliveries: DataFrame, stored: DataFrame, cutoff: Column, set
         candidates, cutoff = with_platform_cutoff(deliveries, stored, settings.lookback), F.col("cutoff")
     is_due = _since(cutoff) | F.col("feed").isin(list(settings.reload_feeds))
     groups = settle(candidates.where(is_due).select(*BLOCK_GROUP).distinct())
-    nearby = prune_to_range(deliveries, "block_number", groups)
-    # No salt can tell exact repeats apart, so they go before a join that has to shuffle.
-    rows = nearby if is_small(groups) else without_repeats(nearby)
-    return join_lookup(rows, groups, BLOCK_GROUP, "left_semi", like=nearby)
+    return join_lookup(prune_to_range(deliveries, "block_number", groups), groups, BLOCK_GROUP, "left_semi")
 
 
 def pooled_feeds(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from spanledger.operators.checks import repeated_values
 from spanledger.operators.joins import join_lookup
 from spanledger.operators.ranking import first_per_key
 from spanledger.operators.upsert import append_new
-from spanledger.plans.bridge.feeds import conform, without_repeats
+from spanledger.plans.bridge.feeds import conform
 from spanledger.plans.bridge.storage import BLOCK_GROUP, ROW_KEY, TABLE_NAME, activity_table, working_table
 from spanledger.sources.catalog import Sources
 from spanledger.sources.layout import Layout
@@ -106,6 +106,6 @@ def bridge_schema_append(
     newest = highest(table.read(), "_inserted_timestamp")
     deliveries = conform(sources.read(feed), feed, *new_columns)
     unseen = deliveries.where(newest.isNull() | (F.col("_inserted_timestamp") > newest))
-    table.append(without_repeats(unseen).drop("feed"))
+    table.append(unseen.drop("feed").distinct())
     shown = ("block_number", "platform", "token_symbol", "amount_unadj", "amount_usd")
     return table.read().select(*ROW_KEY, *shown, *new_columns)

@@ -17,12 +17,12 @@ _PUBLIC_ROWS = f"""
     SELECT
         block_number, block_timestamp, origin_from_address, origin_to_address, origin_function_signature, tx_hash,
         event_index, bridge_address, event_name, platform, sender, receiver, destination_chain_receiver,
-        nvl(standardized_name, destination_chain) AS destination_chain, destination_chain_id,
+        coalesce(standardized_name, destination_chain) AS destination_chain, destination_chain_id,
         token_address, token_symbol, amount_unadj, amount,
         if(amount_usd < {USD_CAP:e}, round(amount_usd, 2), NULL) AS amount_usd, token_is_verified,
-        nvl(complete_bridge_activity_id, md5(_id)) AS ez_bridge_activity_id,
-        nvl(inserted_timestamp, {_UNKNOWN_STAMP}) AS inserted_timestamp,
-        nvl(modified_timestamp, {_UNKNOWN_STAMP}) AS modified_timestamp
+        coalesce(complete_bridge_activity_id, md5(_id)) AS ez_bridge_activity_id,
+        coalesce(inserted_timestamp, {_UNKNOWN_STAMP}) AS inserted_timestamp,
+        coalesce(modified_timestamp, {_UNKNOWN_STAMP}) AS modified_timestamp
     FROM {{stored}} LEFT JOIN {{aliases}} ON variation = destination_chain"""
 
 _DESCRIPTION = "Transfers that left the home chain over a bridge, valued at the token price of their hour."

@@ -3,8 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from spanledger.functions.abi import WORD_BYTES, digits_at, dynamic_bytes, is_data, with_prefix
-from spanledger.functions.hexadecimal import is_word, word_to_address
+from spanledger.functions.abi import WORD_BYTES, digits_at, dynamic_bytes, with_prefix
+from spanledger.functions.hexadecimal import is_bytes, is_word, word_to_address
 from spanledger.functions.keccak import keccak256
 from spanledger.plans.chain.logs import TOPICS
 
@@ -34,8 +34,10 @@ class Event:
         found = ~F.col("event_removed") & (F.col("topic_0") == self.topic)
         for place, topic in enumerate(map(F.col, TOPICS[1:])):
             found &= is_word(topic) if place < len(self._indexed) else topic.isNull()
+        if not self._in_data:
+            return found
         spare_digits = F.octet_length(data) - len("0x") - 2 * WORD_BYTES * len(self._in_data)
-        return found & is_data(data) & (spare_digits >= 0 if self._varies_in_size else spare_digits == 0)
+        return found & is_bytes(data) & (spare_digits >= 0 if self._varies_in_size else spare_digits == 0)
 
     def word(self, name: str) -> Column:
         """A parameter of fixed size, as ``0x`` and 64 digits."""

@@ -5,9 +5,9 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spanledger.functions.abi import decode_fields, is_data
+from spanledger.functions.abi import decode_fields
 from spanledger.functions.event_layouts import event_layouts
-from spanledger.functions.hexadecimal import is_word
+from spanledger.functions.hexadecimal import is_bytes, is_word
 from spanledger.operators.joins import join_lookup
 from spanledger.operators.ranking import first_per_key
 from spanledger.operators.sizing import settle
@@ -53,7 +53,7 @@ def decode_logs(log_table: DataFrame, registry: DataFrame, texts: DataFrame) ->
     logs = log_table.withColumn("topic_count", F.array_size(F.array_compact(F.array(*TOPICS))))
     matched = _with_event(logs, registry, texts)
     topics = F.array(*(F.when(is_word(F.col(name)), F.col(name)) for name in TOPICS))
-    checked = matched.withColumns({"topics": topics, "data": F.when(is_data(F.col("data")), F.col("data"))})
+    checked = matched.withColumns({"topics": topics, "data": F.when(is_bytes(F.col("data")), F.col("data"))})
     decoded = checked.withColumn("fields", decode_fields(F.col("event.layout"), F.col("topics"), F.col("data")))
     is_whole = F.forall("fields", lambda field: field["value"].isNotNull())
     return decoded.select(

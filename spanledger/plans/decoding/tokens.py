@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spanledger.functions.abi import digits_at, dynamic_bytes, is_data, to_text, with_prefix
-from spanledger.functions.hexadecimal import hex_to_integer, is_word
+from spanledger.functions.abi import digits_at, dynamic_bytes, to_text, with_prefix
+from spanledger.functions.hexadecimal import hex_to_integer, is_bytes, is_word
 from spanledger.operators.sizing import spread
 from spanledger.sources.catalog import Sources
 from spanledger.sources.layout import Layout
@@ -33,7 +33,7 @@ def token_metadata(reads: DataFrame) -> DataFrame:
         "token_symbol": _returned_text(result),
         "token_decimals": hex_to_integer(with_prefix(digits_at(result, 0)), "int"),
     }
-    values = {name: F.when((selector == SELECTORS[name]) & is_data(result), value) for name, value in decoders.items()}
+    values = {name: F.when((selector == SELECTORS[name]) & is_bytes(result), value) for name, value in decoders.items()}
     answers = spread(reads).dropna(subset="contract_address").withColumn("result", F.lower(parsed_result("string")))
     decoded_at = {name: F.when(F.col(name).isNotNull(), arrived) for name in values}
     contracts = answers.withColumns(values).groupBy(F.lower("contract_address").alias("contract_address"))

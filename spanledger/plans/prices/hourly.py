@@ -13,7 +13,7 @@ from spanledger.sources.layout import Layout, Partitioning
 from spanledger.sources.table import save_table
 
 # Prices are read as long series of a few tokens, so folders span a month and files are sorted by token.
-PRICE_LAYOUT = Layout(Partitioning("month", "hour", utc_month), sort_by=PRICE_KEY)
+PRICE_LAYOUT = Layout(Partitioning("month", "hour", utc_month), sort_by=PRICE_KEY, writers=16)
 
 
 def best_quote_first() -> list[Column]:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from spanledger.functions.time import utc_hour
 from spanledger.operators.bounds import prune_to_range
 from spanledger.operators.joins import join_lookup
-from spanledger.operators.sizing import is_small
+from spanledger.operators.sizing import is_small, settle
 from spanledger.sources.workspace import stage
 
 PRICE_KEY = ("token_address", "hour")
@@ -67,5 +67,4 @@ def with_token_facts(
 def with_native_price(rows: DataFrame, prices: DataFrame) -> DataFrame:
     """Add the ``price`` of the chain's own coin, which is listed without an address, in the block's hour."""
     coin = distinct_prices(prices.where(F.col("token_address").isNull())).select("hour", "price")
-    # One row for each hour of the calendar, whatever the traffic: under a megabyte for five years.
-    return rows.withColumn("hour", utc_hour("block_timestamp")).join(F.broadcast(coin), "hour", "left").drop("hour")
+    return join_lookup(rows.withColumn("hour", utc_hour("block_timestamp")), settle(coin), ["hour"]).drop("hour")

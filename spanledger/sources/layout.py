@@ -1,13 +1,13 @@
 """How a table's rows are arranged in Parquet files, so that reads can skip most of them."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spanledger.functions.time import utc_date
+from spanledger.session import session_setting
 
 BLOCKS_PER_PARTITION = 250_000
 
@@ -54,32 +54,25 @@ class Layout:
         partitioning: Splits the table into folders, which are also the unit of rewriting.
         sort_by: The order within each file, which makes Parquet's min/max statistics selective.
         indexed: Columns that get Bloom filters, for lookups of single values.
+        writers: Tasks that may share a folder of modest size, each with its own values of the first sort column.
     """
 
     partitioning: Partitioning | None = None
     sort_by: tuple[str, ...] = ()
     indexed: tuple[str, ...] = ()
+    writers: int = 1
 
     def write(self, rows: DataFrame, folder: str) -> None:
         """Write ``rows`` to a new folder."""
         folders = [self.partitioning.name] if self.partitioning else []
         if self.partitioning:
+            writer = F.pmod(F.xxhash64(self.sort_by[0]), self.writers) if self.writers > 1 else F.lit(0)
+            placed = rows.withColumns({folders[0]: self.partitioning.value(), "_writer": writer})
             # Unlike repartition, rebalance splits a crowded partition over many tasks.
-            rows = rows.withColumn(folders[0], self.partitioning.value()).hint("rebalance", *folders)
+            rows = placed.hint("rebalance", *folders, "_writer").drop("_writer")
         if self.sort_by:
             rows = rows.sortWithinPartitions(*folders, *self.sort_by)
         bloom_filters = {f"parquet.bloom.filter.enabled#{column}": "true" for column in self.indexed}
-        with _timestamps_with_statistics(rows.sparkSession):
+        # Spark's default timestamp encoding has no min/max statistics, and no write option changes it.
+        with session_setting(rows.sparkSession, "spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS"):
             rows.write.options(**_PARQUET_OPTIONS, **bloom_filters).partitionBy(*folders).parquet(folder)
-
-
-@contextmanager
-def _timestamps_with_statistics(spark: SparkSession) -> Iterator[None]:
-    """Spark's default timestamp encoding has no min/max statistics, and only a session setting changes it."""
-    setting = "spark.sql.parquet.outputTimestampType"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, "TIMESTAMP_MICROS")
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, before)

@@ -9,12 +9,16 @@ from pyspark.sql.streaming import DataStreamWriter
 from spanledger.functions.time import DAY, seconds_between
 from spanledger.operators.upsert import replace_groups
 from spanledger.plans.bridge.feeds import pool_feeds
+from spanledger.session import session_setting
 from spanledger.settings import DEFAULT_RUN, FEEDS, RunSettings
 from spanledger.sources.catalog import Sources
 from spanledger.sources.layout import Layout
 from spanledger.sources.table import Table, open_table
 from spanledger.streaming.runner import REPLAY, Inbox, StreamSettings, each_batch, run_stream
 
+# The state is one row for each feed, platform and open hour, and every partition of it is saved with each batch.
+STATE_PARTITIONS = 2
+
 
 def watch_feeds(inbox: Inbox, table: Table, lookback: timedelta, landing_delay: timedelta) -> DataStreamWriter:
     """Keep in ``table`` the deliveries of each feed, platform and hour of loading, repeats included.
@@ -50,5 +54,6 @@ def stream_feed_monitor(
     An hour is final once every feed has delivered rows loaded more than ``landing_delay`` after it.
     """
     sources, table = Sources(spark, source_dir), open_table(spark, output_dir, "feed_monitor", Layout())
-    run_stream(lambda inbox: watch_feeds(inbox, table, settings.lookback, landing_delay), sources, FEEDS, stream)
+    with session_setting(spark, "spark.sql.shuffle.partitions", str(STATE_PARTITIONS)):
+        run_stream(lambda inbox: watch_feeds(inbox, table, settings.lookback, landing_delay), sources, FEEDS, stream)
     return table.read()

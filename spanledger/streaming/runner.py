@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from spanledger.operators.upsert import compact
+from spanledger.session import session_setting
 from spanledger.sources import files
 from spanledger.sources.catalog import Sources
 from spanledger.sources.schemas import LOAD_TIME, SCHEMAS
@@ -113,7 +114,9 @@ def replay(job: StreamingJob, sources: Sources, names: Sequence[str], batches: i
     with scratch_folder(spark) as folder:
         for name, rows in tables.items():
             wave = F.zeroifnull(sum(((arrivals[name] > cut).cast("int") for cut in cuts), F.lit(0)))
-            rows.withColumn("wave", wave).write.partitionBy("wave").parquet(f"{folder}/waiting/{name}")
+            # With a file open for each wave, a task need not sort its rows first.
+            with session_setting(spark, "spark.sql.maxConcurrentOutputFileWriters", str(batches + 1)):
+                rows.withColumn("wave", wave).write.partitionBy("wave").parquet(f"{folder}/waiting/{name}")
             if not files.exists(spark, first := f"{folder}/waiting/{name}/wave=0"):
                 # An empty file still makes a first batch, in which the job creates its tables.
                 rows.limit(0).write.parquet(first)

@@ -53,6 +53,11 @@ def test_salt_spreads_a_crowded_key_and_null_keys(spark_at_scale):
     assert max(pieces.values()) / pieces.total() < 0.08
 
 
+def test_salt_parts_exact_copies(spark_at_scale):
+    copies = spark_at_scale.range(0, 800, 1, 8).select((F.col("id") * 0).alias("key"))
+    assert len(set(values(Salt(copies, ["key"]).deal(copies)))) > 3
+
+
 def test_even_keys_get_no_salt(spark_at_scale):
     rows = lookup_of(spark_at_scale)
     assert Salt(rows, ["key"]).deal(rows) is rows

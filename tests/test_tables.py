@@ -122,6 +122,11 @@ def test_a_range_merge_neither_matches_nor_rewrites_outside_its_range(spark, tab
     assert outside <= set(table.read().inputFiles())
 
 
+def test_a_merge_on_the_partition_column_still_inserts_new_keys(spark, table):
+    merge(table, rows_of(spark, [("x", 1, "new"), ("y", 9, "new")]), ["day"])
+    assert values(table.read()) == [*START[1:], ("x", 1, "new"), ("y", 9, "new")]
+
+
 def test_a_merge_refuses_two_rows_for_one_key(spark, table):
     with pytest.raises(DuplicateKey, match="'a'"):
         merge(table, rows_of(spark, [("a", 1, "x"), ("a", 2, "y")]), ["key"])
