@@ -2,7 +2,8 @@
 
 Every operation stages its batch first, so that the batch is computed once and cannot change halfway. It
 then finds the partitions that hold the batch's keys, reading only the key columns, and rewrites just those.
-Rows for other partitions are added beside what is there. Applying a batch twice changes nothing more.
+Rows for other partitions are added beside what is there. Applying a batch twice changes nothing more, except
+for rows that cannot match themselves, such as those with a null key.
 """
 
 from collections.abc import Callable, Sequence

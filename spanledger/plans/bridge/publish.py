@@ -10,22 +10,49 @@ from spanledger.sources.catalog import Sources
 
 VIEW_NAME = "public_bridge_activity"
 
-# Shown for rows written before runs stamped them.
+_DESCRIPTION = "Transfers that left the home chain over a bridge, valued at the token price of their hour."
+
+# The view's columns in order, each with the comment that the catalog shows for it.
+COLUMNS = {
+    "block_number": "Block that holds the transfer",
+    "block_timestamp": "When that block was made",
+    "origin_from_address": "Signer of the transaction",
+    "origin_to_address": "Address that the transaction called",
+    "origin_function_signature": "Four-byte selector of the function it called",
+    "tx_hash": "Hash of the transaction",
+    "event_index": "Index of the log that reported the transfer",
+    "bridge_address": "Contract that emitted that log",
+    "event_name": "Name of its event",
+    "platform": "Bridge protocol",
+    "sender": "Who gave up the tokens on the home chain",
+    "receiver": "Who took them there, usually the bridge",
+    "destination_chain_receiver": "Who gets them on the far chain",
+    "destination_chain": "Far chain, by its standard name if it has one",
+    "destination_chain_id": "Its id in the chain directory, or the number that the protocol gives it",
+    "token_address": "Contract of the token",
+    "token_symbol": "Symbol that the contract claims, which need not be unique",
+    "amount_unadj": "Amount in the smallest unit of the token",
+    "amount": "Amount in whole tokens, or as above if the decimals are unknown",
+    "amount_usd": "Value in USD to the cent; null if unknown or implausible",
+    "token_is_verified": "Whether the price comes from a verified listing",
+    "ez_bridge_activity_id": "Identifier of the transfer, the same in all its versions",
+    "inserted_timestamp": "When the row was written; 2000-01-01 if that is not known",
+    "modified_timestamp": "When the row last changed; 2000-01-01 if that is not known",
+}
+
 _UNKNOWN_STAMP = "TIMESTAMP '2000-01-01 00:00:00Z'"
 
-_PUBLIC_ROWS = f"""
-    SELECT
-        block_number, block_timestamp, origin_from_address, origin_to_address, origin_function_signature, tx_hash,
-        event_index, bridge_address, event_name, platform, sender, receiver, destination_chain_receiver,
-        coalesce(standardized_name, destination_chain) AS destination_chain, destination_chain_id,
-        token_address, token_symbol, amount_unadj, amount,
-        if(amount_usd < {USD_CAP:e}, round(amount_usd, 2), NULL) AS amount_usd, token_is_verified,
-        coalesce(complete_bridge_activity_id, md5(_id)) AS ez_bridge_activity_id,
-        coalesce(inserted_timestamp, {_UNKNOWN_STAMP}) AS inserted_timestamp,
-        coalesce(modified_timestamp, {_UNKNOWN_STAMP}) AS modified_timestamp
-    FROM {{stored}} LEFT JOIN {{aliases}} ON variation = destination_chain"""
+# The columns that are not shown as they are stored.
+_DERIVED = {
+    "destination_chain": "coalesce(standardized_name, destination_chain)",
+    "amount_usd": f"if(amount_usd < {USD_CAP:e}, round(amount_usd, 2), NULL)",
+    "ez_bridge_activity_id": "coalesce(complete_bridge_activity_id, md5(_id))",
+    "inserted_timestamp": f"coalesce(inserted_timestamp, {_UNKNOWN_STAMP})",
+    "modified_timestamp": f"coalesce(modified_timestamp, {_UNKNOWN_STAMP})",
+}
 
-_DESCRIPTION = "Transfers that left the home chain over a bridge, valued at the token price of their hour."
+_SELECTED = ", ".join(f"{_DERIVED.get(name, name)} AS {name}" for name in COLUMNS)
+_PUBLIC_ROWS = f"SELECT {_SELECTED} FROM {{stored}} LEFT JOIN {{aliases}} ON variation = destination_chain"
 
 
 def publish(stored: DataFrame, aliases: DataFrame, view_name: str) -> DataFrame:
@@ -44,10 +71,11 @@ def publish_to_catalog(spark: SparkSession, stored: str, aliases: str, view_name
 
     The view shows one version of the table, so analysts see a load only once it has been published.
     """
-    spark.sql(
-        f"CREATE OR REPLACE VIEW {view_name} COMMENT '{_DESCRIPTION}' TBLPROPERTIES ('subject' = 'bridges') AS"
-        + _PUBLIC_ROWS.format(stored=stored, aliases=aliases)
-    )
+    commented = ", ".join(f"{name} COMMENT '{comment}'" for name, comment in COLUMNS.items())
+    spark.sql(f"""
+        CREATE OR REPLACE VIEW {view_name} ({commented})
+        COMMENT '{_DESCRIPTION}' TBLPROPERTIES ('subject' = 'bridges')
+        AS {_PUBLIC_ROWS.format(stored=stored, aliases=aliases)}""")
     return spark.table(view_name)
 
 

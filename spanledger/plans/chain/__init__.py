@@ -1 +1,5 @@
-"""The home chain's core tables, parsed from a node's raw answers."""
+"""The home chain's core tables, parsed from a node's raw answers.
+
+Parsing is the costly step. So jobs that start from blocks, logs or traces use those tables if they have been
+written to the source folder, and parse the answers only otherwise.
+"""

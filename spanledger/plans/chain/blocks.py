@@ -47,6 +47,11 @@ def blocks(raw_blocks: DataFrame) -> DataFrame:
     return newest_usable(block_answers(raw_blocks), ["block_number"])
 
 
+def read_blocks(sources: Sources) -> DataFrame:
+    """The written table of blocks or, without one, the same rows from the raw answers."""
+    return sources.written_or("blocks", lambda: blocks(sources.read("raw_blocks")))
+
+
 def refresh_blocks(table: Table, raw_blocks: DataFrame) -> None:
     """Merge in the answers that landed after the table's newest. ``written_by_run`` counts these refreshes."""
     if table.exists:

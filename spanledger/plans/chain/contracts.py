@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from spanledger.functions.hexadecimal import is_address
 from spanledger.operators.ranking import first_per_key
 from spanledger.plans.chain.blocks import TX_KEY
-from spanledger.plans.chain.logs import receipt_logs
-from spanledger.plans.chain.traces import CREATION_TYPES, traces
+from spanledger.plans.chain.logs import read_untimed_logs
+from spanledger.plans.chain.traces import CREATION_TYPES, read_traces
 from spanledger.sources.catalog import Sources
 from spanledger.sources.layout import Layout
 from spanledger.sources.table import save_table
@@ -59,12 +59,12 @@ def unread_tokens(log_table: DataFrame, stored: DataFrame, token_contracts: Data
 
 def core_contracts(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build the table ``contracts``: every contract that was seen being created or has token metadata."""
-    read = Sources(spark, source_dir).read
-    found = contracts(traces(read("raw_traces")), read("token_contracts"))
+    sources = Sources(spark, source_dir)
+    found = contracts(read_traces(sources), sources.read("token_contracts"))
     return save_table(found, output_dir, "contracts", ADDRESS_LAYOUT)
 
 
 def token_read_worklist(spark: SparkSession, source_dir: str) -> DataFrame:
     """List the contracts whose token metadata still has to be read from the chain."""
-    read = Sources(spark, source_dir).read
-    return unread_tokens(receipt_logs(read("raw_receipts")), read("bridge_activity"), read("token_contracts"))
+    sources = Sources(spark, source_dir)
+    return unread_tokens(read_untimed_logs(sources), sources.read("bridge_activity"), sources.read("token_contracts"))

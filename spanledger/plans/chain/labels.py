@@ -8,7 +8,7 @@ from spanledger.operators.joins import join_lookup
 from spanledger.operators.ranking import first_per_key
 from spanledger.operators.sizing import settle
 from spanledger.plans.chain.contracts import ADDRESS_LAYOUT, creations
-from spanledger.plans.chain.traces import traces
+from spanledger.plans.chain.traces import read_traces
 from spanledger.settings import DEFAULT_RUN, RunSettings
 from spanledger.sources.catalog import Sources
 from spanledger.sources.table import save_table
@@ -41,7 +41,7 @@ def with_created_contracts(labels: DataFrame, created: DataFrame) -> DataFrame:
 
 def build_labels(sources: Sources, store: DataFrame, output_dir: str | None, settings: RunSettings) -> DataFrame:
     """Write the home chain's labels as the table ``address_labels`` and return it."""
-    created = creations(traces(sources.read("raw_traces")))
+    created = creations(read_traces(sources))
     labels = with_created_contracts(current_labels(store, settings.home_chain), created)
     return save_table(labels, output_dir, "address_labels", ADDRESS_LAYOUT)
 

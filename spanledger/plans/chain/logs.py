@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from spanledger.functions.hexadecimal import hex_to_integer
 from spanledger.operators.joins import join_lookup
 from spanledger.operators.sizing import settle
-from spanledger.plans.chain.blocks import CHAIN_LAYOUT, TX_KEY, blocks
+from spanledger.plans.chain.blocks import CHAIN_LAYOUT, TX_KEY, blocks, read_blocks
 from spanledger.sources.catalog import Sources
 from spanledger.sources.rpc import newest_usable, parse_answers, result_list
 from spanledger.sources.table import save_table
@@ -47,10 +47,17 @@ def event_logs(raw_receipts: DataFrame, block_table: DataFrame) -> DataFrame:
 
 
 def read_event_logs(sources: Sources) -> DataFrame:
-    """``event_logs`` straight from the raw answers in the sources."""
-    return event_logs(sources.read("raw_receipts"), blocks(sources.read("raw_blocks")))
+    """The written table of event logs or, without one, the same rows from the raw answers."""
+    return sources.written_or("event_logs", lambda: event_logs(sources.read("raw_receipts"), read_blocks(sources)))
+
+
+def read_untimed_logs(sources: Sources) -> DataFrame:
+    """Like ``read_event_logs``, for jobs that need no block times and so need not parse the blocks."""
+    return sources.written_or("event_logs", lambda: receipt_logs(sources.read("raw_receipts")))
 
 
 def core_event_logs(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Flatten the raw receipts into the table ``event_logs``."""
-    return save_table(read_event_logs(Sources(spark, source_dir)), output_dir, "event_logs", CHAIN_LAYOUT)
+    read = Sources(spark, source_dir).read
+    logs = event_logs(read("raw_receipts"), blocks(read("raw_blocks")))
+    return save_table(logs, output_dir, "event_logs", CHAIN_LAYOUT)

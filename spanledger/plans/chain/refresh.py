@@ -2,7 +2,6 @@
 
 from collections.abc import Callable, Mapping
 from datetime import UTC, datetime, timedelta
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +17,7 @@ from spanledger.plans.chain.traces import traces
 from spanledger.plans.chain.transactions import transactions
 from spanledger.settings import DEFAULT_RUN, RunSettings
 from spanledger.sources.catalog import Sources
+from spanledger.sources.rpc import last_landings
 from spanledger.sources.table import Table, open_table
 from spanledger.sources.workspace import output_folder, staged
 
@@ -36,13 +36,11 @@ def refresh_tables(tables: Mapping[str, Table], raw: Mapping[str, DataFrame], lo
     Blocks are replaced whole, so one that a fork has shortened or emptied keeps none of its old rows. Each
     table notes how far it has come with its own update, so a refresh that stops halfway is simply run again.
     """
-    landed = F.col("_inserted_timestamp")
-    landings = reduce(DataFrame.union, (rows.select("block_number", landed) for rows in raw.values()))
-    reached = [table.progress for table in tables.values()]
+    reached, is_new = [table.progress for table in tables.values()], F.lit(True)
     if is_incremental := None not in reached:
-        landings = landings.where(landed >= F.timestamp_micros(F.lit(min(reached) - micros(lookback))))
-    with staged(landings.groupBy("block_number").agg(F.max(F.unix_micros(landed)).alias("landed"))) as touched:
-        newest, due = touched.agg(F.max("landed")).first()[0], touched.select("block_number")
+        is_new = F.col("_inserted_timestamp") >= F.timestamp_micros(F.lit(min(reached) - micros(lookback)))
+    with staged(last_landings(*(rows.where(is_new) for rows in raw.values()))) as touched:
+        newest, due = touched.agg(F.unix_micros(F.max("landed"))).first()[0], touched.select("block_number")
         if is_incremental:
             raw = {name: _answers_for(due, rows) for name, rows in raw.items()}
         for name, table in tables.items():

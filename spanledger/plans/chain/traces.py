@@ -38,6 +38,11 @@ def traces(raw_traces: DataFrame) -> DataFrame:
     )
 
 
+def read_traces(sources: Sources) -> DataFrame:
+    """The written table of traces or, without one, the same rows from the raw answers."""
+    return sources.written_or("traces", lambda: traces(sources.read("raw_traces")))
+
+
 def core_traces(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Flatten each transaction's call tree into the table ``traces``."""
     return save_table(traces(Sources(spark, source_dir).read("raw_traces")), output_dir, "traces", CHAIN_LAYOUT)

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from spanledger.functions.hexadecimal import ZERO_ADDRESS, is_word, word_to_address, word_to_digits
 from spanledger.functions.money import NATIVE_DECIMALS, in_units, to_cents
 from spanledger.operators.sizing import settle
-from spanledger.plans.chain.blocks import CHAIN_LAYOUT, TX_KEY, blocks
+from spanledger.plans.chain.blocks import CHAIN_LAYOUT, TX_KEY, read_blocks
 from spanledger.plans.chain.logs import LOG_KEY, read_event_logs, with_block_time
-from spanledger.plans.chain.traces import CREATION_TYPES, traces
+from spanledger.plans.chain.traces import CREATION_TYPES, read_traces
 from spanledger.plans.prices.lookup import with_native_price, with_token_facts
 from spanledger.sources.catalog import Sources
 from spanledger.sources.table import save_table
@@ -79,8 +79,8 @@ def non_fungible_transfers(log_table: DataFrame) -> DataFrame:
 
 def core_native_transfers(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build the table ``native_transfers``: every movement of the coin, also inside contract calls."""
-    read = Sources(spark, source_dir).read
-    transfers = native_transfers(traces(read("raw_traces")), blocks(read("raw_blocks")), read("prices_hourly"))
+    sources = Sources(spark, source_dir)
+    transfers = native_transfers(read_traces(sources), read_blocks(sources), sources.read("prices_hourly"))
     return save_table(transfers, output_dir, "native_transfers", CHAIN_LAYOUT)
 
 

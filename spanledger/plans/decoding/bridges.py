@@ -4,8 +4,6 @@ Stargate runs on LayerZero, so both report a transfer in the same two events of
 contract says who sent how much. The messaging endpoint logs the packet, whose message names the receiver.
 """
 
-from datetime import datetime
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,12 +15,13 @@ from spanledger.operators.sizing import settle
 from spanledger.plans.bridge.feeds import pool_feeds
 from spanledger.plans.bridge.storage import EVENT_COLUMNS
 from spanledger.plans.chain.blocks import TX_KEY
-from spanledger.plans.chain.logs import receipt_logs
+from spanledger.plans.chain.logs import read_untimed_logs
 from spanledger.plans.chain.transactions import block_slots
 from spanledger.plans.decoding.events import Event
-from spanledger.settings import DEFAULT_RUN, FEEDS, RunSettings
+from spanledger.settings import FEEDS
 from spanledger.sources.catalog import Sources
 from spanledger.sources.layout import Layout, by_date
+from spanledger.sources.rpc import last_landings
 from spanledger.sources.table import save_table
 from spanledger.sources.workspace import output_folder, scratch_folder, stage
 
@@ -85,9 +84,9 @@ def _far_receiver() -> Column:
 
 
 def bridge_transfers(
-    log_table: DataFrame, slots: DataFrame, bridge_contracts: DataFrame, endpoints: DataFrame, loaded_at: datetime
+    log_table: DataFrame, slots: DataFrame, bridge_contracts: DataFrame, endpoints: DataFrame
 ) -> DataFrame:
-    """One row for each send of a listed bridge contract, with the columns of both feeds.
+    """One row for each send of a listed bridge contract, with all that either feed says about it.
 
     ``slots`` are the blocks' transactions. A send whose packet, transaction or destination is not known stays,
     with nulls. The ``relay_fee`` is the coin that came with the transaction.
@@ -110,42 +109,42 @@ def bridge_transfers(
         "event_name": F.lit(TOKENS_SENT.name),
         "receiver": F.col("bridge_address"),
         "destination_chain_receiver": _far_receiver(),
-        "inserted_timestamp": F.lit(loaded_at),
     }
     transfers = completed.join(origins, [*TX_KEY, "tx_hash"], "left").withColumns(derived)
-    return transfers.select(*EVENT_COLUMNS, "amount_unadj", "_log_id", "inserted_timestamp", "payload", "relay_fee")
+    return transfers.select(*EVENT_COLUMNS, "amount_unadj", "_log_id", "payload", "relay_fee")
 
 
 def feed_rows(transfers: DataFrame, feed: str) -> DataFrame:
-    """The ``bridge_transfers`` that belong in one feed, in that feed's own columns and types."""
+    """Those of the timed ``bridge_transfers`` that belong in one feed, in its own columns and types."""
     is_stargate = F.col("platform").eqNullSafe("stargate")
+    shared = (*EVENT_COLUMNS, "amount_unadj", "_log_id", "inserted_timestamp")
     if feed == "stargate_feed":
         as_text = F.col("destination_chain_id").cast("string")
-        return transfers.where(is_stargate).withColumn("destination_chain_id", as_text).drop("payload")
-    return transfers.where(~is_stargate).drop("relay_fee")
+        return transfers.where(is_stargate).withColumn("destination_chain_id", as_text).select(*shared, "relay_fee")
+    return transfers.where(~is_stargate).select(*shared, "payload")
 
 
 def build_feeds(
-    log_table: DataFrame,
-    raw_blocks: DataFrame,
-    bridge_contracts: DataFrame,
-    endpoints: DataFrame,
-    output_dir: str | None,
-    settings: RunSettings,
+    sources: Sources, log_table: DataFrame, bridge_contracts: DataFrame, endpoints: DataFrame, output_dir: str | None
 ) -> DataFrame:
-    """Write the tables ``layerzero_feed`` and ``stargate_feed``, and return them pooled."""
-    output_dir = output_folder(log_table.sparkSession, output_dir)
-    with scratch_folder(log_table.sparkSession):
+    """Write the tables ``layerzero_feed`` and ``stargate_feed``, and return them pooled.
+
+    A row's load time is when its block's last answer landed. Decoding again therefore leaves old rows old, and
+    the next incremental load reads only blocks that changed.
+    """
+    output_dir, raw_blocks = output_folder(sources.spark, output_dir), sources.read("raw_blocks")
+    slots = sources.written_or("transactions", lambda: block_slots(raw_blocks))
+    loaded = last_landings(raw_blocks, sources.read("raw_receipts")).withColumnRenamed("landed", "inserted_timestamp")
+    with scratch_folder(sources.spark):
         events = settle(log_table.where(F.col("topic_0").isin(TOKENS_SENT.topic, PACKET_SENT.topic)))
-        found = stage(bridge_transfers(events, block_slots(raw_blocks), bridge_contracts, endpoints, settings.run_time))
+        transfers = bridge_transfers(events, slots, bridge_contracts, endpoints)
+        found = stage(join_lookup(transfers, settle(loaded), ["block_number"], like=events))
         feeds = {feed: save_table(feed_rows(found, feed), output_dir, feed, FEED_LAYOUT) for feed in FEEDS}
     return pool_feeds(feeds.get)
 
 
-def bridge_feed_decode(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, *, settings: RunSettings = DEFAULT_RUN
-) -> DataFrame:
+def bridge_feed_decode(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Decode the events of the ``bridge_contracts`` into the two feeds, naming chains by ``bridge_endpoints``."""
-    read = Sources(spark, source_dir).read
-    lists = read("bridge_contracts"), read("bridge_endpoints")
-    return build_feeds(receipt_logs(read("raw_receipts")), read("raw_blocks"), *lists, output_dir, settings)
+    sources = Sources(spark, source_dir)
+    lists = sources.read("bridge_contracts"), sources.read("bridge_endpoints")
+    return build_feeds(sources, read_untimed_logs(sources), *lists, output_dir)

@@ -12,7 +12,7 @@ from spanledger.operators.joins import join_lookup
 from spanledger.operators.ranking import first_per_key
 from spanledger.operators.sizing import settle
 from spanledger.plans.chain.blocks import TX_KEY
-from spanledger.plans.chain.traces import traces
+from spanledger.plans.chain.traces import read_traces
 from spanledger.sources.catalog import Sources
 from spanledger.sources.layout import Layout
 from spanledger.sources.table import save_table
@@ -73,7 +73,7 @@ def build_registry(sources: Sources, submissions: DataFrame, output_dir: str | N
     """Write the tables ``contract_abis`` and ``abi_texts``, and return both as read back."""
     output_dir = output_folder(sources.spark, output_dir)
     texts = save_table(abi_texts(submissions), output_dir, "abi_texts", Layout())
-    chosen = choose_abis(usable_submissions(submissions, texts), traces(sources.read("raw_traces")))
+    chosen = choose_abis(usable_submissions(submissions, texts), read_traces(sources))
     return save_table(chosen, output_dir, "contract_abis", Layout(sort_by=("contract_address",))), texts
 
 

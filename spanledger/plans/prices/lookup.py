@@ -18,15 +18,14 @@ def distinct_prices(prices: DataFrame) -> DataFrame:
 
 
 def with_contract(rows: DataFrame, contracts: DataFrame, like: DataFrame | None = None) -> DataFrame:
-    """Add ``contract_symbol``, ``contract_decimals`` and ``contract_known`` for each ``token_address``.
+    """Add ``contract_symbol`` and ``contract_decimals`` for each ``token_address``.
 
-    All three are null for a token without a contract. See ``join_lookup`` for ``like``.
+    Both are null for a token without a contract. See ``join_lookup`` for ``like``.
     """
     metadata = contracts.select(
         F.col("contract_address").alias("token_address"),
         F.col("token_symbol").alias("contract_symbol"),
         F.col("token_decimals").alias("contract_decimals"),
-        F.lit(True).alias("contract_known"),
     )
     return join_lookup(rows, metadata, ["token_address"], like=like)
 

@@ -1,5 +1,6 @@
 """Finding and reading tables by name."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,6 +38,11 @@ class Sources:
         found = self._require(name)
         return found.read() if isinstance(found, Table) else self.spark.read.parquet(found)
 
+    def written_or(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """The table if an earlier job has written it, however long ago, and otherwise what ``build`` makes."""
+        found = self._find(name)
+        return found.read() if isinstance(found, Table) else build()
+
     def relation(self, name: str) -> str:
         """The table in the words of Spark SQL's ``FROM`` clause."""
         found = self._require(name)

@@ -5,6 +5,7 @@ its newest usable answer, so a failed retry never hides an earlier success.
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -44,3 +45,9 @@ def newest_usable(answers: DataFrame, request: Sequence[str]) -> DataFrame:
     # Filtering first would be pushed below the parse and so parse every answer twice.
     newest = first_per_key(answers, request, [F.desc("usable"), F.desc("_inserted_timestamp")])
     return newest.where("usable").drop("usable")
+
+
+def last_landings(*raw_tables: DataFrame) -> DataFrame:
+    """For each ``block_number``, when an answer about it last ``landed`` in any of the tables."""
+    answers = reduce(DataFrame.union, (raw.select("block_number", "_inserted_timestamp") for raw in raw_tables))
+    return answers.groupBy("block_number").agg(F.max("_inserted_timestamp").alias("landed"))

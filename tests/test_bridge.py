@@ -156,6 +156,7 @@ def test_a_scheduled_run_publishes_to_other_sessions_and_later_jobs(spark, late_
     bridge_scheduled_run(spark, late_sources, late_sources, database="default")
     published = spark.newSession().table("default.public_bridge_activity")
     assert values(published, "destination_chain") == [("corvane mainnet",)] * 3
+    assert all(column.description for column in spark.catalog.listColumns("default.public_bridge_activity"))
     assert "check recent of _inserted_timestamp has 1 failures" in caplog.text
     found = bridge_point_lookup(spark, late_sources, value=address(1))
     assert values(found, "_id") == [("late",), ("newest",), ("sibling",)]
@@ -168,8 +169,9 @@ def test_a_full_run_in_a_trial_environment_leaves_production_alone(spark, late_s
     assert values(Sources(spark, late_sources).read("bridge_activity"), "_invocation_id") == [("earlier",)] * 3
 
 
-def test_a_run_without_any_stored_table_builds_one(spark, sources_with):
-    sources = sources_with(stargate_feed=[delivery("first", "01")], bridge_activity=None)
+@pytest.mark.parametrize("history", [None, []], ids=["no table", "empty table"])
+def test_a_run_without_history_takes_all_of_the_feeds(spark, sources_with, history):
+    sources = sources_with(stargate_feed=[delivery("first", "01")], bridge_activity=history)
     assert bridge_scheduled_run(spark, sources).count() == 1
 
 

@@ -1,11 +1,13 @@
 """Cases of the chain's tables that the comparison with SQL does not reach."""
 
 from spanledger.plans.chain import sql
+from spanledger.plans.chain.blocks import core_blocks
 from spanledger.plans.chain.labels import address_labels
 from spanledger.plans.chain.refresh import core_tables_incremental
 from spanledger.plans.chain.traces import core_traces
+from spanledger.plans.chain.transfers import core_native_transfers, core_token_transfers
 from spanledger.sources.catalog import Sources
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_matches_sql, run_sql
 from tests.rows import address, answer, at, log, receipt, values, word
 
 
@@ -15,10 +17,15 @@ def test_calls_are_followed_to_the_deepest_level_a_chain_allows(spark, sources_w
     assert values(traces, "depth", "trace_succeeded") == [(depth, depth < 1000) for depth in range(1025)]
 
 
-def test_refreshed_logs_and_traces_equal_a_full_build(spark, sample_dir, output_dir):
-    core_tables_incremental(spark, sample_dir, output_dir)
-    assert_matches_sql(Sources(spark, output_dir).read("event_logs"), sample_dir, sql.EVENT_LOGS)
-    assert_matches_sql(Sources(spark, output_dir).read("traces"), sample_dir, sql.TRACES)
+def test_refreshed_core_tables_equal_a_full_build_and_serve_later_jobs(spark, sample_dir, sources_with):
+    lookups = {name: run_sql(sample_dir, f"FROM {name}").to_pylist() for name in ("token_contracts", "prices_hourly")}
+    without_answers = sources_with(**lookups)
+    core_blocks(spark, sample_dir, without_answers)
+    core_tables_incremental(spark, sample_dir, without_answers)
+    assert_matches_sql(Sources(spark, without_answers).read("event_logs"), sample_dir, sql.EVENT_LOGS)
+    assert_matches_sql(Sources(spark, without_answers).read("traces"), sample_dir, sql.TRACES)
+    assert_matches_sql(core_token_transfers(spark, without_answers), sample_dir, sql.TOKEN_TRANSFERS)
+    assert_matches_sql(core_native_transfers(spark, without_answers), sample_dir, sql.NATIVE_TRANSFERS)
 
 
 def test_a_refresh_removes_what_a_fork_took_away(spark, sources_with, output_dir):

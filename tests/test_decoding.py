@@ -195,7 +195,7 @@ def test_decoded_feeds_build_the_bridge_table(spark, sources_with):
     block = {"timestamp": hex(int(at("20 10:30").timestamp())), "transactions": [{"hash": word(1), "from": address(9)}]}
     warehouse = sources_with(
         raw_receipts=[receipt(*logs)],
-        raw_blocks=[answer(block)],
+        raw_blocks=[answer(block, "20 11:00")],
         bridge_contracts=[
             listed | {"bridge_address": pool, "platform": "stargate"},
             listed | {"bridge_address": adapter, "platform": "layerzero"},
@@ -211,6 +211,7 @@ def test_decoded_feeds_build_the_bridge_table(spark, sources_with):
         (3, "layerzero_feed", address(5), word(2**255), "Corvane"),
         (5, "layerzero_feed", address(5), None, None),
     ]
+    assert values(decoded, "_inserted_timestamp") == [(at("20 11:00"),)] * 3
     assert {feed: Sources(spark, warehouse).read(feed).dtypes for feed in declared} == declared
     built = values(bridge_full_build(spark, warehouse), "_id", "origin_from_address", "amount_usd")
     assert built == [(f"{word(1)}-{index}", address(9), Decimal(30)) for index in (1, 3)]

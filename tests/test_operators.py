@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from spanledger.operators.cumulative import median, percentile, rank_values, running_total
 from spanledger.operators.joins import Salt, join_as_of, join_lookup, join_many
 from spanledger.operators.sessions import session_spans
-from spanledger.operators.sizing import is_small, settle
+from spanledger.operators.sizing import is_small, settle, spread
 from tests.rows import at, values
 
 MINUTE = timedelta(minutes=1)
@@ -75,6 +75,15 @@ def test_a_few_rows_of_a_large_table_become_small_once_settled(spark):
     assert is_small(settle(few))
 
 
+def test_a_single_row_group_is_spread_and_a_split_scan_is_not(spark, output_dir):
+    rows = spark.range(100_000).select(F.sha2(F.col("id").cast("string"), 256).alias("text"))
+    rows.coalesce(1).write.parquet(f"{output_dir}/one")
+    rows.write.parquet(f"{output_dir}/many")
+    one, many = (spark.read.parquet(f"{output_dir}/{name}") for name in ("one", "many"))
+    assert largest_share(spread(one)) < 0.2
+    assert spread(many) is many
+
+
 def test_as_of_join_takes_the_latest_row_within_the_tolerance(spark_at_scale):
     dice, start = Random(0), at("01")
     history = sorted({(dice.choice("ab"), start + dice.randrange(300) * MINUTE) for _ in range(25)})
