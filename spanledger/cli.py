@@ -20,6 +20,9 @@ from spanledger.sources.workspace import scratch_folder
 
 _UNITS = {"s": "seconds", "m": "minutes", "h": "hours", "d": "days"}
 
+# Their defaults are only examples, on which a forgotten option must not quietly fall back.
+_ALWAYS_ASKED = {"first_day", "last_day", "changed_since", "loaded_since", "feeds_start", "wallet", "value"}
+
 
 def duration(text: str) -> timedelta:
     """A span of time written like 90s, 30m, 4h or 14d."""
@@ -49,7 +52,8 @@ def _writes(job: Job) -> bool:
 
 
 def _add_option(parser: argparse.ArgumentParser, name: str, kind: type, help_text: str) -> None:
-    flag, common = f"--{name.replace('_', '-')}", {"default": argparse.SUPPRESS, "help": help_text}
+    flag = f"--{name.replace('_', '-')}"
+    common = {"required": True} if name in _ALWAYS_ASKED else {"default": argparse.SUPPRESS, "help": help_text}
     if kind is bool:
         parser.add_argument(flag, action="store_true", **common)
     elif get_origin(kind) is tuple:

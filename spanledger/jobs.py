@@ -54,6 +54,7 @@ _ALL: tuple[Job, ...] = (
     maintenance.bridge_schema_append,
     quality.bridge_quality_report,
     quality.bridge_quality_failures,
+    audit.bridge_load_preview,
     audit.feed_reconciliation,
     audit.feed_arrival_lag,
     audit.source_freshness,

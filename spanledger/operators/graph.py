@@ -1,7 +1,7 @@
 """Graph algorithms as repeated joins and aggregations over edges with a ``source`` and a ``target``.
 
 Each runs until its answer is final, not for a fixed number of steps. Progress is written to the shared
-folder, so that losing an executor costs one step. A node's neighbours are never gathered in one place.
+folder, so that losing an executor costs little. A node's neighbours are never gathered in one place.
 """
 
 from itertools import count
@@ -13,9 +13,12 @@ from spanledger.operators.joins import Salt, join_lookup
 from spanledger.operators.sizing import settle
 from spanledger.sources.workspace import scratch_folder, stage, staging_folder
 
-# This many PageRank steps run as one query before progress is written and convergence is tested.
+# A state that grows with each step is written down anew after this many.
 STEPS_PER_STAGE = 6
 
+# Up to this many nodes are named in the scan of their edges, which then skips nearly all the others.
+FEW_NODES = 100
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """One row for each ``node`` of an edge, with an arbitrary label that is equal within a ``component``.
@@ -154,20 +157,25 @@ def reachable_in_time(edges: DataFrame, origin: str) -> DataFrame:
     a way, so that finds the earliest arrival over all trails of up to n edges. A step writes nothing but
     its own improvements.
     """
-    spark, result_folder = edges.sparkSession, staging_folder(edges.sparkSession)
-    with scratch_folder(spark) as folder:
-        edges = stage(_without_loops(edges).where(F.col("target") != origin).distinct())
-        is_in_time, earliest = F.col("at") >= F.col("since"), F.min("at").alias("at")
-        is_no_better = (F.col("target") == F.col("node")) & is_in_time
-        improved = edges.where(F.col("source") == origin).groupBy("target").agg(earliest)
-        reader, log = spark.read.schema(improved.schema), f"{folder}/arrivals"
+    is_in_time, earliest = F.col("at") >= F.col("since"), F.min("at").alias("at")
+    is_no_better = (F.col("target") == F.col("source")) & is_in_time
+    result_folder = staging_folder(edges.sparkSession)
+    with scratch_folder(edges.sparkSession):
+        edges = stage(_without_loops(edges).where(F.col("target") != origin).distinct().sortWithinPartitions("source"))
+        improved, known = edges.where(F.col("source") == origin).groupBy("target").agg(earliest), None
         for hops in count(1):
-            improved.write.parquet(f"{log}/hops={hops}")
-            frontier = reader.parquet(f"{log}/hops={hops}").toDF("source", "since")
-            if frontier.isEmpty():
+            frontier = stage(improved.withColumn("hops", F.lit(hops)).toDF("source", "since", "hops"))
+            known = frontier if known is None else known.union(frontier)
+            leading = [node for node, *_ in frontier.take(FEW_NODES + 1)]
+            if not leading:
                 break
-            offers = join_lookup(edges, frontier, ["source"], "left_semi", where=is_in_time)
-            known = reader.parquet(log).toDF("node", "since", "hops")
+            if hops % STEPS_PER_STAGE == 0:
+                known = stage(_best_arrivals(known))
+            nearby = edges.where(F.col("source").isin(leading)) if len(leading) <= FEW_NODES else edges
+            offers = join_lookup(nearby, frontier, ["source"], "left_semi", where=is_in_time)
             improved = offers.groupBy("target").agg(earliest).join(known, is_no_better, "left_anti")
-        nodes = reader.parquet(log).groupBy(F.col("target").alias("node"))
-        return stage(nodes.agg(F.min("at").alias("first_reached"), F.min("hops").alias("hops")), result_folder)
+        return stage(_best_arrivals(known).toDF("node", "first_reached", "hops"), result_folder)
+
+
+def _best_arrivals(arrivals: DataFrame) -> DataFrame:
+    return arrivals.groupBy("source").agg(F.min("since").alias("since"), F.min("hops").alias("hops"))

@@ -1,4 +1,4 @@
-"""Watching the loads: is the table complete, are the sources fresh, is the look-back long enough?"""
+"""Watching the loads: what the next would change, what earlier ones missed, and how late the sources are."""
 
 from datetime import UTC, datetime, timedelta
 from functools import reduce
@@ -7,10 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spanledger.functions.time import HOUR, seconds_between, utc_date
-from spanledger.operators.bounds import highest
+from spanledger.operators.bounds import highest, prune_to_range
 from spanledger.operators.cumulative import percentile, rank_values
+from spanledger.operators.joins import join_lookup
 from spanledger.operators.ranking import first_per_key, newest_per_key
+from spanledger.operators.sizing import settle
 from spanledger.plans.bridge.feeds import newest_first, pool_feeds
+from spanledger.plans.bridge.load import next_batch
+from spanledger.plans.bridge.storage import BLOCK_GROUP
 from spanledger.settings import DEFAULT_RUN, FEEDS, RunSettings
 from spanledger.sources.catalog import Sources
 from spanledger.sources.schemas import LOAD_TIME
@@ -47,6 +51,32 @@ def reconcile(deliveries: DataFrame, stored: DataFrame, feeds_start: datetime, h
     return findings.where(F.col("finding").isNotNull())
 
 
+def load_changes(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """One row for each transfer that replacing the batch's block groups would alter in one of them.
+
+    The ``change`` is "added", "removed", "corrected" if another version takes its place, or "revalued" if the
+    same version gets another USD value.
+    """
+
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        state = F.col("_inserted_timestamp").alias(f"loaded_{name}"), F.col("amount_usd").alias(f"usd_{name}")
+        return rows.select("_id", *BLOCK_GROUP, *state)
+
+    after = settle(side(batch, "after"))
+    groups = settle(after.select(*BLOCK_GROUP).distinct())
+    nearby = side(prune_to_range(stored, "block_number", groups), "before")
+    key = ["_id", *BLOCK_GROUP]
+    before = first_per_key(join_lookup(nearby, groups, BLOCK_GROUP, "left_semi"), key, [F.desc("loaded_before")])
+    change = (
+        F.when(F.col("loaded_before").isNull(), "added")
+        .when(F.col("loaded_after").isNull(), "removed")
+        .when(F.col("loaded_before") != F.col("loaded_after"), "corrected")
+        .when(~F.col("usd_before").eqNullSafe(F.col("usd_after")), "revalued")
+    )
+    compared = before.join(after, key, "full").select(*key, change.alias("change"), "usd_before", "usd_after")
+    return compared.where(F.col("change").isNotNull())
+
+
 def arrival_lags(deliveries: DataFrame, lookback: timedelta) -> DataFrame:
     """Exact percentiles of the seconds from block to first delivery, for each feed, platform and block day."""
     firsts = first_per_key(deliveries, ["feed", "_id"], ["_inserted_timestamp"])
@@ -68,6 +98,13 @@ def arrival_lags(deliveries: DataFrame, lookback: timedelta) -> DataFrame:
     )
 
 
+def bridge_load_preview(spark: SparkSession, source_dir: str, *, settings: RunSettings = DEFAULT_RUN) -> DataFrame:
+    """Show, without loading, which transfers the next incremental load would add, remove, correct or revalue."""
+    sources = Sources(spark, source_dir)
+    stored = sources.read("bridge_activity")
+    return load_changes(stored, next_batch(stored, sources, settings))
+
+
 def feed_reconciliation(
     spark: SparkSession,
     source_dir: str,

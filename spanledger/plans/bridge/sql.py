@@ -91,6 +91,18 @@ INCREMENTAL_LOAD = _loaded(_built(_due()))
 
 FEED_RELOAD = _loaded(_built(_due("layerzero_feed")))
 
+LOAD_PREVIEW = f"""
+    WITH batch AS MATERIALIZED ({_built(_due())})
+    SELECT _id, {_GROUP},
+        CASE WHEN s._id IS NULL THEN 'added' WHEN b._id IS NULL THEN 'removed'
+            WHEN s._inserted_timestamp <> b._inserted_timestamp THEN 'corrected' ELSE 'revalued' END AS change,
+        s.amount_usd AS usd_before, b.amount_usd AS usd_after
+    FROM (
+        FROM bridge_activity SEMI JOIN batch USING ({_GROUP})
+        QUALIFY row_number() OVER (PARTITION BY _id, {_GROUP} ORDER BY _inserted_timestamp DESC) = 1
+    ) s FULL JOIN batch b USING (_id, {_GROUP})
+    WHERE s._inserted_timestamp IS DISTINCT FROM b._inserted_timestamp OR usd_before IS DISTINCT FROM usd_after"""
+
 PUBLIC_VIEW = _published("FROM bridge_activity")
 
 SCHEDULED_RUN = _published(INCREMENTAL_LOAD)

@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 from spanledger.session import local_session
 from tests.awkward import awkward_tables
 from tests.rows import write_sources
+from tests.sessions import at_scale
 
 pytest.register_assert_rewrite("tests.comparison")
 
@@ -32,11 +33,7 @@ def spark(tmp_path_factory) -> SparkSession:
 
 @pytest.fixture(scope="session")
 def spark_at_scale(spark) -> SparkSession:
-    """A session in which no table counts as small, so that the plans for large data run."""
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    return session
+    return at_scale(spark)
 
 
 @pytest.fixture(scope="session")

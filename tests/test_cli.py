@@ -26,12 +26,18 @@ def test_every_job_has_help_and_a_line_in_the_readme(name, capsys):
 
 def test_options_become_typed_keywords():
     options = parse(
-        "bridge_date_backfill --sources in --output out --first-day 2024-01-02 --lookback 90m --heal"
-        " --reload-feeds stargate_feed --run-time 2024-01-05T01:00+01:00 --run-id nightly"
+        "bridge_date_backfill --sources in --output out --first-day 2024-01-02 --last-day 2024-01-03 --lookback 90m"
+        " --heal --reload-feeds stargate_feed --run-time 2024-01-05T01:00+01:00 --run-id nightly"
     )
     changes = {"lookback": timedelta(minutes=90), "heal": True, "reload_feeds": ("stargate_feed",)}
     settings = RunSettings(at("05"), "nightly", **changes)
-    assert cli.job_keywords(options) == {"first_day": date(2024, 1, 2), "settings": settings}
+    days = {"first_day": date(2024, 1, 2), "last_day": date(2024, 1, 3)}
+    assert cli.job_keywords(options) == days | {"settings": settings}
+
+
+def test_a_backfill_must_be_told_its_dates():
+    with pytest.raises(SystemExit, match="2"):
+        parse("bridge_date_backfill --sources in --output out")
 
 
 def test_a_run_is_for_now_unless_told_otherwise():

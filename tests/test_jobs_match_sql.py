@@ -13,6 +13,7 @@ from spanledger.plans.reports import sql as reports_sql
 from spanledger.plans.wallets import sql as wallets_sql
 from spanledger.streaming import sql as streaming_sql
 from tests.comparison import assert_matches_sql, run_sql
+from tests.sessions import at_scale
 
 STATEMENTS = {
     "bridge_full_build": bridge_sql.FULL_BUILD,
@@ -45,6 +46,7 @@ STATEMENTS = {
     "heal_newly_verified": bridge_sql.HEALED_NEWLY_VERIFIED,
     "heal_impact": bridge_sql.HEAL_IMPACT,
     "unmapped_chain_names": bridge_sql.UNMAPPED_CHAIN_NAMES,
+    "bridge_load_preview": bridge_sql.LOAD_PREVIEW,
     "feed_reconciliation": bridge_sql.RECONCILIATION,
     "source_freshness": bridge_sql.SOURCE_FRESHNESS,
     "feed_arrival_lag": bridge_sql.ARRIVAL_LAG,
@@ -92,16 +94,26 @@ STATEMENTS = {
 }
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_job_matches_its_sql(name, spark, spark_at_scale, sample_dir, awkward_dir, empty_dir):
-    """On the sample tables, on awkward rows under the plans for large data, and on no rows at all."""
+@pytest.fixture(scope="module")
+def comparisons(request, spark, sample_dir, awkward_dir, empty_dir):
+    """All selected comparisons, under way side by side: jobs this small leave most cores idle."""
+    folders = {"sample": sample_dir, "awkward": awkward_dir, "empty": empty_dir}
+
+    def compare(name, tables):
+        session = at_scale(spark) if tables == "awkward" else spark.newSession()
+        assert_matches_sql(JOBS[name](session, folders[tables]), folders[tables], STATEMENTS[name])
 
-    def check(session, source_dir):
-        assert_matches_sql(JOBS[name](session, source_dir), source_dir, STATEMENTS[name])
+    selected = [item for item in request.session.items if item.function is test_job_matches_its_sql]
+    pool = ThreadPoolExecutor(6)
+    yield {item.name: pool.submit(compare, **item.callspec.params) for item in selected}
+    pool.shutdown(cancel_futures=True)
 
-    # Such small jobs leave most cores idle, so the three run side by side.
-    with ThreadPoolExecutor() as pool:
-        list(pool.map(check, (spark, spark_at_scale, spark.newSession()), (sample_dir, awkward_dir, empty_dir)))
+
+@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_job_matches_its_sql(name, tables, comparisons, request):
+    """On the sample tables, on awkward rows under the plans for large data, and on no rows at all."""
+    comparisons[request.node.name].result()
 
 
 @pytest.mark.parametrize("name", STATEMENTS)

@@ -25,8 +25,9 @@ def links_in(source_dir):
 @pytest.fixture(scope="module")
 def shapes_dir(tmp_path_factory):
     """A hub, a long path, cycles of several lengths, and a detour that is quicker than the direct way."""
-    hub = [(address(1), address(n), 0) for n in range(100, 160)]
-    hub += [(address(n), address(1), 0) for n in range(150, 200)]
+    hub = [(address(1), address(n), 0) for n in range(200, 320)]
+    hub += [(address(n), address(1), 0) for n in range(300, 360)] + [(WATCHED_WALLET, address(1), 0)]
+    hub += [(address(n), address(n + 200), 0) for n in range(200, 320)]
     path = [(address(one), address(other), 0) for one, other in pairwise(range(1000, 1200))]
     cycles = [(address(10 * size + n), address(10 * size + (n + 1) % size), 0) for size in (2, 5) for n in range(size)]
     a, b, c, d = map(address, range(0xA1, 0xA5))

@@ -14,6 +14,7 @@ from spanledger.operators.joins import Salt, join_as_of, join_lookup, join_many
 from spanledger.operators.sessions import session_spans
 from spanledger.operators.sizing import is_small, settle, spread
 from tests.rows import at, values
+from tests.sessions import at_scale
 
 MINUTE = timedelta(minutes=1)
 
@@ -37,8 +38,7 @@ def largest_share(rows):
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 @pytest.mark.parametrize("threshold", ["10m", "1k", "-1"], ids=["small lookup", "few facts", "both large"])
 def test_every_lookup_plan_equals_a_plain_join(spark, threshold, how):
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    session = at_scale(spark, threshold)
     facts, lookup, where = crowded(session, 120), lookup_of(session), F.col("entry") % 7 != F.col("fact") % 7
     plain = facts.join(lookup.toDF("other", "entry"), (F.col("key") == F.col("other")) & where, how).drop("other")
     assert values(join_lookup(facts, lookup, ["key"], how, where=where)) == values(plain)

@@ -14,6 +14,7 @@ from spanledger.sources.table import ConcurrentUpdate, Table, save_table
 from spanledger.sources.workspace import scratch_folder, shared_root, stage
 from tests.comparison import run_sql
 from tests.rows import contract, values, write_rows
+from tests.sessions import at_scale
 
 BY_DAY = Layout(Partitioning("folder", "day"))
 START = [("a", 1, "old"), ("b", 2, "old"), ("b", 3, "old"), ("c", None, "old")]
@@ -142,8 +143,7 @@ def test_a_merge_updates_all_rows_of_a_crowded_key(spark_at_scale, output_dir):
 
 @pytest.mark.parametrize("threshold", ["10m", "2k", "-1"], ids=["all small", "small batch", "all large"])
 def test_the_best_row_stays_whichever_came_first(spark, output_dir, threshold):
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    session = at_scale(spark, threshold)
     table, others = Table(session, output_dir, BY_DAY), [(f"other {n:03d}", 2, str(n**9)) for n in range(500)]
     for batch in ([("a", 2, "x"), ("b", 2, "x"), *others], [("a", 3, "y"), ("b", 1, "y")]):
         keep_best(table, rows_of(session, batch).coalesce(1), ["key"], [F.desc("day")])
