@@ -119,10 +119,8 @@ def merge(
         updates, inserts = settle(join_lookup(updates, contested, keys, "left_semi")), table.aligned(inserts)
         stored = table.read(touched).unionByName(inserts.limit(0), allowMissingColumns=True)
         pairs = join_lookup(_packed(stored, keys, "target"), _packed(updates, keys, "batch"), keys)
-        updated = F.struct(*(f"{'batch' if name in updates.columns else 'target'}.{name}" for name in stored.columns))
-        merged = pairs.select(F.when(is_match, updated).otherwise(F.col("target")).alias("row")).select("row.*")
         matched = pairs.where(is_match).select(*keys).distinct() if conditions else contested
-        table.replace(touched, merged.unionByName(join_lookup(inserts, matched, keys, "left_anti")))
+        table.replace(touched, _updated(pairs, is_match).unionByName(join_lookup(inserts, matched, keys, "left_anti")))
 
 
 def compact(table: Table, most_folders: int = 1) -> None:
@@ -162,5 +160,12 @@ def _packed(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     return rows.select(*keys, F.struct("*").alias(name))
 
 
+def _updated(pairs: DataFrame, is_match: Column) -> DataFrame:
+    """The ``target`` rows, with the values of their ``batch`` row where the two match."""
+    stored, arriving = (pairs.schema[side].dataType.names for side in ("target", "batch"))
+    overwritten = F.struct(*(f"batch.{name}" if name in arriving else f"target.{name}" for name in stored))
+    return pairs.select(F.when(is_match, overwritten).otherwise(F.col("target")).alias("row")).select("row.*")
+
+
 def _noted(rows: DataFrame, action_column: str | None, action: str) -> DataFrame:
     return rows.withColumn(action_column, F.lit(action)) if action_column else rows

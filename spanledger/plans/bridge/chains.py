@@ -37,6 +37,7 @@ def match_directory(deliveries: DataFrame, directory: DataFrame) -> DataFrame:
 
     same_id = F.col("directory_id").cast("string") == F.col("destination_chain_id")
     both_ways = (same_id & (F.lower("directory_chain") == F.col("_name"))).eqNullSafe(True)
+    # An entry that matches both ways was found twice.
     once = found.where(~both_ways | (F.col("matched_by") == "id"))
     matched_by = F.coalesce(F.when(both_ways, "both"), "matched_by", F.lit("none"))
     return once.withColumn("matched_by", matched_by).drop("_name", "_by_id", "_by_name")

@@ -1,4 +1,4 @@
-"""Keeping transactions, event logs and traces current without parsing the whole chain again."""
+"""Keeping blocks, transactions, event logs and traces current without parsing the whole chain again."""
 
 from collections.abc import Callable, Mapping
 from datetime import UTC, datetime, timedelta
@@ -24,6 +24,7 @@ from spanledger.sources.workspace import output_folder, staged
 RAW_TABLES = ("raw_blocks", "raw_receipts", "raw_traces")
 
 _BUILDERS: dict[str, Callable[[Mapping[str, DataFrame]], DataFrame]] = {
+    "blocks": lambda raw: blocks(raw["raw_blocks"]),
     "transactions": lambda raw: transactions(raw["raw_blocks"], raw["raw_receipts"]),
     "event_logs": lambda raw: event_logs(raw["raw_receipts"], blocks(raw["raw_blocks"])),
     "traces": lambda raw: traces(raw["raw_traces"]),
@@ -36,15 +37,22 @@ def refresh_tables(tables: Mapping[str, Table], raw: Mapping[str, DataFrame], lo
     Blocks are replaced whole, so one that a fork has shortened or emptied keeps none of its old rows. Each
     table notes how far it has come with its own update, so a refresh that stops halfway is simply run again.
     """
-    reached, is_new = [table.progress for table in tables.values()], F.lit(True)
-    if is_incremental := None not in reached:
-        is_new = F.col("_inserted_timestamp") >= F.timestamp_micros(F.lit(min(reached) - micros(lookback)))
-    with staged(last_landings(*(rows.where(is_new) for rows in raw.values()))) as touched:
-        newest, due = touched.agg(F.unix_micros(F.max("landed"))).first()[0], touched.select("block_number")
-        if is_incremental:
-            raw = {name: _answers_for(due, rows) for name, rows in raw.items()}
+    reached = [table.progress for table in tables.values()]
+    if None in reached:
+        newest = _newest(last_landings(*raw.values()))
         for name, table in tables.items():
-            replace_groups(table, _BUILDERS[name](raw), ["block_number"], groups=due, progress=newest)
+            table.overwrite(_BUILDERS[name](raw), progress=newest)
+        return
+    is_new = F.col("_inserted_timestamp") >= F.timestamp_micros(F.lit(min(reached) - micros(lookback)))
+    with staged(last_landings(*(rows.where(is_new) for rows in raw.values()))) as landings:
+        newest, due = _newest(landings), landings.select("block_number")
+        answers = {name: _answers_for(due, rows) for name, rows in raw.items()}
+        for name, table in tables.items():
+            replace_groups(table, _BUILDERS[name](answers), ["block_number"], groups=due, progress=newest)
+
+
+def _newest(landings: DataFrame) -> int | None:
+    return landings.agg(F.unix_micros(F.max("landed"))).first()[0]
 
 
 def _answers_for(due: DataFrame, raw: DataFrame) -> DataFrame:
@@ -59,7 +67,7 @@ def core_tables_incremental(
     first_run_before: datetime = datetime(2023, 10, 30, tzinfo=UTC),
     settings: RunSettings = DEFAULT_RUN,
 ) -> DataFrame:
-    """Bring ``transactions``, ``event_logs`` and ``traces`` up to date, and return the transactions.
+    """Bring ``blocks``, ``transactions``, ``event_logs`` and ``traces`` up to date, and return the transactions.
 
     If there are no tables yet, a first run builds them from what landed before ``first_run_before``.
     """

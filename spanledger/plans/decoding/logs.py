@@ -75,7 +75,8 @@ def build_decoded_logs(sources: Sources, submissions: DataFrame, output_dir: str
     """Write the registry that the submissions give and then ``decoded_event_logs``, which is returned."""
     output_dir = output_folder(sources.spark, output_dir)
     with scratch_folder(sources.spark):
-        decoded = decode_logs(stage(read_event_logs(sources)), *build_registry(sources, submissions, output_dir))
+        log_table = sources.written_or("event_logs", lambda: stage(read_event_logs(sources)))
+        decoded = decode_logs(log_table, *build_registry(sources, submissions, output_dir))
         return save_table(decoded, output_dir, "decoded_event_logs", CHAIN_LAYOUT)
 
 

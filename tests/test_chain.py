@@ -1,7 +1,6 @@
 """Cases of the chain's tables that the comparison with SQL does not reach."""
 
 from spanledger.plans.chain import sql
-from spanledger.plans.chain.blocks import core_blocks
 from spanledger.plans.chain.labels import address_labels
 from spanledger.plans.chain.refresh import core_tables_incremental
 from spanledger.plans.chain.traces import core_traces
@@ -20,10 +19,9 @@ def test_calls_are_followed_to_the_deepest_level_a_chain_allows(spark, sources_w
 def test_refreshed_core_tables_equal_a_full_build_and_serve_later_jobs(spark, sample_dir, sources_with):
     lookups = {name: run_sql(sample_dir, f"FROM {name}").to_pylist() for name in ("token_contracts", "prices_hourly")}
     without_answers = sources_with(**lookups)
-    core_blocks(spark, sample_dir, without_answers)
     core_tables_incremental(spark, sample_dir, without_answers)
-    assert_matches_sql(Sources(spark, without_answers).read("event_logs"), sample_dir, sql.EVENT_LOGS)
-    assert_matches_sql(Sources(spark, without_answers).read("traces"), sample_dir, sql.TRACES)
+    for name, statement in {"blocks": sql.BLOCKS, "event_logs": sql.EVENT_LOGS, "traces": sql.TRACES}.items():
+        assert_matches_sql(Sources(spark, without_answers).read(name), sample_dir, statement)
     assert_matches_sql(core_token_transfers(spark, without_answers), sample_dir, sql.TOKEN_TRANSFERS)
     assert_matches_sql(core_native_transfers(spark, without_answers), sample_dir, sql.NATIVE_TRANSFERS)
 
