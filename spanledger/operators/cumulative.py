@@ -22,6 +22,7 @@ def running_total(rows: DataFrame, keys: Sequence[str], order: str, amount: Colu
     sliced = checkpoint(steps.repartitionByRange(*keys, order).withColumn("_slice", F.spark_partition_id()))
     pieces = sliced.withColumn("_piece", F.struct(*keys, "_slice"))
 
+    # This window sees one row for each slice that a group reaches into.
     group = Window.partitionBy(*(F.col("_piece")[key] for key in keys))
     up_to_piece = F.sum("_sum").over(group.orderBy("_piece._slice"))
     corrections = (

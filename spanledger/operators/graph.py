@@ -23,7 +23,7 @@ FEW_NODES = 100
 def connected_components(edges: DataFrame) -> DataFrame:
     """One row for each ``node`` of an edge, with an arbitrary label that is equal within a ``component``.
 
-    Directions are ignored, and an edge from a node to itself just introduces the node.
+    Directions are ignored, and an edge from a node to itself or to null just introduces the node.
 
     This is randomised contraction (Bögeholz, Brand and Todor, 2020). In each step every node points to the
     neighbour, or itself, that hashes lowest, and takes the name of the node three pointers on. Nodes with
@@ -44,7 +44,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         components = renamings.pop()
         while renamings:
             components = _renamed(renamings.pop(), "component", components)
-        return stage(components, result_folder)
+        return stage(components.dropna(subset="node"), result_folder)
 
 
 def _undirected(edges: DataFrame) -> DataFrame:

@@ -12,33 +12,39 @@ from spanledger.sources.catalog import Sources
 _ENDS = {"source": "sender", "target": "destination_chain_receiver"}
 
 
-def _transfer_links(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every stored row as a link between lower-case addresses. An end that is no address is null."""
-    ends = (F.when(is_wallet(F.lower(column)), F.lower(column)).alias(end) for end, column in _ENDS.items())
-    return Sources(spark, source_dir).read("bridge_activity").select(*ends, F.col("block_timestamp").alias("at"), "_id")
+def _links(stored: DataFrame) -> DataFrame:
+    ends = (F.lower(column).alias(end) for end, column in _ENDS.items())
+    return stored.select(*ends, F.col("block_timestamp").alias("at"), "_id")
 
 
-def wallet_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Group addresses that are linked by transfers, directly or through others.
+def wallet_links(stored: DataFrame) -> DataFrame:
+    """The stored rows that lead from one valid address to another, both in lower case."""
+    source, target = map(F.col, _ENDS)
+    return _links(stored).where((source != target) & is_wallet(source) & is_wallet(target))
+
 
-    A cluster is named by its lowest address. An address without links is a cluster of its own.
-    """
-    links = _transfer_links(spark, source_dir).dropna("all", subset=list(_ENDS))
-    edges = links.select(F.coalesce("source", "target").alias("source"), F.coalesce("target", "source").alias("target"))
+def clusters(stored: DataFrame) -> DataFrame:
+    """Each valid address with its cluster's lowest address and size. One without links is a cluster by itself."""
+    edges = _links(stored).select(*(F.when(is_wallet(F.col(end)), F.col(end)).alias(end) for end in _ENDS))
     members = connected_components(edges)
-    clusters = members.groupBy("component").agg(F.min("node").alias("cluster_id"), F.count("*").alias("cluster_size"))
-    labelled = join_lookup(members, clusters, ["component"], "inner")
+    totals = members.groupBy("component").agg(F.min("node").alias("cluster_id"), F.count("*").alias("cluster_size"))
+    labelled = join_lookup(members, totals, ["component"], "inner")
     return labelled.select(F.col("node").alias("address"), "cluster_id", "cluster_size")
 
 
+def wallet_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Group addresses that are linked by transfers, directly or through others."""
+    return clusters(Sources(spark, source_dir).read("bridge_activity"))
+
+
 def wallet_rank(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rank addresses by PageRank, with each link weighted by the number of its transfers."""
-    links = _transfer_links(spark, source_dir).where(F.col("source") != F.col("target"))
+    links = wallet_links(Sources(spark, source_dir).read("bridge_activity"))
     edges = links.groupBy(*_ENDS).agg(F.count_distinct("_id").alias("weight"))
     return page_rank(edges).withColumnRenamed("node", "address")
 
 
 def fund_trace_hops(spark: SparkSession, source_dir: str, *, wallet: str = WATCHED_WALLET) -> DataFrame:
     """Trace where a wallet's funds could have gone, following transfers forward in time over any distance."""
-    edges = _transfer_links(spark, source_dir).drop("_id").dropna()
+    edges = wallet_links(Sources(spark, source_dir).read("bridge_activity")).drop("_id").dropna(subset="at")
     return reachable_in_time(edges, wallet.lower()).withColumnRenamed("node", "address")

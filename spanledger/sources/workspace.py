@@ -4,6 +4,7 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from urllib.parse import urlparse
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,9 +21,8 @@ def shared_root(spark: SparkSession) -> str:
     if root is None:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-        root = tempfile.mkdtemp(prefix="spanledger-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(root)
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="spanledger-"))
+        root = context.getCheckpointDir()
     return root.rstrip("/")
 
 
@@ -74,5 +74,8 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and keep them, partition by partition, in the shared folder."""
-    shared_root(rows.sparkSession)
+    context, root = rows.sparkSession.sparkContext, shared_root(rows.sparkSession)
+    # Spark itself reads the setting only at start-up, so it misses a folder that was named later.
+    if urlparse(root).path not in (context.getCheckpointDir() or ""):
+        context.setCheckpointDir(root)
     return rows.checkpoint()
