@@ -11,8 +11,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spanledger.operators.bounds import bounds, prune_to_range
-from spanledger.operators.joins import join_lookup
+from spanledger.operators.bounds import bounds
+from spanledger.operators.joins import join_lookup, rows_with_keys
 from spanledger.operators.ranking import first_per_key
 from spanledger.operators.sizing import is_small, settle
 from spanledger.sources.layout import Partitioning
@@ -141,12 +141,12 @@ def _find_stored(
 
     Most keys of a batch are new. The rest are often few enough to broadcast even if the batch is not.
     """
-    keys, partitioning = wanted.columns, table.layout.partitioning
+    partitioning = table.layout.partitioning
     if candidates is None:
         candidates = _rows_near(table, wanted)
     partition = partitioning.value() if partitioning else F.lit(None).cast("string")
-    places = prune_to_range(candidates, keys[0], wanted).select(*keys, partition.alias("_partition"))
-    found = stage(join_lookup(places, wanted, keys, "left_semi").distinct())
+    places = candidates.select(*wanted.columns, partition.alias("_partition"))
+    found = stage(rows_with_keys(places, wanted, places.columns).distinct())
     return found.drop("_partition"), Partitioning("partition", "_partition").of(found)
 
 

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spanledger.functions.time import HOUR, seconds_between, utc_date
-from spanledger.operators.bounds import highest, prune_to_range
+from spanledger.operators.bounds import highest
 from spanledger.operators.cumulative import percentile, rank_values
-from spanledger.operators.joins import join_lookup
+from spanledger.operators.joins import rows_with_keys
 from spanledger.operators.ranking import first_per_key, newest_per_key
 from spanledger.operators.sizing import settle
 from spanledger.plans.bridge.feeds import newest_first, pool_feeds
@@ -64,9 +64,9 @@ def load_changes(stored: DataFrame, batch: DataFrame) -> DataFrame:
 
     after = settle(side(batch, "after"))
     groups = settle(after.select(*BLOCK_GROUP).distinct())
-    nearby = side(prune_to_range(stored, "block_number", groups), "before")
+    replaced = rows_with_keys(side(stored, "before"), groups, ["_id", "loaded_before"])
     key = ["_id", *BLOCK_GROUP]
-    before = first_per_key(join_lookup(nearby, groups, BLOCK_GROUP, "left_semi"), key, [F.desc("loaded_before")])
+    before = first_per_key(replaced, key, [F.desc("loaded_before")])
     change = (
         F.when(F.col("loaded_before").isNull(), "added")
         .when(F.col("loaded_after").isNull(), "removed")

@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spanledger.functions.time import shift
-from spanledger.operators.bounds import highest, prune_to_range
-from spanledger.operators.joins import join_lookup
+from spanledger.operators.bounds import highest
+from spanledger.operators.joins import join_lookup, rows_with_keys
 from spanledger.operators.sizing import settle
 from spanledger.plans.bridge.storage import BLOCK_GROUP, EVENT_COLUMNS, ROW_KEY
 from spanledger.settings import DEFAULT_RUN, FEEDS, RunSettings
@@ -77,7 +77,7 @@ def due_deliveries(deliveries: DataFrame, stored: DataFrame, cutoff: Column, set
         candidates, cutoff = with_platform_cutoff(deliveries, stored, settings.lookback), F.col("cutoff")
     is_due = _since(cutoff) | F.col("feed").isin(list(settings.reload_feeds))
     groups = settle(candidates.where(is_due).select(*BLOCK_GROUP).distinct())
-    return join_lookup(prune_to_range(deliveries, "block_number", groups), groups, BLOCK_GROUP, "left_semi")
+    return rows_with_keys(deliveries, groups, DELIVERY_KEY)
 
 
 def pooled_feeds(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spanledger.functions.time import micros
-from spanledger.operators.bounds import prune_to_range
-from spanledger.operators.joins import join_lookup
+from spanledger.operators.joins import rows_with_keys
 from spanledger.operators.sizing import settle
 from spanledger.operators.upsert import replace_groups
 from spanledger.plans.chain.blocks import CHAIN_LAYOUT, blocks
@@ -56,7 +55,7 @@ def _newest(landings: DataFrame) -> int | None:
 
 
 def _answers_for(due: DataFrame, raw: DataFrame) -> DataFrame:
-    return settle(join_lookup(prune_to_range(raw, "block_number", due), due, ["block_number"], "left_semi"))
+    return settle(rows_with_keys(raw, due, raw.drop("data").columns))
 
 
 def core_tables_incremental(

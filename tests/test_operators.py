@@ -10,7 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from spanledger.operators.cumulative import median, percentile, rank_values, running_total
-from spanledger.operators.joins import Salt, join_as_of, join_lookup, join_many
+from spanledger.operators.joins import Salt, join_as_of, join_lookup, join_many, rows_with_keys
 from spanledger.operators.sessions import session_spans
 from spanledger.operators.sizing import is_small, settle, spread
 from tests.rows import at, values
@@ -58,6 +58,12 @@ def test_salt_parts_exact_copies(spark_at_scale):
     assert len(set(values(Salt(copies, ["key"]).deal(copies)))) > 3
 
 
+def test_crowded_copies_in_one_partition_are_reduced_before_a_shuffle(spark_at_scale):
+    rows = spark_at_scale.range(0, 900, 1, 1).select(F.greatest(F.col("id") - 300, F.lit(0)).alias("key"))
+    wanted = spark_at_scale.range(0, 600, 2).toDF("key")
+    assert values(rows_with_keys(rows, wanted, ["key"])) == values(wanted)
+
+
 def test_even_keys_get_no_salt(spark_at_scale):
     rows = lookup_of(spark_at_scale)
     assert Salt(rows, ["key"]).deal(rows) is rows

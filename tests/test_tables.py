@@ -184,7 +184,18 @@ def test_a_scratch_block_removes_only_what_was_staged_within_it(spark):
     assert not Path(outer).exists() and Path(outer).parent.exists()
 
 
+def session_without_shared_folder(master):
+    folders = [None]
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append)
+    return SimpleNamespace(conf={}, sparkContext=context)
+
+
 def test_a_cluster_must_name_its_shared_folder():
-    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_root(cluster)
+        shared_root(session_without_shared_folder("yarn"))
+
+
+def test_a_local_session_gets_one_temporary_folder():
+    local = session_without_shared_folder("local[2]")
+    assert shared_root(local) == shared_root(local)
+    assert Path(shared_root(local)).is_dir()
