@@ -50,8 +50,14 @@ def scratch_folder(spark: SparkSession) -> Iterator[str]:
 
 
 def staging_folder(spark: SparkSession) -> str:
-    """The folder of the enclosing ``scratch_folder`` block or, outside any, a new one that is never removed."""
-    return _innermost_scratch.get() or _new_folder(spark, "stage")
+    """A new folder that lasts as long as the enclosing ``scratch_folder`` block or, outside any, the application."""
+    if owner := _innermost_scratch.get():
+        return f"{owner}/{uuid4().hex}"
+    folder = _new_folder(spark, "stage")
+    system, location = files.resolve(spark, folder)
+    system.mkdirs(location)
+    system.deleteOnExit(location)
+    return folder
 
 
 def stage(rows: DataFrame, folder: str | None = None) -> DataFrame:
