@@ -84,7 +84,9 @@ def _best_splits(
 ) -> tuple[np.ndarray, np.ndarray]:
     """For each node of a level, the feature to split on and the last bin that goes left; all bins if none gains."""
     first_cell, cells = node * settings.bins, width * settings.bins
-    histograms = [[np.bincount(first_cell + own, weights, cells) for own in binned] for weights in (gradient, curvature, None)]
+    histograms = [
+        [np.bincount(first_cell + own, weights, cells) for own in binned] for weights in (gradient, curvature, None)
+    ]
     left = np.reshape(histograms, (3, len(binned), width, settings.bins)).swapaxes(1, 2).cumsum(axis=-1)
     whole = left[..., -1:]
     right = whole - left

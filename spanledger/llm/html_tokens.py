@@ -71,7 +71,7 @@ class Element:
 
 
 class Block(NamedTuple):
-    """Text without a block tag inside, decoded and with single spaces. ``prose`` counts its characters outside links."""
+    """Text between block tags, decoded and with single spaces. ``prose`` counts its characters outside links."""
 
     text: str
     role: int

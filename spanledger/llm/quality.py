@@ -27,7 +27,7 @@ _CHARACTER_CLASSES = {
     "bracket": "()[]{}<>",
     "symbol": "#$%&*+/=@\\^_`|~",
 }
-_BYTE_CLASSES = np.array([[chr(byte) in members for members in _CHARACTER_CLASSES.values()] for byte in range(256)], int)
+_BYTE_CLASSES = np.array([[chr(byte) in members for members in _CHARACTER_CLASSES.values()] for byte in range(256)])
 _SENTENCE_ENDS = tuple(".!?\"'”»。！？")
 _SHORT_LINE_CHARACTERS, _SHORT_WORD_CHARACTERS = 30, 3
 
