@@ -127,28 +127,30 @@ def _most_frequent(counts: DataFrame, limit: int) -> dict[str, np.ndarray]:
     return columns
 
 
-def _estimate(words: dict[str, np.ndarray], pairs: dict[str, np.ndarray]) -> dict[str, Estimates]:
+def _estimate(contexts: dict[str, np.ndarray], pairs: dict[str, np.ndarray]) -> dict[str, Estimates]:
+    words = {name: values[contexts["word"] != _START] for name, values in contexts.items()}
     stems, stem_of_word = np.unique(words["stem"], return_inverse=True)
     stem_counts = _sums(stem_of_word, words["count"], len(stems))
     stem, new_stem = _over_shared_counts(stem_counts, np.zeros(len(stems), int), 1)
     ending, new_ending = _over_shared_counts(words["count"], stem_of_word, len(stems))
     word = stem[stem_of_word] * ending
 
-    known = np.isin(pairs["previous"], words["word"]) & np.isin(pairs["word"], words["word"])
-    first, second = (np.searchsorted(words["word"], pairs[name][known]) for name in ("previous", "word"))
-    is_own, pair, weight = _discounted(pairs["count"][known], first, words["total"], words["kinds"], word[second])
-    contexts = np.unique(first[is_own])
+    known = np.isin(pairs["previous"], contexts["word"]) & np.isin(pairs["word"], words["word"])
+    pairs = {name: values[known] for name, values in pairs.items()}
+    first, second = contexts["word"].searchsorted(pairs["previous"]), words["word"].searchsorted(pairs["word"])
+    is_own, pair, weight = _discounted(pairs["count"], first, contexts["total"], contexts["kinds"], word[second])
+    weighted = np.unique(first[is_own])
     return {
         "stems": _estimates(stems, stem * new_ending, new_stem),
         "words": _estimates(words["word"], word),
-        "pairs": _estimates(_pair_keys(words["word"][first], words["word"][second])[is_own], pair[is_own]),
-        "contexts": _estimates(words["word"][contexts], weight[contexts]),
+        "pairs": _estimates(_pair_keys(pairs["previous"], pairs["word"])[is_own], pair[is_own]),
+        "contexts": _estimates(contexts["word"][weighted], weight[weighted]),
     }
 
 
 def _over_shared_counts(counts: np.ndarray, context: np.ndarray, contexts: int) -> tuple[np.ndarray, np.ndarray]:
     """The probability of each event, and of an unseen one in each context, backing off to both classes' counts."""
-    pooled = np.maximum(counts.sum(axis=1, keepdims=True), 1)
+    pooled = counts.sum(axis=1, keepdims=True)
     shared = (pooled - DISCOUNT) / _sums(context, pooled, contexts)[context]
     totals, kinds = _sums(context, counts, contexts), _sums(context, counts > 0, contexts)
     _, probability, weight = _discounted(counts, context, totals, kinds, shared)

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spanledger.llm.batches import map_texts
-from spanledger.llm.documents import labelled_sample, whole_text
+from spanledger.llm.documents import labelled_sample, sample_labels, whole_text
 from spanledger.llm.kneser_ney import fit_models, log_likelihoods
 from spanledger.sources.workspace import staged
 
