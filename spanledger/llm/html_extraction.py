@@ -80,10 +80,12 @@ def _outlines(pages: list[str]) -> list[tuple]:
 
 def _equivalence_classes(outlines: DataFrame, min_pages: int, min_page_share: float) -> DataFrame:
     occurrences = outlines.select("host", "page", F.inline("tokens"))
+    # A token that always comes the same number of times stands for so many tokens that each come once.
+    is_fixed = F.min("times") == F.max("times")
     tokens = occurrences.groupBy("host", "role").agg(
-        F.bit_xor(F.xxhash64("page", "times")).alias("vector"),
+        F.when(is_fixed, F.bit_xor("page")).otherwise(F.bit_xor(F.xxhash64("page", "times"))).alias("vector"),
         F.count("*").alias("support"),
-        F.when(F.min("times") == F.max("times"), F.max("times")).otherwise(0).alias("times"),
+        F.when(is_fixed, F.max("times")).otherwise(0).alias("times"),
         (F.sum("prose") / F.sum("times")).alias("prose"),
     )
     sizes = outlines.groupBy("host").agg(F.count("*").alias("pages"))
@@ -95,7 +97,8 @@ def _equivalence_classes(outlines: DataFrame, min_pages: int, min_page_share: fl
 
 
 def _valid_classes(outlines: DataFrame, classes: DataFrame) -> DataFrame:
-    by_host = classes.groupBy("host").agg(F.collect_list("tokens.role").alias("classes"))
+    one_round = F.expr("flatten(transform(tokens, token -> array_repeat(token.role, greatest(token.times, 1))))")
+    by_host = classes.groupBy("host").agg(F.collect_list(one_round).alias("classes"))
     paired = join_lookup(outlines.select("host", "roles"), by_host, ["host"], "inner")
     placements = F.arrow_udf(_placements, from_arrow_type(_PLACEMENTS)).asNondeterministic()("roles", "classes")
     seen = paired.select("host", F.inline(placements)).groupBy("host", "class_id", "parent_id", "order").count()
@@ -116,10 +119,11 @@ def _numbers(row: pa.ListScalar) -> list:
 def nest(roles: list[int], classes: list[list[int]]) -> Iterator[tuple[int, int | None, int]]:
     """For each class that is ordered and nested on a page: its id, its parent's id and a hash of its order.
 
-    A class's id is its lowest role. Classes are placed from the outside in, and one that crosses another is left out.
+    A class is given as the roles of one round, and its id is the lowest. Classes are placed from the outside in, and
+    one that crosses another is left out.
     """
     class_of = {role: min(members) for members in classes for role in members}
-    sizes = Counter(class_of.values())
+    sizes = {min(members): len(members) for members in classes}
     positions = defaultdict(list)
     for position, role in enumerate(roles):
         if role in class_of:
