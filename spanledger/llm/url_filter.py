@@ -9,6 +9,8 @@ do not condemn a host, while a new host on a thoroughly bad domain starts out su
 from collections.abc import Sequence
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,8 +26,8 @@ PUBLIC_SUFFIXES = (
 
 MAX_BAD_SHARE = 0.5
 
-# The standard normal quantile for a one-sided bound that holds with 95% probability.
-_CONFIDENCE_Z = 1.645
+# The chance that a host's true share lies below its bound.
+_TAIL = 0.05
 
 # A prior weighs as much as this many pages at least and at most; the last is used if the data cannot tell.
 _LEAST_STRENGTH, _MOST_STRENGTH, _DEFAULT_STRENGTH = 2.0, 1000.0, 10.0
@@ -144,9 +146,17 @@ def _updated(groups: DataFrame) -> DataFrame:
 
 
 def beta_lower_bound(alpha: Column, beta: Column) -> Column:
-    """The 5% quantile of a beta distribution, by Paulson's (1942) normal approximation to the cube root of its odds."""
-    ours, theirs = 1 / (9 * F.greatest(alpha, F.lit(1e-6))), 1 / (9 * F.greatest(beta, F.lit(0.25)))
-    our_mean, their_mean, z = 1 - ours, 1 - theirs, _CONFIDENCE_Z
-    margin = our_mean**2 - z**2 * ours
-    odds = (margin / (our_mean * their_mean + z * F.sqrt(ours * their_mean**2 + theirs * margin))) ** 3 * theirs / ours
-    return F.when((our_mean > 0) & (margin > 0), odds / (1 + odds)).otherwise(0.0)
+    """The 5% quantile of a beta distribution."""
+    return F.arrow_udf(_beta_quantiles, "double")(alpha, beta)
+
+
+def _beta_quantiles(alphas: pa.Array, betas: pa.Array) -> pa.Array:
+    """Add up the density of the log-odds, which has one peak, on a grid that widens away from that peak."""
+    alpha, beta = (np.maximum(each.to_numpy(), 1e-4)[:, None] for each in (alphas, betas))
+    edges = np.log(alpha / beta) + np.minimum(np.sqrt(1 / alpha + 1 / beta), 1) * np.sinh(np.linspace(-12, 12, 241))
+    middles, widths = (edges[:, 1:] + edges[:, :-1]) / 2, np.diff(edges)
+    log_density = alpha * middles - (alpha + beta) * np.logaddexp(0, middles)
+    mass = np.exp(np.maximum(log_density - log_density.max(axis=1, keepdims=True), -100)) * widths
+    wanting = _TAIL * mass.sum(axis=1, keepdims=True) - (mass.cumsum(axis=1) - mass)
+    log_odds = edges[:, 0] + (np.clip(wanting / mass, 0, 1) * widths).sum(axis=1)
+    return pa.array((1 + np.tanh(log_odds / 2)) / 2)

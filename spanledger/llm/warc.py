@@ -176,7 +176,7 @@ def _read_headers(stream: BinaryIO) -> dict[str, str]:
     headers, name = {}, None
     while line := stream.readline().decode(errors="backslashreplace").rstrip("\r\n"):
         if name is not None and line[0] in " \t":
-            headers[name] += f" {line.strip()}"
+            headers[name] = f"{headers[name]} {line.strip()}".strip()
         else:
             name, _, value = line.partition(":")
             headers[name := name.lower()] = value.strip()
