@@ -1,9 +1,9 @@
 """A Spark session tuned for these jobs. Results are the same in any session; only speed differs."""
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
+from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED = {
     "spark.app.name": "spanledger",
@@ -39,15 +39,24 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
     return create_session({**local, **(settings or {})})
 
 
-@contextmanager
-def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Change one setting of a caller's session until the block ends."""
-    before = spark.conf.get(key, None)
-    spark.conf.set(key, value)
+def own_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A new session like a caller's but for some settings, which other jobs in the caller's session never see."""
+    session, current = spark.newSession(), spark.conf.getAll
+    changed = dict(current.items() - session.conf.getAll.items())
+    for key, value in (changed | dict(settings)).items():
+        if spark.conf.isModifiable(key):
+            session.conf.set(key, value)
+    return session
+
+
+def with_settings(rows: DataFrame, settings: Mapping[str, str]) -> DataFrame:
+    """The same rows, to be computed under these settings: in an ``own_session`` unless theirs has them already."""
+    spark = rows.sparkSession
+    if all(spark.conf.get(key) == value for key, value in settings.items()):
+        return rows
+    name = f"spanledger_{uuid4().hex}"
+    rows.createGlobalTempView(name)
     try:
-        yield
+        return own_session(spark, settings).table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{name}")
     finally:
-        if before is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, before)
+        spark.catalog.dropGlobalTempView(name)

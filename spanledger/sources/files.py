@@ -18,6 +18,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Make a folder, and any above it, unless it is there."""
+    system, location = resolve(spark, folder)
+    system.mkdirs(location)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without hidden and marker files. A missing folder has none."""
     system, location = resolve(spark, folder)

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spanledger.functions.time import utc_date
-from spanledger.session import session_setting
+from spanledger.session import with_settings
 
 BLOCKS_PER_PARTITION = 250_000
 
@@ -74,5 +74,5 @@ class Layout:
             rows = rows.sortWithinPartitions(*folders, *self.sort_by)
         bloom_filters = {f"parquet.bloom.filter.enabled#{column}": "true" for column in self.indexed}
         # Spark's default timestamp encoding has no min/max statistics, and no write option changes it.
-        with session_setting(rows.sparkSession, "spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS"):
-            rows.write.options(**_PARQUET_OPTIONS, **bloom_filters).partitionBy(*folders).parquet(folder)
+        rows = with_settings(rows, {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"})
+        rows.write.options(**_PARQUET_OPTIONS, **bloom_filters).partitionBy(*folders).parquet(folder)

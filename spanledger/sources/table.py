@@ -11,7 +11,9 @@ Partitions that an update does not touch stay where they are, and nothing is eve
 """
 
 import json
+from bisect import bisect_left
 from collections.abc import Callable, Iterable
+from itertools import count
 from urllib.parse import unquote
 from uuid import uuid4
 
@@ -20,12 +22,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spanledger.sources import files
-from spanledger.sources.layout import Layout
+from spanledger.sources.layout import Layout, Partitioning
 from spanledger.sources.workspace import output_folder
 
 # What Spark calls the folder of a null partition value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# Whatever a job notes about how far it has come; any value that JSON can hold.
+Progress = int | str | list | None
+
 
 class ConcurrentUpdate(RuntimeError):
     """Another writer changed the table after this one opened it."""
@@ -51,12 +56,11 @@ class Table:
         audit: Callable[[DataFrame], None] | None = None,
     ) -> None:
         self.spark, self.path, self.layout, self.audit = spark, path, layout, audit
-        versions = files.list_names(spark, f"{path}/versions")
-        self.version = int(versions[-1].removesuffix(".json")) if versions else 0
+        self.version = self._latest_version()
         latest = self._listing(self.version)
         self.schema = StructType.fromJson(latest["schema"])
         self.folders: dict[str, list[str]] = latest["folders"]
-        self.progress: int | None = latest["progress"]
+        self.progress: Progress = latest["progress"]
 
     @property
     def exists(self) -> bool:
@@ -94,6 +98,10 @@ class Table:
         """Whether one of the columns decides which partition a row is in."""
         return self.layout.partitioning is not None and self.layout.partitioning.source in columns
 
+    def has_folders_by(self, partitioning: Partitioning) -> bool:
+        """Whether the stored folders follow this partitioning, whatever layout the table was opened with."""
+        return all(f"/{partitioning.name}=" in folder for folder in self._folders_of(None))
+
     def partitions_of(self, rows: DataFrame) -> list[str | None]:
         """The partitions that ``rows`` belong in. A table without partitioning has a single, null one."""
         return self.layout.partitioning.of(rows) if self.layout.partitioning else [None]
@@ -103,7 +111,7 @@ class Table:
         earlier = self._listing(version)["folders"]
         return {name for name in earlier | self.folders if earlier.get(name) != self.folders.get(name)}
 
-    def overwrite(self, rows: DataFrame, progress: int | None = None) -> None:
+    def overwrite(self, rows: DataFrame, progress: Progress = None) -> None:
         """Replace all rows and the schema."""
         self._update(rows, {}, progress)
 
@@ -111,7 +119,7 @@ class Table:
         """Add rows, and any columns they bring, without rewriting anything."""
         self.replace((), rows)
 
-    def replace(self, partitions: Iterable[object], rows: DataFrame, progress: int | None = None) -> None:
+    def replace(self, partitions: Iterable[object], rows: DataFrame, progress: Progress = None) -> None:
         """Empty the named partitions and add ``rows``, wherever they belong, in one step.
 
         New columns go after the existing ones and read as null in older rows. Columns that ``rows`` lack
@@ -139,7 +147,7 @@ class Table:
         found = (folder for write in writes for folder in self._partition_folders(write).values() or [write])
         return [f"{self.path}/data/{folder}" for folder in found if folder not in live]
 
-    def _update(self, rows: DataFrame, kept: dict[str, list[str]], progress: int | None) -> None:
+    def _update(self, rows: DataFrame, kept: dict[str, list[str]], progress: Progress) -> None:
         write = f"write=w{uuid4().hex}"
         self.layout.write(rows, f"{self.path}/data/{write}")
         written = self._partition_folders(write) if self.layout.partitioning else {NULL_PARTITION: write}
@@ -157,6 +165,15 @@ class Table:
     def _version_file(self, version: int) -> str:
         return f"{self.path}/versions/{version:08d}.json"
 
+    def _latest_version(self) -> int:
+        """Versions are numbered without gaps, so a few probes find the last however many there are."""
+
+        def is_missing(version: int) -> bool:
+            return not files.exists(self.spark, self._version_file(version))
+
+        beyond = next(2**power for power in count() if is_missing(2**power))
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
+
     def _listing(self, version: int) -> dict:
         if version == 0:
             return {"schema": StructType().jsonValue(), "folders": {}, "progress": None}
