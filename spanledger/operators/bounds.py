@@ -1,11 +1,21 @@
 """Finding a column's extremes first, so that a later scan gets a constant filter and can skip files."""
 
+from functools import reduce
+from heapq import nlargest
+from itertools import batched, chain, pairwise
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import TimestampType
+from pyspark.sql.types import IntegralType, TimestampType
 
 from spanledger.operators.sizing import is_small
 
+MOST_RANGES = 32
+
+# Gaps are looked for between this many even slots, which bounds what is fetched.
+_SLOTS = 4096
+
 
 def bounds(rows: DataFrame, column: str) -> tuple[Column, Column]:
     """The column's lowest and highest value as constants of its type; both null if it has no value."""
@@ -18,16 +28,37 @@ def bounds(rows: DataFrame, column: str) -> tuple[Column, Column]:
     return F.lit(low).cast(kind), F.lit(high).cast(kind)
 
 
-def lowest(rows: DataFrame, column: str) -> Column:
-    """The column's lowest value as a constant; null if it has none."""
-    return bounds(rows, column)[0]
-
-
 def highest(rows: DataFrame, column: str) -> Column:
     """The column's highest value as a constant; null if it has none."""
     return bounds(rows, column)[1]
 
 
-def prune_to_range(rows: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
-    """Before a join on ``column``, skip the part of a large table that lies outside ``wanted``'s range."""
-    return rows if is_small(rows) else rows.where(F.col(column).between(*bounds(wanted, column)))
+def covering_ranges(values: DataFrame) -> list[tuple[int, int]]:
+    """At most ``MOST_RANGES`` ranges that hold a column of whole numbers, leaving out the widest gaps between them."""
+    numbers = values.toDF("number").dropna()
+    low, high = numbers.agg(F.min("number"), F.max("number")).first()
+    if low is None:
+        return []
+    slot = F.call_function("div", "number", F.lit((high - low) // _SLOTS + 1))
+    spans = sorted(numbers.groupBy(slot.alias("slot")).agg(F.min("number"), F.max("number")).drop("slot").collect())
+    gaps = [(end, start) for (_, end), (start, _) in pairwise(spans) if start > end + 1]
+    widest = sorted(nlargest(MOST_RANGES - 1, gaps, key=lambda gap: gap[1] - gap[0]))
+    return list(batched([low, *chain.from_iterable(widest), high], 2))
+
+
+def prune_to_ranges(rows: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
+    """Before a join on ``column``, skip the parts of a large table that lie far from all ``wanted`` values.
+
+    Numbers and times get several ranges, so that one very old value does not bring in everything since.
+    """
+    if is_small(rows):
+        return rows
+    kind = rows.schema[column].dataType
+    if isinstance(kind, TimestampType):
+        ranges, constant = covering_ranges(wanted.select(F.unix_micros(column))), F.timestamp_micros
+    elif isinstance(kind, IntegralType):
+        ranges, constant = covering_ranges(wanted.select(column)), F.lit
+    else:
+        return rows.where(F.col(column).between(*bounds(wanted, column)))
+    hits = (F.col(column).between(constant(F.lit(low)), constant(F.lit(high))) for low, high in ranges)
+    return rows.where(reduce(or_, hits, F.lit(False)))

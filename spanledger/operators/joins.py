@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spanledger.functions.time import floor_time, shift
-from spanledger.operators.bounds import prune_to_range
-from spanledger.operators.sizing import input_bytes, is_small, settle
+from spanledger.operators.bounds import prune_to_ranges
+from spanledger.operators.sizing import input_bytes, is_small
 
 # Crowded keys are looked for in a sample that stands for about this much input, or this share if it is more.
 PROFILE_BYTES = 32 * 2**20
@@ -50,16 +50,9 @@ def join_lookup(
     return _join(salt.deal(facts), salt.copy(lookup), [*on, *salt.columns], how, where).drop(*salt.columns)
 
 
-def rows_with_keys(rows: DataFrame, wanted: DataFrame, identity: Sequence[str]) -> DataFrame:
-    """The rows that have one of the ``wanted`` keys, for callers to whom copies of a row mean nothing.
-
-    Of a large table only the range of the first key is read. Rows equal in ``identity`` are copies. Salt cannot
-    part those that one task reads, so if they are crowded they are reduced to one before the join shuffles.
-    """
-    nearby = prune_to_range(rows, wanted.columns[0], wanted)
-    if not is_small(wanted) and Salt(nearby, identity).columns:
-        nearby = settle(nearby.distinct())
-    return join_lookup(nearby, wanted, wanted.columns, "left_semi")
+def rows_with_keys(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows that have one of the ``wanted`` keys. Of a large table only ranges around the first key are read."""
+    return join_lookup(prune_to_ranges(rows, wanted.columns[0], wanted), wanted, wanted.columns, "left_semi")
 
 
 def join_many(left: DataFrame, right: DataFrame, on: Sequence[str], where: Column | None = None) -> DataFrame:

@@ -1,5 +1,9 @@
 """Choosing a plan by the size of its input, which is known from file listings before any work starts."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +15,8 @@ LEAST_SPREAD_BYTES = 2 * 2**20
 # With this much input for each core, the file splits alone keep all cores busy.
 SPLIT_BYTES = 128 * 2**20
 
+_may_settle = ContextVar("may_settle", default=True)
+
 
 def input_bytes(rows: DataFrame) -> int:
     """The combined size of the files and checkpoints that ``rows`` are computed from."""
@@ -30,7 +36,17 @@ def settle(rows: DataFrame) -> DataFrame:
 
     A few keys picked from a huge table then count as small again. Small input is cheaper to read twice.
     """
-    return rows if is_small(rows) else stage(rows)
+    return stage(rows) if _may_settle.get() and not is_small(rows) else rows
+
+
+@contextmanager
+def nothing_settled() -> Iterator[None]:
+    """Within the block ``settle`` writes nothing, for jobs that promise not to. Only their plans differ."""
+    before = _may_settle.set(False)
+    try:
+        yield
+    finally:
+        _may_settle.reset(before)
 
 
 def spread(rows: DataFrame) -> DataFrame:

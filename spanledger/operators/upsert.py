@@ -6,7 +6,7 @@ Rows for other partitions are added beside what is there. Applying a batch twice
 for rows that cannot match themselves, such as those with a null key.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +16,7 @@ from spanledger.operators.joins import join_lookup, rows_with_keys
 from spanledger.operators.ranking import first_per_key
 from spanledger.operators.sizing import is_small, settle
 from spanledger.sources.layout import Partitioning
-from spanledger.sources.table import Table
+from spanledger.sources.table import Progress, Table
 from spanledger.sources.workspace import stage, staged
 
 
@@ -25,45 +25,63 @@ class DuplicateKey(ValueError):
 
 
 def replace_groups(
-    table: Table, batch: DataFrame, keys: Sequence[str], *, groups: DataFrame | None = None, progress: int | None = None
+    table: Table,
+    batch: DataFrame,
+    keys: Sequence[str],
+    *,
+    groups: DataFrame | None = None,
+    locate: Callable[[DataFrame], Iterable[object] | None] = lambda groups: None,
+    progress: Progress = None,
 ) -> None:
     """Delete every stored row whose ``keys`` occur in the batch, and add the batch.
 
     Args:
         groups: The distinct keys to delete, if some of them have no rows left in the batch.
+        locate: Names the partitions that can hold such keys, so that no others are searched.
         progress: Becomes the table's ``progress`` together with the update.
     """
     if not table.exists:
         table.overwrite(batch, progress)
         return
     with staged(batch) as arriving:
-        replaced, touched = _find_stored(table, arriving.select(*keys).distinct() if groups is None else groups)
+        groups = arriving.select(*keys).distinct() if groups is None else groups
+        replaced, touched = _find_stored(table, groups, _rows_near(table, groups, locate(groups)))
         others = join_lookup(table.read(touched), replaced, keys, "left_anti")
         table.replace(touched, others.unionByName(table.aligned(arriving), allowMissingColumns=True), progress)
 
 
-def combine(table: Table, batch: DataFrame, keys: Sequence[str], reduce: Callable[[DataFrame], DataFrame]) -> None:
+def combine(
+    table: Table,
+    batch: DataFrame,
+    keys: Sequence[str],
+    reduce: Callable[[DataFrame], DataFrame],
+    *,
+    within: Iterable[object] | None = None,
+    progress: Progress = None,
+) -> None:
     """Keep one row for each key: what ``reduce`` makes of the stored row and the batch's rows together.
 
-    If ``reduce`` is indifferent to order and repeats, as a maximum is, then so is the table.
+    If ``reduce`` is indifferent to order and repeats, as a maximum is, then so is the table. A caller who knows
+    ``within`` which partitions the batch's keys can be stored saves the search of all others.
     """
     if not table.exists:
-        table.overwrite(reduce(batch))
+        table.overwrite(reduce(batch), progress)
         return
     with staged(batch) as arriving:
-        contested, touched = _find_stored(table, arriving.select(*keys).distinct())
+        wanted = arriving.select(*keys).distinct()
+        contested, touched = _find_stored(table, wanted, _rows_near(table, wanted, within))
         stored = table.read(touched)
         rivals, others = stored, stored.limit(0)
         if is_small(contested) and not is_small(stored):
             # Rows of other keys are then cheap to tell apart, and need not be shuffled by ``reduce``.
             rivals, others = (join_lookup(stored, contested, keys, how) for how in ("left_semi", "left_anti"))
         reduced = reduce(rivals.unionByName(table.aligned(arriving), allowMissingColumns=True))
-        table.replace(touched, others.unionByName(reduced, allowMissingColumns=True))
+        table.replace(touched, others.unionByName(reduced, allowMissingColumns=True), progress)
 
 
-def keep_best(table: Table, batch: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> None:
-    """Keep one row for each key: the first in ``order`` among the stored row and the batch's rows."""
-    combine(table, batch, keys, lambda rows: first_per_key(rows, keys, order))
+def keep_best(table: Table, batch: DataFrame, keys: Sequence[str], order: Sequence[Column], **options: object) -> None:
+    """Keep one row for each key: the first in ``order`` among the stored row and the batch's. See ``combine``."""
+    combine(table, batch, keys, lambda rows: first_per_key(rows, keys, order), **options)
 
 
 def append_new(table: Table, batch: DataFrame, keys: Sequence[str]) -> None:
@@ -107,13 +125,15 @@ def merge(
         if not table.exists:
             table.overwrite(inserts)
             return
-        candidates, is_match = None, F.col("batch").isNotNull()
+        is_match = F.col("batch").isNotNull()
         for condition in conditions:
             is_match &= condition
         if range_column:
             low, high = bounds(arriving, range_column)
             candidates = table.between(range_column, low, high)
             is_match &= F.col("target")[range_column].between(low, high)
+        else:
+            candidates = _rows_near(table, arriving.select(*keys))
         contested, touched = _find_stored(table, arriving.select(*keys), candidates)
 
         updates, inserts = settle(join_lookup(updates, contested, keys, "left_semi")), table.aligned(inserts)
@@ -129,24 +149,22 @@ def compact(table: Table, most_folders: int = 1) -> None:
         table.replace(scattered, table.read(scattered))
 
 
-def _rows_near(table: Table, wanted: DataFrame) -> DataFrame:
-    """The whole table or, if one of the ``wanted`` keys decides the partition, just those partitions."""
-    return table.read(table.partitions_of(wanted) if table.is_partitioned_by(*wanted.columns) else None)
+def _rows_near(table: Table, wanted: DataFrame, within: Iterable[object] | None = None) -> DataFrame:
+    """The rows ``within`` the given partitions, or those that a ``wanted`` key decides, or else the whole table."""
+    if within is None and table.is_partitioned_by(*wanted.columns):
+        within = table.partitions_of(wanted)
+    return table.read(within)
 
 
-def _find_stored(
-    table: Table, wanted: DataFrame, candidates: DataFrame | None = None
-) -> tuple[DataFrame, list[str | None]]:
-    """Those of the distinct ``wanted`` keys that the table, or its ``candidates``, has, and their partitions.
+def _find_stored(table: Table, wanted: DataFrame, candidates: DataFrame) -> tuple[DataFrame, list[str | None]]:
+    """Those of the distinct ``wanted`` keys that are among the table's ``candidates``, and their partitions.
 
     Most keys of a batch are new. The rest are often few enough to broadcast even if the batch is not.
     """
     partitioning = table.layout.partitioning
-    if candidates is None:
-        candidates = _rows_near(table, wanted)
     partition = partitioning.value() if partitioning else F.lit(None).cast("string")
     places = candidates.select(*wanted.columns, partition.alias("_partition"))
-    found = stage(rows_with_keys(places, wanted, places.columns).distinct())
+    found = stage(rows_with_keys(places, wanted).distinct())
     return found.drop("_partition"), Partitioning("partition", "_partition").of(found)
 
 

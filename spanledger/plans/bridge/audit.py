@@ -64,7 +64,7 @@ def load_changes(stored: DataFrame, batch: DataFrame) -> DataFrame:
 
     after = settle(side(batch, "after"))
     groups = settle(after.select(*BLOCK_GROUP).distinct())
-    replaced = rows_with_keys(side(stored, "before"), groups, ["_id", "loaded_before"])
+    replaced = rows_with_keys(side(stored, "before"), groups)
     key = ["_id", *BLOCK_GROUP]
     before = first_per_key(replaced, key, [F.desc("loaded_before")])
     change = (

@@ -77,7 +77,7 @@ def due_deliveries(deliveries: DataFrame, stored: DataFrame, cutoff: Column, set
         candidates, cutoff = with_platform_cutoff(deliveries, stored, settings.lookback), F.col("cutoff")
     is_due = _since(cutoff) | F.col("feed").isin(list(settings.reload_feeds))
     groups = settle(candidates.where(is_due).select(*BLOCK_GROUP).distinct())
-    return rows_with_keys(deliveries, groups, DELIVERY_KEY)
+    return rows_with_keys(deliveries, groups)
 
 
 def pooled_feeds(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -5,44 +5,59 @@ from pyspark.sql import functions as F
 
 from spanledger.functions.money import known_usd, total
 from spanledger.functions.time import utc_hour
+from spanledger.operators.bounds import prune_to_ranges
 from spanledger.operators.joins import join_lookup
-from spanledger.operators.sizing import settle
+from spanledger.operators.sizing import nothing_settled, settle
 from spanledger.plans.bridge.build import derived_values
 from spanledger.plans.bridge.feeds import shared_cutoff
 from spanledger.plans.bridge.storage import BLOCK_GROUP, ROW_KEY, TRANSFER_COLUMNS
-from spanledger.plans.prices.lookup import PRICE_KEY, with_hourly_price, with_token_facts
+from spanledger.plans.prices.lookup import PRICE_KEY, with_contract, with_hourly_price, with_token_facts
 from spanledger.settings import DEFAULT_RUN, RunSettings
 from spanledger.sources.catalog import Sources
 
 _VALUES = ("token_decimals", "amount", "amount_usd", "token_is_verified")
 
 
-def late_groups(stored: DataFrame, sources: Sources, cutoff: Column, settings: RunSettings) -> DataFrame:
-    """The block groups with rows that recent decimals or quotes could complete, and how many such rows.
+def _is_incomplete(cutoff: Column) -> Column:
+    """Rows from the cut-off on do not count, since the look-back rebuilds them anyway."""
+    return (F.col("_inserted_timestamp") < cutoff) & (F.col("token_decimals").isNull() | F.col("amount_usd").isNull())
 
-    Rows from the cut-off on do not count, since the look-back rebuilds them anyway.
-    """
+
+def _suspects(stored: DataFrame) -> DataFrame:
+    """The few columns that tell whether a row needs a repair."""
+    hour = utc_hour("block_timestamp").alias("hour")
+    return stored.select(*ROW_KEY, *BLOCK_GROUP, "token_address", hour, "token_decimals", "amount_usd")
+
+
+def _with_awaited(rows: DataFrame, sources: Sources, cutoff: Column, settings: RunSettings) -> DataFrame:
+    """Add whether recent decimals or a recent quote could complete each of the ``_suspects``."""
     arrived_recently = F.col("_inserted_timestamp") > settings.run_time - settings.heal_window
     contracts = sources.read("token_contracts").where(arrived_recently & F.col("token_decimals").isNotNull())
     quotes = sources.read("token_prices").where(arrived_recently & F.col("price").isNotNull())
     described = contracts.select(F.col("contract_address").alias("token_address"), F.lit(True).alias("_described"))
     quoted = quotes.select(*PRICE_KEY, F.lit(True).alias("_quoted")).distinct()
 
-    lacks_decimals, lacks_usd = F.col("token_decimals").isNull(), F.col("amount_usd").isNull()
-    hour = utc_hour("block_timestamp").alias("hour")
-    incomplete = stored.where((F.col("_inserted_timestamp") < cutoff) & (lacks_decimals | lacks_usd)).select(
-        *ROW_KEY, *BLOCK_GROUP, "token_address", hour, "token_decimals", "amount_usd"
-    )
-    flagged = join_lookup(incomplete, settle(described), ["token_address"])
-    flagged = join_lookup(flagged, settle(quoted), PRICE_KEY, like=incomplete)
-    awaits_decimals, awaits_price = lacks_decimals & F.col("_described"), lacks_usd & F.col("_quoted")
-    return (
-        flagged.where(awaits_decimals | awaits_price)
-        .groupBy(*BLOCK_GROUP)
-        .agg(F.count_if(awaits_decimals).alias("awaiting_decimals"), F.count_if(awaits_price).alias("awaiting_price"))
+    flagged = join_lookup(rows, settle(described), ["token_address"])
+    flagged = join_lookup(flagged, settle(quoted), PRICE_KEY, like=rows)
+    return flagged.withColumns(
+        {
+            "awaiting_decimals": _is_incomplete(cutoff) & F.col("token_decimals").isNull() & F.col("_described"),
+            "awaiting_price": _is_incomplete(cutoff) & F.col("amount_usd").isNull() & F.col("_quoted"),
+        }
     )
 
 
+def _is_late() -> Column:
+    return (F.col("awaiting_decimals") | F.col("awaiting_price")).eqNullSafe(True)
+
+
+def late_groups(stored: DataFrame, sources: Sources, cutoff: Column, settings: RunSettings) -> DataFrame:
+    """The block groups with rows before the cut-off that recent decimals or quotes could complete, and how many."""
+    flagged = _with_awaited(_suspects(stored).where(_is_incomplete(cutoff)), sources, cutoff, settings)
+    counts = (F.count_if(name).alias(name) for name in ("awaiting_decimals", "awaiting_price"))
+    return flagged.where(_is_late()).groupBy(*BLOCK_GROUP).agg(*counts)
+
+
 def reverified_tokens(listings: DataFrame, settings: RunSettings) -> DataFrame:
     """The tokens whose verified flag changed recently, either way, with the latest such ``changed_at``."""
     changed_at = F.col("is_verified_modified_timestamp")
@@ -66,12 +81,13 @@ def healed_groups(stored: DataFrame, sources: Sources, cutoff: Column, settings:
     replaced as a whole, and they would otherwise be lost. Destinations are never revised.
     """
     tokens = settle(reverified_tokens(sources.read("asset_metadata"), settings))
-    uses = stored.select(*ROW_KEY, *BLOCK_GROUP, "token_address")
-    reverified = join_lookup(uses, tokens, ["token_address"], "left_semi").select(*BLOCK_GROUP, F.lit(False))
-    late = late_groups(stored, sources, cutoff, settings).select(*BLOCK_GROUP, F.lit(True).alias("_late"))
-    groups = settle(late.union(reverified).groupBy(*BLOCK_GROUP).agg(F.max("_late").alias("_late")))
+    is_reverified = F.col("changed_at").isNotNull()
+    suspects = join_lookup(_suspects(stored), tokens, ["token_address"]).where(is_reverified | _is_incomplete(cutoff))
+    due = _with_awaited(settle(suspects), sources, cutoff, settings).where(is_reverified | _is_late())
+    groups = settle(due.groupBy(*BLOCK_GROUP).agg(F.max(_is_late()).alias("_late")))
 
-    rows = settle(join_lookup(stored.select(*TRANSFER_COLUMNS), groups, BLOCK_GROUP, "inner"))
+    nearby = prune_to_ranges(stored.select(*TRANSFER_COLUMNS), "block_number", groups)
+    rows = settle(join_lookup(nearby, groups, BLOCK_GROUP, "inner"))
     marked = join_lookup(rows, tokens, ["token_address"])
     looked_up = with_token_facts(marked, sources.read("token_contracts"), sources.read("prices_hourly"), rows)
     repriced = repriced_values()
@@ -89,8 +105,9 @@ def _late_rows(sources: Sources, settings: RunSettings, *columns: str) -> DataFr
     stored = sources.read("bridge_activity")
     groups = late_groups(stored, sources, shared_cutoff(stored, settings.lookback), settings)
     needed = stored.select(*ROW_KEY, *BLOCK_GROUP, "block_timestamp", "token_address", "amount_unadj", *columns)
-    rows = settle(join_lookup(needed, settle(groups), BLOCK_GROUP, "left_semi"))
-    return with_token_facts(rows, sources.read("token_contracts"), sources.read("prices_hourly"))
+    rows = join_lookup(needed, settle(groups), BLOCK_GROUP, "left_semi")
+    described = with_contract(rows, sources.read("token_contracts"), like=needed)
+    return with_hourly_price(described, sources.read("prices_hourly"), like=needed)
 
 
 def heal_worklist(spark: SparkSession, source_dir: str, *, settings: RunSettings = DEFAULT_RUN) -> DataFrame:
@@ -126,9 +143,7 @@ def heal_newly_verified(spark: SparkSession, source_dir: str, *, settings: RunSe
     return priced.withColumns(repriced_values()).select(*copied, *_VALUES)
 
 
-def heal_impact(spark: SparkSession, source_dir: str, *, settings: RunSettings = DEFAULT_RUN) -> DataFrame:
-    """Show for each token, without writing anything, how healing the late groups would change its rows."""
-    rows = _late_rows(Sources(spark, source_dir), settings, "token_decimals", "amount_usd", "token_is_verified")
+def _impact(rows: DataFrame) -> DataFrame:
     compared = rows.withColumns({f"healed_{name}": value for name, value in derived_values().items()})
     before, after = known_usd("amount_usd"), known_usd("healed_amount_usd")
     gains_decimals = F.col("token_decimals").isNull() & F.col("healed_token_decimals").isNotNull()
@@ -141,3 +156,10 @@ def heal_impact(spark: SparkSession, source_dir: str, *, settings: RunSettings =
         total(before).alias("usd_before"),
         total(after).alias("usd_after"),
     )
+
+
+def heal_impact(spark: SparkSession, source_dir: str, *, settings: RunSettings = DEFAULT_RUN) -> DataFrame:
+    """Show for each token, without writing anything, how healing the late groups would change its rows."""
+    stored_values = ("token_decimals", "amount_usd", "token_is_verified")
+    with nothing_settled():
+        return _impact(_late_rows(Sources(spark, source_dir), settings, *stored_values))

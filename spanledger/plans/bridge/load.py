@@ -3,16 +3,20 @@
 from contextlib import suppress
 from dataclasses import replace
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spanledger.functions.time import DAY, day_start
+from spanledger.operators.joins import join_lookup
 from spanledger.operators.ranking import first_per_key
+from spanledger.operators.sizing import settle
 from spanledger.operators.upsert import replace_groups
 from spanledger.plans.bridge import build
 from spanledger.plans.bridge.feeds import due_deliveries, pool_feeds, shared_cutoff
 from spanledger.plans.bridge.heal import healed_groups
+from spanledger.plans.bridge.outline import dates_near, outline
 from spanledger.plans.bridge.storage import BLOCK_GROUP, LAYOUT, ROW_KEY, working_table
 from spanledger.settings import DEFAULT_RUN, RunSettings
 from spanledger.sources.catalog import Sources
@@ -24,10 +28,16 @@ class RunStopped(RuntimeError):
     """A run was stopped on purpose before its update became visible."""
 
 
-def next_batch(stored: DataFrame, sources: Sources, settings: RunSettings) -> DataFrame:
-    """The complete block groups that an incremental run writes: fresh ones and, if asked for, healed ones."""
-    cutoff = shared_cutoff(stored, settings.lookback)
-    due = due_deliveries(pool_feeds(sources.read), stored, cutoff, settings)
+def next_batch(
+    stored: DataFrame, sources: Sources, settings: RunSettings, outlined: DataFrame | None = None
+) -> DataFrame:
+    """The complete block groups that an incremental run writes: fresh ones and, if asked for, healed ones.
+
+    Given the table's ``outline``, the stored rows are read only for a heal.
+    """
+    load_times = stored if outlined is None else outlined
+    cutoff = shared_cutoff(load_times, settings.lookback)
+    due = due_deliveries(pool_feeds(sources.read), load_times, cutoff, settings)
     batch = build.build_transfers(due, sources, settings.home_chain)
     if settings.heal:
         healed = healed_groups(stored, sources, cutoff, settings)
@@ -44,24 +54,33 @@ def load(table: Table, sources: Sources, settings: RunSettings) -> None:
         if settings.mode == "full" or not table.exists:
             table.overwrite(build.all_transfers(sources, settings))
         else:
-            replace_groups(table, next_batch(table.read(), sources, settings), BLOCK_GROUP)
+            outlined = outline(table)
+            batch = next_batch(table.read(), sources, settings, outlined)
+            replace_groups(table, batch, BLOCK_GROUP, locate=partial(dates_near, outlined))
 
 
-def backfill(table: Table, sources: Sources, first_day: date, last_day: date, settings: RunSettings) -> None:
-    """Replace the block dates from ``first_day`` to ``last_day`` by what a full build would put there."""
-    if last_day < first_day:
-        raise ValueError(f"the range ends on {last_day}, before it starts on {first_day}")
+def rebuilt_dates(sources: Sources, first_day: date, last_day: date, settings: RunSettings) -> DataFrame:
+    """The rows that a full build would put on the block dates from ``first_day`` to ``last_day``."""
     block_time = F.col("block_timestamp")
     in_range = (block_time >= day_start(F.lit(first_day))) & (block_time < day_start(F.lit(last_day + DAY)))
     deliveries = pool_feeds(sources.read)
     candidates = build.outbound_candidates(deliveries, sources.read("chain_directory"), settings.home_chain)
-    # A correction can move a transfer out of the range. So the rest of the feeds takes part in the ranking,
-    # but only with the few columns needed to win it.
-    rivals = candidates.where(~in_range | block_time.isNull()).select(*build.RANKING_COLUMNS)
+    # A correction can move a transfer out of the range. So its other versions take part in the ranking, but only
+    # with the few columns needed to win it.
+    elsewhere = candidates.where(~in_range | block_time.isNull()).select(*build.RANKING_COLUMNS)
+    ids = settle(deliveries.where(in_range).select("_id").distinct())
+    rivals = join_lookup(elsewhere, ids, ["_id"], "left_semi", like=deliveries)
     best = build.best_candidates(candidates.where(in_range).unionByName(rivals, allowMissingColumns=True))
-    rebuilt = build.value_transfers(best.where(in_range), sources, deliveries.where(in_range))
+    return build.stamp(build.value_transfers(best.where(in_range), sources, deliveries.where(in_range)), settings)
+
+
+def backfill(table: Table, sources: Sources, first_day: date, last_day: date, settings: RunSettings) -> None:
+    """Replace the block dates from ``first_day`` to ``last_day`` by their ``rebuilt_dates``."""
+    if last_day < first_day:
+        raise ValueError(f"the range ends on {last_day}, before it starts on {first_day}")
     days = [first_day + DAY * offset for offset in range((last_day - first_day).days + 1)]
-    table.replace(days, build.stamp(rebuilt, settings))
+    with scratch_folder(sources.spark):
+        table.replace(days, rebuilt_dates(sources, first_day, last_day, settings))
 
 
 def bridge_incremental_load(

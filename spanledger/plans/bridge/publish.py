@@ -52,34 +52,48 @@ _DERIVED = {
 }
 
 _SELECTED = ", ".join(f"{_DERIVED.get(name, name)} AS {name}" for name in COLUMNS)
-_PUBLIC_ROWS = f"SELECT {_SELECTED} FROM {{stored}} LEFT JOIN {{aliases}} ON variation = destination_chain"
+_UTC_DATE = "date_from_unix_date(CAST(floor(unix_seconds(block_timestamp) / 86400) AS int))"
+
+
+def _views(view_name: str, stored: DataFrame) -> dict[str, tuple[dict[str, str], str]]:
+    """The commented columns and the statement of the public view, and of its twin that also has ``block_date``."""
+    source = "FROM {stored} LEFT JOIN {aliases} ON variation = destination_chain"
+    block_date = "block_date" if "block_date" in stored.columns else f"{_UTC_DATE} AS block_date"
+    dated = COLUMNS | {"block_date": "UTC date of the block; a filter on it reads only the files of those dates"}
+    return {
+        view_name: (COLUMNS, f"SELECT {_SELECTED} {source}"),
+        f"{view_name}_by_date": (dated, f"SELECT {_SELECTED}, {block_date} {source}"),
+    }
 
 
 def publish(stored: DataFrame, aliases: DataFrame, view_name: str) -> DataFrame:
     """Publish a view to this session, and return its rows.
 
     They have standard chain names, implausible USD values blanked and the bookkeeping columns left out. A
-    spelling that the alias list has twice doubles its rows; ``chain_alias_seed_load`` reports those.
+    spelling that the alias list has twice doubles its rows; ``chain_alias_seed_load`` reports those. A second view,
+    ``<view_name>_by_date``, adds the column ``block_date``, by which readers skip the folders of other dates.
     """
     spark = stored.sparkSession
-    spark.sql(_PUBLIC_ROWS, stored=stored, aliases=aliases).createOrReplaceTempView(view_name)
+    for name, (_, statement) in _views(view_name, stored).items():
+        spark.sql(statement, stored=stored, aliases=aliases).createOrReplaceTempView(name)
     return spark.table(view_name)
 
 
 def publish_to_catalog(spark: SparkSession, stored: str, aliases: str, view_name: str) -> DataFrame:
     """Like ``publish``, for every session that shares the catalog. The tables are given as SQL relations.
 
-    The view shows one version of the table, so analysts see a load only once it has been published.
+    The views show one version of the table, so analysts see a load only once it has been published.
     """
-    commented = ", ".join(f"{name} COMMENT '{comment}'" for name, comment in COLUMNS.items())
-    spark.sql(f"""
-        CREATE OR REPLACE VIEW {view_name} ({commented})
-        COMMENT '{_DESCRIPTION}' TBLPROPERTIES ('subject' = 'bridges')
-        AS {_PUBLIC_ROWS.format(stored=stored, aliases=aliases)}""")
+    for name, (columns, statement) in _views(view_name, spark.sql(f"SELECT * FROM {stored}")).items():
+        commented = ", ".join(f"{column} COMMENT '{comment}'" for column, comment in columns.items())
+        spark.sql(f"""
+            CREATE OR REPLACE VIEW {name} ({commented})
+            COMMENT '{_DESCRIPTION}' TBLPROPERTIES ('subject' = 'bridges')
+            AS {statement.format(stored=stored, aliases=aliases)}""")
     return spark.table(view_name)
 
 
 def bridge_public_view(spark: SparkSession, source_dir: str, *, view_name: str = VIEW_NAME) -> DataFrame:
     """Publish the stored table for analysts as a named view, which stores no rows."""
     sources = Sources(spark, source_dir)
-    return publish(sources.read("bridge_activity"), sources.read("chain_aliases"), view_name)
+    return publish(sources.scan("bridge_activity"), sources.read("chain_aliases"), view_name)

@@ -44,11 +44,10 @@ def bridge_scheduled_run(
     load(table, sources, settings)
     logger.info("run %s wrote version %d of %s", settings.run_id, table.version, table.path)
 
-    stored = table.read()
     # The report has one row for each check.
-    for check in run_checks(stored, target_dir, settings).where("NOT passed").collect():
+    for check in run_checks(table.read(), target_dir, settings).where("NOT passed").collect():
         logger.warning("check %s of %s has %d failures", check.rule, check.column_name, check.failures)
 
     if database:
         return publish_to_catalog(spark, table.relation(), sources.relation("chain_aliases"), f"{database}.{view_name}")
-    return publish(stored, sources.read("chain_aliases"), view_name)
+    return publish(table.scan(), sources.read("chain_aliases"), view_name)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spanledger.functions.time import utc_hour
-from spanledger.operators.bounds import prune_to_range
+from spanledger.operators.bounds import prune_to_ranges
 from spanledger.operators.joins import join_lookup
 from spanledger.operators.sizing import is_small, settle
 from spanledger.sources.workspace import stage
@@ -34,11 +34,11 @@ def with_hourly_price(rows: DataFrame, prices: DataFrame, like: DataFrame | None
     """Add ``price`` and ``price_is_verified`` for each ``token_address`` in its block's UTC hour.
 
     An hour without a price gives nulls; no neighbouring hour stands in. Of a large price history only the
-    hours that ``like`` spans are read, so it must cover the block times of ``rows``.
+    hours near those of ``like`` are read, so it must cover the block times of ``rows``.
     """
     hour = utc_hour("block_timestamp")
     wanted = (rows if like is None else like).select("token_address", hour.alias("hour"))
-    in_range = prune_to_range(prices, "hour", wanted).where(F.col("token_address").isNotNull())
+    in_range = prune_to_ranges(prices, "hour", wanted).where(F.col("token_address").isNotNull())
     lookup = distinct_prices(in_range).withColumnRenamed("is_verified", "price_is_verified")
     return join_lookup(rows.withColumn("hour", hour), lookup, PRICE_KEY, like=wanted).drop("hour")
 

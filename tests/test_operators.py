@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from spanledger.operators.bounds import covering_ranges
 from spanledger.operators.cumulative import median, percentile, rank_values, running_total
 from spanledger.operators.joins import Salt, join_as_of, join_lookup, join_many, rows_with_keys
 from spanledger.operators.sessions import session_spans
@@ -58,10 +59,26 @@ def test_salt_parts_exact_copies(spark_at_scale):
     assert len(set(values(Salt(copies, ["key"]).deal(copies)))) > 3
 
 
-def test_crowded_copies_in_one_partition_are_reduced_before_a_shuffle(spark_at_scale):
-    rows = spark_at_scale.range(0, 900, 1, 1).select(F.greatest(F.col("id") - 300, F.lit(0)).alias("key"))
-    wanted = spark_at_scale.range(0, 600, 2).toDF("key")
-    assert values(rows_with_keys(rows, wanted, ["key"])) == values(wanted)
+@pytest.mark.parametrize("session", ["spark", "spark_at_scale"])
+def test_picking_rows_by_key_keeps_copies_under_every_plan(request, session):
+    spark = request.getfixturevalue(session)
+    rows = spark.range(0, 900, 1, 1).select(F.greatest(F.col("id") - 300, F.lit(0)).alias("key"))
+    wanted = spark.range(0, 600, 2).toDF("key")
+    assert values(rows_with_keys(rows, wanted)) == [(0,)] * 300 + values(wanted)
+
+
+@pytest.mark.parametrize(
+    ("numbers", "ranges"),
+    [
+        ([None], []),
+        ([7, None, 7], [(7, 7)]),
+        ([-3, 900_000, 900_001, 900_002], [(-3, -3), (900_000, 900_002)]),
+        ([-(2**63), 2**63 - 1], [(-(2**63), -(2**63)), (2**63 - 1, 2**63 - 1)]),
+        ([n * n for n in range(40)], [(0, 64), *((n * n, n * n) for n in range(9, 40))]),
+    ],
+)
+def test_ranges_leave_out_the_widest_gaps(spark, numbers, ranges):
+    assert covering_ranges(spark.range(1).select(F.explode(F.lit(numbers).cast("array<bigint>")))) == ranges
 
 
 def test_even_keys_get_no_salt(spark_at_scale):
