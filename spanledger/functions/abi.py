@@ -4,6 +4,8 @@ Data is lower-case hexadecimal text after ``0x``, and places in it are counted i
 anything, so whatever does not fit gives null rather than an error.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -45,6 +47,11 @@ def to_text(digits: Column) -> Column:
     return F.make_valid_utf8(F.unhex(digits).cast("string"))
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Passing a value through a list of one computes it once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _negated(word: Column) -> Column:
     """Two's complement: the trailing zeros stay, the digit before them is taken from 16 and the rest from 15."""
     higher, lowest, zeros = (F.regexp_extract(word, r"\A(.*)([^0])(0*)\z", group) for group in (1, 2, 3))
@@ -55,8 +62,8 @@ def _negated(word: Column) -> Column:
 def _spelled(digits: Column, kind: Column) -> Column:
     """An elementary value as text. Numbers keep all their digits."""
     is_negative = kind.startswith("int") & (digits >= "8")
-    magnitude = F.array(F.when(is_negative, _negated(digits)).otherwise(digits))
-    number = F.concat(F.when(is_negative, "-").otherwise(""), F.transform(magnitude, word_to_digits)[0])
+    magnitude = F.when(is_negative, _negated(digits)).otherwise(digits)
+    number = F.concat(F.when(is_negative, "-").otherwise(""), _once(magnitude, word_to_digits))
     fixed_bytes = F.substring(kind, len("bytes") + 1, 2).try_cast("int")
     return (
         F.when(kind == "address", word_to_address(digits))
@@ -67,45 +74,64 @@ def _spelled(digits: Column, kind: Column) -> Column:
     )
 
 
+def _mark(text: Column | str) -> Column:
+    """A piece of a value's outline that is JSON punctuation."""
+    return F.struct(F.lit(text).alias("mark"), F.lit(None).cast("bigint").alias("place"))
+
+
+def _slot(place: Column) -> Column:
+    """A piece of a value's outline that stands for what is at a place in the data."""
+    return F.struct(F.lit(None).cast("string").alias("mark"), place.cast("bigint").alias("place"))
+
+
 def _step(data: Column, place: Column, step: Column) -> Column:
+    """The pieces that take a slot's place after one step of a path."""
     count = F.coalesce(step["count"], _size_at(data, place))
     start = F.when(step["count"].isNull(), place + WORD_BYTES).otherwise(place)
 
     def item(base: Column, index: Column) -> Column:
         head = base + step["offset"] + index * step["stride"]
-        return F.when(step["indirect"], base + _size_at(data, head)).otherwise(head)
+        slot = _slot(F.when(step["indirect"], base + _size_at(data, head)).otherwise(head))
+        return F.array(_mark(F.when(index > 0, ",").otherwise("")), slot)
 
+    items = F.flatten(F.transform(F.array_repeat(start, count.cast("int")), item))
+    opening, closing = (F.array(_mark(F.when(step["is_list"], bracket).otherwise(""))) for bracket in "[]")
     # A made-up length must not make a list with more items than the data has words.
-    fits = count * 2 * WORD_BYTES < F.octet_length(data)
-    return F.when(fits, F.transform(F.array_repeat(start, count.cast("int")), item))
+    return F.when(count * 2 * WORD_BYTES < F.octet_length(data), F.concat(opening, items, closing))
 
 
 def decode_fields(layout: Column, topics: Column, data: Column) -> Column:
-    """The ``name``, ``type`` and ``value`` of each field in a ``layout`` made by ``event_layouts``.
+    """The ``name``, ``type`` and ``value`` of each field in a ``layout`` made by ``event_layout``.
 
-    ``topics`` are valid words or null. A value is text, a JSON list of texts for an array, or null if the log
-    does not hold it.
+    ``topics`` are valid words or null. A value is text, JSON lists of texts nested as the type is for an array, or
+    null if the log does not hold it.
     """
 
     def decode(field: Column) -> Column:
         kind = field["kind"]
 
-        def advance(places: Column, step: Column) -> Column:
-            return F.flatten(F.transform(places, lambda place: _step(data, place, step)))
+        def advance(pieces: Column, step: Column) -> Column:
+            def replaced(piece: Column) -> Column:
+                return F.nvl2(piece["mark"], F.array(piece), _step(data, piece["place"], step))
+
+            return F.flatten(F.transform(pieces, replaced))
 
-        def read(place: Column) -> Column:
-            return F.when(kind.isin("bytes", "string"), _sized_bytes_at(data, place)).otherwise(digits_at(data, place))
+        def spell(digits: Column) -> Column:
+            text = _spelled(digits, kind)
+            quoted = F.btrim(F.to_json(F.array(text)), F.lit("[]"))
+            return F.when(digits.isNotNull(), F.when(field["type"].endswith("]"), quoted).otherwise(text))
 
-        in_data = F.transform(F.aggregate(field["path"], F.array(F.lit(0).cast("bigint")), advance), read)
-        in_topic = F.array(_cut(F.get(topics, field["topic"]), 0, WORD_BYTES))
-        texts = F.transform(F.nvl2(field["topic"], in_topic, in_data), lambda digits: _spelled(digits, kind))
+        def filled(piece: Column) -> Column:
+            place, is_sized = piece["place"], kind.isin("bytes", "string")
+            in_data = F.when(is_sized, _sized_bytes_at(data, place)).otherwise(digits_at(data, place))
+            digits = F.nvl2(field["topic"], _cut(F.get(topics, field["topic"]), 0, WORD_BYTES), in_data)
+            return F.coalesce(piece["mark"], _once(digits, spell))
 
-        def joined(found: Column) -> Column:
-            whole = F.when(field["type"].endswith("[]"), F.to_json(found)).otherwise(F.get(found, 0))
-            return F.when(F.forall(found, F.isnotnull), whole)
+        def joined(texts: Column) -> Column:
+            return F.when(F.forall(texts, F.isnotnull), F.array_join(texts, ""))
 
-        # Passing the texts through a list of one computes them once, however often they are used.
-        value = F.transform(F.array(texts), joined)[0]
+        whole = F.array(_slot(F.lit(0))).cast("array<struct<mark string, place bigint>>")
+        value = _once(F.transform(F.aggregate(field["path"], whole, advance), filled), joined)
         return F.struct(field["name"].alias("name"), field["type"].alias("type"), value.alias("value"))
 
     return F.transform(layout, decode)

@@ -38,8 +38,10 @@ def _refuse(constant: str) -> None:
 def _root_call(answer: str | None, decoder: json.JSONDecoder) -> dict | None:
     try:
         parsed = decoder.decode(answer or "")
-    except (ValueError, RecursionError):
+    except ValueError:
         return None
+    except RecursionError as error:
+        raise ValueError("a trace is nested too deeply to be read, far beyond any chain's limit") from error
     result = parsed.get("result") if isinstance(parsed, dict) else None
     return result if isinstance(result, dict) else None
 

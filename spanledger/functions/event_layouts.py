@@ -23,8 +23,11 @@ from spanledger.functions.keccak import keccak256
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # From a place in the data to ``count`` places, ``stride`` bytes apart from ``offset`` on. Without a count the
-# data gives one first. An ``indirect`` place holds not the value but where the value is.
-_STEP = pa.struct({"offset": pa.int64(), "stride": pa.int64(), "count": pa.int32(), "indirect": pa.bool_()})
+# data gives one first. An ``indirect`` place holds not the value but where the value is. The places are the items
+# of an array if the step ``is_list``.
+_STEP = pa.struct(
+    {"offset": pa.int64(), "stride": pa.int64(), "count": pa.int32(), "indirect": pa.bool_(), "is_list": pa.bool_()}
+)
 
 # A value of the elementary ``kind``, found in the given ``topic`` or else at the end of ``path``.
 _FIELD = pa.struct(
@@ -35,6 +38,10 @@ _EVENT = pa.struct(
     {"topic_0": pa.string(), "topic_count": pa.int32(), "event_name": pa.string(), "layout": pa.list_(_FIELD)}
 )
 
+_DECLARATION = pa.struct(
+    dict.fromkeys(("signature", "indexed_mask", "topic_0", "input_names", "description"), pa.string())
+)
+
 _ARRAY = re.compile(r"(.+)\[([1-9][0-9]{0,5})?\]")
 _ELEMENTARY = re.compile(r"address|bool|string|function|bytes[0-9]{0,2}|u?int[0-9]{1,3}")
 _NAME = re.compile(r"[\w$]+", re.ASCII)
@@ -52,7 +59,8 @@ def _element(parameter: dict) -> tuple[dict | None, int | None]:
 
 def _canonical(parameter: dict) -> str:
     if parameter["type"].startswith("tuple"):
-        return f"({','.join(map(_canonical, parameter['components']))}){parameter['type'].removeprefix('tuple')}"
+        members = ",".join(map(_canonical, parameter.get("components") or []))
+        return f"({members}){parameter['type'].removeprefix('tuple')}"
     return parameter["type"]
 
 
@@ -78,11 +86,12 @@ def _data_fields(parameters: list[dict], path: list[tuple], brackets: str = "")
     """One field for each elementary value. A member of a list of tuples becomes a list of its own."""
     offset = 0
     for outer in parameters:
-        parameter, steps, suffix = outer, [*path, (offset, 0, 1, _is_dynamic(outer))], brackets
+        parameter, steps, suffix = outer, [*path, (offset, 0, 1, _is_dynamic(outer), False)], brackets
         offset += _head_bytes(outer)
         while _element(parameter)[0]:
             parameter, length = _element(parameter)
-            steps, suffix = [*steps, (0, _head_bytes(parameter), length, _is_dynamic(parameter))], "[]"
+            steps = [*steps, (0, _head_bytes(parameter), length, _is_dynamic(parameter), True)]
+            suffix = f"[{length or ''}]{suffix}"
         if parameter["type"] == "tuple":
             yield from _data_fields(_named(parameter["components"], f"{parameter['name']}."), steps, suffix)
         else:
@@ -90,40 +99,74 @@ def _data_fields(parameters: list[dict], path: list[tuple], brackets: str = "")
             yield parameter["name"], kind + suffix, kind, None, steps
 
 
-def _topic_fields(parameters: list[dict]) -> Iterator[tuple]:
+def _topic_fields(parameters: list[dict], first_topic: int) -> Iterator[tuple]:
     """A topic holds a short value itself, and of anything else only the hash."""
-    for topic, parameter in enumerate(parameters, start=1):
+    for topic, parameter in enumerate(parameters, first_topic):
         is_short = _ELEMENTARY.fullmatch(parameter["type"]) and not _is_dynamic(parameter)
         kind = parameter["type"] if is_short else "bytes32"
         yield parameter["name"], kind, kind, topic, []
 
 
-def _layouts(descriptions: pa.Array) -> pa.Array:
-    topic_of = cache(keccak256)
+def _unless_broken() -> suppress:
+    """Anyone can submit a description. A broken entry is skipped and costs only its own event."""
+    return suppress(AttributeError, KeyError, RecursionError, TypeError, ValueError)
 
-    def event(entry: dict) -> tuple:
-        name, inputs = _NAME.fullmatch(entry["name"])[0], _named(entry["inputs"])
-        indexed = [parameter for parameter in inputs if parameter.get("indexed")]
-        in_data = [parameter for parameter in inputs if not parameter.get("indexed")]
-        stated = _TOPIC.fullmatch(str(entry.get("signature")))
-        topic = stated[0] if stated else topic_of(f"{name}({','.join(map(_canonical, inputs))})".encode())
-        return topic, len(indexed) + 1, name, [*_topic_fields(indexed), *_data_fields(in_data, [])]
 
+def _declaration(entry: dict) -> tuple:
+    inputs, topic = entry.get("inputs") or [], entry.get("topic")
+    texts = (
+        f"{entry['name']}({','.join(map(_canonical, inputs))})",
+        "".join("1" if parameter.get("indexed") is True else "0" for parameter in inputs),
+        topic.lower() if isinstance(topic, str) else None,
+        ",".join(parameter.get("name") or "" for parameter in inputs),
+        json.dumps(entry, separators=(",", ":")),
+    )
+    # JSON can escape what is no Unicode character, which only encoding brings to light.
+    return tuple(text and text.encode() for text in texts)
+
+
+def _declarations(descriptions: pa.Array) -> pa.Array:
     def events(description: str | None) -> Iterator[tuple]:
-        # Anyone can submit a description. A broken entry is skipped and costs only its own event.
-        broken = suppress(AttributeError, KeyError, RecursionError, TypeError, ValueError)
-        with broken:
+        with _unless_broken():
             for entry in json.loads(description):
-                with broken:
-                    if entry["type"] == "event" and not entry.get("anonymous"):
-                        yield event(entry)
+                with _unless_broken():
+                    if entry["type"] == "event" and isinstance(entry["name"], str) and entry["name"]:
+                        yield _declaration(entry)
+
+    return pa.array([list(events(description)) for description in descriptions.to_pylist()], pa.list_(_DECLARATION))
+
 
-    return pa.array([list(events(description)) for description in descriptions.to_pylist()], pa.list_(_EVENT))
+def _layouts(descriptions: pa.Array) -> pa.Array:
+    topic_of = cache(keccak256)
+
+    def event(description: str | None) -> tuple | None:
+        with _unless_broken():
+            entry = json.loads(description)
+            name, inputs = _NAME.fullmatch(entry["name"])[0], _named(entry.get("inputs") or [])
+            indexed = [parameter for parameter in inputs if parameter.get("indexed") is True]
+            in_data = [parameter for parameter in inputs if parameter.get("indexed") is not True]
+            stated = _TOPIC.fullmatch(str(entry.get("topic")).lower())
+            topic = stated[0] if stated else topic_of(f"{name}({','.join(map(_canonical, inputs))})".encode())
+            first_topic = 0 if entry.get("anonymous") else 1
+            fields = [*_topic_fields(indexed, first_topic), *_data_fields(in_data, [])]
+            return topic if first_topic else None, first_topic + len(indexed), name, fields
+        return None
+
+    return pa.array(map(event, descriptions.to_pylist()), _EVENT)
+
+
+def declared_events(description: Column | str) -> Column:
+    """The named events in a JSON interface description, in order.
+
+    Each has its ``signature``, an ``indexed_mask`` with a 1 or 0 for each input, the ``topic_0`` that it states, its
+    ``input_names`` joined by commas, and its own entry as JSON in ``description``.
+    """
+    return F.arrow_udf(_declarations, from_arrow_type(pa.list_(_DECLARATION))).asNondeterministic()(description)
 
 
-def event_layouts(description: Column | str) -> Column:
-    """The events in a JSON interface description: ``topic_0``, ``topic_count``, ``event_name`` and ``layout``.
+def event_layout(description: Column | str) -> Column:
+    """One event's ``topic_0``, ``topic_count``, ``event_name`` and ``layout``; null if its JSON entry makes no sense.
 
-    The topic is the hash of the event's declaration, unless the entry states it as ``signature``.
+    The topic is the one that the entry states, or else the hash of its signature. An anonymous event has none.
     """
-    return F.arrow_udf(_layouts, from_arrow_type(pa.list_(_EVENT)))(description)
+    return F.arrow_udf(_layouts, from_arrow_type(_EVENT)).asNondeterministic()(description)

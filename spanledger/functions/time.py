@@ -1,6 +1,7 @@
 """UTC calendar arithmetic that does not depend on the session's time zone."""
 
-from datetime import timedelta
+from collections.abc import Iterable
+from datetime import date, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -40,6 +41,12 @@ def day_start(day: Column) -> Column:
     return F.timestamp_micros(F.unix_date(day.cast("date")) * F.lit(micros(DAY)))
 
 
+def dates_around(dates: Iterable[str], before: timedelta, after: timedelta) -> set[date]:
+    """All dates with a moment at most so long ``before`` or ``after`` a moment of the given ISO dates."""
+    offsets = range(-before // DAY, -(-after // DAY) + 1)
+    return {date.fromisoformat(day) + offset * DAY for day in dates for offset in offsets}
+
+
 def utc_week(timestamp: Column | str) -> Column:
     """The Monday that starts the timestamp's UTC week."""
     return F.trunc(utc_date(timestamp), "week")

@@ -23,8 +23,20 @@ from spanledger.plans.bridge import (
     scheduled,
     search,
 )
-from spanledger.plans.chain import blocks, contracts, integrity, labels, logs, refresh, traces, transactions, transfers
-from spanledger.plans.decoding import bridges, exchange, registry, tokens
+from spanledger.plans.chain import (
+    balances,
+    blocks,
+    contracts,
+    flows,
+    integrity,
+    labels,
+    logs,
+    refresh,
+    traces,
+    transactions,
+    transfers,
+)
+from spanledger.plans.decoding import bridges, contract_events, exchange, registry, tokens
 from spanledger.plans.decoding import logs as decoded_logs
 from spanledger.plans.models import forecast, segments, verification
 from spanledger.plans.prices import assets, hourly
@@ -83,17 +95,22 @@ _ALL: tuple[Job, ...] = (
     contracts.core_contracts,
     transactions.core_metrics_hourly,
     labels.address_labels,
+    balances.token_daily_balances,
+    flows.labeled_project_flows,
     integrity.block_gaps,
     integrity.block_completeness,
     integrity.block_reorg_check,
     contracts.token_read_worklist,
     registry.contract_abi_registry,
+    contract_events.contract_event_abis,
     decoded_logs.decoded_event_logs,
     tokens.token_read_decode,
     bridges.bridge_feed_decode,
     exchange.exchange_trade_tables,
+    exchange.exchange_products,
     hourly.price_ohlc_hourly,
     hourly.price_hourly_filled,
+    hourly.prices_hourly_build,
     assets.asset_directory,
     volume.daily_route_volume,
     summary.daily_volume_refresh,

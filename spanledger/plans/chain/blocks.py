@@ -8,13 +8,10 @@ from pyspark.sql import functions as F
 from spanledger.functions.hexadecimal import hex_to_integer, hex_to_timestamp
 from spanledger.operators.bounds import highest
 from spanledger.operators.upsert import merge
+from spanledger.plans.chain.parsed import CHAIN_LAYOUT, ParsedTable
 from spanledger.sources.catalog import Sources
-from spanledger.sources.layout import BY_BLOCK_RANGE, Layout
 from spanledger.sources.rpc import newest_usable, parse_answers, result_list
-from spanledger.sources.table import Table, open_table, save_table
-
-# Tables that follow the chain are split by block number, which unlike the block time is always known.
-CHAIN_LAYOUT = Layout(BY_BLOCK_RANGE, sort_by=("block_number",))
+from spanledger.sources.table import Table, open_table
 
 # One transaction, and so one receipt and one call tree.
 TX_KEY = ("block_number", "tx_position")
@@ -47,9 +44,7 @@ def blocks(raw_blocks: DataFrame) -> DataFrame:
     return newest_usable(block_answers(raw_blocks), ["block_number"])
 
 
-def read_blocks(sources: Sources) -> DataFrame:
-    """The written table of blocks or, without one, the same rows from the raw answers."""
-    return sources.written_or("blocks", lambda: blocks(sources.read("raw_blocks")))
+BLOCKS = ParsedTable("blocks", ("raw_blocks",), blocks)
 
 
 def refresh_blocks(table: Table, raw_blocks: DataFrame) -> None:
@@ -62,7 +57,7 @@ def refresh_blocks(table: Table, raw_blocks: DataFrame) -> None:
 
 def core_blocks(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Parse and de-duplicate the node's block answers into the table ``blocks``."""
-    return save_table(blocks(Sources(spark, source_dir).read("raw_blocks")), output_dir, "blocks", CHAIN_LAYOUT)
+    return BLOCKS.build(Sources(spark, source_dir), output_dir)
 
 
 def core_blocks_incremental(

@@ -7,7 +7,7 @@ from spanledger.functions.hexadecimal import is_address
 from spanledger.operators.ranking import first_per_key
 from spanledger.plans.chain.blocks import TX_KEY
 from spanledger.plans.chain.logs import read_untimed_logs
-from spanledger.plans.chain.traces import CREATION_TYPES, read_traces
+from spanledger.plans.chain.traces import CREATION_TYPES, TRACES
 from spanledger.sources.catalog import Sources
 from spanledger.sources.layout import Layout
 from spanledger.sources.table import save_table
@@ -60,7 +60,7 @@ def unread_tokens(log_table: DataFrame, stored: DataFrame, token_contracts: Data
 def core_contracts(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build the table ``contracts``: every contract that was seen being created or has token metadata."""
     sources = Sources(spark, source_dir)
-    found = contracts(read_traces(sources), sources.read("token_contracts"))
+    found = contracts(TRACES.read(sources), sources.read("token_contracts"))
     return save_table(found, output_dir, "contracts", ADDRESS_LAYOUT)
 
 

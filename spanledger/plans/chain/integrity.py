@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 from spanledger.functions.call_tree import has_call_tree
 from spanledger.operators.cumulative import running_total
-from spanledger.operators.sizing import spread
+from spanledger.operators.sizing import settle
 from spanledger.plans.chain.blocks import TX_KEY, block_answers
 from spanledger.plans.chain.transactions import block_slots, receipt_outcomes
 from spanledger.sources.catalog import Sources
 from spanledger.sources.layout import Layout
+from spanledger.sources.rpc import parse_answers
 from spanledger.sources.table import save_table
 from spanledger.sources.workspace import checkpoint
 
@@ -42,13 +43,23 @@ def gaps(raw_blocks: DataFrame) -> DataFrame:
     return found.where(length > 0).select("gap_start", "gap_end", length.alias("missing_blocks"), "failed_blocks")
 
 
+def traced_transactions(raw_traces: DataFrame) -> DataFrame:
+    """For each requested transaction, whether any answer is a usable trace.
+
+    Spark's parser decides, except that it also rejects very deep trees. Only what it rejects is tried in Python.
+    """
+    rejected = F.when(~F.col("usable"), F.col("data")).alias("data")
+    judged = parse_answers(raw_traces, "type string")
+    verdicts = settle(judged.select(*TX_KEY, F.col("usable").alias("traced"), rejected))
+    retried = verdicts.where("NOT traced").withColumn("traced", has_call_tree("data"))
+    return verdicts.where("traced").union(retried).groupBy(*TX_KEY).agg(F.max("traced").alias("traced"))
+
+
 def incomplete_blocks(raw_blocks: DataFrame, raw_receipts: DataFrame, raw_traces: DataFrame) -> DataFrame:
     """The answered blocks whose receipts or traces do not match their list of transactions."""
     slots = block_slots(raw_blocks).select(*TX_KEY, "tx_hash", F.lit(True).alias("in_block"))
     receipts = receipt_outcomes(raw_receipts).select(*TX_KEY, F.struct("tx_hash").alias("receipt"))
-    trace_answers = spread(raw_traces).select(*TX_KEY, has_call_tree("data").alias("traced"))
-    traced = trace_answers.groupBy(*TX_KEY).agg(F.max("traced").alias("traced"))
-    positions = slots.join(traced, list(TX_KEY), "left").join(receipts, list(TX_KEY), "full")
+    positions = slots.join(traced_transactions(raw_traces), list(TX_KEY), "left").join(receipts, list(TX_KEY), "full")
 
     is_listed, has_receipt = F.col("in_block") & F.col("tx_position").isNotNull(), F.col("receipt").isNotNull()
     same_hash = (F.col("receipt.tx_hash") == F.col("tx_hash")).eqNullSafe(True)

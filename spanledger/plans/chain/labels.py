@@ -8,7 +8,7 @@ from spanledger.operators.joins import join_lookup
 from spanledger.operators.ranking import first_per_key
 from spanledger.operators.sizing import settle
 from spanledger.plans.chain.contracts import ADDRESS_LAYOUT, creations
-from spanledger.plans.chain.traces import read_traces
+from spanledger.plans.chain.traces import TRACES
 from spanledger.settings import DEFAULT_RUN, RunSettings
 from spanledger.sources.catalog import Sources
 from spanledger.sources.table import save_table
@@ -39,16 +39,11 @@ def with_created_contracts(labels: DataFrame, created: DataFrame) -> DataFrame:
     return labels.unionByName(inherited, allowMissingColumns=True)
 
 
-def build_labels(sources: Sources, store: DataFrame, output_dir: str | None, settings: RunSettings) -> DataFrame:
-    """Write the home chain's labels as the table ``address_labels`` and return it."""
-    created = creations(read_traces(sources))
-    labels = with_created_contracts(current_labels(store, settings.home_chain), created)
-    return save_table(labels, output_dir, "address_labels", ADDRESS_LAYOUT)
-
-
 def address_labels(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, *, settings: RunSettings = DEFAULT_RUN
 ) -> DataFrame:
     """Build the home chain's address labels from the shared ``label_store``."""
     sources = Sources(spark, source_dir)
-    return build_labels(sources, sources.read("label_store"), output_dir, settings)
+    standing = current_labels(sources.read("label_store"), settings.home_chain)
+    labels = with_created_contracts(standing, creations(TRACES.read(sources)))
+    return save_table(labels, output_dir, "address_labels", ADDRESS_LAYOUT)

@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from spanledger.functions.hexadecimal import hex_to_integer
 from spanledger.operators.joins import join_lookup
 from spanledger.operators.sizing import settle
-from spanledger.plans.chain.blocks import CHAIN_LAYOUT, TX_KEY, blocks, read_blocks
+from spanledger.plans.chain.blocks import TX_KEY, blocks
+from spanledger.plans.chain.parsed import ParsedTable
 from spanledger.sources.catalog import Sources
 from spanledger.sources.rpc import newest_usable, parse_answers, result_list
-from spanledger.sources.table import save_table
 
 LOG_KEY = (*TX_KEY, "log_position")
 TOPICS = ("topic_0", "topic_1", "topic_2", "topic_3")
@@ -39,25 +39,21 @@ def with_block_time(rows: DataFrame, block_table: DataFrame, like: DataFrame | N
     return join_lookup(rows, times, ["block_number"], like=like)
 
 
-def event_logs(raw_receipts: DataFrame, block_table: DataFrame) -> DataFrame:
+def event_logs(raw_receipts: DataFrame, raw_blocks: DataFrame) -> DataFrame:
     """One row for each event log, with its block's time. Logs that the node marks as removed stay."""
     logs = receipt_logs(raw_receipts)
     details = [name for name in logs.columns if name not in LOG_KEY]
-    return with_block_time(logs, block_table, like=raw_receipts).select(*LOG_KEY, "block_timestamp", *details)
+    return with_block_time(logs, blocks(raw_blocks), like=raw_receipts).select(*LOG_KEY, "block_timestamp", *details)
 
 
-def read_event_logs(sources: Sources) -> DataFrame:
-    """The written table of event logs or, without one, the same rows from the raw answers."""
-    return sources.written_or("event_logs", lambda: event_logs(sources.read("raw_receipts"), read_blocks(sources)))
+EVENT_LOGS = ParsedTable("event_logs", ("raw_receipts", "raw_blocks"), event_logs)
 
 
 def read_untimed_logs(sources: Sources) -> DataFrame:
-    """Like ``read_event_logs``, for jobs that need no block times and so need not parse the blocks."""
-    return sources.written_or("event_logs", lambda: receipt_logs(sources.read("raw_receipts")))
+    """The event logs, for jobs that need no block times and so need not parse the blocks."""
+    return EVENT_LOGS.read(sources) if sources.written(EVENT_LOGS.name) else receipt_logs(sources.read("raw_receipts"))
 
 
 def core_event_logs(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Flatten the raw receipts into the table ``event_logs``."""
-    read = Sources(spark, source_dir).read
-    logs = event_logs(read("raw_receipts"), blocks(read("raw_blocks")))
-    return save_table(logs, output_dir, "event_logs", CHAIN_LAYOUT)
+    return EVENT_LOGS.build(Sources(spark, source_dir), output_dir)

@@ -1,61 +1,50 @@
 """Keeping blocks, transactions, event logs and traces current without parsing the whole chain again."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from datetime import UTC, datetime, timedelta
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spanledger.functions.time import micros
 from spanledger.operators.joins import rows_with_keys
 from spanledger.operators.sizing import settle
 from spanledger.operators.upsert import replace_groups
-from spanledger.plans.chain.blocks import CHAIN_LAYOUT, blocks
-from spanledger.plans.chain.logs import event_logs
-from spanledger.plans.chain.traces import traces
-from spanledger.plans.chain.transactions import transactions
+from spanledger.plans.chain.blocks import BLOCKS
+from spanledger.plans.chain.logs import EVENT_LOGS
+from spanledger.plans.chain.parsed import CHAIN_LAYOUT, ParsedTable, Reach, due_blocks, reach_of
+from spanledger.plans.chain.traces import TRACES
+from spanledger.plans.chain.transactions import TRANSACTIONS
 from spanledger.settings import DEFAULT_RUN, RunSettings
 from spanledger.sources.catalog import Sources
-from spanledger.sources.rpc import last_landings
 from spanledger.sources.table import Table, open_table
-from spanledger.sources.workspace import output_folder, staged
+from spanledger.sources.workspace import output_folder, scratch_folder
 
+CORE_TABLES = (BLOCKS, TRANSACTIONS, EVENT_LOGS, TRACES)
 RAW_TABLES = ("raw_blocks", "raw_receipts", "raw_traces")
 
-_BUILDERS: dict[str, Callable[[Mapping[str, DataFrame]], DataFrame]] = {
-    "blocks": lambda raw: blocks(raw["raw_blocks"]),
-    "transactions": lambda raw: transactions(raw["raw_blocks"], raw["raw_receipts"]),
-    "event_logs": lambda raw: event_logs(raw["raw_receipts"], blocks(raw["raw_blocks"])),
-    "traces": lambda raw: traces(raw["raw_traces"]),
-}
 
+def refresh_tables(tables: Mapping[ParsedTable, Table], raw: Mapping[str, DataFrame], lookback: timedelta) -> None:
+    """Rebuild, in each table, every block for which an answer landed since the last refresh less the look-back.
 
-def refresh_tables(tables: Mapping[str, Table], raw: Mapping[str, DataFrame], lookback: timedelta) -> None:
-    """Rebuild, in each table, every block for which any answer landed since the last refresh less the look-back.
-
-    Blocks are replaced whole, so one that a fork has shortened or emptied keeps none of its old rows. Each
-    table notes how far it has come with its own update, so a refresh that stops halfway is simply run again.
+    Blocks are replaced whole, so one that a fork has shortened or emptied keeps none of its old rows. An answer that
+    lands with an even older time is noticed by counting, and costs a full rebuild. Each table notes how far it has
+    come with its own update, so a refresh that stops halfway is simply run again.
     """
-    reached = [table.progress for table in tables.values()]
-    if None in reached:
-        newest = _newest(last_landings(*raw.values()))
-        for name, table in tables.items():
-            table.overwrite(_BUILDERS[name](raw), progress=newest)
-        return
-    is_new = F.col("_inserted_timestamp") >= F.timestamp_micros(F.lit(min(reached) - micros(lookback)))
-    with staged(last_landings(*(rows.where(is_new) for rows in raw.values()))) as landings:
-        newest, due = _newest(landings), landings.select("block_number")
-        answers = {name: _answers_for(due, rows) for name, rows in raw.items()}
-        for name, table in tables.items():
-            replace_groups(table, _BUILDERS[name](answers), ["block_number"], groups=due, progress=newest)
-
-
-def _newest(landings: DataFrame) -> int | None:
-    return landings.agg(F.unix_micros(F.max("landed"))).first()[0]
 
+    @cache
+    def reach(name: str, earlier: Reach | None) -> Reach:
+        return reach_of(raw[name], lookback, earlier)
 
-def _answers_for(due: DataFrame, raw: DataFrame) -> DataFrame:
-    return settle(rows_with_keys(raw, due, raw.drop("data").columns))
+    for parsed, table in tables.items():
+        raws = [raw[name] for name in parsed.raw_names]
+        with scratch_folder(table.spark):
+            if (due := due_blocks(raws, table.progress)) is None:
+                table.overwrite(parsed.parse(*raws), [reach(name, None) for name in parsed.raw_names])
+                continue
+            progress = [reach(name, Reach(*noted)) for name, noted in zip(parsed.raw_names, table.progress)]
+            fresh = parsed.parse(*(settle(rows_with_keys(answers, due)) for answers in raws))
+            replace_groups(table, fresh, due.columns, groups=due, progress=progress)
 
 
 def core_tables_incremental(
@@ -71,10 +60,10 @@ def core_tables_incremental(
     If there are no tables yet, a first run builds them from what landed before ``first_run_before``.
     """
     sources, output_dir = Sources(spark, source_dir), output_folder(spark, output_dir)
-    tables = {name: open_table(spark, output_dir, name, CHAIN_LAYOUT) for name in _BUILDERS}
+    tables = {parsed: open_table(spark, output_dir, parsed.name, CHAIN_LAYOUT) for parsed in CORE_TABLES}
     raw = {name: sources.read(name) for name in RAW_TABLES}
     if not any(table.exists for table in tables.values()):
         is_early = F.col("_inserted_timestamp") < first_run_before
         refresh_tables(tables, {name: rows.where(is_early) for name, rows in raw.items()}, settings.lookback)
     refresh_tables(tables, raw, settings.lookback)
-    return tables["transactions"].read()
+    return tables[TRANSACTIONS].read()

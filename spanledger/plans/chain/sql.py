@@ -1,6 +1,6 @@
 """What the chain jobs return, stated in DuckDB SQL. See ``spanledger.functions.sql``."""
 
-from spanledger.functions.sql import cents, hex_digits, hex_number, is_word
+from spanledger.functions.sql import KNOWN_USD, cents, hex_digits, hex_number, is_word
 
 
 def usable_answers(table: str) -> str:
@@ -168,3 +168,34 @@ UNREAD_TOKENS = f"""
     ) LEFT JOIN token_contracts ON contract_address = address
     WHERE regexp_full_match(address, '0x[0-9a-f]{{40}}') AND (token_symbol IS NULL OR token_decimals IS NULL)
     GROUP BY ALL"""
+
+DAILY_BALANCES = f"""
+    WITH daily AS (
+        SELECT contract_address AS token_address, holder, block_timestamp::DATE AS day, token_decimals,
+            count(*) AS transfers, sum(CASE WHEN from_address = to_address THEN '0'
+                WHEN holder = to_address OR raw_amount = '0' THEN raw_amount ELSE '-' || raw_amount END::BIGNUM) AS net
+        FROM ({TOKEN_TRANSFERS}), unnest(list_distinct([from_address, to_address])) AS parties(holder)
+        WHERE contract_address IS NOT NULL AND block_timestamp IS NOT NULL GROUP BY ALL)
+    SELECT token_address, holder, day, transfers, replace(net::VARCHAR, '-0', '0') AS change_raw,
+        replace((sum(net) OVER (PARTITION BY token_address, holder ORDER BY day))::VARCHAR, '-0', '0') AS balance_raw,
+        balance_raw::DOUBLE / pow(10, token_decimals) AS balance
+    FROM daily"""
+
+PROJECT_FLOWS = f"""
+    WITH newest AS (
+        SELECT * REPLACE (lower(address) AS address) FROM label_store WHERE lower(blockchain) = 'hearth'
+        QUALIFY rank() OVER (PARTITION BY lower(address), source ORDER BY modified_timestamp DESC) = 1),
+    projects AS (
+        SELECT address, first(project_name ORDER BY is_curated IS true DESC, modified_timestamp DESC, project_name) name
+        FROM (FROM newest QUALIFY NOT bool_or(is_deleted IS true) OVER (PARTITION BY address, source))
+        WHERE project_name IS NOT NULL GROUP BY ALL),
+    flows AS (
+        SELECT block_timestamp::DATE AS day, {KNOWN_USD} AS usd, unnest([r.name, s.name]) AS project_name,
+            unnest([true, false]) AS is_inflow
+        FROM ({TOKEN_TRANSFERS}) LEFT JOIN projects s ON s.address = from_address
+        LEFT JOIN projects r ON r.address = to_address
+        WHERE block_timestamp IS NOT NULL AND r.name IS DISTINCT FROM s.name)
+    SELECT day, project_name, count(*) FILTER (is_inflow) AS inflows, count(*) FILTER (NOT is_inflow) AS outflows,
+        coalesce(sum(usd) FILTER (is_inflow), 0) AS inflow_usd,
+        coalesce(sum(usd) FILTER (NOT is_inflow), 0) AS outflow_usd, count(*) - count(usd) AS unpriced
+    FROM flows WHERE project_name IS NOT NULL GROUP BY ALL"""

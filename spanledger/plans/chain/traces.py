@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from spanledger.functions.call_tree import flatten_calls
 from spanledger.functions.hexadecimal import hex_to_decimal
 from spanledger.operators.sizing import spread
-from spanledger.plans.chain.blocks import CHAIN_LAYOUT, TX_KEY
+from spanledger.plans.chain.blocks import TX_KEY
+from spanledger.plans.chain.parsed import ParsedTable
 from spanledger.sources.catalog import Sources
 from spanledger.sources.rpc import newest_usable
-from spanledger.sources.table import save_table
 
 CREATION_TYPES = ("CREATE", "CREATE2")
 
@@ -38,11 +38,9 @@ def traces(raw_traces: DataFrame) -> DataFrame:
     )
 
 
-def read_traces(sources: Sources) -> DataFrame:
-    """The written table of traces or, without one, the same rows from the raw answers."""
-    return sources.written_or("traces", lambda: traces(sources.read("raw_traces")))
+TRACES = ParsedTable("traces", ("raw_traces",), traces)
 
 
 def core_traces(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Flatten each transaction's call tree into the table ``traces``."""
-    return save_table(traces(Sources(spark, source_dir).read("raw_traces")), output_dir, "traces", CHAIN_LAYOUT)
+    return TRACES.build(Sources(spark, source_dir), output_dir)

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from spanledger.functions.hexadecimal import hex_to_decimal, hex_to_integer, hex_to_timestamp
 from spanledger.functions.money import NATIVE_DECIMALS, in_units, total
 from spanledger.functions.time import utc_hour
-from spanledger.plans.chain.blocks import CHAIN_LAYOUT, TX_KEY
+from spanledger.plans.chain.blocks import TX_KEY
+from spanledger.plans.chain.parsed import ParsedTable
 from spanledger.sources.catalog import Sources
 from spanledger.sources.layout import Layout
 from spanledger.sources.rpc import newest_usable, parse_answers, result_list
@@ -70,6 +71,9 @@ def transactions(raw_blocks: DataFrame, raw_receipts: DataFrame) -> DataFrame:
     return slots_with_outcomes(raw_blocks, raw_receipts).where(F.col("tx_position").isNotNull())
 
 
+TRANSACTIONS = ParsedTable("transactions", ("raw_blocks", "raw_receipts"), transactions)
+
+
 def hourly_metrics(slots: DataFrame) -> DataFrame:
     """Summarise ``slots_with_outcomes`` by UTC hour. Blocks without a time are left out."""
     first_of_block = F.zeroifnull("tx_position") == 0
@@ -89,8 +93,7 @@ def hourly_metrics(slots: DataFrame) -> DataFrame:
 
 def core_transactions(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build the table ``transactions`` from raw blocks, with each outcome and fee from the receipts."""
-    read = Sources(spark, source_dir).read
-    return save_table(transactions(read("raw_blocks"), read("raw_receipts")), output_dir, "transactions", CHAIN_LAYOUT)
+    return TRANSACTIONS.build(Sources(spark, source_dir), output_dir)
 
 
 def core_metrics_hourly(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:

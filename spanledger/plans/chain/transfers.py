@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from spanledger.functions.hexadecimal import ZERO_ADDRESS, is_word, word_to_address, word_to_digits
 from spanledger.functions.money import NATIVE_DECIMALS, in_units, to_cents
 from spanledger.operators.sizing import settle
-from spanledger.plans.chain.blocks import CHAIN_LAYOUT, TX_KEY, read_blocks
-from spanledger.plans.chain.logs import LOG_KEY, read_event_logs, with_block_time
-from spanledger.plans.chain.traces import CREATION_TYPES, read_traces
+from spanledger.plans.chain.blocks import BLOCKS, TX_KEY
+from spanledger.plans.chain.logs import EVENT_LOGS, LOG_KEY, with_block_time
+from spanledger.plans.chain.parsed import CHAIN_LAYOUT
+from spanledger.plans.chain.traces import CREATION_TYPES, TRACES
 from spanledger.plans.prices.lookup import with_native_price, with_token_facts
 from spanledger.sources.catalog import Sources
 from spanledger.sources.table import save_table
@@ -70,6 +71,11 @@ def token_transfers(log_table: DataFrame, contracts: DataFrame, prices: DataFram
     )
 
 
+def read_token_transfers(sources: Sources) -> DataFrame:
+    """The ``token_transfers`` in all answers that have landed."""
+    return token_transfers(EVENT_LOGS.read(sources), sources.read("token_contracts"), sources.read("prices_hourly"))
+
+
 def non_fungible_transfers(log_table: DataFrame) -> DataFrame:
     """The transfer events that name a single token in their last topic."""
     token = F.col("topic_3")
@@ -80,19 +86,16 @@ def non_fungible_transfers(log_table: DataFrame) -> DataFrame:
 def core_native_transfers(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build the table ``native_transfers``: every movement of the coin, also inside contract calls."""
     sources = Sources(spark, source_dir)
-    transfers = native_transfers(read_traces(sources), read_blocks(sources), sources.read("prices_hourly"))
+    transfers = native_transfers(TRACES.read(sources), BLOCKS.read(sources), sources.read("prices_hourly"))
     return save_table(transfers, output_dir, "native_transfers", CHAIN_LAYOUT)
 
 
 def core_token_transfers(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build the table ``token_transfers`` from the event logs, valued in whole tokens and USD."""
-    sources = Sources(spark, source_dir)
-    contracts, prices = sources.read("token_contracts"), sources.read("prices_hourly")
-    transfers = token_transfers(read_event_logs(sources), contracts, prices)
-    return save_table(transfers, output_dir, "token_transfers", CHAIN_LAYOUT)
+    return save_table(read_token_transfers(Sources(spark, source_dir)), output_dir, "token_transfers", CHAIN_LAYOUT)
 
 
 def nft_transfers(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build the table ``nft_transfers``: transfers and mints of non-fungible tokens."""
-    transfers = non_fungible_transfers(read_event_logs(Sources(spark, source_dir)))
+    transfers = non_fungible_transfers(EVENT_LOGS.read(Sources(spark, source_dir)))
     return save_table(transfers, output_dir, "nft_transfers", CHAIN_LAYOUT)

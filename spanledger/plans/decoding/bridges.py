@@ -4,11 +4,11 @@ Stargate runs on LayerZero, so both report a transfer in the same two events of
 contract says who sent how much. The messaging endpoint logs the packet, whose message names the receiver.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spanledger.functions.abi import digits_at, with_prefix
-from spanledger.functions.hexadecimal import hex_to_decimal, hex_to_integer, word_to_address
+from spanledger.functions.hexadecimal import ZERO_ADDRESS, hex_to_decimal, hex_to_integer, word_to_address
 from spanledger.operators.joins import join_lookup
 from spanledger.operators.ranking import first_per_key
 from spanledger.operators.sizing import settle
@@ -16,7 +16,7 @@ from spanledger.plans.bridge.feeds import pool_feeds
 from spanledger.plans.bridge.storage import EVENT_COLUMNS
 from spanledger.plans.chain.blocks import TX_KEY
 from spanledger.plans.chain.logs import read_untimed_logs
-from spanledger.plans.chain.transactions import block_slots
+from spanledger.plans.chain.transactions import TRANSACTIONS, block_slots
 from spanledger.plans.decoding.events import Event
 from spanledger.settings import FEEDS
 from spanledger.sources.catalog import Sources
@@ -83,13 +83,23 @@ def _far_receiver() -> Column:
     return F.when(word.startswith("0" * 24), word_to_address(word)).otherwise(with_prefix(word))
 
 
+def _relay_fee() -> Column:
+    """The coin that came with the transaction, if it can only have been this send's fee; otherwise null.
+
+    So the send is the transaction's only one, the bridge was called directly, and what it sends is not the coin.
+    """
+    is_alone = F.count("*").over(Window.partitionBy(*TX_KEY, "tx_hash")) == 1
+    is_direct = F.col("origin_to_address") == F.col("bridge_address")
+    return F.when(is_alone & is_direct & (F.col("token_address") != ZERO_ADDRESS), F.col("tx_value"))
+
+
 def bridge_transfers(
     log_table: DataFrame, slots: DataFrame, bridge_contracts: DataFrame, endpoints: DataFrame
 ) -> DataFrame:
     """One row for each send of a listed bridge contract, with all that either feed says about it.
 
     ``slots`` are the blocks' transactions. A send whose packet, transaction or destination is not known stays,
-    with nulls. The ``relay_fee`` is the coin that came with the transaction.
+    with nulls.
     """
     origins = slots.select(
         *TX_KEY,
@@ -98,7 +108,7 @@ def bridge_transfers(
         F.col("from_address").alias("origin_from_address"),
         F.col("to_address").alias("origin_to_address"),
         "origin_function_signature",
-        F.col("value_raw").try_cast("bigint").alias("relay_fee"),
+        F.col("value_raw").try_cast("bigint").alias("tx_value"),
     )
     by_id = endpoints.groupBy(F.col("endpoint_id").alias("destination_chain_id"))
     chains = by_id.agg(F.min("chain").alias("destination_chain"))
@@ -109,6 +119,7 @@ def bridge_transfers(
         "event_name": F.lit(TOKENS_SENT.name),
         "receiver": F.col("bridge_address"),
         "destination_chain_receiver": _far_receiver(),
+        "relay_fee": _relay_fee(),
     }
     transfers = completed.join(origins, [*TX_KEY, "tx_hash"], "left").withColumns(derived)
     return transfers.select(*EVENT_COLUMNS, "amount_unadj", "_log_id", "payload", "relay_fee")
@@ -133,7 +144,7 @@ def build_feeds(
     the next incremental load reads only blocks that changed.
     """
     output_dir, raw_blocks = output_folder(sources.spark, output_dir), sources.read("raw_blocks")
-    slots = sources.written_or("transactions", lambda: block_slots(raw_blocks))
+    slots = TRANSACTIONS.read(sources) if sources.written(TRANSACTIONS.name) else block_slots(raw_blocks)
     loaded = last_landings(raw_blocks, sources.read("raw_receipts")).withColumnRenamed("landed", "inserted_timestamp")
     with scratch_folder(sources.spark):
         events = settle(log_table.where(F.col("topic_0").isin(TOKENS_SENT.topic, PACKET_SENT.topic)))

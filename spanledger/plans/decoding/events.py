@@ -26,7 +26,7 @@ class Event:
 
     def description(self) -> dict:
         """The event as an entry of an interface description."""
-        return {"type": "event", "name": self.name, "inputs": self.inputs, "signature": self.topic}
+        return {"type": "event", "name": self.name, "inputs": self.inputs, "topic": self.topic}
 
     def emitted(self) -> Column:
         """Whether a log is this event, well formed and not removed."""

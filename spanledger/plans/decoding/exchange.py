@@ -8,13 +8,22 @@ from pyspark.sql import functions as F
 
 from spanledger.functions.hexadecimal import word_to_digits
 from spanledger.functions.time import utc_date
-from spanledger.plans.chain.blocks import CHAIN_LAYOUT, TX_KEY
-from spanledger.plans.chain.logs import LOG_KEY, read_event_logs
+from spanledger.operators.joins import join_lookup
+from spanledger.operators.ranking import newest_per_key
+from spanledger.operators.sizing import settle
+from spanledger.plans.chain.blocks import TX_KEY
+from spanledger.plans.chain.logs import EVENT_LOGS, LOG_KEY, TOPICS, read_untimed_logs
+from spanledger.plans.chain.parsed import CHAIN_LAYOUT
 from spanledger.plans.decoding.events import TOKEN_TRANSFER, Event
 from spanledger.sources.catalog import Sources
 from spanledger.sources.layout import Layout
 from spanledger.sources.table import save_table
-from spanledger.sources.workspace import output_folder, staged
+from spanledger.sources.workspace import output_folder, scratch_folder
+
+PARTNER = "tidewharf"
+
+# The token in which the partner's clearing house keeps all debts.
+DEBT_TOKEN = "0x377f7dce5024fabb09624964ad3baa94eef4fa98"
 
 # The exchange's pools announce a trade under this topic.
 SWAP = Event(
@@ -22,21 +31,28 @@ SWAP = Event(
     topic="0x5206b3bbb771ed3978303bf30727d8a0ea0db4acd49772db1fdc0b6b3888d46e",
 )
 
-# The event that lending markets commonly emit when a borrower's collateral is seized.
+# Its clearing house announces so that an account's collateral was seized for its debt.
 LIQUIDATION = Event(
-    "LiquidationCall(address indexed collateralAsset, address indexed debtAsset, address indexed user,"
-    " uint256 debtToCover, uint256 liquidatedCollateralAmount, address liquidator, bool receiveAToken)"
+    "Liquidation(address indexed liquidator, address indexed account, address token, uint256 seized, uint256 repaid)",
+    topic="0x7e932c7527e380bba643919e0aaaae1dd69d52983ef27ecc1adfe142a0138e48",
 )
 
 _EVENT_PLACE = (*LOG_KEY, "block_timestamp", "tx_hash")
 
 
-def trades(log_table: DataFrame) -> DataFrame:
-    """One row for each swap, with the token and amount that the trader paid and those it got.
+def listed_contracts(listings: DataFrame, exchange: str, role: str) -> DataFrame:
+    """The exchange's contracts in one role, once each and under their lowest name. Anyone can emit their events."""
+    own = listings.where((F.col("exchange") == exchange) & (F.col("role") == role)).dropna(subset="contract_address")
+    by_address = own.groupBy(F.lower("contract_address").alias("contract_address"))
+    return settle(by_address.agg(F.min("contract_name").alias("contract_name")))
+
+
+def trades(log_table: DataFrame, pools: DataFrame) -> DataFrame:
+    """One row for each swap of the listed ``pools``, with the token and amount that the trader paid and got.
 
     A swap event names no tokens. Each is that of the last transfer before it in the transaction that moved
-    exactly its amount into, or out of, the pool; null if there is none. Transfers and swaps are sorted
-    together by that movement, so a transaction with many of both is never compared pair by pair.
+    exactly its amount into, or out of, the pool; null if there is none. A trade ``is_settled`` if it has both.
+    Transfers and swaps are sorted together by that movement, so they are never compared pair by pair.
     """
 
     def movements(into: Column, amount_in: Column, out_of: Column, amount_out: Column) -> Column:
@@ -48,12 +64,14 @@ def trades(log_table: DataFrame) -> DataFrame:
     contract, value, is_swap = F.col("contract_address"), TOKEN_TRANSFER.word("value"), F.col("topic_0") == SWAP.topic
     announced = movements(contract, SWAP.word("amountIn"), contract, SWAP.word("amountOut"))
     made = movements(TOKEN_TRANSFER.address("to"), value, TOKEN_TRANSFER.address("from"), value)
-    legs = log_table.where(SWAP.emitted() | TOKEN_TRANSFER.emitted()).select(
+    events = settle(log_table.where(SWAP.emitted() | TOKEN_TRANSFER.emitted()))
+    all_legs = events.select(
         *_EVENT_PLACE,
         F.when(is_swap, SWAP.address("trader")).alias("trader"),
         F.when(~is_swap, contract).alias("token"),
         F.inline(F.when(is_swap, announced).otherwise(made)),
     )
+    legs = join_lookup(all_legs, pools.select(contract.alias("pool")), ["pool"], "left_semi")
     same_movement = Window.partitionBy(*TX_KEY, "is_in", "pool", "amount").orderBy("log_position")
     # One shuffle by transaction serves both the window and the grouping.
     settled = legs.repartition(*TX_KEY).withColumn("token", F.last("token", ignorenulls=True).over(same_movement))
@@ -63,31 +81,56 @@ def trades(log_table: DataFrame) -> DataFrame:
         return F.max(F.when(F.col("is_in") == is_in, F.col(column))).alias(f"{column}_{'in' if is_in else 'out'}")
 
     paired = swaps.agg(*(side(column, is_in) for is_in in (True, False) for column in ("token", "amount")))
-    return paired.withColumns({name: word_to_digits(F.col(name)) for name in ("amount_in", "amount_out")})
+    spelled = paired.withColumns({name: word_to_digits(F.col(name)) for name in ("amount_in", "amount_out")})
+    return spelled.withColumn("is_settled", F.col("token_in").isNotNull() & F.col("token_out").isNotNull())
 
 
-def liquidations(log_table: DataFrame) -> DataFrame:
-    """One row for each liquidation: whose debt was repaid by whom, and the collateral taken for it."""
-    return log_table.where(LIQUIDATION.emitted()).select(
-        *_EVENT_PLACE,
-        F.col("contract_address").alias("pool_address"),
-        LIQUIDATION.address("user").alias("borrower"),
+def liquidations(delivered: DataFrame, clearing_houses: DataFrame) -> DataFrame:
+    """One row for each liquidation by a listed clearing house: whose debt was repaid by whom, and for what.
+
+    ``delivered`` are the logs of the exchange's own subscription, of which each one's newest delivery counts.
+    """
+    topics = {name: F.lower(F.get("topics", index)) for index, name in enumerate(TOPICS)}
+    lowered = {name: F.lower(name) for name in ("tx_hash", "contract_address", "data")}
+    current = newest_per_key(delivered, "block_number", "event_index").fillna({"event_removed": False})
+    logs = settle(current.withColumns(topics | lowered).where(LIQUIDATION.emitted()))
+    return join_lookup(logs, clearing_houses, ["contract_address"], "left_semi").select(
+        "block_number",
+        "event_index",
+        "block_timestamp",
+        "tx_hash",
+        F.col("contract_address").alias("clearing_house"),
+        LIQUIDATION.address("account").alias("account"),
         LIQUIDATION.address("liquidator").alias("liquidator"),
-        LIQUIDATION.address("debtAsset").alias("debt_token"),
-        word_to_digits(LIQUIDATION.word("debtToCover")).alias("debt_repaid"),
-        LIQUIDATION.address("collateralAsset").alias("collateral_token"),
-        word_to_digits(LIQUIDATION.word("liquidatedCollateralAmount")).alias("collateral_seized"),
+        F.lit(DEBT_TOKEN).alias("debt_token"),
+        word_to_digits(LIQUIDATION.word("repaid")).alias("debt_repaid"),
+        LIQUIDATION.address("token").alias("collateral_token"),
+        word_to_digits(LIQUIDATION.word("seized")).alias("collateral_seized"),
     )
 
 
+def products(trade_table: DataFrame, pools: DataFrame, contracts: DataFrame) -> DataFrame:
+    """One row for each pool and pair of tokens in its settled trades, and one without tokens for a pool with none."""
+    pair = F.least("token_in", "token_out").alias("token_a"), F.greatest("token_in", "token_out").alias("token_b")
+    traded = trade_table.where("is_settled").groupBy("pool_address", *pair)
+    activity = {"trades": F.count("*"), "first_block": F.min("block_number"), "last_block": F.max("block_number")}
+    counted = traded.agg(*(figure.alias(name) for name, figure in activity.items()))
+    listed = rows = settle(pools.toDF("pool_address", "pool_name").join(counted, "pool_address", "left"))
+    metadata = contracts.select("contract_address", "token_symbol", "token_decimals")
+    for side in "ab":
+        token = metadata.toDF(f"token_{side}", f"symbol_{side}", f"decimals_{side}")
+        rows = join_lookup(rows, token, [f"token_{side}"], like=listed)
+    tokens = ("symbol_a", "decimals_a", "symbol_b", "decimals_b")
+    return rows.fillna({"trades": 0}).select("pool_address", "token_a", "token_b", "pool_name", *tokens, *activity)
+
+
 def accounts(trade_table: DataFrame, liquidation_table: DataFrame) -> DataFrame:
     """One row for each account that has traded or been liquidated."""
-    shared = ("block_timestamp", "pool_address")
-    traded = trade_table.select(F.col("trader").alias("account"), *shared, F.lit(True).alias("is_trade"))
-    events = traded.union(liquidation_table.select("borrower", *shared, F.lit(False)))
+    traded = trade_table.select(F.col("trader").alias("account"), "block_timestamp", "pool_address")
+    events = traded.unionByName(liquidation_table.select("account", "block_timestamp"), allowMissingColumns=True)
     return events.groupBy("account").agg(
-        F.count_if("is_trade").alias("trades"),
-        F.count_if(~F.col("is_trade")).alias("liquidations"),
+        F.count("pool_address").alias("trades"),
+        F.count_if(F.col("pool_address").isNull()).alias("liquidations"),
         F.count_distinct("pool_address").alias("pools"),
         F.min("block_timestamp").alias("first_seen"),
         F.max("block_timestamp").alias("last_seen"),
@@ -122,16 +165,32 @@ def markets(trade_table: DataFrame) -> DataFrame:
     )
 
 
-def exchange_trade_tables(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+def exchange_trade_tables(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, *, exchange: str = PARTNER
+) -> DataFrame:
     """Build the partner exchange's four tables, and return its trades.
 
     They are ``exchange_trades``, ``exchange_liquidations``, ``exchange_accounts`` and ``exchange_markets``.
     """
-    output_dir = output_folder(spark, output_dir)
-    is_relevant = F.col("topic_0").isin(SWAP.topic, LIQUIDATION.topic, TOKEN_TRANSFER.topic)
-    with staged(read_event_logs(Sources(spark, source_dir)).where(is_relevant)) as logs:
-        traded = save_table(trades(logs), output_dir, "exchange_trades", CHAIN_LAYOUT)
-        liquidated = save_table(liquidations(logs), output_dir, "exchange_liquidations", CHAIN_LAYOUT)
+    sources, output_dir = Sources(spark, source_dir), output_folder(spark, output_dir)
+    listings = sources.read("exchange_contracts")
+    with scratch_folder(spark):
+        swaps = trades(EVENT_LOGS.read(sources), listed_contracts(listings, exchange, "pool"))
+        traded = save_table(swaps, output_dir, "exchange_trades", CHAIN_LAYOUT)
+        seizures = liquidations(sources.read("liquidation_logs"), listed_contracts(listings, exchange, "clearinghouse"))
+        liquidated = save_table(seizures, output_dir, "exchange_liquidations", CHAIN_LAYOUT)
     save_table(accounts(traded, liquidated), output_dir, "exchange_accounts", Layout(sort_by=("account",)))
     save_table(markets(traded), output_dir, "exchange_markets", Layout(sort_by=("base_token", "quote_token", "day")))
     return traded
+
+
+def exchange_products(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, *, exchange: str = PARTNER
+) -> DataFrame:
+    """Build the table ``exchange_products``: each of the partner's pools with the token pairs traded there."""
+    sources = Sources(spark, source_dir)
+    with scratch_folder(spark):
+        pools = listed_contracts(sources.read("exchange_contracts"), exchange, "pool")
+        logs = read_untimed_logs(sources).withColumn("block_timestamp", F.lit(None).cast("timestamp"))
+        listed = products(trades(logs, pools), pools, sources.read("token_contracts"))
+        return save_table(listed, output_dir, "exchange_products", Layout(sort_by=("pool_address",)))

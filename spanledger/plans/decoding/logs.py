@@ -6,15 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spanledger.functions.abi import decode_fields
-from spanledger.functions.event_layouts import event_layouts
+from spanledger.functions.event_layouts import event_layout
 from spanledger.functions.hexadecimal import is_bytes, is_word
 from spanledger.operators.joins import join_lookup
-from spanledger.operators.ranking import first_per_key
 from spanledger.operators.sizing import settle
-from spanledger.plans.chain.blocks import CHAIN_LAYOUT
-from spanledger.plans.chain.logs import LOG_KEY, TOPICS, read_event_logs
+from spanledger.plans.chain.logs import EVENT_LOGS, LOG_KEY, TOPICS
+from spanledger.plans.chain.parsed import CHAIN_LAYOUT
+from spanledger.plans.decoding.contract_events import build_contract_events
 from spanledger.plans.decoding.events import STANDARD_EVENTS
-from spanledger.plans.decoding.registry import build_registry
 from spanledger.sources.catalog import Sources
 from spanledger.sources.table import save_table
 from spanledger.sources.workspace import output_folder, scratch_folder, stage
@@ -23,39 +22,52 @@ from spanledger.sources.workspace import output_folder, scratch_folder, stage
 _SHAPE = ("topic_0", "topic_count")
 
 
-def _listed_events(texts: DataFrame, name: str) -> DataFrame:
-    """For each description and log shape, the first such event in it, as the column ``name``."""
-    events = texts.select("abi_hash", F.posexplode(event_layouts("abi")).alias("place", "event"))
-    first = first_per_key(events.select("abi_hash", "place", "event.*"), ["abi_hash", *_SHAPE], ["place"])
-    return first.select("abi_hash", *_SHAPE, F.struct("event_name", "layout").alias(name))
+def _own_events(logs: DataFrame, events: DataFrame) -> DataFrame:
+    """For each contract with logs and each shape, its preferred ``event`` and the number of its ``rivals``."""
+    emitters = settle(logs.select("contract_address").distinct())
+    used = settle(join_lookup(events, emitters, ["contract_address"], "left_semi"))
+    layouts = used.select("description").distinct().withColumn("laid_out", event_layout("description"))
+    laid_out = join_lookup(used, settle(layouts.dropna()), ["description"], "inner")
+    event = F.struct("abi_source", "laid_out.event_name", "laid_out.layout")
+    shapes = laid_out.groupBy("contract_address", *(F.col("laid_out")[name].alias(name) for name in _SHAPE))
+    return shapes.agg(F.min_by(event, "preference").alias("event"), (F.count("*") - 1).alias("rivals"))
 
 
-def _with_event(logs: DataFrame, registry: DataFrame, texts: DataFrame) -> DataFrame:
-    """Add the ``event`` that the contract's description, or else a standard, has for the log's shape."""
-    shapes = settle(logs.select("contract_address", *_SHAPE).distinct())
-    described = settle(join_lookup(shapes, registry, ["contract_address"], "inner"))
-    own = join_lookup(described, settle(_listed_events(texts, "own")), ["abi_hash", *_SHAPE], "inner")
-    matched = join_lookup(logs, stage(own.select(*shapes.columns, "abi_source", "own")), shapes.columns)
+def _standard_events(spark: SparkSession) -> DataFrame:
+    entries = F.explode(F.lit([json.dumps(event.description()) for event in STANDARD_EVENTS]))
+    laid_out = spark.range(0, 1, 1, 1).select(entries.alias("entry")).select(event_layout("entry").alias("event"))
+    standard = F.struct(F.lit("standard").alias("abi_source"), "event_name", "layout")
+    return laid_out.select("event.*").select(*_SHAPE, standard.alias("standard"))
 
-    standards = json.dumps([event.description() for event in STANDARD_EVENTS])
-    built_in = logs.sparkSession.range(0, 1, 1, 1).select(F.lit("").alias("abi_hash"), F.lit(standards).alias("abi"))
-    matched = join_lookup(matched, _listed_events(built_in, "standard"), _SHAPE, like=logs)
-    source = F.coalesce("abi_source", F.when(F.col("standard").isNotNull(), "standard"))
-    return matched.withColumns({"abi_source": source, "event": F.coalesce("own", "standard")})
 
+def _with_event(logs: DataFrame, events: DataFrame) -> DataFrame:
+    """Add the ``event`` for the log's shape: the contract's own, else a standard one, else an anonymous one."""
+    own = stage(_own_events(logs, events))
+    named = own.select("contract_address", *_SHAPE, F.col("event").alias("own"))
+    anonymous = own.where(F.col("topic_0").isNull()).drop("topic_0").withColumnRenamed("event", "anonymous")
+    matched = join_lookup(logs, named, ["contract_address", *_SHAPE])
+    matched = join_lookup(matched, _standard_events(logs.sparkSession), _SHAPE, like=logs)
+    matched = join_lookup(matched, settle(anonymous), ["contract_address", "topic_count"], like=logs)
+    is_anonymous = F.coalesce("own", "standard").isNull() & F.col("anonymous").isNotNull()
+    event = F.coalesce("own", "standard", F.when(F.col("rivals") == 0, F.col("anonymous")))
+    return matched.withColumns({"event": event, "is_anonymous": is_anonymous})
 
-def decode_logs(log_table: DataFrame, registry: DataFrame, texts: DataFrame) -> DataFrame:
+
+def decode_logs(log_table: DataFrame, events: DataFrame) -> DataFrame:
     """Every log with its ``event_name`` and ``fields``, indexed ones first. See ``decode_fields`` for the values.
 
-    The ``status`` is "decoded", "unknown" if no description has the event, or "malformed" if the log lacks
-    some of its fields. ``log_table`` is read twice, so it should be a written table.
+    ``events`` are the ``contract_events``. The ``status`` is "decoded", "unknown" if no description has the event, or
+    "malformed" if the log lacks some of its fields. It is "anonymous" if the only events that fit are ones that no
+    topic names; name and fields are then a guess, made if there is just one. ``log_table`` is read twice, so it
+    should be a written table.
     """
     logs = log_table.withColumn("topic_count", F.array_size(F.array_compact(F.array(*TOPICS))))
-    matched = _with_event(logs, registry, texts)
+    matched = _with_event(logs, events)
     topics = F.array(*(F.when(is_word(F.col(name)), F.col(name)) for name in TOPICS))
     checked = matched.withColumns({"topics": topics, "data": F.when(is_bytes(F.col("data")), F.col("data"))})
     decoded = checked.withColumn("fields", decode_fields(F.col("event.layout"), F.col("topics"), F.col("data")))
     is_whole = F.forall("fields", lambda field: field["value"].isNotNull())
+    status = F.when(F.col("is_anonymous"), "anonymous").when(is_whole, "decoded").when(~is_whole, "malformed")
     return decoded.select(
         *LOG_KEY,
         "block_timestamp",
@@ -64,23 +76,18 @@ def decode_logs(log_table: DataFrame, registry: DataFrame, texts: DataFrame) ->
         "contract_address",
         "topic_0",
         "event_removed",
-        F.when(is_whole, "decoded").when(~is_whole, "malformed").otherwise("unknown").alias("status"),
-        "abi_source",
+        status.otherwise("unknown").alias("status"),
+        "event.abi_source",
         "event.event_name",
         "fields",
     )
 
 
-def build_decoded_logs(sources: Sources, submissions: DataFrame, output_dir: str | None) -> DataFrame:
-    """Write the registry that the submissions give and then ``decoded_event_logs``, which is returned."""
-    output_dir = output_folder(sources.spark, output_dir)
-    with scratch_folder(sources.spark):
-        log_table = sources.written_or("event_logs", lambda: stage(read_event_logs(sources)))
-        decoded = decode_logs(log_table, *build_registry(sources, submissions, output_dir))
-        return save_table(decoded, output_dir, "decoded_event_logs", CHAIN_LAYOUT)
-
-
 def decoded_event_logs(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Decode every event log by its contract's description in ``abi_submissions``, or else as a standard event."""
-    sources = Sources(spark, source_dir)
-    return build_decoded_logs(sources, sources.read("abi_submissions"), output_dir)
+    """Decode every event log by the events of its contract and its implementations, or else as a standard event."""
+    sources, output_dir = Sources(spark, source_dir), output_folder(spark, output_dir)
+    with scratch_folder(spark):
+        logs = EVENT_LOGS.read(sources)
+        log_table = logs if sources.written(EVENT_LOGS.name) else stage(logs)
+        decoded = decode_logs(log_table, build_contract_events(sources, output_dir))
+        return save_table(decoded, output_dir, "decoded_event_logs", CHAIN_LAYOUT)

@@ -12,9 +12,10 @@ from spanledger.operators.joins import join_lookup
 from spanledger.operators.ranking import first_per_key
 from spanledger.operators.sizing import settle
 from spanledger.plans.chain.blocks import TX_KEY
-from spanledger.plans.chain.traces import read_traces
+from spanledger.plans.chain.traces import TRACES
 from spanledger.sources.catalog import Sources
 from spanledger.sources.layout import Layout
+from spanledger.sources.rpc import strict_json
 from spanledger.sources.table import save_table
 from spanledger.sources.workspace import output_folder
 
@@ -22,10 +23,18 @@ from spanledger.sources.workspace import output_folder
 SUBMISSION_SOURCES = ("verified", "user")
 
 
-def _abi_hash() -> Column:
+def abi_hash() -> Column:
+    """What stands for a description's text in joins."""
     return F.sha2("abi", 256).alias("abi_hash")
 
 
+def distinct_texts(submissions: DataFrame) -> DataFrame:
+    """Each distinct description that is a JSON list with something in it, as ``abi_hash`` and ``abi``."""
+    # Taking the text from an aggregate keeps the filter, and so the parsing, from being applied to every copy.
+    distinct = submissions.groupBy(abi_hash()).agg(F.first("abi").alias("abi"))
+    return distinct.where(F.array_size(strict_json("abi", "array<string>")) > 0)
+
+
 def abi_texts(submissions: DataFrame) -> DataFrame:
     """Each distinct description that is a JSON list with at least one event or function."""
     kinds = F.from_json("abi", "array<struct<type string>>")["type"]
@@ -33,9 +42,7 @@ def abi_texts(submissions: DataFrame) -> DataFrame:
     def entries(kind: str) -> Column:
         return F.array_size(F.filter(kinds, lambda listed: listed == kind)).alias(f"{kind}_count")
 
-    # Taking the text from an aggregate keeps the filter, and so the parsing, from being applied to every copy.
-    distinct = submissions.groupBy(_abi_hash()).agg(F.first("abi").alias("abi"))
-    counted = distinct.where(F.json_array_length("abi") > 0).select("*", entries("event"), entries("function"))
+    counted = distinct_texts(submissions).select("*", entries("event"), entries("function"))
     return counted.where(F.col("event_count") + F.col("function_count") > 0)
 
 
@@ -43,7 +50,7 @@ def usable_submissions(submissions: DataFrame, texts: DataFrame) -> DataFrame:
     """The submissions from a known source that name a contract and hold one of the ``abi_texts``."""
     address = F.lower("contract_address")
     claims = submissions.where(F.col("source").isin(*SUBMISSION_SOURCES) & is_address(address)).select(
-        address.alias("contract_address"), F.col("source").alias("abi_source"), "submitted_at", _abi_hash()
+        address.alias("contract_address"), F.col("source").alias("abi_source"), "submitted_at", abi_hash()
     )
     return join_lookup(settle(claims.distinct()), settle(texts.drop("abi")), ["abi_hash"], "inner")
 
@@ -69,16 +76,13 @@ def choose_abis(usable: DataFrame, trace_table: DataFrame) -> DataFrame:
     return first_per_key(candidates, ["contract_address"], [F.desc_nulls_first("last_call")]).drop("last_call")
 
 
-def build_registry(sources: Sources, submissions: DataFrame, output_dir: str | None) -> tuple[DataFrame, DataFrame]:
-    """Write the tables ``contract_abis`` and ``abi_texts``, and return both as read back."""
-    output_dir = output_folder(sources.spark, output_dir)
-    texts = save_table(abi_texts(submissions), output_dir, "abi_texts", Layout())
-    chosen = choose_abis(usable_submissions(submissions, texts), read_traces(sources))
-    return save_table(chosen, output_dir, "contract_abis", Layout(sort_by=("contract_address",))), texts
-
-
 def contract_abi_registry(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Choose each contract's interface description from ``abi_submissions`` or, for a proxy, by inheritance."""
-    sources = Sources(spark, source_dir)
-    registry, _ = build_registry(sources, sources.read("abi_submissions"), output_dir)
-    return registry
+    """Choose each contract's interface description from ``abi_submissions`` or, for a proxy, by inheritance.
+
+    Writes the tables ``contract_abis``, which is returned, and ``abi_texts``.
+    """
+    sources, output_dir = Sources(spark, source_dir), output_folder(spark, output_dir)
+    submissions = sources.read("abi_submissions")
+    texts = save_table(abi_texts(submissions), output_dir, "abi_texts", Layout())
+    chosen = choose_abis(usable_submissions(submissions, texts), TRACES.read(sources))
+    return save_table(chosen, output_dir, "contract_abis", Layout(sort_by=("contract_address",)))

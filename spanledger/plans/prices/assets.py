@@ -9,11 +9,16 @@ from spanledger.sources.layout import Layout
 from spanledger.sources.table import save_table
 
 
-def assets(listings: DataFrame, contracts: DataFrame, prices: DataFrame) -> DataFrame:
-    """One row for each listed token. Where listings disagree, the one whose flag changed last leads."""
-    listed = listings.where(F.col("token_address").isNotNull()).fillna({"is_verified": False})
+def leading_listings(listings: DataFrame) -> DataFrame:
+    """Each token's listing whose flag changed last, a verified one in a tie. A null flag is false."""
     order = [F.desc_nulls_last("is_verified_modified_timestamp"), F.desc("is_verified"), "asset_id"]
-    leading = first_per_key(listed, ["token_address"], order)
+    return first_per_key(listings.fillna({"is_verified": False}), ["token_address"], order)
+
+
+def assets(listings: DataFrame, contracts: DataFrame, prices: DataFrame) -> DataFrame:
+    """One row for each listed token, from the one of its ``leading_listings``."""
+    listed = listings.where(F.col("token_address").isNotNull())
+    leading = leading_listings(listed)
     counts = listed.groupBy("token_address").agg(F.count_distinct("asset_id").alias("listings"))
     metadata = contracts.withColumnRenamed("contract_address", "token_address").drop("_inserted_timestamp")
     latest = (

@@ -6,7 +6,10 @@ from pyspark.sql import functions as F
 from spanledger.functions.money import is_positive_finite
 from spanledger.functions.time import HOUR, micros, shift, utc_hour, utc_month
 from spanledger.operators.bounds import highest
+from spanledger.operators.joins import join_lookup
 from spanledger.operators.ranking import first_per_key
+from spanledger.operators.sizing import settle
+from spanledger.plans.prices.assets import leading_listings
 from spanledger.plans.prices.lookup import PRICE_KEY
 from spanledger.sources.catalog import Sources
 from spanledger.sources.layout import Layout, Partitioning
@@ -22,8 +25,8 @@ def best_quote_first() -> list[Column]:
 
 
 def usable_quotes(quotes: DataFrame) -> DataFrame:
-    """The quotes that name a token and a possible price, with their arrival as ``quote_loaded_at``."""
-    usable = quotes.where(F.col("token_address").isNotNull() & is_positive_finite("price"))
+    """The quotes that have a possible price, with their arrival as ``quote_loaded_at``."""
+    usable = quotes.where(is_positive_finite("price"))
     return usable.select(*PRICE_KEY, "price", "quoted_at", F.col("_inserted_timestamp").alias("quote_loaded_at"))
 
 
@@ -59,6 +62,16 @@ def filled_prices(quotes: DataFrame, carry_hours: int) -> DataFrame:
     )
 
 
+def published_prices(quotes: DataFrame, listings: DataFrame, carry_hours: int) -> DataFrame:
+    """``filled_prices`` with each token's verified flag. A null token is the chain's own coin, in both inputs."""
+    # A struct lets the coin's null address match itself.
+    token = F.struct("token_address").alias("token")
+    verified = settle(leading_listings(listings).where("is_verified").select(token, "is_verified"))
+    filled = filled_prices(quotes, carry_hours).select("*", token)
+    flagged = join_lookup(filled, verified, ["token"], like=quotes.select(token)).fillna({"is_verified": False})
+    return flagged.select(*PRICE_KEY, "price", "is_verified", "is_imputed")
+
+
 def price_ohlc_hourly(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn providers' quotes into the table ``price_candles``. A null token is the chain's own coin."""
     quotes = Sources(spark, source_dir).read("token_prices")
@@ -69,5 +82,17 @@ def price_hourly_filled(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, *, carry_hours: int = 24
 ) -> DataFrame:
     """Build the table ``prices_filled`` from raw quotes, carrying the last price over short gaps."""
-    quotes = Sources(spark, source_dir).read("token_prices")
+    quotes = Sources(spark, source_dir).read("token_prices").dropna(subset="token_address")
     return save_table(filled_prices(quotes, carry_hours), output_dir, "prices_filled", PRICE_LAYOUT)
+
+
+def prices_hourly_build(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, *, carry_hours: int = 24
+) -> DataFrame:
+    """Build the table ``prices_hourly``, which every valuation reads, from quotes and listings.
+
+    Written to the source folder, it takes the place of a delivered table of that name.
+    """
+    read = Sources(spark, source_dir).read
+    prices = published_prices(read("token_prices"), read("asset_metadata"), carry_hours)
+    return save_table(prices, output_dir, "prices_hourly", PRICE_LAYOUT)

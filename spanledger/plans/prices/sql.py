@@ -6,15 +6,24 @@ CANDLES = """
     FROM (SELECT DISTINCT token_address, hour, provider, quoted_at, price FROM token_prices)
     WHERE price > 0 AND isfinite(price) GROUP BY ALL"""
 
-FILLED_PRICES = """
+_FILLED_WITH_COIN = """
     WITH own AS (
         SELECT token_address, date_trunc('hour', hour) AS source_hour,
             first(price ORDER BY quoted_at DESC, _inserted_timestamp DESC, price DESC) AS price
-        FROM token_prices WHERE token_address IS NOT NULL AND price > 0 AND isfinite(price) GROUP BY ALL)
+        FROM token_prices WHERE price > 0 AND isfinite(price) GROUP BY ALL)
     SELECT token_address, source_hour + to_hours(age) AS hour, price, source_hour, age > 0 AS is_imputed
     FROM (SELECT *, unnest(range(25)) AS age FROM own) WHERE hour <= (SELECT max(source_hour) FROM own)
     QUALIFY row_number() OVER (PARTITION BY token_address, hour ORDER BY age) = 1"""
 
+FILLED_PRICES = f"FROM ({_FILLED_WITH_COIN}) WHERE token_address IS NOT NULL"
+
+PUBLISHED_PRICES = f"""
+    SELECT token_address, hour, price, coalesce((
+        SELECT is_verified FROM asset_metadata m WHERE m.token_address IS NOT DISTINCT FROM p.token_address
+        ORDER BY is_verified_modified_timestamp DESC NULLS LAST, is_verified IS true DESC LIMIT 1
+    ), false) AS is_verified, is_imputed
+    FROM ({_FILLED_WITH_COIN}) p"""
+
 ASSETS = """
     SELECT token_address, asset_id, coalesce(is_verified, false) AS is_verified, is_verified_modified_timestamp,
         count(DISTINCT asset_id) OVER (PARTITION BY token_address) AS listings, token_name, token_symbol,

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from spanledger.functions.hexadecimal import is_address
 from spanledger.functions.time import DAY
-from spanledger.plans.chain.blocks import blocks
 from spanledger.plans.chain.logs import event_logs
 from spanledger.plans.chain.transactions import block_slots
 from spanledger.plans.decoding.events import NFT_TRANSFER, TOKEN_TRANSFER
@@ -82,5 +81,5 @@ def wallet_scores(
     # An answer cannot land before its block was made, so older ones need not be parsed.
     may_be_recent = F.col("_inserted_timestamp") >= start - DAY
     raw_blocks, raw_receipts = read("raw_blocks").where(may_be_recent), read("raw_receipts").where(may_be_recent)
-    logs = event_logs(raw_receipts, blocks(raw_blocks))
+    logs = event_logs(raw_receipts, raw_blocks)
     return scores(wallet_actions(block_slots(raw_blocks), logs, read("bridge_activity")), start, settings.run_time)

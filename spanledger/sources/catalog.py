@@ -1,12 +1,15 @@
 """Finding and reading tables by name."""
 
-from collections.abc import Callable
+from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from spanledger.functions.time import DAY, day_start, shift
 from spanledger.sources import files
-from spanledger.sources.layout import Layout
+from spanledger.sources.layout import BY_BLOCK_DATE, Layout
 from spanledger.sources.schemas import SCHEMAS
 from spanledger.sources.table import Table
 
@@ -38,10 +41,24 @@ class Sources:
         found = self._require(name)
         return found.read() if isinstance(found, Table) else self.spark.read.parquet(found)
 
-    def written_or(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
-        """The table if an earlier job has written it, however long ago, and otherwise what ``build`` makes."""
+    def read_dates(self, name: str, dates: Sequence[date | str]) -> DataFrame:
+        """The rows whose ``block_timestamp`` is on one of the UTC dates. A table kept by date opens just those."""
+        found = self._require(name)
+        if isinstance(found, Table) and found.has_folders_by(BY_BLOCK_DATE):
+            return found.read(dates)
+        time, starts = F.col(BY_BLOCK_DATE.source), [day_start(F.lit(day)) for day in sorted(map(str, dates))]
+        in_span = (time >= starts[0]) & (time < shift(starts[-1], DAY)) if starts else F.lit(False)
+        return self.read(name).where(in_span & BY_BLOCK_DATE.value().cast("string").isin(*map(str, dates)))
+
+    def scan(self, name: str) -> DataFrame:
+        """Like ``read``, with a written table's partition column, on which a filter skips whole folders."""
+        found = self._require(name)
+        return found.scan() if isinstance(found, Table) else self.read(name)
+
+    def written(self, name: str) -> Table | None:
+        """The table if a job has written it."""
         found = self._find(name)
-        return found.read() if isinstance(found, Table) else build()
+        return found if isinstance(found, Table) else None
 
     def relation(self, name: str) -> str:
         """The table in the words of Spark SQL's ``FROM`` clause."""

@@ -16,12 +16,17 @@ from spanledger.operators.sizing import spread
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def parsed_result(result_type: str) -> Column:
-    """The ``result`` in an answer's ``data``; null if that is not valid JSON or has none of the declared type."""
+def strict_json(text: Column | str, schema: str) -> Column:
+    """The text as a value of the declared type; null unless all of it is valid JSON."""
     # from_json keeps what it could read of broken text and ignores whatever follows the first value. Read
     # as an element of a list, the text has to be complete and has to end.
-    is_json = F.json_array_length(F.concat(F.lit("["), "data", F.lit(",0]"))) == 2
-    return F.when(is_json, F.from_json("data", f"result {result_type}", _STANDARD_JSON)["result"])
+    is_json = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2
+    return F.when(is_json, F.from_json(text, schema, _STANDARD_JSON))
+
+
+def parsed_result(result_type: str) -> Column:
+    """The ``result`` in an answer's ``data``; null if that is not valid JSON or has none of the declared type."""
+    return strict_json("data", f"result {result_type}")["result"]
 
 
 def parse_answers(raw: DataFrame, result_fields: str) -> DataFrame:

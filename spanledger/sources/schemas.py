@@ -38,6 +38,11 @@ SCHEMAS = {
     "raw_traces": f"block_number bigint, tx_position int, {_NODE_ANSWER}",
     "raw_token_reads": f"contract_address string, function_selector string, {_NODE_ANSWER}",
     "abi_submissions": "contract_address string, source string, abi string, submitted_at timestamp",
+    "exchange_contracts": "contract_address string, exchange string, role string, contract_name string",
+    "liquidation_logs": """
+        block_number bigint, event_index int, block_timestamp timestamp, tx_hash string, origin_from_address string,
+        origin_to_address string, origin_function_signature string, tx_value decimal(38,0), contract_address string,
+        topics array<string>, data string, event_removed boolean, _inserted_timestamp timestamp""",
     "bridge_contracts": """
         bridge_address string, platform string, version string, token_address string, endpoint_address string""",
     "bridge_endpoints": "endpoint_id bigint, chain string",

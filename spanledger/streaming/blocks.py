@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from spanledger.operators.upsert import append_new
-from spanledger.plans.chain.blocks import CHAIN_LAYOUT, block_answers
+from spanledger.plans.chain.blocks import block_answers
+from spanledger.plans.chain.parsed import CHAIN_LAYOUT
 from spanledger.sources.catalog import Sources
 from spanledger.sources.table import Table, open_table
 from spanledger.sources.workspace import output_folder, stage

@@ -4,6 +4,7 @@ All of it, the broken node answers included, is made up for the tests. The table
 real sources give: keys are never null, and rows with equal keys and load times are copies.
 """
 
+import json
 import math
 from datetime import datetime, timedelta
 from decimal import Decimal
@@ -235,6 +236,49 @@ def _raw_tables(dice: _Dice) -> dict[str, list[dict]]:
     }
 
 
+def _directories(dice: _Dice) -> dict[str, list[dict]]:
+    def parameter(depth: int = 0) -> dict:
+        kind = dice.choice(["address", "uint256[][2]", "tuple", "tuple[]"][: 4 - depth])
+        members = {"components": [parameter(depth + 1) for _ in range(dice.randrange(3))]} if "tuple" in kind else {}
+        return {"type": kind} | members | dice.some_fields({"name": dice.choice("aB"), "indexed": dice.random() < 0.5})
+
+    def entry() -> dict:
+        inputs = [parameter() for _ in range(dice.randrange(3))]
+        named = {"type": dice.mostly(["event"], ["function"]), "name": dice.choice(["Sent", "sent"])}
+        return dice.some_fields(named | {"inputs": inputs, "topic": word(dice.choice([0xA, 0xB])).upper()})
+
+    def submission() -> dict:
+        description = json.dumps([entry() for _ in range(3)])
+        return {
+            "contract_address": dice.mostly(_TOKENS + _WALLETS[2:5], _JUNK),
+            "source": dice.mostly(["verified", "user"], [None]),
+            "abi": dice.mostly([description], [None, "[]", "{}", description[:-1], f"{description} x", "[{'a': 1}]"]),
+            "submitted_at": dice.choice(_EDGES[:2]),
+        }
+
+    def exchange_contract() -> dict:
+        return {
+            "contract_address": dice.mostly(_TOKENS[:2], _JUNK),
+            "exchange": dice.mostly(["tidewharf"], ["rival", None]),
+            "role": dice.mostly(["pool"], ["router", None]),
+            "contract_name": dice.choice(["Pool", "pool", None]),
+        }
+
+    def label() -> dict:
+        return {
+            "blockchain": dice.mostly(["hearth", "Hearth"], [" hearth", "corvane", None]),
+            "address": dice.mostly([_TOKENS[0], _WALLETS[2]], _JUNK),
+            "source": dice.choice(["analyst", "heuristic", "community"]),
+            "modified_timestamp": dice.choice(_EDGES[:3]),
+            "project_name": dice.choice(["Dock", "dock", "Mill", None]),
+            "is_curated": dice.choice([True, False, None]),
+            "is_deleted": dice.mostly([False, None], [True]),
+        }
+
+    makers = {"abi_submissions": submission, "exchange_contracts": exchange_contract, "label_store": label}
+    return {name: dice.with_copies([make() for _ in range(40)]) for name, make in makers.items()}
+
+
 def awkward_tables(seed: int) -> dict[str, list[dict]]:
     """The rows of each source table."""
     dice = _Dice(seed)
@@ -244,4 +288,5 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         "bridge_activity": _unique([_stored(dice) for _ in range(220)], "_id", "_inserted_timestamp"),
         **_lookups(dice),
         **_raw_tables(dice),
+        **_directories(dice),
     }

@@ -37,13 +37,20 @@ def spark_at_scale(spark) -> SparkSession:
 
 
 @pytest.fixture(scope="session")
-def sample_dir() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+def data_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample tables sf0.01 and sf0.1", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def large_sample_dir() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+def sample_dir(data_dir) -> str:
+    return f"{data_dir}/sf0.01"
+
+
+@pytest.fixture(scope="session")
+def large_sample_dir(data_dir) -> str:
+    return f"{data_dir}/sf0.1"
 
 
 @pytest.fixture(scope="session")

@@ -77,6 +77,15 @@ def price(usd: float | None = 2.0, hour: str = "20 10:00", **changes: object) ->
     return {"token_address": TOKEN, "hour": at(hour), "price": usd, "is_verified": True} | changes
 
 
+def quote(usd: float | None = 2.0, hour: str = "20 10:00", loaded: str = "25", **changes: object) -> dict:
+    return price(usd, hour) | {"provider": "one", "quoted_at": at(hour), "_inserted_timestamp": at(loaded)} | changes
+
+
+def listing(is_verified: bool | None = True, changed: str | None = "25", **changes: object) -> dict:
+    flag = {"is_verified": is_verified, "is_verified_modified_timestamp": changed and at(changed)}
+    return {"token_address": TOKEN, "asset_id": "test"} | flag | changes
+
+
 def answer(result: object, loaded: str = "2023-10-25", **request: object) -> dict:
     data = json.dumps({"jsonrpc": "2.0", "id": 1, "result": result})
     return {"block_number": 1, "tx_position": 0, "data": data, "_inserted_timestamp": at(loaded)} | request
@@ -86,6 +95,15 @@ def log(emitter: str, *topics: str, data: str = "0x", **changes: object) -> dict
     return {"address": emitter, "topics": topics, "data": data} | changes
 
 
+def transfer(sender: int, receiver: int, amount: int, token: str = TOKEN) -> dict:
+    topic = "0xddf252ad1be2c89b69c2b068fc378daa952ba7f163c4a11628f55a4df523b3ef"
+    return log(token, topic, word(sender), word(receiver), data=word(amount))
+
+
+def block(number: int = 1, time: str = "20 10:30", loaded: str = "2023-10-25", **fields: object) -> dict:
+    return answer({"timestamp": hex(int(at(time).timestamp()))} | fields, loaded, block_number=number)
+
+
 def receipt(*logs: dict, **request: object) -> dict:
     numbered = [{"logIndex": hex(index)} | each for index, each in enumerate(logs)]
     return answer({"transactionHash": word(1), "status": "0x1", "logs": numbered}, **request)
@@ -95,7 +113,8 @@ def receipt(*logs: dict, **request: object) -> dict:
 def _arrow_schema(name: str) -> pa.Schema:
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        connection.execute(f"CREATE TABLE t ({SCHEMAS[name].replace(' timestamp', ' timestamptz')})")
+        columns = SCHEMAS[name].replace(" timestamp", " timestamptz").replace("array<string>", "string[]")
+        connection.execute(f"CREATE TABLE t ({columns})")
         return connection.sql("FROM t").to_arrow_table().schema
 
 

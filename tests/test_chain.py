@@ -1,13 +1,40 @@
 """Cases of the chain's tables that the comparison with SQL does not reach."""
 
+from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
+from datetime import date
+from pathlib import Path
+from random import Random
+
+import pytest
+from pyspark.errors import PythonException
+
+from spanledger.jobs import JOBS
 from spanledger.plans.chain import sql
 from spanledger.plans.chain.labels import address_labels
 from spanledger.plans.chain.refresh import core_tables_incremental
 from spanledger.plans.chain.traces import core_traces
 from spanledger.plans.chain.transfers import core_native_transfers, core_token_transfers
+from spanledger.plans.decoding.exchange import SWAP
 from spanledger.sources.catalog import Sources
 from tests.comparison import assert_matches_sql, run_sql
-from tests.rows import address, answer, at, log, receipt, values, word
+from tests.rows import (
+    TOKEN,
+    address,
+    answer,
+    at,
+    block,
+    contract,
+    log,
+    price,
+    receipt,
+    transfer,
+    values,
+    word,
+    words,
+    write_sources,
+)
+from tests.test_decoding import delegation, send, submission
 
 
 def test_calls_are_followed_to_the_deepest_level_a_chain_allows(spark, sources_with):
@@ -16,6 +43,92 @@ def test_calls_are_followed_to_the_deepest_level_a_chain_allows(spark, sources_w
     assert values(traces, "depth", "trace_succeeded") == [(depth, depth < 1000) for depth in range(1025)]
 
 
+def test_a_trace_too_deep_to_read_is_an_error_rather_than_dropped(spark, sources_with):
+    nested = '{"result": ' + '{"calls": [' * 100_000 + "]}" * 100_000 + "}"
+    with pytest.raises(PythonException, match="nested too deeply"):
+        core_traces(spark, sources_with(raw_traces=[answer(None, data=nested)]))
+
+
+def busy_block(number: int, seed: int, loaded: str) -> dict[str, list[dict]]:
+    """The answers for a block in which everything happens that some job reads. ``seed`` tells its versions apart."""
+    collectible = transfer(0, 2, 0) | {"topics": [*transfer(0, 2, 0)["topics"], word(seed)], "data": "0x"}
+    swap = log(address(3), SWAP.topic, word(1), data=words(seed, 1))
+    logs = [transfer(1, 3, seed, address(seed)), transfer(3, 1, 1), swap, collectible, send(address(4), 1, seed)]
+    calls = [{"type": "CREATE", "from": address(1), "to": address(seed), "value": hex(seed)}, delegation(seed, 1)]
+    return {
+        "raw_blocks": [block(number, loaded=loaded, transactions=[{"hash": word(1), "from": address(seed)}])],
+        "raw_receipts": [receipt(*logs, loaded=loaded, block_number=number)],
+        "raw_traces": [answer({"calls": calls}, loaded, block_number=number)],
+    }
+
+
+@pytest.mark.parametrize("loaded", ["2023-11-01", "2023-10-25 01:00"], ids=["on time", "among the settled"])
+def test_jobs_see_answers_and_forks_that_landed_after_the_core_tables_were_written(spark, sources_with, loaded):
+    def tables(*blocks: dict) -> dict:
+        return {name: [row for each in blocks for row in each[name]] for name in blocks[0]} | {
+            "abi_submissions": [submission(1, {"type": "event", "name": "Done"})],
+            "exchange_contracts": [{"contract_address": address(3), "exchange": "tidewharf", "role": "pool"}],
+            "bridge_contracts": [{"bridge_address": address(4), "platform": "stargate"}],
+            "label_store": [{"blockchain": "hearth", "address": address(1), "project_name": "Mill"}],
+        }
+
+    early = busy_block(1, 11, "2023-10-25"), busy_block(2, 12, "2023-10-28")
+    warehouse = sources_with(**tables(*early))
+    core_tables_incremental(spark, warehouse, warehouse)
+    everything = tables(*early, busy_block(1, 13, loaded), busy_block(3, 14, loaded))
+    write_sources(Path(warehouse), **everything)
+    folders = warehouse, sources_with(**everything), sources_with(**tables(*early))
+
+    def check(name: str) -> None:
+        current, from_scratch, stale = (sorted(map(repr, JOBS[name](spark, each).collect())) for each in folders)
+        assert current == from_scratch != stale, name
+
+    names = """core_token_transfers nft_transfers core_native_transfers core_contracts token_read_worklist
+        address_labels contract_abi_registry decoded_event_logs exchange_trade_tables bridge_feed_decode"""
+    with ThreadPoolExecutor(5) as pool:
+        list(pool.map(check, names.split()))
+
+
+def test_balances_are_exact_at_any_width(spark, sources_with):
+    dice = Random(1)
+    amounts = [0, 1, 10**18 - 1, 10**18, 10**36, 2**255, 2**256 - 1]
+    days = {day: [(*dice.choices(range(4), k=2), dice.choice(amounts)) for _ in range(25)] for day in (20, 21, 23)}
+    days[24] = [(8, 9, 10**18), (9, 8, 10**18), (7, 7, 5)]
+    sources = sources_with(
+        raw_blocks=[block(day, f"{day} 23:59:59") for day in days],
+        raw_receipts=[receipt(*(transfer(*each) for each in moves), block_number=day) for day, moves in days.items()],
+        token_contracts=[contract()],
+    )
+    expected, balances = [], Counter()
+    for day, moves in days.items():
+        for holder in {party for move in moves for party in move[:2]}:
+            own = [amount * ((to == holder) - (by == holder)) for by, to, amount in moves if holder in (by, to)]
+            balances[holder] += sum(own)
+            figures = len(own), str(sum(own)), str(balances[holder]), pytest.approx(balances[holder] / 100)
+            expected.append((TOKEN, address(holder), date(2024, 1, day), *figures))
+    assert values(JOBS["token_daily_balances"](spark, sources)) == sorted(expected)
+
+
+def test_project_flows_leave_out_moves_within_a_project(spark, sources_with):
+    def edit(number, project, source="scan", **changes):
+        label = {"address": address(number), "project_name": project, "source": source}
+        return {"blockchain": "Hearth", "modified_timestamp": at("01")} | label | changes
+
+    store = [edit(1, "Mill"), edit(1, None, "desk", is_curated=True), edit(2, "Mill"), edit(3, "dock"), edit(3, "Dock")]
+    moves = [transfer(1, 2, 100), transfer(1, 3, 200), transfer(4, 2, 300), transfer(3, 5, 400, address(0x71))]
+    sources = sources_with(
+        label_store=[*store, *store, edit(4, "Gone"), edit(4, "Gone", is_deleted=True)],
+        raw_receipts=[receipt(*moves)],
+        raw_blocks=[block()],
+        token_contracts=[contract()],
+        prices_hourly=[price()],
+    )
+    assert values(JOBS["labeled_project_flows"](spark, sources)) == [
+        (date(2024, 1, 20), "Dock", 1, 1, 4.0, 0.0, 1),
+        (date(2024, 1, 20), "Mill", 1, 1, 6.0, 4.0, 0),
+    ]
+
+
 def test_refreshed_core_tables_equal_a_full_build_and_serve_later_jobs(spark, sample_dir, sources_with):
     lookups = {name: run_sql(sample_dir, f"FROM {name}").to_pylist() for name in ("token_contracts", "prices_hourly")}
     without_answers = sources_with(**lookups)

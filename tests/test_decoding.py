@@ -8,14 +8,24 @@ import pytest
 
 from spanledger.functions.keccak import keccak256
 from spanledger.plans.bridge.build import bridge_full_build
-from spanledger.plans.decoding.bridges import PACKET_SENT, TOKENS_SENT, bridge_feed_decode
+from spanledger.plans.chain.sql import EVENT_LOGS, FUNGIBLE_TRANSFERS
+from spanledger.plans.decoding.bridges import bridge_feed_decode
+from spanledger.plans.decoding.contract_events import contract_event_abis
 from spanledger.plans.decoding.events import TOKEN_TRANSFER, Event
-from spanledger.plans.decoding.exchange import LIQUIDATION, SWAP, exchange_trade_tables
+from spanledger.plans.decoding.exchange import DEBT_TOKEN, LIQUIDATION, SWAP, exchange_products, exchange_trade_tables
 from spanledger.plans.decoding.logs import decoded_event_logs
 from spanledger.plans.decoding.registry import contract_abi_registry
 from spanledger.plans.decoding.tokens import SELECTORS, token_read_decode
 from spanledger.sources.catalog import Sources
-from tests.rows import TOKEN, address, answer, at, contract, log, price, receipt, sized, values, word, words
+from tests.comparison import assert_matches_sql, run_sql
+from tests.rows import TOKEN, address, answer, at, contract, log, price, receipt, sized, transfer, values, word, words
+
+# The topics of OFTSent and PacketSent, written out so that they do not come from the decoder's own declarations.
+SEND_TOPIC = "0x85496b760a4b7f8d66384b9df21b381f5d1b1e79f229a47aaf4c232edc2fe59a"
+PACKET_TOPIC = "0x1ab700d4ced0c005b164c0f789fd09fcbb0156d4c2041b8a3bfbcd961cd1567f"
+
+# What precedes a packet's id: version, nonce, source endpoint, sender, destination endpoint and receiver.
+PACKET_HEADER = bytes.fromhex("01" + "000000000000002a" + "0000cb25" + "aa" * 32 + "0000001e" + "bb" * 32)
 
 
 def submission(number, *entries, source="verified", day="01", **changes):
@@ -23,6 +33,10 @@ def submission(number, *entries, source="verified", day="01", **changes):
     return described | {"source": source, "submitted_at": at(day)} | changes
 
 
+def delegation(proxy, target, **changes):
+    return {"type": "DELEGATECALL", "from": address(proxy), "to": address(target)} | changes
+
+
 def encode(value):
     """Whether a value is dynamic, and its digits. Lists are dynamic arrays; tuples are tuples or fixed arrays."""
     if isinstance(value, int):
@@ -82,7 +96,7 @@ def test_every_kind_of_value_survives_encoding_and_decoding(session, request, so
         "selector": "0xc0ffee00",
         "blob": "0x" + "00ff" * 20,
         "note": "né 星",
-        "grid": '["1","2","3","4"]',
+        "grid": '[["1","2"],["3","4"]]',
         "pair.left": "7",
         "pair.right": '["false","true"]',
         "orders.name": '["\\"a\\"",""]',
@@ -123,10 +137,59 @@ def test_logs_that_cannot_be_decoded_stay_and_say_why(spark, sources_with):
     ]
 
 
-def test_the_registry_prefers_verified_then_submitted_then_inherited(spark_at_scale, sources_with):
-    def delegation(proxy, target, **changes):
-        return {"type": "DELEGATECALL", "from": address(proxy), "to": address(target)} | changes
+def test_nested_arrays_keep_their_shape_and_type(spark, sources_with):
+    event = Event("Grid(uint256[][] cells)")
+    grids = [[[1], [2, 3]], [[1, 2], [3]], [[], []], []]
+    logs = [log(address(1), event.topic, data=data_of(grid)) for grid in grids]
+    sources = sources_with(abi_submissions=[submission(1, event.description())], raw_receipts=[receipt(*logs)])
+    found = [fields[0] for _, fields in values(decoded_event_logs(spark, sources), "log_position", "fields")]
+    assert [field["value"] for field in found] == ['[["1"],["2","3"]]', '[["1","2"],["3"]]', "[[],[]]", "[]"]
+    assert {field["type"] for field in found} == {"uint256[][]"}
+
+
+def test_anonymous_events_are_decoded_only_if_one_fits(spark, sources_with):
+    declared = ["Paid(address indexed to, uint8 amount)", "Ping(uint8 one)", "Pong(uint8 other)"]
+    entries = [Event(each).description() | {"anonymous": True, "topic": None} for each in declared]
+    logs = [log(address(1), word(5), data=word(7)), log(address(1), data=word(7)), log(address(1), word(5), word(6))]
+    sources = sources_with(abi_submissions=[submission(1, *entries)], raw_receipts=[receipt(*logs)])
+    assert decoded_fields(decoded_event_logs(spark, sources)) == [
+        ("anonymous", "verified", {"to": address(5), "amount": "7"}),
+        ("anonymous", None, None),
+        ("unknown", None, None),
+    ]
+
+
+def test_a_verified_proxy_also_has_its_implementations_events(spark, sources_with):
+    def described(number, *declarations):
+        return submission(number, *(Event(each).description() for each in declarations))
+
+    submissions = [
+        described(1, "Upgraded(address indexed own)"),
+        described(2, "Upgraded(address indexed theirs)", "Upgraded(address plain)", "Minted(uint8 old)"),
+        described(3, "Minted(uint8 new)", "Minted(uint8 again)"),
+        described(4, "Hidden(uint8 deep)"),
+    ]
+    traces = [answer({"calls": [delegation(1, 2), delegation(3, 4)]}), answer(delegation(1, 3), block_number=2)]
+    minted = receipt(log(address(1), Event("Minted(uint8 any)").topic, data=word(7)))
+    sources = sources_with(abi_submissions=submissions, raw_traces=traces, raw_receipts=[minted])
+    events = contract_event_abis(spark, sources).where(f"contract_address = '{address(1)}'")
+    assert values(events, "signature", "indexed_mask", "input_names", "described_by") == [
+        ("Minted(uint8)", "0", "new", address(3)),
+        ("Upgraded(address)", "0", "plain", address(2)),
+        ("Upgraded(address)", "1", "own", address(1)),
+    ]
+    assert decoded_fields(decoded_event_logs(spark, sources)) == [("decoded", "inherited", {"new": "7"})]
+
+
+def test_every_sample_log_stays_and_transfers_decode_as_in_their_own_table(spark, sample_dir):
+    decoded, key = decoded_event_logs(spark, sample_dir), "block_number, tx_position, log_position"
+    assert_matches_sql(decoded.select(key.split(", ")), sample_dir, f"SELECT {key} FROM ({EVENT_LOGS})")
+    found = values(decoded.where("status = 'decoded'").select(*key.split(", "), "fields.value"))
+    transfers = run_sql(sample_dir, f"SELECT {key}, [from_address, to_address, raw_amount] FROM ({FUNGIBLE_TRANSFERS})")
+    assert all(tuple(row.values()) in found for row in transfers.to_pylist())
 
+
+def test_the_registry_prefers_verified_then_submitted_then_inherited(spark_at_scale, sources_with):
     function = {"type": "function", "name": "f"}
     submissions = [
         submission(1, function),
@@ -172,14 +235,30 @@ def test_token_metadata_comes_from_the_newest_answers_that_decode(spark, sources
     ]
 
 
+def send(emitter, guid, far=30):
+    return log(emitter, SEND_TOPIC, word(guid), word(5), data=words(far, 1500, 1499))
+
+
+def test_a_transactions_value_is_a_relay_fee_only_if_it_can_be_nothing_else(spark, sources_with, output_dir):
+    pool, coin_pool, router = map(address, range(0xC1, 0xC4))
+    cases = [(pool, [pool]), (pool, [pool, pool]), (coin_pool, [coin_pool]), (router, [pool])]
+    sources = sources_with(
+        raw_blocks=[answer({"transactions": [{"hash": word(1), "to": to, "value": hex(1000)} for to, _ in cases]})],
+        raw_receipts=[receipt(*(send(each, 1) for each in own), tx_position=n) for n, (_, own) in enumerate(cases)],
+        bridge_contracts=[
+            {"bridge_address": pool, "platform": "stargate", "token_address": TOKEN},
+            {"bridge_address": coin_pool, "platform": "stargate", "token_address": address(0)},
+        ],
+    )
+    bridge_feed_decode(spark, sources, output_dir)
+    assert values(Sources(spark, output_dir).read("stargate_feed"), "relay_fee") == [(None,)] * 4 + [(1000,)]
+
+
 def test_decoded_feeds_build_the_bridge_table(spark, sources_with):
     pool, adapter, endpoint, impostor = map(address, range(0xC1, 0xC5))
 
-    def send(emitter, guid, far=30):
-        return log(emitter, TOKENS_SENT.topic, word(guid), word(5), data=words(far, 1500, 1499))
-
     def packet(emitter, guid, message):
-        return log(emitter, PACKET_SENT.topic, data=data_of(bytes(81) + guid.to_bytes(32) + message, b"", 0))
+        return log(emitter, PACKET_TOPIC, data=data_of(PACKET_HEADER + guid.to_bytes(32) + message, b"", 0))
 
     logs = [
         packet(endpoint, 1, b"\x01\x00\x02" + (6).to_bytes(32) + bytes(8)),
@@ -218,26 +297,45 @@ def test_decoded_feeds_build_the_bridge_table(spark, sources_with):
 
 
 def test_the_exchange_tables_agree_with_one_another(spark, sources_with, output_dir):
-    pool, trader, borrower, base, quote = 0xD0, 0xD1, 0xD2, 0xA1, 0xA2
+    pool, trader, borrower, house, idle, rival, base, quote = 0xD0, 0xD1, 0xD2, 0xD3, 0xD4, 0xD5, 0xA1, 0xA2
 
-    def trade(token_in, paid, token_out, got):
+    def trade(token_in, paid, token_out, got, at_pool=pool):
         return [
-            log(address(token_in), TOKEN_TRANSFER.topic, word(trader), word(pool), data=word(paid)),
-            log(address(token_out), TOKEN_TRANSFER.topic, word(pool), word(trader), data=word(got)),
-            log(address(pool), SWAP.topic, word(trader), data=words(paid, got)),
+            transfer(trader, at_pool, paid, address(token_in)),
+            transfer(at_pool, trader, got, address(token_out)),
+            log(address(at_pool), SWAP.topic, word(trader), data=words(paid, got)),
         ]
 
-    seizure = log(address(pool), LIQUIDATION.topic, *map(word, (base, quote, borrower)), data=words(70, 40, trader, 0))
-    logs = [*trade(base, 10, quote, 20), *trade(quote, 10, base, 20), *trade(base, 3, quote, 3)[1:], seizure]
-    sources = sources_with(raw_receipts=[receipt(*logs)], raw_blocks=[answer({"timestamp": "0x0"})])
+    def seizure(index, emitter=house, day="01", **changes):
+        logged = log(None, LIQUIDATION.topic, word(trader), word(borrower), data=words(base, 40, 70), **changes)
+        place = {"block_number": 1, "event_index": index, "_inserted_timestamp": at(day)}
+        return logged | place | {"contract_address": address(emitter).replace("d", "D")}
+
+    def listed(number, role="pool", exchange="tidewharf", name=None):
+        return {"contract_address": address(number), "exchange": exchange, "role": role, "contract_name": name}
+
+    logs = [*trade(base, 10, quote, 20), *trade(quote, 10, base, 20), *trade(base, 3, quote, 3)[1:]]
+    listings = [listed(pool, name="b"), listed(pool, name="a"), listed(idle), listed(rival, exchange="rival")]
+    sources = sources_with(
+        raw_receipts=[receipt(*logs, *trade(base, 1, quote, 1, rival), *trade(base, 1, quote, 1, 0xBAD))],
+        raw_blocks=[answer({"timestamp": "0x0"})],
+        liquidation_logs=[seizure(0), seizure(1), seizure(1, day="02", event_removed=True), seizure(2, pool)] * 2,
+        exchange_contracts=[*listings, listed(house, "clearinghouse")],
+        token_contracts=[contract(address(base))],
+    )
     trader, borrower, base, quote = map(address, (trader, borrower, base, quote))
 
     trades, read = exchange_trade_tables(spark, sources, output_dir), Sources(spark, output_dir).read
-    assert values(trades, "log_position", "token_in", "amount_in", "token_out", "amount_out") == [
-        (2, base, "10", quote, "20"),
-        (5, quote, "10", base, "20"),
-        (7, None, "3", quote, "3"),
+    assert values(trades, "log_position", "token_in", "amount_in", "token_out", "amount_out", "is_settled") == [
+        (2, base, "10", quote, "20", True),
+        (5, quote, "10", base, "20", True),
+        (7, None, "3", quote, "3", False),
     ]
-    assert [row[-6:] for row in values(read("exchange_liquidations"))] == [(borrower, trader, quote, "70", base, "40")]
+    (seized,) = values(read("exchange_liquidations"))
+    assert seized[-6:] == (borrower, trader, DEBT_TOKEN, "70", base, "40")
     assert values(read("exchange_accounts"), "account", "trades", "liquidations") == [(trader, 3, 0), (borrower, 0, 1)]
     assert values(read("exchange_markets")) == [(date(1970, 1, 1), base, quote, 2, 1, 30.0, 30.0, 2.0, 2.0, 0.5, 0.5)]
+    assert values(exchange_products(spark, sources)) == [
+        (address(pool), base, quote, "a", "TST", 2, None, None, 2, 1, 1),
+        (address(idle), *[None] * 7, 0, None, None),
+    ]

@@ -67,9 +67,14 @@ STATEMENTS = {
     "token_read_worklist": chain_sql.UNREAD_TOKENS,
     "price_ohlc_hourly": prices_sql.CANDLES,
     "price_hourly_filled": prices_sql.FILLED_PRICES,
+    "prices_hourly_build": prices_sql.PUBLISHED_PRICES,
     "asset_directory": prices_sql.ASSETS,
     "wallet_scores": wallets_sql.WALLET_SCORES,
     "exchange_trade_tables": decoding_sql.EXCHANGE_TRADES,
+    "exchange_products": decoding_sql.EXCHANGE_PRODUCTS,
+    "contract_event_abis": decoding_sql.CONTRACT_EVENTS,
+    "token_daily_balances": chain_sql.DAILY_BALANCES,
+    "labeled_project_flows": chain_sql.PROJECT_FLOWS,
     "usd_gap_reasons": reports_sql.USD_GAP_REASONS,
     "usd_last_known_price": reports_sql.LAST_KNOWN_PRICES,
     "daily_route_volume": reports_sql.DAILY_ROUTE_VOLUME,
