@@ -11,24 +11,20 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spanledger.functions.time import floor_time, shift
-from spanledger.operators.joins import join_lookup
-
-
-def _slots(rows: DataFrame, keys: Sequence[str], at: str, gap: timedelta) -> DataFrame:
-    slots = rows.groupBy(*keys, floor_time(at, gap).alias("_period"))
-    spans = slots.agg(F.min(at).alias("_first"), F.max(at).alias("_last"))
-    in_order = Window.partitionBy(*keys).orderBy("_period")
-    continues = F.col("_first") <= shift(F.lag("_last").over(in_order), gap)
-    starts = spans.withColumn("session_start", F.when(~continues.eqNullSafe(True), F.col("_first")))
-    return starts.withColumn("session_start", F.max("session_start").over(in_order))
 
 
 def session_spans(rows: DataFrame, keys: Sequence[str], at: str, gap: timedelta) -> DataFrame:
     """One row for each session, with the times of its first and last row."""
-    return _slots(rows, keys, at, gap).groupBy(*keys, "session_start").agg(F.max("_last").alias("session_end"))
-
-
-def with_session_start(rows: DataFrame, keys: Sequence[str], at: str, gap: timedelta) -> DataFrame:
-    """Add to each row the ``session_start`` of its session; null if one of its keys or its time is."""
-    starts = _slots(rows, keys, at, gap).select(*keys, "_period", "session_start")
-    return join_lookup(rows.withColumn("_period", floor_time(at, gap)), starts, [*keys, "_period"]).drop("_period")
+    slots = rows.groupBy(*keys, floor_time(at, gap).alias("_period"))
+    spans = slots.agg(F.min(at).alias("session_start"), F.max(at).alias("session_end"))
+    sessions = with_joint_start(spans, keys, gap).groupBy(*keys, F.col("joint_start").alias("session_start"))
+    return sessions.agg(F.max("session_end").alias("session_end"))
+
+
+def with_joint_start(spans: DataFrame, keys: Sequence[str], gap: timedelta) -> DataFrame:
+    """Add to spans from ``session_start`` to ``session_end`` the ``joint_start`` of the session that they form."""
+    in_order = Window.partitionBy(*keys).orderBy("session_start", "session_end")
+    reached = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    opens = ~(F.col("session_start") <= shift(reached, gap)).eqNullSafe(True)
+    opening = spans.withColumn("joint_start", F.when(opens, F.col("session_start")))
+    return opening.withColumn("joint_start", F.max("joint_start").over(in_order))

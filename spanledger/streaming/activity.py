@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from spanledger.functions.time import HOUR, shift, utc_hour
-from spanledger.operators.bounds import bounds
+from spanledger.functions.time import utc_hour
 from spanledger.operators.joins import join_lookup
 from spanledger.operators.ranking import first_per_key
 from spanledger.operators.upsert import keep_best
@@ -17,9 +16,10 @@ from spanledger.plans.prices.lookup import PRICE_KEY
 from spanledger.plans.reports.valuation import lacks_only_price
 from spanledger.settings import DEFAULT_RUN, FEEDS, RunSettings
 from spanledger.sources.catalog import Sources
-from spanledger.sources.layout import BY_LOAD_DATE, Layout
+from spanledger.sources.layout import BY_LOAD_DATE, Layout, by_date
 from spanledger.sources.table import Table, open_table
 from spanledger.streaming.runner import REPLAY, Inbox, StreamSettings, each_batch, run_stream
+from spanledger.streaming.whereabouts import each_batch_with_dates, stateful_session
 
 
 def upsert_transfers(inbox: Inbox, sources: Sources, table: Table, home_chain: str) -> DataStreamWriter:
@@ -29,20 +29,18 @@ def upsert_transfers(inbox: Inbox, sources: Sources, table: Table, home_chain: s
     ``feed``, which settles ties between the feeds across batches.
     """
 
-    def apply(deliveries: DataFrame) -> None:
-        transfers = build_transfers(deliveries, sources, home_chain)
-        keep_best(table, transfers.withColumn("complete_bridge_activity_id", row_id()), ["_id"], newest_first())
+    def apply(deliveries: DataFrame, dates: list[str | None], mark: str) -> None:
+        transfers = build_transfers(deliveries, sources, home_chain).withColumn("complete_bridge_activity_id", row_id())
+        keep_best(table, transfers, ["_id"], newest_first(), within=dates, progress=mark)
 
-    return each_batch(pool_feeds(inbox.read), apply, table)
+    return each_batch_with_dates(inbox, pool_feeds(inbox.read), LAYOUT.partitioning.value(), apply, table)
 
 
 def heal_prices(inbox: Inbox, sources: Sources, table: Table) -> DataStreamWriter:
     """Keep in ``table`` the best quote so far for each stored row that lacks nothing but a price."""
 
     def apply(quotes: DataFrame) -> None:
-        first, last = bounds(quotes, "hour")
-        in_reach = F.col("block_timestamp").between(first, shift(last, HOUR))
-        waiting = sources.read("bridge_activity").where(lacks_only_price() & in_reach)
+        waiting = sources.read_dates("bridge_activity", by_date("hour", "date").of(quotes)).where(lacks_only_price())
         rows = waiting.select(*ROW_KEY, "token_address", utc_hour("block_timestamp").alias("hour"), "amount")
         quoted = join_lookup(rows, first_per_key(quotes, PRICE_KEY, best_quote_first()), PRICE_KEY, "inner")
         valued = quoted.withColumn("amount_usd", F.col("amount") * F.col("price")).drop("hour", "amount")
@@ -60,7 +58,7 @@ def stream_bridge_upsert(
     settings: RunSettings = DEFAULT_RUN,
 ) -> DataFrame:
     """Stream both feeds into the table ``bridge_activity_live``, which ends up equal to a full build."""
-    sources = Sources(spark, source_dir)
+    sources = Sources(stateful_session(spark), source_dir)
     table = open_table(spark, output_dir, "bridge_activity_live", LAYOUT)
     run_stream(lambda inbox: upsert_transfers(inbox, sources, table, settings.home_chain), sources, FEEDS, stream)
     return table.read().drop("feed")

@@ -1,14 +1,14 @@
 """Spotting transactions that both feeds report, which would count the same money twice."""
 
 from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from spanledger.functions.hexadecimal import is_word
-from spanledger.functions.time import floor_time, shift
-from spanledger.operators.bounds import bounds
+from spanledger.functions.time import dates_around, floor_time, shift
 from spanledger.operators.joins import join_lookup, join_many
 from spanledger.operators.sizing import settle
 from spanledger.operators.upsert import combine
@@ -17,8 +17,9 @@ from spanledger.settings import FEEDS
 from spanledger.sources.catalog import Sources
 from spanledger.sources.layout import BY_LOAD_DATE, Layout, by_date
 from spanledger.sources.table import Table, open_table
-from spanledger.sources.workspace import output_folder
-from spanledger.streaming.runner import REPLAY, Inbox, StreamSettings, each_batch, run_stream
+from spanledger.sources.workspace import output_folder, stage
+from spanledger.streaming.runner import REPLAY, Inbox, StreamSettings, run_stream
+from spanledger.streaming.whereabouts import each_batch_with_dates, stateful_session
 
 _PAIR = ("layerzero_id", "stargate_id")
 
@@ -69,16 +70,23 @@ def _one_per_pair(matches: DataFrame) -> DataFrame:
 
 
 def match_feeds(inbox: Inbox, seen: Table, matches: Table, within: timedelta) -> DataStreamWriter:
-    """Keep the ``double_reports`` in ``matches``. Each batch meets the ``seen`` deliveries loaded near it."""
+    """Keep the ``double_reports`` in ``matches``.
 
-    def apply(batch: DataFrame) -> None:
-        seen.append(batch.distinct())
-        first, last = bounds(batch, "_inserted_timestamp")
-        nearby = seen.between("_inserted_timestamp", shift(first, -within), shift(last, within))
-        combine(matches, double_reports(nearby, within), _PAIR, _one_per_pair)
+    A batch meets only the ``seen`` deliveries of its own transactions that were loaded near it. If one of its pairs
+    matched before, that was within reach of an earlier delivery of the batch's id, so only those dates are searched.
+    """
+
+    def apply(batch: DataFrame, dates: list[str | None], mark: str) -> None:
+        seen.replace((), batch.distinct(), mark)
+        nearby = seen.read(dates_around(seen.partitions_of(batch), within, within))
+        related = settle(join_lookup(nearby, batch.select("tx_hash").distinct(), ["tx_hash"], "left_semi"))
+        found, ids = stage(double_reports(related, within)), batch.select("_id").distinct()
+        own = reduce(DataFrame.union, (join_lookup(found, ids.toDF(side), [side], "left_semi") for side in _PAIR))
+        combine(matches, own, _PAIR, _one_per_pair, within=dates_around(dates, timedelta(0), within))
 
     deliveries = pool_feeds(inbox.read).select(*DELIVERY_KEY, "tx_hash", "token_address", "amount_unadj")
-    return each_batch(deliveries.where(is_word(F.col("tx_hash"))), apply, seen, matches)
+    hashed = deliveries.where(is_word(F.col("tx_hash")))
+    return each_batch_with_dates(inbox, hashed, BY_LOAD_DATE.value(), apply, seen, matches)
 
 
 def stream_cross_feed_match(
@@ -90,8 +98,8 @@ def stream_cross_feed_match(
     stream: StreamSettings = REPLAY,
 ) -> DataFrame:
     """Stream both feeds and record in ``cross_feed_matches`` the transactions that would be counted twice."""
-    output_dir = output_folder(spark, output_dir)
+    sources, output_dir = Sources(stateful_session(spark), source_dir), output_folder(spark, output_dir)
     seen = open_table(spark, output_dir, "cross_feed_seen", Layout(BY_LOAD_DATE))
     matches = open_table(spark, output_dir, "cross_feed_matches", Layout(by_date("matched_at", "match_date")))
-    run_stream(lambda inbox: match_feeds(inbox, seen, matches, within), Sources(spark, source_dir), FEEDS, stream)
+    run_stream(lambda inbox: match_feeds(inbox, seen, matches, within), sources, FEEDS, stream)
     return matches.read()

@@ -6,38 +6,37 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from spanledger.functions.time import DAY, seconds_between
+from spanledger.functions.time import seconds_between, utc_hour, utc_month
 from spanledger.operators.upsert import replace_groups
 from spanledger.plans.bridge.feeds import pool_feeds
-from spanledger.session import session_setting
+from spanledger.session import own_session
 from spanledger.settings import DEFAULT_RUN, FEEDS, RunSettings
 from spanledger.sources.catalog import Sources
-from spanledger.sources.layout import Layout
+from spanledger.sources.layout import Layout, Partitioning
 from spanledger.sources.table import Table, open_table
 from spanledger.streaming.runner import REPLAY, Inbox, StreamSettings, each_batch, run_stream
 
-# The state is one row for each feed, platform and open hour, and every partition of it is saved with each batch.
+# The state is one row for each feed, platform and hour, however many deliveries there are.
 STATE_PARTITIONS = 2
 
+_KEY = ("load_hour", "feed", "platform")
+_LAYOUT = Layout(Partitioning("month", "load_hour", utc_month))
 
-def watch_feeds(inbox: Inbox, table: Table, lookback: timedelta, landing_delay: timedelta) -> DataStreamWriter:
+
+def watch_feeds(inbox: Inbox, table: Table, lookback: timedelta) -> DataStreamWriter:
     """Keep in ``table`` the deliveries of each feed, platform and hour of loading, repeats included.
 
-    Load times, unlike block times, rise as files land, so a watermark on them keeps the state small. Each feed
-    has its own, and the slowest counts: a feed that falls behind loses nothing.
+    No hour is ever closed, so every delivery counts in whatever order the files land.
     """
-    delay = f"{landing_delay.total_seconds():.0f} seconds"
-    deliveries = pool_feeds(lambda name: inbox.read(name).withWatermark("inserted_timestamp", delay))
+    deliveries = pool_feeds(inbox.read).withColumn("load_hour", utc_hour("_inserted_timestamp"))
     lag = seconds_between("block_timestamp", "_inserted_timestamp")
-    figures = deliveries.groupBy(F.window("_inserted_timestamp", "1 hour"), "feed", "platform").agg(
+    figures = deliveries.groupBy(*_KEY).agg(
         F.count("*").alias("deliveries"),
         F.count_if(lag > lookback.total_seconds()).alias("late_deliveries"),
         F.max(lag).alias("max_lag"),
         F.max("block_number").alias("highest_block"),
     )
-    hours = figures.select(F.col("window.start").alias("load_hour"), "*").drop("window")
-    writer = each_batch(hours, lambda changed: replace_groups(table, changed, ["load_hour", "feed", "platform"]))
-    return writer.outputMode("update")
+    return each_batch(figures, lambda changed: replace_groups(table, changed, _KEY), table).outputMode("update")
 
 
 def stream_feed_monitor(
@@ -45,15 +44,11 @@ def stream_feed_monitor(
     source_dir: str,
     output_dir: str | None = None,
     *,
-    landing_delay: timedelta = DAY,
     stream: StreamSettings = REPLAY,
     settings: RunSettings = DEFAULT_RUN,
 ) -> DataFrame:
-    """Stream both feeds into the table ``feed_monitor``, which shows a feed that stalls, floods or runs late.
-
-    An hour is final once every feed has delivered rows loaded more than ``landing_delay`` after it.
-    """
-    sources, table = Sources(spark, source_dir), open_table(spark, output_dir, "feed_monitor", Layout())
-    with session_setting(spark, "spark.sql.shuffle.partitions", str(STATE_PARTITIONS)):
-        run_stream(lambda inbox: watch_feeds(inbox, table, settings.lookback, landing_delay), sources, FEEDS, stream)
+    """Stream both feeds into the table ``feed_monitor``, which shows a feed that stalls, floods or runs late."""
+    sources = Sources(own_session(spark, {"spark.sql.shuffle.partitions": str(STATE_PARTITIONS)}), source_dir)
+    table = open_table(spark, output_dir, "feed_monitor", _LAYOUT)
+    run_stream(lambda inbox: watch_feeds(inbox, table, settings.lookback), sources, FEEDS, stream)
     return table.read()

@@ -1,9 +1,8 @@
 """Reading tables as file streams, and running a streaming job live or over stored history.
 
-A streaming job is a function from an ``Inbox`` to an unstarted writer. Jobs that must honour a row however
-late it comes keep their memory in partitioned tables instead of the state store: a watermark would drop the
-row, and state without one would grow for ever. Every batch can safely be applied twice, which is all that a
-restart can cause.
+A streaming job is a function from an ``Inbox`` to an unstarted writer. No job has a watermark, which would drop
+late rows. Rows are remembered in partitioned tables, and the state store holds at most where to find them. Every
+batch can safely be applied twice, which is all that a restart can cause.
 """
 
 from collections.abc import Callable, Sequence
@@ -35,12 +34,14 @@ class StreamSettings:
         progress_dir: Where a job that follows an inbox saves how far it has read. Each job needs its own.
         every: Keep running and look into the inbox at this interval, rather than stop when it is done.
         replay_batches: The number of batches in which stored tables are replayed.
+        batch_bytes: The most that one batch reads of a table's backlog; the rest waits for the next.
     """
 
     inbox_dir: str | None = None
     progress_dir: str | None = None
     every: timedelta | None = None
     replay_batches: int = 3
+    batch_bytes: int = 64 * 2**30
 
     def __post_init__(self) -> None:
         if bool(self.inbox_dir) != bool(self.progress_dir):
@@ -58,12 +59,13 @@ REPLAY = StreamSettings()
 class Inbox:
     """A folder in which new Parquet files of each table land, anywhere below ``<root>/<table name>``.
 
-    ``batch_bytes`` keeps a backlog from becoming one enormous batch; what exceeds it waits for the next.
+    ``progress_dir`` and ``batch_bytes`` are those of the job that reads it; see ``StreamSettings``.
     """
 
     spark: SparkSession
     root: str
-    batch_bytes: int = 64 * 2**30
+    progress_dir: str
+    batch_bytes: int
 
     def read(self, name: str) -> DataFrame:
         """The table's new files as a stream with its declared schema."""
@@ -95,18 +97,19 @@ def start(writer: DataStreamWriter, progress_dir: str, every: timedelta | None =
 def run_stream(job: StreamingJob, sources: Sources, names: Sequence[str], stream: StreamSettings) -> None:
     """Run a job that reads the named tables, and wait until it stops."""
     if stream.inbox_dir:
-        start(job(Inbox(sources.spark, stream.inbox_dir)), stream.progress_dir, stream.every).awaitTermination()
+        inbox = Inbox(sources.spark, stream.inbox_dir, stream.progress_dir, stream.batch_bytes)
+        start(job(inbox), inbox.progress_dir, stream.every).awaitTermination()
     else:
-        replay(job, sources, names, stream.replay_batches)
+        replay(job, sources, names, stream)
 
 
-def replay(job: StreamingJob, sources: Sources, names: Sequence[str], batches: int) -> None:
+def replay(job: StreamingJob, sources: Sources, names: Sequence[str], stream: StreamSettings) -> None:
     """Run a streaming job over stored tables, as if their rows were arriving now in the order they once did.
 
     This is how a new job's tables get their history. The rows land in equal waves; the job stops after each
     and resumes from its saved progress for the next.
     """
-    spark, tables = sources.spark, {name: sources.read(name) for name in names}
+    spark, batches, tables = sources.spark, stream.replay_batches, {name: sources.read(name) for name in names}
     arrivals = {name: F.unix_seconds(LOAD_TIME[name]).alias("at") for name in names}
     times = reduce(DataFrame.union, (tables[name].select(arrivals[name]) for name in names))
     cuts = times.approxQuantile("at", [wave / batches for wave in range(1, batches + 1)], 0.01)[:-1]
@@ -117,9 +120,9 @@ def replay(job: StreamingJob, sources: Sources, names: Sequence[str], batches: i
             if not files.exists(spark, first := f"{folder}/waiting/{name}/wave=0"):
                 # An empty file still makes a first batch, in which the job creates its tables.
                 rows.limit(0).write.parquet(first)
-        inbox = Inbox(spark, f"{folder}/inbox")
+        inbox = Inbox(spark, f"{folder}/inbox", f"{folder}/progress", stream.batch_bytes)
         for number in range(batches):
             for name in names:
                 if files.exists(spark, waiting := f"{folder}/waiting/{name}/wave={number}"):
                     files.move(spark, waiting, f"{inbox.root}/{name}/{number}")
-            start(job(inbox), f"{folder}/progress").awaitTermination()
+            start(job(inbox), inbox.progress_dir).awaitTermination()

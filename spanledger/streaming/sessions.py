@@ -1,4 +1,8 @@
-"""Grouping each wallet's transfers into bursts of activity as they arrive."""
+"""Grouping each wallet's transfers into bursts of activity as they arrive.
+
+A stored session is a summary that new transfers extend, so a wallet that never pauses is never read again. Only when a
+late transfer joins two sessions are their transfers counted anew, since one id may have been in both.
+"""
 
 from datetime import timedelta
 
@@ -6,65 +10,101 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from spanledger.functions.time import shift
-from spanledger.operators.bounds import lowest
+from spanledger.functions.time import DAY, dates_around, shift, utc_date
 from spanledger.operators.joins import join_lookup
-from spanledger.operators.sessions import with_session_start
-from spanledger.operators.sizing import settle
+from spanledger.operators.sessions import session_spans, with_joint_start
 from spanledger.plans.bridge.feeds import pool_feeds
 from spanledger.settings import FEEDS
 from spanledger.sources.catalog import Sources
-from spanledger.sources.layout import BY_BLOCK_DATE, Layout, by_date
+from spanledger.sources.layout import BY_BLOCK_DATE, Layout, Partitioning
 from spanledger.sources.table import Table, open_table
 from spanledger.sources.workspace import output_folder, stage
-from spanledger.streaming.runner import REPLAY, Inbox, StreamSettings, each_batch, run_stream
+from spanledger.streaming.runner import REPLAY, Inbox, StreamSettings, run_stream
+from spanledger.streaming.whereabouts import each_batch_with_dates, stateful_session
 
 _SESSION = ("sender", "session_start")
+_SUMMARY = """sender string, session_start timestamp, session_end timestamp, transfers bigint, chains bigint,
+    chain_names array<string>, filed_on date"""
+
+# A session is filed under the date it ends, or under null if it lasts over a day. A transfer can then only touch the
+# long ones and those that end within about a day.
+_LAYOUT = Layout(Partitioning("end_date", "filed_on"))
+
+
+def _days(spans: DataFrame) -> DataFrame:
+    return spans.withColumn("day", F.explode(F.sequence(utc_date("session_start"), utc_date("session_end"))))
+
+
+def _in_sessions(events: DataFrame, spans: DataFrame) -> DataFrame:
+    """The events that lie in one of the spans, with its columns. An event meets only its sender's spans of one day."""
+    is_inside = F.col("block_timestamp").between(F.col("session_start"), F.col("session_end"))
+    dated = events.withColumn("day", utc_date("block_timestamp"))
+    return join_lookup(dated, _days(spans), ["sender", "day"], "inner", where=is_inside)
 
 
-def sender_sessions(events: DataFrame, gap: timedelta) -> DataFrame:
-    """One row for each session of each sender, with its distinct transfers and destination chains."""
-    return (
-        with_session_start(events, ["sender"], "block_timestamp", gap)
-        .groupBy(*_SESSION)
+def extend_sessions(events: Table, sessions: Table, dates: list[str | None], gap: timedelta) -> None:
+    """Bring ``sessions`` up to the newest version of ``events``, whose new ids have been seen only on ``dates``."""
+    absorbed = sessions.progress or 0
+    is_new, grown = F.col("logged_in") > absorbed, events.changed_since(absorbed)
+    new = stage(events.read(grown).where(is_new))
+    if sessions.exists:
+        stored = sessions.read([None, *dates_around(events.partitions_of(new), gap, gap + DAY)])
+    else:
+        stored = events.spark.range(0).select(F.inline(F.lit(None).cast(f"array<struct<{_SUMMARY}>>")))
+    nearby = join_lookup(stored, new.select("sender").distinct(), ["sender"], "left_semi")
+    bursts = session_spans(new, ["sender"], "block_timestamp", gap)
+    pieces = stage(with_joint_start(nearby.unionByName(bursts, allowMissingColumns=True), ["sender"], gap))
+
+    stored_parts = F.count("transfers")
+    spans = stage(
+        pieces.groupBy("sender", F.col("joint_start").alias("session_start"))
         .agg(
-            F.max("block_timestamp").alias("session_end"),
-            F.count_distinct("_id").alias("transfers"),
-            F.count_distinct("chain").alias("chains"),
+            F.max("session_end").alias("session_end"),
+            (stored_parts < F.count("*")).alias("has_grown"),
+            (stored_parts > 1).alias("is_joined"),
+            F.when(stored_parts == 1, F.sum("transfers")).otherwise(0).alias("counted"),
+            F.flatten(F.collect_set("chain_names")).alias("known_chains"),
         )
+        .where("has_grown")
+    )
+    recounted_dates = Partitioning("date", "day").of(_days(spans.where("is_joined")))
+    inside = _in_sessions(events.read([*dates, *grown, *recounted_dates]), spans.drop("known_chains"))
+    ids = inside.groupBy(*_SESSION, "_id").agg(
+        F.min(is_new | F.col("is_joined")).alias("counts"), F.collect_set("chain").alias("chains")
+    )
+    added = ids.groupBy(*_SESSION).agg(
+        F.count_if("counts").alias("added"), F.flatten(F.collect_set("chains")).alias("added_chains")
+    )
+    names = F.array_union("known_chains", "added_chains")
+    summaries = spans.join(added, list(_SESSION)).select(
+        *_SESSION,
+        "session_end",
+        (F.col("counted") + F.col("added")).alias("transfers"),
+        F.size(names).cast("bigint").alias("chains"),
+        names.alias("chain_names"),
+        F.when(F.col("session_end") <= shift("session_start", DAY), utc_date("session_end")).alias("filed_on"),
     )
 
-
-def _from_each_senders_time(table: Table, column: str, times: DataFrame) -> DataFrame:
-    """The table's rows of the senders in ``times``, each from the earliest ``since`` given for it."""
-    earliest = settle(times.groupBy("sender").agg(F.min("since").alias("since")))
-    recent = table.between(column, lowest(times, "since"))
-    return join_lookup(recent, earliest, ["sender"], "left_semi", where=F.col(column) >= F.col("since"))
+    grown_starts = spans.select("sender", F.col("session_start").alias("joint_start"))
+    replaced = pieces.dropna(subset="transfers").join(grown_starts, grown_starts.columns, "left_semi")
+    touched = sessions.partitions_of(replaced)
+    closed = sessions.read(touched) if sessions.exists else stored
+    kept = join_lookup(closed, replaced.select(*_SESSION), _SESSION, "left_anti")
+    sessions.replace(touched, kept.unionByName(summaries), progress=events.version)
 
 
 def track_sessions(inbox: Inbox, events: Table, sessions: Table, gap: timedelta) -> DataStreamWriter:
-    """Log what senders do in ``events`` and keep their sessions, open ones included, in ``sessions``.
-
-    A new row can extend or join only those sessions of its own sender that end near or after it. Just these
-    are made again from the log, so no row is too late to count and other senders' history is left alone.
-    """
-
-    def apply(batch: DataFrame) -> None:
-        events.append(batch.distinct())
-        if not sessions.exists:
-            sessions.overwrite(sender_sessions(events.read(), gap))
-            return
-        reach = batch.select("sender", shift("block_timestamp", -gap).alias("since"))
-        reopened = stage(_from_each_senders_time(sessions, "session_end", reach))
-        affected = _from_each_senders_time(events, "block_timestamp", reach.union(reopened.select(*_SESSION)))
-        touched = sessions.partitions_of(reopened)
-        closed = join_lookup(sessions.read(touched), reopened, _SESSION, "left_anti")
-        sessions.replace(touched, closed.unionByName(sender_sessions(settle(affected), gap)))
+    """Log what senders do in ``events`` and keep their sessions, open ones included, in ``sessions``."""
+
+    def apply(batch: DataFrame, dates: list[str | None], mark: str) -> None:
+        events.replace((), batch.distinct().withColumn("logged_in", F.lit(events.version + 1)), mark)
+        extend_sessions(events, sessions, dates, gap)
 
     arriving = pool_feeds(inbox.read).select(
         F.lower("sender").alias("sender"), "block_timestamp", "_id", F.lower("destination_chain").alias("chain")
     )
-    return each_batch(arriving.dropna(subset=["sender", "block_timestamp"]), apply, events, sessions)
+    timed = arriving.dropna(subset=["sender", "block_timestamp"])
+    return each_batch_with_dates(inbox, timed, BY_BLOCK_DATE.value(), apply, events, sessions)
 
 
 def stream_sender_sessions(
@@ -76,8 +116,8 @@ def stream_sender_sessions(
     stream: StreamSettings = REPLAY,
 ) -> DataFrame:
     """Stream both feeds into the table ``sender_sessions``. A pause longer than ``gap`` ends a session."""
-    output_dir = output_folder(spark, output_dir)
+    sources, output_dir = Sources(stateful_session(spark), source_dir), output_folder(spark, output_dir)
     events = open_table(spark, output_dir, "sender_events", Layout(BY_BLOCK_DATE))
-    sessions = open_table(spark, output_dir, "sender_sessions", Layout(by_date("session_end", "end_date")))
-    run_stream(lambda inbox: track_sessions(inbox, events, sessions, gap), Sources(spark, source_dir), FEEDS, stream)
-    return sessions.read()
+    sessions = open_table(spark, output_dir, "sender_sessions", _LAYOUT)
+    run_stream(lambda inbox: track_sessions(inbox, events, sessions, gap), sources, FEEDS, stream)
+    return sessions.read().drop("chain_names", "filed_on")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from spanledger.functions.money import known_usd, total
-from spanledger.functions.time import utc_hour
+from spanledger.functions.time import utc_date, utc_hour
 from spanledger.operators.ranking import newest_per_key
 from spanledger.operators.upsert import keep_best
 from spanledger.plans.bridge.build import derived_values
@@ -16,7 +16,8 @@ from spanledger.sources.catalog import Sources
 from spanledger.sources.layout import Layout, by_date
 from spanledger.sources.table import Table, open_table
 from spanledger.sources.workspace import output_folder
-from spanledger.streaming.runner import REPLAY, Inbox, StreamSettings, each_batch, run_stream
+from spanledger.streaming.runner import REPLAY, Inbox, StreamSettings, run_stream
+from spanledger.streaming.whereabouts import each_batch_with_dates, stateful_session
 
 # Transfers and their summary share this layout, so that a partition of one is made from one of the other.
 HOURLY_LAYOUT = Layout(by_date("hour", "block_date"))
@@ -42,7 +43,7 @@ def track_volume(inbox: Inbox, feed: str, sources: Sources, transfers: Table, su
     """
     deliveries = conform(inbox.read(feed), feed)
 
-    def apply(batch: DataFrame) -> None:
+    def apply(batch: DataFrame, dates: list[str | None], mark: str) -> None:
         contracts, prices = sources.read("token_contracts"), sources.read("prices_hourly")
         valued = with_token_facts(newest_per_key(batch, "_id"), contracts, prices, like=batch).select(
             *ROW_KEY,
@@ -50,13 +51,13 @@ def track_volume(inbox: Inbox, feed: str, sources: Sources, transfers: Table, su
             "platform",
             derived_values()["amount_usd"].alias("amount_usd"),
         )
-        keep_best(transfers, valued, ["_id"], [F.desc("_inserted_timestamp")])
+        keep_best(transfers, valued, ["_id"], [F.desc("_inserted_timestamp")], within=dates, progress=mark)
         # Going by the version that was last summed also makes up for a stop between the two updates.
         stale = transfers.changed_since(summary.progress or 0)
         summary.replace(stale, hourly_volume(transfers.read(stale)), progress=transfers.version)
 
     needed = deliveries.select(*ROW_KEY, "block_timestamp", "platform", "token_address", "amount_unadj")
-    return each_batch(needed, apply, transfers)
+    return each_batch_with_dates(inbox, needed, utc_date("block_timestamp"), apply, transfers)
 
 
 def stream_hourly_volume(
@@ -68,7 +69,7 @@ def stream_hourly_volume(
     stream: StreamSettings = REPLAY,
 ) -> DataFrame:
     """Stream one feed into the table ``hourly_volume``, in which each transfer counts in its newest version."""
-    sources, output_dir = Sources(spark, source_dir), output_folder(spark, output_dir)
+    sources, output_dir = Sources(stateful_session(spark), source_dir), output_folder(spark, output_dir)
     transfers = open_table(spark, output_dir, "hourly_volume_transfers", HOURLY_LAYOUT)
     summary = open_table(spark, output_dir, "hourly_volume", HOURLY_LAYOUT)
     run_stream(lambda inbox: track_volume(inbox, feed, sources, transfers, summary), sources, [feed], stream)

@@ -28,6 +28,7 @@ ORDER_FREE_JOBS = {
     "stream_sender_sessions": (sql.SENDER_SESSIONS, 2),
     "stream_hourly_volume": (sql.HOURLY_VOLUME, 2),
     "stream_block_ingest": (sql.BLOCK_STATUS, 3),
+    "stream_feed_monitor": (sql.FEED_MONITOR, 1),
 }
 
 
@@ -41,8 +42,8 @@ class LiveJob:
         for name in LOAD_TIME:
             write_rows(self.folder / "inbox" / name / f"{next(self.landings)}.parquet", name, tables.get(name, []))
 
-    def run(self):
-        stream = StreamSettings(f"{self.folder}/inbox", f"{self.folder}/progress")
+    def run(self, **settings):
+        stream = StreamSettings(f"{self.folder}/inbox", f"{self.folder}/progress", **settings)
         return JOBS[self.name](self.spark, self.source_dir, f"{self.folder}/output", stream=stream)
 
 
@@ -86,6 +87,28 @@ def test_a_late_transfer_joins_two_sessions(spark, empty_dir, tmp_path):
     assert values(job.run(), "session_start", "session_end", "transfers") == [(times["a"], times["c"], 4)]
 
 
+def test_an_id_counts_once_in_each_session_that_it_is_in(spark, empty_dir, tmp_path):
+    job = LiveJob(spark, "stream_sender_sessions", empty_dir, tmp_path)
+    for times, counts in [(["20 01:00", "20 02:00"], [1, 1]), (["20 02:10"], [1, 1]), (["20 01:30"], [1])]:
+        job.land(stargate_feed=[delivery("moved", time, block_timestamp=at(time)) for time in times])
+        assert values(job.run(), "transfers", "chains") == [(count, 1) for count in counts]
+
+
+def test_a_new_stream_finds_the_transfers_that_a_replay_stored(spark, sources_with, tmp_path):
+    job = LiveJob(spark, "stream_bridge_upsert", sources_with(stargate_feed=[delivery("moved")]), tmp_path)
+    JOBS[job.name](spark, job.source_dir, f"{tmp_path}/output", stream=StreamSettings(replay_batches=1))
+    job.land(stargate_feed=[delivery("moved", "25", block_timestamp=at("23"))])
+    assert values(job.run(), "_id", "block_timestamp") == [("moved", at("23"))]
+
+
+def test_the_monitor_counts_a_backlog_that_is_cut_out_of_order(spark, empty_dir, tmp_path):
+    job, settings = LiveJob(spark, "stream_feed_monitor", empty_dir, tmp_path), spark.conf.getAll
+    for day in ("30", "25", "20", "16"):
+        job.land(stargate_feed=[delivery(day, day)], layerzero_feed=[delivery(day, day)])
+    assert values(job.run(batch_bytes=1), "deliveries") == [(1,)] * 8
+    assert spark.conf.getAll == settings
+
+
 def test_bad_block_answers_are_quarantined_once(spark, empty_dir, tmp_path):
     job = LiveJob(spark, "stream_block_ingest", empty_dir, tmp_path)
     for _ in range(2):
