@@ -4,20 +4,21 @@ Each runs until its answer is final, not for a fixed number of steps. Progress i
 folder, so that losing an executor costs little. A node's neighbours are never gathered in one place.
 """
 
-from itertools import count
+from itertools import count, islice
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spanledger.operators.joins import Salt, join_lookup
 from spanledger.operators.sizing import settle
-from spanledger.sources.workspace import scratch_folder, stage, staging_folder
+from spanledger.session import with_settings
+from spanledger.sources.workspace import checkpoint, scratch_folder, stage, staging_folder
 
 # A state that grows with each step is written down anew after this many.
 STEPS_PER_STAGE = 6
 
-# Up to this many nodes are named in the scan of their edges, which then skips nearly all the others.
-FEW_NODES = 100
+# Under adaptive execution a checkpoint forgets how it is partitioned and sorted.
+_KEEP_PARTITIONING = {"spark.sql.adaptive.enabled": "false"}
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -154,28 +155,35 @@ def reachable_in_time(edges: DataFrame, origin: str) -> DataFrame:
     ``first_reached`` is the earliest time at which a trail ends there and ``hops`` the fewest edges in any.
 
     Step n extends only the nodes that step n - 1 reached sooner than before. Arriving earlier never closes
-    a way, so that finds the earliest arrival over all trails of up to n edges. A step writes nothing but
-    its own improvements.
+    a way, so that finds the earliest arrival over all trails of up to n edges. The edges are partitioned and sorted
+    by source once, so a step shuffles only the nodes reached, and one Spark job takes several steps.
     """
-    is_in_time, earliest = F.col("at") >= F.col("since"), F.min("at").alias("at")
-    is_no_better = (F.col("target") == F.col("source")) & is_in_time
-    result_folder = staging_folder(edges.sparkSession)
-    with scratch_folder(edges.sparkSession):
-        edges = stage(_without_loops(edges).where(F.col("target") != origin).distinct().sortWithinPartitions("source"))
-        improved, known = edges.where(F.col("source") == origin).groupBy("target").agg(earliest), None
-        for hops in count(1):
-            frontier = stage(improved.withColumn("hops", F.lit(hops)).toDF("source", "since", "hops"))
-            known = frontier if known is None else known.union(frontier)
-            leading = [node for node, *_ in frontier.take(FEW_NODES + 1)]
-            if not leading:
-                break
-            if hops % STEPS_PER_STAGE == 0:
-                known = stage(_best_arrivals(known))
-            nearby = edges.where(F.col("source").isin(leading)) if len(leading) <= FEW_NODES else edges
-            offers = join_lookup(nearby, frontier, ["source"], "left_semi", where=is_in_time)
-            improved = offers.groupBy("target").agg(earliest).join(known, is_no_better, "left_anti")
-        return stage(_best_arrivals(known).toDF("node", "first_reached", "hops"), result_folder)
-
-
-def _best_arrivals(arrivals: DataFrame) -> DataFrame:
-    return arrivals.groupBy("source").agg(F.min("since").alias("since"), F.min("hops").alias("hops"))
+    spark, result_folder = edges.sparkSession, staging_folder(edges.sparkSession)
+    with scratch_folder(spark):
+        onward = stage(_without_loops(edges).where(F.col("target") != origin).distinct())
+        onward = with_settings(onward, _KEEP_PARTITIONING)
+        salt = Salt(onward, ["source"])
+        keys = ["source", *salt.columns]
+        by_source = checkpoint(salt.deal(onward).repartition(*keys).sortWithinPartitions(*keys))
+
+        first_hop = onward.where(F.col("source") == origin).groupBy("target").agg(F.min("at"), F.lit(1), F.lit(True))
+        state, steps = stage(first_hop.toDF("source", "since", "hops", "fresh")), count(2)
+        while state.agg(F.max("fresh")).first()[0]:
+            for hops in islice(steps, STEPS_PER_STAGE):
+                state = _one_hop_further(salt.copy(state).join(by_source.hint("merge"), keys, "left"), hops)
+            state = stage(state)
+        reached = state.drop("fresh").toDF("node", "first_reached", "hops")
+        reached.write.parquet(path := f"{result_folder}/reached")
+        return spark.read.schema(reached.schema).parquet(path)
+
+
+def _one_hop_further(departures: DataFrame, hops: int) -> DataFrame:
+    """From the nodes reached so far, each beside its edges, to the next such state. ``fresh`` marks an improvement."""
+    staying = F.struct("source", "since", "hops", F.lit(False).alias("fresh"))
+    arriving = F.struct("target", "at", F.lit(hops), F.lit(True)).cast(departures.select(staying).dtypes[0][1])
+    can_leave = F.col("fresh") & (F.col("at") >= F.col("since"))
+    offers = departures.select(F.inline(F.when(can_leave, F.array(staying, arriving)).otherwise(F.array(staying))))
+    known = F.min(F.when(~F.col("fresh"), F.col("since")))
+    is_sooner = ~F.min("since").eqNullSafe(known)
+    best = F.min("since").alias("since"), F.min("hops").alias("hops"), is_sooner.alias("fresh")
+    return offers.groupBy("source").agg(*best)

@@ -13,7 +13,7 @@ from spanledger.sources.layout import BY_LOAD_DATE, Layout
 from spanledger.sources.schemas import SCHEMAS
 from spanledger.sources.table import save_table
 from spanledger.sources.text import read_json_lines, write_json_lines
-from spanledger.sources.workspace import output_folder, scratch_folder
+from spanledger.sources.workspace import output_folder, scratch_folder, staged
 
 
 def first_problem() -> Column:
@@ -43,10 +43,10 @@ def ingest_landed_feeds(spark: SparkSession, landing_dir: str, output_dir: str)
         conform(read_json_lines(spark, f"{landing_dir}/{name}", SCHEMAS[name]), name, "unreadable_line")
         for name in FEEDS
     )
-    rows = reduce(DataFrame.unionByName, feeds).withColumn("problem", first_problem())
-    sound = rows.where(F.col("problem").isNull()).drop("problem", "unreadable_line")
-    accepted = save_table(sound, output_dir, "feed_deliveries", Layout(BY_LOAD_DATE, sort_by=("block_number",)))
-    quarantined = save_table(rows.where(F.col("problem").isNotNull()), output_dir, "feed_quarantine", Layout())
+    with staged(reduce(DataFrame.unionByName, feeds).withColumn("problem", first_problem())) as rows:
+        sound = rows.where(F.col("problem").isNull()).drop("problem", "unreadable_line")
+        accepted = save_table(sound, output_dir, "feed_deliveries", Layout(BY_LOAD_DATE, sort_by=("block_number",)))
+        quarantined = save_table(rows.where(F.col("problem").isNotNull()), output_dir, "feed_quarantine", Layout())
     return accepted, quarantined
 
 
