@@ -1,4 +1,8 @@
-"""Running the plans for large data on a few rows."""
+"""Running the plans for large data on a few rows, and measuring what they do."""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
@@ -9,3 +13,24 @@ def at_scale(spark: SparkSession, small_up_to: str = "-1") -> SparkSession:
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", small_up_to)
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     return session
+
+
+@dataclass
+class Work:
+    jobs: int = 0
+    rows_read: int = 0
+    rows_shuffled: int = 0
+
+
+@contextmanager
+def measured(spark: SparkSession) -> Iterator[Work]:
+    """What all sessions do during the block, filled in when it ends."""
+    context, work = spark.sparkContext._jsc.sc(), Work()
+    scheduler = context.dagScheduler()
+    first_job, first_stage = scheduler.nextJobId(), scheduler.nextStageId()
+    yield work
+    context.listenerBus().waitUntilEmpty()
+    work.jobs = scheduler.nextJobId() - first_job
+    for stage in map(context.statusStore().lastStageAttempt, range(first_stage, scheduler.nextStageId())):
+        work.rows_read += stage.inputRecords()
+        work.rows_shuffled += stage.shuffleWriteRecords()
