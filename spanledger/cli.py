@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import fields, is_dataclass, replace
 from datetime import UTC, date, datetime, timedelta
 from typing import get_args, get_origin
@@ -80,15 +80,16 @@ def _add_job_options(parser: argparse.ArgumentParser, job: Job) -> None:
             _add_option(parser, keyword.name, keyword.annotation, f"default: {keyword.default}")
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Job] = JOBS) -> argparse.ArgumentParser:
     """A command for each job, described by its docstring and with an option for each of its keywords."""
-    parser = argparse.ArgumentParser(prog="spanledger", description="Run one of the warehouse's jobs.")
-    commands = parser.add_subparsers(dest="job", required=True, metavar="job")
-    for name, job in JOBS.items():
+    parser = argparse.ArgumentParser(prog="spanledger", description="Run one of the jobs.")
+    commands = parser.add_subparsers(required=True, metavar="job")
+    for name, job in jobs.items():
         about = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(
             name, help=about.splitlines()[0], description=about, formatter_class=argparse.RawDescriptionHelpFormatter
         )
+        command.set_defaults(job=job)
         _add_job_options(command, job)
     return parser
 
@@ -98,7 +99,7 @@ def job_keywords(options: argparse.Namespace) -> dict[str, object]:
     given = {"run_time": datetime.now(UTC), "run_id": str(uuid4())}
     given |= {name: tuple(value) if isinstance(value, list) else value for name, value in vars(options).items()}
     keywords = {}
-    for keyword in _keywords(JOBS[options.job]):
+    for keyword in _keywords(options.job):
         if is_dataclass(keyword.default):
             changes = {field.name: given[field.name] for field in fields(keyword.default) if field.name in given}
             keywords[keyword.name] = replace(keyword.default, **changes)
@@ -109,19 +110,19 @@ def job_keywords(options: argparse.Namespace) -> dict[str, object]:
 
 def run(spark: SparkSession, options: argparse.Namespace, keywords: dict[str, object]) -> None:
     """Run the chosen job, and then remove whatever it staged."""
-    job = JOBS[options.job]
+    job = options.job
     with scratch_folder(spark):
         folders = (options.sources, options.output) if _writes(job) else (options.sources,)
         result = job(spark, *folders, **keywords)
         if options.output and not _writes(job):
-            result = save_table(result, options.output, options.job, Layout())
+            result = save_table(result, options.output, job.__name__, Layout())
         if options.show:
             result.show(options.show)
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS) -> None:
     """Parse the arguments and run the job they name."""
-    parser = build_parser()
+    parser = build_parser(jobs)
     options = parser.parse_args(arguments)
     try:
         keywords = job_keywords(options)
@@ -129,7 +130,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         parser.error(str(error))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("spanledger").setLevel(logging.INFO)
-    settings = {"spark.app.name": f"spanledger {options.job}", **dict(options.conf)}
+    settings = {"spark.app.name": f"spanledger {options.job.__name__}", **dict(options.conf)}
     spark = local_session(options.local, settings) if options.local else create_session(settings)
     try:
         run(spark, options, keywords)
