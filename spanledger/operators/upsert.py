@@ -30,7 +30,7 @@ def replace_groups(
     keys: Sequence[str],
     *,
     groups: DataFrame | None = None,
-    locate: Callable[[DataFrame], Iterable[object] | None] = lambda groups: None,
+    locate: Callable[[DataFrame], Iterable[object]] | None = None,
     progress: Progress = None,
 ) -> None:
     """Delete every stored row whose ``keys`` occur in the batch, and add the batch.
@@ -45,7 +45,7 @@ def replace_groups(
         return
     with staged(batch) as arriving:
         groups = arriving.select(*keys).distinct() if groups is None else groups
-        replaced, touched = _find_stored(table, groups, _rows_near(table, groups, locate(groups)))
+        replaced, touched = _find_stored(table, groups, _rows_near(table, groups, locate and locate(groups)))
         others = join_lookup(table.read(touched), replaced, keys, "left_anti")
         table.replace(touched, others.unionByName(table.aligned(arriving), allowMissingColumns=True), progress)
 

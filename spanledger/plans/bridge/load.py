@@ -56,7 +56,8 @@ def load(table: Table, sources: Sources, settings: RunSettings) -> None:
         else:
             outlined = outline(table)
             batch = next_batch(table.read(), sources, settings, outlined)
-            replace_groups(table, batch, BLOCK_GROUP, locate=partial(dates_near, outlined))
+            locate = None if outlined is None else partial(dates_near, outlined)
+            replace_groups(table, batch, BLOCK_GROUP, locate=locate)
 
 
 def rebuilt_dates(sources: Sources, first_day: date, last_day: date, settings: RunSettings) -> DataFrame:

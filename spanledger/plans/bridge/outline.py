@@ -21,16 +21,16 @@ def _outlined(stored: DataFrame) -> DataFrame:
     return stored.groupBy(F.col("block_date").cast("string").alias("block_date"), "platform", _bucket()).agg(newest)
 
 
-def outline(table: Table) -> DataFrame:
+def outline(table: Table) -> DataFrame | None:
     """The newest ``_inserted_timestamp`` for each ``block_date``, ``platform`` and ``block_bucket`` of the table.
 
     It is kept in ``<table>/outline`` with the version it describes, and only the dates that changed since, through
-    whichever job, are read again. A small table is quicker to read than to keep an outline of.
+    whichever job, are read again. A small table has none, being quicker to read itself.
     """
     kept = Table(table.spark, f"{table.path}/outline", Layout())
     if not kept.exists:
         if is_small(stored := table.scan()):
-            return _outlined(stored)
+            return None
         kept.overwrite(_outlined(stored), table.version)
     elif changed := table.changed_since(kept.progress):
         unchanged = kept.read().where(~F.coalesce("block_date", F.lit(NULL_PARTITION)).isin(*changed))
