@@ -6,11 +6,13 @@ judged over the whole site where the template knows the slot, so a short article
 
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Mapping
-from itertools import accumulate
+from itertools import accumulate, islice
 from typing import NamedTuple
 
 from spanledger.llm.html_tokens import BOXES, HEADINGS, Block, Element, Page
 
+_ARTICLE_TAGS = ("article", "main")
+
 # A slot counts so many times over if it is in an <article> or <main>, and again if it holds a headline.
 _MARKUP_BONUS = 3
 
@@ -47,7 +49,7 @@ def main_text(page: Page, template: Template) -> str:
         slots[block.element.box].append(block)
     if not slots:
         return ""
-    in_article = _within(page, lambda element: element.tag in ("article", "main"))
+    in_article = _within(page, lambda element: element.tag in _ARTICLE_TAGS)
 
     def usual_prose(box: Element) -> float:
         is_known = box.role in template and template[box.role].times == 1
@@ -94,22 +96,25 @@ def _lineage(element: Element | None) -> Iterable[Element]:
 def _unfurnished(page: Page) -> list[Block]:
     """The blocks outside the elements that are marked as furniture.
 
-    A mark is not believed on a wrapper of the headline and most of the prose, such as ``<div class="has-sidebar">``.
-    An article's own header gives up its headings.
+    A mark is not believed on a wrapper of the headline that is an article or holds most of the prose, such as
+    ``<div class="has-sidebar">``. An article's own header gives up its title.
     """
     prose = _totals(block.prose for block in page.blocks)
     headlines = _totals(block.element.tag == "h1" for block in page.blocks)
     half = prose(page.elements[0]) / 2
 
-    def is_furniture(element: Element) -> bool:
+    def is_believed(element: Element) -> bool:
         may_wrap = element.tag in BOXES or element.tag == "form"
-        return element.is_marked and not (may_wrap and headlines(element) and prose(element) > half)
+        is_large = element.tag in _ARTICLE_TAGS or prose(element) > half
+        return not (may_wrap and is_large and headlines(element))
 
     def is_title(element: Element) -> bool:
-        owner = element.tag in HEADINGS and element.parent.tag == "header" and element.parent.box
-        return bool(owner) and owner.tag in ("article", "main", "section") and owner not in furniture
+        if element.tag != "h1" and not (element.tag in HEADINGS and element.parent.tag == "header"):
+            return False
+        owner = next((above for above in islice(_lineage(element), 3) if above not in furniture), element)
+        return owner.tag in _ARTICLE_TAGS
 
-    furniture = _within(page, is_furniture)
+    furniture = _within(page, lambda element: element.is_marked and is_believed(element))
     return [block for block in page.blocks if block.element not in furniture or is_title(block.element)]
 
 
@@ -132,7 +137,7 @@ def _article_elements(page: Page, best: Element, scope: Element, fixed: Template
     around_best = set(_lineage(best))
 
     def is_insert(element: Element) -> bool:
-        if element.tag not in BOXES and element.tag not in ("ul", "ol") or element in around_best:
+        if element in around_best or not (element.tag in BOXES or element.tag in ("ul", "ol")):
             return False
         is_captioned = element.role != best.role and captions(element) > 0
         return is_captioned or prose(element) < _LEAST_PROSE_SHARE * characters(element)

@@ -82,8 +82,9 @@ def test_a_page_without_a_template_is_judged_by_itself(layout):
         ("<div>" * 5_000 + "deep", "deep"),
         ("&#" + "1" * 5_000 + ";", "�"),
         ("<nav>only a menu</nav>", ""),
+        ("<nav>a very long menu</nav><article class=has-comments><div class=post-header><h1>a</div><p>b", "a\n\nb"),
     ],
-    ids=range(11),
+    ids=range(12),
 )
 def test_markup_is_read_as_browsers_read_it(page, text):
     assert main_text(Page(page), {}) == text
