@@ -70,9 +70,7 @@ def deduce_templates(pages: DataFrame, min_pages: int = MIN_PAGES, min_page_shar
 
 def _outlines(pages: list[str]) -> list[tuple]:
     def outline(page: Page) -> tuple:
-        prose = Counter()
-        for box, characters in slot_prose(page).items():
-            prose[box.role] += characters
+        prose = slot_prose(page)
         return page.roles, [(role, times, prose.get(role, 0)) for role, times in Counter(page.roles).items()]
 
     return [outline(Page(html)) for html in pages]

@@ -13,8 +13,10 @@ from spanledger.llm.html_tokens import BOXES, HEADINGS, Block, Element, Page
 
 _ARTICLE_TAGS = ("article", "main")
 
-# A slot counts so many times over if it is in an <article> or <main>, and again if it holds a headline.
+# A slot counts so many times over if it is in an <article> or <main>, and again if it has one of the first few
+# blocks from a headline on.
 _MARKUP_BONUS = 3
+_HEADED_BLOCKS = 3
 
 # Fixed text still counts a little, so that a site with one article under many addresses keeps it.
 _FIXED_TEXT_WORTH = 0.1
@@ -33,43 +35,56 @@ class TemplateToken(NamedTuple):
 Template = Mapping[int, TemplateToken]
 
 
-def slot_prose(page: Page) -> Counter[Element]:
-    """The characters in each slot that are neither links nor furniture."""
+def slot_prose(page: Page) -> Counter[int]:
+    """For the role of each slot, its characters that are neither links nor furniture."""
     prose = Counter()
-    for block in _unfurnished(page):
-        prose[block.element.box] += block.prose
+    for box, blocks in _slots(_unfurnished(page), {}).items():
+        prose[box.role] += sum(block.prose for block in blocks)
     return prose
 
 
 def main_text(page: Page, template: Template) -> str:
     """The article's blocks, joined by blank lines. With an empty template, the page is judged on its own."""
     blocks = _unfurnished(page)
-    slots = defaultdict(list)
-    for block in blocks:
-        slots[block.element.box].append(block)
-    if not slots:
+    if not blocks:
         return ""
+    slots = _slots(blocks, template)
+    headlines = [at for at, block in enumerate(blocks) if block.element.tag == "h1" and block.role not in template]
+    headed = {block.element for at in headlines for block in blocks[at : at + _HEADED_BLOCKS]}
     in_article = _within(page, lambda element: element.tag in _ARTICLE_TAGS)
 
     def usual_prose(box: Element) -> float:
-        is_known = box.role in template and template[box.role].times == 1
-        return template[box.role].prose if is_known else sum(block.prose for block in slots[box])
+        return template[box.role].prose if _times(box, template) == 1 else sum(block.prose for block in slots[box])
 
     def fixed_prose(box: Element) -> int:
         return sum(block.prose for block in slots[box] if block.role in template)
 
     def worth(box: Element) -> float:
-        marks = (box in in_article) + any(block.element.tag == "h1" for block in slots[box])
+        marks = (box in in_article) + any(block.element in headed for block in slots[box])
         return (usual_prose(box) - (1 - _FIXED_TEXT_WORTH) * fixed_prose(box)) * _MARKUP_BONUS**marks
 
     best = max(slots, key=worth)
     fixed = template if fixed_prose(best) < (1 - _FIXED_TEXT_WORTH) * usual_prose(best) else {}
     article = _article_elements(page, best, _scope(best, template), fixed)
-    open_blocks = [block for block in blocks if block.role not in fixed]
-    headlines = [block for block in open_blocks if block.element.tag == "h1" and block.element.start < best.end]
-    if headlines and not any(block.element in article for block in headlines):
-        article.add(headlines[-1].element)
-    return "\n\n".join(block.text for block in open_blocks if block.element in article)
+    titles = [blocks[at].element for at in headlines if blocks[at].element.start < best.end]
+    if article.isdisjoint(titles):
+        article.update(titles[-1:])
+    return "\n\n".join(block.text for block in blocks if block.element in article and block.role not in fixed)
+
+
+def _times(element: Element, template: Template) -> int | None:
+    return template[element.role].times if element.role in template else None
+
+
+def _slots(blocks: list[Block], template: Template) -> dict[Element, list[Block]]:
+    """The blocks of each slot. Like boxes side by side that hold only text are paragraphs of the box around them."""
+    alike = Counter((element.parent, element.role) for element in {block.element for block in blocks})
+    slots = defaultdict(list)
+    for block in blocks:
+        element, times = block.element, _times(block.element, template)
+        repeats = alike[element.parent, element.role] > 1 if times is None else times == 0
+        slots[element.parent.box if repeats and element.end - element.start == 1 else element.box].append(block)
+    return slots
 
 
 def _within(page: Page, is_start: Callable[[Element], bool]) -> set[Element]:
@@ -122,24 +137,28 @@ def _scope(best: Element, template: Template) -> Element:
     """The element that holds the whole article, of which the best slot may be only one section or paragraph."""
     if article := next((element for element in _lineage(best) if element.tag == "article"), None):
         return article
-    if best.role in template:
-        is_part = template[best.role].times == 0
-    else:
-        is_part = best.end - best.start == 1
-    return best.parent.box if best.parent and (is_part or best.tag == "section") else best
+    times = _times(best, template)
+    is_part = best.tag == "section" or times == 0 or (times is None and best.end - best.start == 1)
+    return best.parent.box if best.parent and is_part else best
 
 
 def _article_elements(page: Page, best: Element, scope: Element, fixed: Template) -> set[Element]:
-    """The scope without its inserts: lists of links, and boxes that the template gives a caption."""
+    """The scope without its inserts.
+
+    Those are lists of links, and the boxes that the template gives a caption or places after the article's start.
+    """
     prose = _totals(block.prose for block in page.blocks)
     characters = _totals(len(block.text) for block in page.blocks)
     captions = _totals(block.role in fixed for block in page.blocks)
     around_best = set(_lineage(best))
+    own = (block.element for block in page.blocks if block.element.box is best and block.element.tag == "p")
+    start = next((paragraph.start for paragraph in own), best.end)
 
     def is_insert(element: Element) -> bool:
         if element in around_best or not (element.tag in BOXES or element.tag in ("ul", "ol")):
             return False
-        is_captioned = element.role != best.role and captions(element) > 0
-        return is_captioned or prose(element) < _LEAST_PROSE_SHARE * characters(element)
+        is_placed = element.tag in ("div", "section") and _times(element, fixed) == 1 and element.start >= start
+        is_templates = element.role != best.role and (is_placed or captions(element) > 0)
+        return is_templates or prose(element) < _LEAST_PROSE_SHARE * characters(element)
 
     return _within(page, lambda element: element is scope) - _within(page, is_insert)

@@ -24,6 +24,8 @@ LAYOUTS = {
         <div class="k4"><h1>{title}</h1><div class="k5">{body}<p>{notice}</p>{links}
         <div class="k6"><h4>Read on</h4><p>{advert}</p></div></div></div><div class="k7">{comments}</div>""",
     "nameless": "<div>{links}</div><div>{notice}</div><div><h1>{title}</h1>{body}</div><div>{notice} {notice}</div>",
+    "boxed": "<div class=a>{advert} {advert}</div><div class=b><h1>{title}</h1>{boxes}</div><div>{comments}</div>",
+    "inserted": "<article><h1>{title}</h1>{body}<div class=x>{advert}</div><div class=y>{comments}</div></article>",
     "table": """<table><tr><td class=l>{links}<td class=m><h1>{title}</h1>{body}<td class=r>{advert}
         <tr><td>{notice}</table>""",
 }
@@ -39,6 +41,7 @@ def site(layout: str, count: int) -> list[tuple[str, str, str]]:
         page = LAYOUTS[layout].format(
             title=title,
             body="".join(f"<p>{paragraph}" for paragraph in paragraphs),
+            boxes="".join(f"<div>{paragraph}</div>" for paragraph in paragraphs),
             links=f"<ul>{''.join(f'<li><a href=/{n}>{prose((number, n), 5)}</a>' for n in range(2 + number % 3))}</ul>",
             advert=prose((number, "advert"), 30),
             comments="".join(comments),
@@ -62,7 +65,7 @@ def test_articles_come_out_of_every_layout(request, session):
     assert_extracted(request.getfixturevalue(session), [row for layout in LAYOUTS for row in site(layout, 12)])
 
 
-@pytest.mark.parametrize("layout", ["semantic", "named", "nameless", "table"])
+@pytest.mark.parametrize("layout", ["semantic", "named", "nameless", "boxed", "table"])
 def test_a_page_without_a_template_is_judged_by_itself(layout):
     _, page, article = site(layout, 4)[-1]
     assert main_text(Page(page), {}) == article
