@@ -6,12 +6,28 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from spanledger.operators.sizing import spread
+
 PORTION_BYTES = 2**20
 
+_BATCH_BYTES_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
+
+
+def for_python(texts: DataFrame) -> DataFrame:
+    """Prepare a job's table for Python: ``spread`` it, and make Arrow batches small unless the session sizes them.
+
+    Every batch is copied several times outside the JVM's heap. At Spark's default size, batches of documents cost an
+    executor over a gigabyte there. The setting stays in the session, and changes no result.
+    """
+    settings = texts.sparkSession.conf
+    if settings.get(_BATCH_BYTES_SETTING, None) is None:
+        settings.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+    return spread(texts)
+
 
 def portions(sizes: np.ndarray, limit: int = PORTION_BYTES) -> list[slice]:
     """Cut rows into runs that, without their first row, add up to less than ``limit``. No rows make one empty run."""

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spanledger.llm import pieces, quality, toxicity
+from spanledger.llm.batches import for_python
 from spanledger.llm.decontamination import find_contamination
 from spanledger.llm.exact_dedup import exact_duplicate_groups, sha256
 from spanledger.llm.html_extraction import extract_main_text
@@ -60,24 +61,24 @@ def _verdicts(scored: DataFrame, label: str, threshold: float) -> DataFrame:
 
 def threaded_conversations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every conversation in reply order and without quotations, as ChatML."""
-    return format_conversations(link_quotations(read_table(spark, source_dir, "conversations")))
+    return format_conversations(link_quotations(for_python(read_table(spark, source_dir, "conversations"))))
 
 
 def near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document's SimHash fingerprint, in hexadecimal, and the smallest id in its group of near copies."""
-    groups = near_duplicate_groups(spread(read_table(spark, source_dir, "documents")))
+    groups = near_duplicate_groups(for_python(read_table(spark, source_dir, "documents")))
     return groups.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
 
 
 def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
     """The main text of every page, with its length in code points."""
-    texts = extract_main_text(spread(read_table(spark, source_dir, "pages")))
+    texts = extract_main_text(for_python(read_table(spark, source_dir, "pages")))
     return texts.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document's quality score and verdict, and whether it was held out from training."""
-    documents = spread(read_table(spark, source_dir, "documents"))
+    documents = for_python(read_table(spark, source_dir, "documents"))
     forest = quality.train_quality(documents, training_labels(spark, source_dir, "quality"))
     return _verdicts(quality.score_quality(documents, forest), "quality", quality.THRESHOLD)
 
@@ -93,13 +94,13 @@ def contamination(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def toxicity_model(spark: SparkSession, source_dir: str) -> toxicity.ToxicityModel:
     """The toxicity model of the folder's labelled documents, without those that are held out."""
-    documents = spread(read_table(spark, source_dir, "documents"))
+    documents = for_python(read_table(spark, source_dir, "documents"))
     return toxicity.train_toxicity(documents, training_labels(spark, source_dir, "toxic"))
 
 
 def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document's toxicity score and verdict, and whether it was held out from training."""
-    documents = spread(read_table(spark, source_dir, "documents"))
+    documents = for_python(read_table(spark, source_dir, "documents"))
     scored = toxicity.score_toxicity(documents, toxicity_model(spark, source_dir))
     return _verdicts(scored, "toxic", toxicity.THRESHOLD)
 
@@ -135,4 +136,4 @@ def piece_digests(documents: DataFrame, model_path: str) -> DataFrame:
 
 def piece_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document's number of SentencePiece tokens, with digests of its ids and of the text decoded from them."""
-    return piece_digests(spread(read_table(spark, source_dir, "documents")), piece_model_path()).drop("ids")
+    return piece_digests(for_python(read_table(spark, source_dir, "documents")), piece_model_path()).drop("ids")
