@@ -8,6 +8,7 @@ judged like any other, and no documents give none.
 from pyspark.sql import DataFrame, SparkSession
 
 from spanledger.llm import queries
+from spanledger.llm.batches import for_python
 from spanledger.llm.decontamination import drop_contaminated
 from spanledger.llm.exact_dedup import drop_exact_duplicates
 from spanledger.llm.simhash import drop_near_duplicates
@@ -18,7 +19,7 @@ from spanledger.sources.workspace import scratch_folder, staging_folder
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model of the folder's labelled documents scores at 0.7 or more."""
-    return drop_toxic(spread(docs), queries.toxicity_model(spark, sf_dir))
+    return drop_toxic(for_python(docs), queries.toxicity_model(spark, sf_dir))
 
 
 def remove_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -28,7 +29,7 @@ def remove_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents whose SimHash fingerprints are linked keep the one with the smallest id."""
-    return drop_near_duplicates(spread(docs))
+    return drop_near_duplicates(for_python(docs))
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,7 +39,7 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each document its SentencePiece ``ids``, their number, and digests of them and of their decoded text."""
-    return queries.piece_digests(spread(docs), queries.piece_model_path())
+    return queries.piece_digests(for_python(docs), queries.piece_model_path())
 
 
 STAGES = [
