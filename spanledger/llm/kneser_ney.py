@@ -77,6 +77,12 @@ def log_likelihoods(models: Models, texts: list[str]) -> tuple[np.ndarray, np.nd
     return np.bincount(words.text, minlength=len(texts)), _sums(words.text, logs, len(texts))
 
 
+def unseen_word_margin(models: Models) -> float:
+    """How much likelier, in logs, a word that only the shared counts speak for is in class 1 than in class 0."""
+    in_0, in_1 = Estimates(*models["stems"]).logs[-1]
+    return float(in_1 - in_0)
+
+
 def fit_models(texts: DataFrame, max_entries: int = MAX_ENTRIES) -> Models:
     """Count the ``text`` of each ``label``, 0 or 1, with Spark, and estimate both models from the counts.
 

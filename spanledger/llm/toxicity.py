@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from spanledger.llm.batches import map_texts
 from spanledger.llm.documents import labelled_sample, sample_labels, whole_text
-from spanledger.llm.kneser_ney import fit_models, log_likelihoods
+from spanledger.llm.kneser_ney import fit_models, log_likelihoods, unseen_word_margin
 from spanledger.sources.workspace import staged
 
 THRESHOLD = 0.7
@@ -31,7 +31,7 @@ _LIKELIHOODS = pa.struct({"n_words": pa.int64(), "ordinary": pa.float64(), "toxi
 class ToxicityModel(NamedTuple):
     """The two language models, and the logistic curve that turns their margin into a probability.
 
-    ``neutral`` is the toxic less the ordinary log-likelihood for each word of a typical ordinary text.
+    ``neutral`` is the toxic less the ordinary log-likelihood of a word that tells nothing.
     """
 
     language_models: Broadcast
@@ -60,7 +60,9 @@ def train_toxicity(
         models = documents.sparkSession.sparkContext.broadcast(fit_models(counted))
         scored = spare.select("label", _likelihoods(models).alias("own")).select("label", "own.*").toArrow()
     scored = scored.sort_by([(name, "ascending") for name in scored.column_names])
-    return ToxicityModel(models, *_calibrate(*(column.to_numpy() for column in scored.columns)))
+    label, *likelihoods = (column.to_numpy() for column in scored.columns)
+    neutral = unseen_word_margin(models.value)
+    return ToxicityModel(models, neutral, *_calibrate(_margin(*likelihoods, neutral), label))
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -98,12 +100,12 @@ def _score(model: ToxicityModel) -> Column:
     return 1 / (1 + F.exp(-(model.slope * margin + model.intercept)))
 
 
-def _calibrate(label: np.ndarray, n_words: np.ndarray, ordinary: np.ndarray, toxic: np.ndarray) -> tuple[float, ...]:
+def _calibrate(margin: np.ndarray, label: np.ndarray) -> tuple[float, float]:
     """Fit the logistic curve by Newton's method, with steps short enough for classes that do not overlap."""
     if len(set(label)) < 2:
-        return 0.0, 0.0, 0.0
-    neutral = float(np.median(((toxic - ordinary) / np.maximum(n_words, 1))[label == 0]))
-    margin = _margin(n_words, ordinary, toxic, neutral)
+        return 0.0, 0.0
+    # A text without evidence either way is ordinary, even if every ordinary example happens to have some.
+    margin, label = (np.pad(values, (0, 1 + len(label) // 10)) for values in (margin, label))
     scale = max(np.median(np.abs(margin[label == 1])) / 2, 1e-3)
     inputs, weights = np.column_stack([margin / scale, np.ones(len(margin))]), np.zeros(2)
     for _ in range(100):
@@ -111,4 +113,4 @@ def _calibrate(label: np.ndarray, n_words: np.ndarray, ordinary: np.ndarray, tox
         curvature = (inputs.T * chance * (1 - chance)) @ inputs + _RIDGE * np.eye(2)
         step = np.linalg.solve(curvature, inputs.T @ (chance - label) + _RIDGE * weights)
         weights -= step / max(1, np.abs(step).max())
-    return neutral, float(weights[0] / scale), float(weights[1])
+    return float(weights[0] / scale), float(weights[1])
