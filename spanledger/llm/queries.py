@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spanledger.llm import pieces, quality, toxicity
+from spanledger.llm.archive_files import read_files
 from spanledger.llm.batches import for_python
 from spanledger.llm.decontamination import find_contamination
 from spanledger.llm.exact_dedup import exact_duplicate_groups, sha256
@@ -13,6 +14,7 @@ from spanledger.llm.html_extraction import extract_main_text
 from spanledger.llm.quotations import format_conversations, link_quotations
 from spanledger.llm.simhash import near_duplicate_groups
 from spanledger.llm.url_filter import Rule, filter_urls, url_path
+from spanledger.llm.warc import convert_arc
 from spanledger.operators.joins import join_lookup
 from spanledger.operators.sizing import spread
 from spanledger.sources.catalog import Sources
@@ -92,6 +94,11 @@ def contamination(spark: SparkSession, source_dir: str) -> DataFrame:
     return found.select("doc_id", "n_words", "n_hit", n_items, sha256(items).alias("items_sha256"), "contaminated")
 
 
+def converted_archives(spark: SparkSession, source_dir: str, output_dir: str) -> DataFrame:
+    """Convert the ARC files in a folder to WARC files in a new one, and return the log of the conversion."""
+    return convert_arc(for_python(read_files(spark, source_dir)), output_dir)
+
+
 def toxicity_model(spark: SparkSession, source_dir: str) -> toxicity.ToxicityModel:
     """The toxicity model of the folder's labelled documents, without those that are held out."""
     documents = for_python(read_table(spark, source_dir, "documents"))

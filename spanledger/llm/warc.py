@@ -53,7 +53,8 @@ def convert_arc(
     precedence comes last. A file that is given twice is written twice.
 
     Returns the log of the conversion: the rows of ``parse_arc`` without payloads, with their ``record_id``. Rows that
-    have a ``problem`` and no ``url`` could not be converted. No files give an empty folder and an empty log.
+    have a ``problem`` and no ``url`` could not be converted. No files give an empty folder and an empty log. The
+    archives are read twice, so that payloads are never staged, and shuffled only if many are repeated.
     """
     log = stage(_identified(parse_arc(archives, leave_out=["payload"])))
     revisits = stage(_revisits(log, precedence, min_revisit_bytes))
