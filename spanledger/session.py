@@ -41,11 +41,10 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
 
 def own_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
     """A new session like a caller's but for some settings, which other jobs in the caller's session never see."""
-    session, current = spark.newSession(), spark.conf.getAll
-    changed = dict(current.items() - session.conf.getAll.items())
-    for key, value in (changed | dict(settings)).items():
-        if spark.conf.isModifiable(key):
-            session.conf.set(key, value)
+    # The public newSession() would lose every setting that was made since the start.
+    session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for key, value in settings.items():
+        session.conf.set(key, value)
     return session
 
 
