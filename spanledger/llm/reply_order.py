@@ -1,11 +1,14 @@
-"""Depth-first order of reply trees of any size and depth, by pointer doubling.
+"""Depth-first order of reply trees of any size and depth.
 
-A node is a ``number`` within a ``thread``, and has the number of its ``parent`` or null. Each step doubles how far the
-nodes see, so a chain of a million replies takes twenty steps, and no thread is ever gathered in one place.
+A node is a ``number`` within a ``thread``, and has the number of its ``parent`` or null. It follows its parent at a
+distance of one, plus the subtrees of its earlier siblings. An ordinary thread is ordered in one task, from its list of
+parents. A larger one is never gathered, but ordered by pointer doubling: each step doubles how far the nodes see, so a
+chain of a million replies takes twenty steps.
 """
 
 from collections.abc import Callable
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,23 +16,49 @@ from spanledger.operators.cumulative import running_total
 from spanledger.operators.joins import join_lookup
 from spanledger.sources.workspace import stage
 
+MAX_GATHERED_NODES = 10_000
+
 _NODE = ["thread", "number"]
 
 
-def depth_first_positions(nodes: DataFrame) -> DataFrame:
+def depth_first_positions(nodes: DataFrame, max_gathered: int = MAX_GATHERED_NODES) -> DataFrame:
     """Each node's ``position`` from 1, if a node comes before its replies and siblings go by number.
 
     The nodes of a thread must be numbered from 1 without gaps, each after its parent, and only the first be a root.
     """
-    branching = stage(nodes.where("parent != number - 1").select("thread").distinct())
-    in_order = join_lookup(nodes, branching, ["thread"], "left_anti").select(*_NODE, F.col("number").alias("position"))
-    trees = join_lookup(nodes, branching, ["thread"], "left_semi")
+    large = stage(nodes.where(F.col("number") == max_gathered + 1).select("thread"))
+    if large.isEmpty():
+        return _gathered(nodes)
+    ordinary, others = (join_lookup(nodes, large, ["thread"], how) for how in ("left_anti", "left_semi"))
+    return _gathered(ordinary).union(_scattered(others))
+
+
+def _gathered(nodes: DataFrame) -> DataFrame:
+    threads = nodes.groupBy("thread").agg(F.sort_array(F.collect_list(F.struct("number", "parent"))).alias("nodes"))
+    positions = F.arrow_udf(_walk_threads, "array<long>")("nodes.parent").alias("position")
+    return threads.select("thread", F.inline_outer(F.arrays_zip(F.col("nodes.number").alias("number"), positions)))
+
+
+def _walk_threads(threads: pa.Array) -> pa.Array:
+    def positions(parents: list[int | None]) -> list[int]:
+        replies, sizes = list(enumerate(parents))[1:], [1] * len(parents)
+        for node, parent in reversed(replies):
+            sizes[parent - 1] += sizes[node]
+        placed, next_free = [1], [2]
+        for node, parent in replies:
+            placed.append(next_free[parent - 1])
+            next_free.append(placed[node] + 1)
+            next_free[parent - 1] += sizes[node]
+        return placed
+
+    return pa.array(map(positions, threads.to_pylist()), pa.list_(pa.int64()))
+
 
-    sizes = _doubled(trees.withColumn("amount", F.lit(1).cast("long")), _add_descendants)
-    # A node follows its parent at a distance of one, plus the subtrees of its earlier siblings.
+def _scattered(nodes: DataFrame) -> DataFrame:
+    sizes = _doubled(nodes.withColumn("amount", F.lit(1).cast("long")), _add_descendants)
     siblings = running_total(sizes, ["thread", "parent"], "number", F.col("amount"))
     distances = siblings.select(*_NODE, "parent", (F.col("running") - F.col("amount") + 1).alias("amount"))
-    return in_order.union(_doubled(distances, _add_ancestors).select(*_NODE, "amount"))
+    return _doubled(distances, _add_ancestors).select(*_NODE, "amount")
 
 
 def _doubled(nodes: DataFrame, add: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:

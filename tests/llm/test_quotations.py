@@ -62,7 +62,8 @@ def test_replies_follow_what_they_quote(request, session):
     ]
 
 
-def test_positions_are_those_of_a_recursive_walk(spark):
+@pytest.mark.parametrize("max_gathered", [40, 39])
+def test_positions_are_those_of_a_recursive_walk(spark, max_gathered):
     chance = random.Random(4)
     shapes = {
         "random": lambda number: chance.randrange(1, number),
@@ -71,12 +72,14 @@ def test_positions_are_those_of_a_recursive_walk(spark):
         "chain": lambda number: number - 1,
     }
     nodes = [(name, n, shape(n) if n > 1 else None) for name, shape in shapes.items() for n in range(1, 41)]
+    nodes += [("short", 1, None), ("short", 2, 1), ("short", 3, 1), ("short", 4, 2)]
 
     def walk(thread: str, parent: int | None) -> list[int]:
         return [n for name, own, above in nodes if (name, above) == (thread, parent) for n in (own, *walk(thread, own))]
 
-    expected = Counter((name, number, place) for name in shapes for place, number in enumerate(walk(name, None), 1))
-    assert bag(depth_first_positions(table(spark, "thread string, number long, parent long", nodes))) == expected
+    found = depth_first_positions(table(spark, "thread string, number long, parent long", nodes), max_gathered)
+    walks = {name: enumerate(walk(name, None), 1) for name in (*shapes, "short")}
+    assert bag(found) == Counter((name, number, place) for name, own in walks.items() for place, number in own)
 
 
 def test_odd_rows(spark):
