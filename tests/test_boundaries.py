@@ -7,6 +7,7 @@ from math import inf, nan
 import pytest
 
 from spanledger.jobs import JOBS
+from spanledger.settings import WATCHED_WALLET
 from tests.rows import (
     TOKEN,
     address,
@@ -235,3 +236,126 @@ def test_a_score_rises_at_five_actions_and_three_subjects_within_the_period(run)
     tables = {"raw_blocks": [block()], "raw_receipts": [receipt(*sends)], "bridge_activity": bridged}
     found = run("wallet_scores", "wallet", "actions", "token_points", "bridge_points", "score", **tables)
     assert found == [(address(1), 8, 2, 2, 4)]
+
+
+def test_a_heal_derives_a_whole_group_anew_even_where_that_loses_a_value(run):
+    trigger = stored("trigger", "19", token_decimals=None, amount_usd=None)
+    rows = [trigger, stored("sibling", token_address=OTHER, token_symbol="OLD"), stored("other group", block_number=2)]
+    tables = {"bridge_activity": rows, "token_contracts": [contract(loaded="25")], "prices_hourly": [price(0.0625)]}
+    found = run("heal_late_metadata", "_id", "token_symbol", "amount", "amount_usd", **tables)
+    assert found == [("sibling", None, 1500.0, None), ("trigger", "TST", 15.0, 0.9375)]
+    assert run("heal_impact", **tables) == [(OTHER, 1, 0, 0, 1, 0, 30.0, 0.0), (TOKEN, 1, 1, 1, 0, 1, 0.0, 0.9375)]
+
+
+def test_a_platforms_look_back_includes_its_exact_cut_off(run):
+    loads = [delivery("at", "10 07:00"), delivery("before", "10 06:59:59"), delivery("shared", "20 07:00")]
+    tables = {
+        "bridge_activity": [stored("a", "10 11:00"), stored("b", platform="meson")],
+        "stargate_feed": [*loads, *loads, delivery("new platform", "01", platform="axelar")],
+    }
+    found = run("feed_lookback_by_platform", "_id", "missed_by_shared", **tables)
+    assert found == [("at", True), ("new platform", True), ("shared", False)]
+
+
+def test_the_directory_overrules_only_the_older_protocols(run):
+    directory = [{"chain_id": 1, "chain": None}, {"chain_id": None, "chain": "CORVANE"}, {"chain_id": 1, "chain": "X"}]
+    feed = [delivery(version, version=version, destination_chain_id="1") for version in ("v1", "v2")]
+    feed.append(delivery("lost", destination_chain_id="01", destination_chain=None))
+    tables = {"stargate_feed": feed, "chain_directory": directory}
+    assert run("chain_directory_match", "_id", "matched_by", "destination_chain", **tables) == [
+        ("lost", "none", None),
+        *[("v1", "id", "corvane"), ("v1", "id", "x"), ("v1", "name", "corvane")],
+        *[("v2", "id", "corvane"), ("v2", "id", "corvane"), ("v2", "name", "corvane")],
+    ]
+
+
+def test_an_unmapped_names_likely_id_goes_by_transfers_and_then_by_text(run):
+    feed = [delivery(name, destination_chain="New", destination_chain_id=guess) for name, guess in ("a9", "a9", "b8")]
+    aliases = [{"variation": "new", "standardized_name": None}, {"variation": "New", "standardized_name": "x"}]
+    tables = {"chain_aliases": aliases, "chain_directory": [{"chain": "Corvane"}]}
+    found = run("unmapped_chain_names", stargate_feed=[*feed, delivery("c")], **tables)
+    assert found == [("new", 2, at("20 11:00"), at("20 11:00"), "8")]
+
+
+def test_only_one_platform_falls_back_to_its_own_symbol(run):
+    own = {"token_symbol": "OWN", "token_address": OTHER}
+    rows = [stored("a", platform="axelar", **own), stored("b", **own), stored("c", platform="axelar")]
+    found = run("token_symbol_resolve", bridge_activity=rows, token_contracts=[contract(token_symbol="")])
+    assert [row[-3:] for row in found] == [("OWN", "row", False), (None, "none", True), ("", "contract", True)]
+
+
+def test_a_usd_gap_gets_the_first_reason_that_applies(run):
+    tokens = {"incomplete_row": None, "no_contract": address(1), "no_decimals": address(2), "never_priced": address(3)}
+    rows = [stored(reason, amount_usd=None, token_address=token) for reason, token in tokens.items()]
+    rows += [stored("a", amount_usd=usd) for usd in (None, 1e15, nan, -1.0)] + [timed("b", "20 11:00", amount_usd=None)]
+    contracts = [contract(), contract(address(2), token_decimals=None), contract(address(3))]
+    tables = {"token_contracts": contracts, "prices_hourly": [price(), price(None, token_address=address(3))]}
+    found = dict(run("usd_gap_reasons", "reason", "transfers", bridge_activity=rows, **tables))
+    assert found == dict.fromkeys([*tokens, "fixable", "no_price_that_hour"], 1) | {"implausible": 2}
+
+
+def test_lookups_are_exact_about_case_and_padding(run):
+    rows = [stored("a", sender=WATCHED_WALLET, destination_chain_receiver=WATCHED_WALLET, token_symbol="usd")]
+    rows.append(stored("b", sender=WATCHED_WALLET.upper(), receiver=f"{WATCHED_WALLET} ", token_symbol="USDUSD"))
+    assert run("bridge_point_lookup", "roles", bridge_activity=rows) == [("sender,destination_chain_receiver",)]
+    found = run("bridge_substring_lookup", "_id", "column_name", bridge_activity=rows)
+    assert found == [("a", "destination_chain_receiver"), ("a", "sender"), ("b", "receiver"), ("b", "token_symbol")]
+
+
+def test_a_rollups_distinct_counts_do_not_add_up(run):
+    rows = [timed("a", "2023-12-31 23:59:59"), timed("b", "01", amount_usd=-1.0), stored("c", block_timestamp=None)]
+    found = run("volume_rollup", "level", "month", "transfers", "senders", "volume_usd", bridge_activity=rows)
+    assert found[:3] == [(0, None, 2, 1, 30.0), (1, date(2023, 12, 1), 1, 1, 30.0), (1, date(2024, 1, 1), 1, 1, 0.0)]
+
+
+def test_a_profiles_top_chain_is_the_lowest_of_those_that_tie(run):
+    rows = [timed("a", "01", sender="0xA", amount_usd=1e15), timed("b", "01 23", sender="0xa", destination_chain="Z")]
+    assert run("sender_profiles", bridge_activity=rows) == [("0xa", 2, at("01"), at("01 23:00"), 1, 2, 1, 30, 30, "Z")]
+
+
+def test_of_simultaneous_listings_a_verified_one_leads(run):
+    listings = [listing(False, asset_id="a"), listing(asset_id="c"), listing(asset_id="b"), listing(changed=None)]
+    tables = {"asset_metadata": listings, "prices_hourly": [price(), price(None, "21")]}
+    assert run("asset_directory", "asset_id", "listings", "last_price", **tables) == [("b", 4, 2.0)]
+
+
+def test_an_empty_block_counts_in_its_hour(run):
+    listed = [{"hash": "0x1", "from": "0xA"}, {"hash": "0x2", "from": "0xa"}]
+    blocks = [block(1, "20 10:59:59", transactions=listed), block(2, "20 11:00")]
+    failed = answer({"transactionHash": "0x1", "status": "0x0", "gasUsed": "0x2", "effectiveGasPrice": hex(10**18)})
+    found = run("core_metrics_hourly", raw_blocks=blocks, raw_receipts=[failed])
+    assert found == [(at("20 10:00"), 1, 1, 1, 2, 0, 1, 1, 0, 2.0), (at("20 11:00"), 1, 2, 2, 0, 0, 0, 0, 0, 0.0)]
+
+
+def test_nothing_below_a_failed_call_moves_coins_or_creates_contracts(run):
+    def call(kind: str, by: int, to: int, **more: object) -> dict:
+        return {"type": kind, "from": address(by), "to": address(to), "value": hex(10**18 // 8)} | more
+
+    failed = call("CALL", 1, 2, error="reverted", calls=[call("CREATE", 1, 3)])
+    trace = answer(call("DELEGATECALL", 1, 2, calls=[failed, call("CREATE2", 5, 4), call("CREATE", 1, 4, value="0x0")]))
+    tables = {"raw_traces": [trace], "raw_blocks": [block()], "prices_hourly": [price(1.0, token_address=None)] * 2}
+    assert run("core_native_transfers", "trace_address", "amount_usd", **tables) == [("1", 0.13)]
+    assert run("core_contracts", "address", "creator_address", **tables) == [(address(4), address(5))]
+
+
+def test_a_fourth_topic_makes_a_transfer_non_fungible(run):
+    mint = transfer(0, 2, 0)
+    mint["topics"] += ("0x" + "F" * 64,)
+    logs = [mint, transfer(1, 2, 0), transfer(1, 2, 5, OTHER) | {"removed": True}]
+    tables = {"raw_receipts": [receipt(*logs)], "token_contracts": [contract(token_symbol=None)]}
+    assert run("nft_transfers", "log_position", "token_id", "is_mint", **tables) == [(0, str(2**256 - 1), True)]
+    assert run("core_token_transfers", "log_position", "raw_amount", "amount_usd", **tables) == [(1, "0", None)]
+    assert run("token_read_worklist", **tables) == [(OTHER, "unknown", 1, 0, 1), (TOKEN, "incomplete", 2, 0, 1)]
+
+
+def test_deliveries_exactly_four_hours_apart_match_across_midnight(run):
+    loads = {"early": "19 22:00", "too early": "19 21:59:59.999999", "late": "20 06:00"}
+    stargate = [delivery(*each) for each in loads.items()]
+    found = run("stream_cross_feed_match", layerzero_feed=[delivery("z", "20 02:00")], stargate_feed=stargate)
+    assert found == [("z", "early", at("20 02:00"), True), ("z", "late", at("20 06:00"), True)]
+
+
+def test_exactly_ten_thousand_usd_raises_one_alert(run):
+    feed = [delivery(str(raw), amount_unadj=Decimal(raw)) for raw in (499_999, 500_000, 500_000, 5 * 10**16)]
+    tables = {"stargate_feed": feed, "token_contracts": [contract()], "prices_hourly": [price()]}
+    assert run("stream_large_transfer_alerts", "_id", "amount_usd", **tables) == [("500000", 10_000.0)]
