@@ -16,6 +16,8 @@ RECOMMENDED = {
     # Iterative jobs repeat the same stages, whose generated code can then be compiled once.
     "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Every stream clones its session. With isolated class loaders, each clone would compile the same code again.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column expression slows plan building several times over.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -31,10 +33,16 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
     local = {
         "spark.master": f"local[{cores}]",
         "spark.driver.memory": "8g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": str(cores),
         "spark.ui.showConsoleProgress": "false",
         # Listing a local disk directly is quicker than starting a Spark job to do it.
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
+        # Without Hadoop's native library, the default way to save a stream's state starts processes for every file.
+        "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+        "spark.sql.streaming.checkpointFileManagerClass": (
+            "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+        ),
     }
     return create_session({**local, **(settings or {})})
 
