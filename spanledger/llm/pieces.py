@@ -17,6 +17,8 @@ import re
 import zlib
 from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
 from pathlib import Path
 
 import numpy as np
@@ -41,6 +43,9 @@ _IDS_END = -1
 # removes no white space, so a model that ends in it takes normalised chunks as they are.
 _NO_NORMALISER = bytes.fromhex("1a06 1200 1800 2000")
 
+# A task's blocks are numbered this far apart: a prime that no partition number reaches.
+_BLOCK_STRIDE = 2**31 - 1
+
 # The layout travels in equal stripes with the block's parcels, which keeps all partitions the same size.
 _PARCEL = "block long, shard int, content binary, stripe binary"
 
@@ -76,7 +81,9 @@ def encode_documents(
     requests = texts.mapInArrow(partial(_request, model, shards, block_bytes), _PARCEL)
     replies = requests.repartitionById(shards, "shard").mapInArrow(partial(_reply, model), _PARCEL)
     encoded = documents.select("doc_id", F.lit(None).cast("array<int>").alias("ids")).schema
-    return replies.groupBy("block").applyInArrow(_assemble, encoded)
+    # Hashing so few and large keys would give some tasks several blocks and others none.
+    returned = replies.repartitionById(shards, (F.col("block") % shards).cast("int"))
+    return returned.sortWithinPartitions("block", "shard").mapInArrow(_assemble, encoded)
 
 
 def decode(ids: Column | str, model: Broadcast) -> Column:
@@ -137,7 +144,7 @@ def _request(
         block.clear()
         yield pa.record_batch(
             {
-                "block": np.full(shards, (TaskContext.get().partitionId() << 32) + number),
+                "block": np.full(shards, TaskContext.get().partitionId() + number * _BLOCK_STRIDE),
                 "shard": np.arange(shards, dtype=np.int32),
                 "content": contents,
                 "stripe": [stripe.tobytes() for stripe in np.array_split(np.frombuffer(layout, np.uint8), shards)],
@@ -179,12 +186,16 @@ def _reply(model: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.R
         yield batch.set_column(batch.schema.get_field_index("content"), "content", answers)
 
 
-def _assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _assemble(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for _, parcels in groupby((parcel for batch in batches for parcel in batch.to_pylist()), itemgetter("block")):
+        yield from _put_together(list(parcels))
+
+
+def _put_together(parcels: list[dict]) -> Iterator[pa.RecordBatch]:
     """Put the ids of a block's chunks in the places that its layout names."""
-    parcels = pa.Table.from_batches(batches).sort_by("shard")
-    doc_ids, *packed = pickle.loads(b"".join(parcels["stripe"].to_pylist()))
+    doc_ids, *packed = pickle.loads(b"".join(parcel["stripe"] for parcel in parcels))
     lengths, homes, codes = map(_unpack, packed)
-    answers = np.frombuffer(b"".join(map(zstandard.decompress, parcels["content"].to_pylist())), "<i4")
+    answers = np.frombuffer(b"".join(zstandard.decompress(parcel["content"]) for parcel in parcels), "<i4")
     ends = np.flatnonzero(answers == _IDS_END)
     table = pa.ListArray.from_arrays(_offsets(np.diff(ends, prepend=-1) - 1), answers[answers != _IDS_END])
     table = table.take(np.argsort(np.argsort(homes, stable=True)))
