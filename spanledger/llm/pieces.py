@@ -20,6 +20,7 @@ from functools import partial
 from itertools import groupby
 from operator import itemgetter
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +33,7 @@ from pyspark.sql import functions as F
 
 from spanledger.llm.batches import bundles, portions, text_portions
 
-BLOCK_BYTES = 64 * 2**20
+BLOCK_BYTES = 48 * 2**20
 MARKER = "▁"
 
 # No UTF-8 text holds the first, and no piece has the second as its id.
@@ -50,6 +51,14 @@ _BLOCK_STRIDE = 2**31 - 1
 _PARCEL = "block long, shard int, content binary, stripe binary"
 
 
+class _Chunked(NamedTuple):
+    """Some documents: their ids, how many chunks each has, and all those chunks in UTF-8."""
+
+    doc_ids: pa.Array
+    lengths: np.ndarray
+    chunks: pa.DictionaryArray
+
+
 def load_model(spark: SparkSession, path: str) -> Broadcast:
     """Send the model file at a path on this machine to the executors. Refuses one whose pieces cross chunks."""
     model = Path(path).read_bytes()
@@ -67,45 +76,52 @@ def check_vocabulary(pieces: list[str]) -> None:
 
 
 def encode_documents(
-    documents: DataFrame, model: Broadcast, shards: int | None = None, block_bytes: int = BLOCK_BYTES
+    documents: DataFrame,
+    model: Broadcast,
+    shards: int | None = None,
+    block_bytes: int = BLOCK_BYTES,
+    with_decoded: bool = False,
 ) -> DataFrame:
     """For each row, its ``doc_id`` and the ``ids`` that SentencePiece gives its text, without begin or end ids.
 
     Null and empty texts have no ids. Null and repeated ``doc_id`` pass through, other columns are ignored, and no
     rows give none. A task holds one block, or one of the ``shards``, of which there are by default as many as
-    shuffle partitions.
+    shuffle partitions. ``with_decoded`` adds the ``decoded`` text of the ids, for which a separate ``decode`` would
+    need a second Python process in every task.
     """
     shards = shards or int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # A retried task must form the very same blocks, even if its rows arrive in another order.
     texts = documents.select("doc_id", "text").sortWithinPartitions("doc_id", "text")
     requests = texts.mapInArrow(partial(_request, model, shards, block_bytes), _PARCEL)
     replies = requests.repartitionById(shards, "shard").mapInArrow(partial(_reply, model), _PARCEL)
-    encoded = documents.select("doc_id", F.lit(None).cast("array<int>").alias("ids")).schema
+    added = ["CAST(NULL AS array<int>) AS ids", *["CAST(NULL AS string) AS decoded"] * with_decoded]
+    schema = documents.selectExpr("doc_id", *added).schema
     # Hashing so few and large keys would give some tasks several blocks and others none.
     returned = replies.repartitionById(shards, (F.col("block") % shards).cast("int"))
-    return returned.sortWithinPartitions("block", "shard").mapInArrow(_assemble, encoded)
+    return returned.sortWithinPartitions("block", "shard").mapInArrow(partial(_assemble, model, with_decoded), schema)
 
 
 def decode(ids: Column | str, model: Broadcast) -> Column:
     """The text that SentencePiece decodes from an array of ids. Null gives the empty text."""
 
     def apply(rows: pa.Array) -> pa.Array:
-        processor, parts = _processor(model.value), []
-        for portion in portions(rows.value_lengths().fill_null(0).to_numpy()):
-            lists = (row.values.to_numpy() if row.is_valid else [] for row in rows[portion])
-            parts.append(pa.array(map(processor.decode, lists), pa.string()))
-        return pa.concat_arrays(parts)
+        processor, lengths = _processor(model.value), rows.value_lengths().fill_null(0).to_numpy()
+        return pa.concat_arrays([_decoded(processor, rows[portion]) for portion in portions(lengths)])
 
     return F.arrow_udf(apply, "string")(ids)
 
 
+def _decoded(processor: sentencepiece.SentencePieceProcessor, rows: pa.ListArray) -> pa.Array:
+    return pa.array([processor.decode(row.values.to_numpy()) if row.is_valid else "" for row in rows], pa.string())
+
+
 def _processor(model: bytes) -> sentencepiece.SentencePieceProcessor:
     return sentencepiece.SentencePieceProcessor(model_proto=model)
 
 
 def _pack(numbers: np.ndarray) -> bytes:
     """Compress whole numbers, with their bytes regrouped by significance so that the high ones cost little."""
-    return zstandard.compress(numbers.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes())
+    return zstandard.compress(numbers.astype("<i4", copy=False).view(np.uint8).reshape(-1, 4).T.tobytes())
 
 
 def _unpack(packed: bytes) -> np.ndarray:
@@ -116,8 +132,7 @@ def _offsets(lengths: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
 
 
-def _chunks(normalised: list[str]) -> pa.ListArray:
-    """Each text as a list of chunks in UTF-8."""
+def _chunked(doc_ids: pa.Array, normalised: list[str]) -> _Chunked:
     encoded = [text.encode() for text in normalised]
     data, text_starts = b"".join(encoded), _offsets([len(text) for text in encoded])
     octets, marker = np.frombuffer(data, np.uint8), MARKER.encode()
@@ -126,22 +141,23 @@ def _chunks(normalised: list[str]) -> pa.ListArray:
     is_start[markers[np.diff(markers, prepend=markers[:1]) != len(marker)]] = is_start[text_starts] = True
     starts = np.flatnonzero(is_start).astype(np.int32)
     chunks = pa.Array.from_buffers(pa.binary(), len(starts) - 1, [None, pa.py_buffer(starts), pa.py_buffer(data)])
-    return pa.ListArray.from_arrays(np.searchsorted(starts, text_starts), chunks)
+    # The ids are copied, or they would keep their whole batch of texts in memory.
+    return _Chunked(pa.concat_arrays([doc_ids]), np.diff(starts.searchsorted(text_starts)), chunks.dictionary_encode())
 
 
 def _request(
     model: Broadcast, shards: int, block_bytes: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     normalise = _processor(model.value).normalize
-    # The ids are copied, or they would keep their whole batch of texts in memory.
     chunked = (
-        pa.record_batch({"doc_id": pa.concat_arrays([batch["doc_id"][rows]]), "chunks": _chunks(normalise(texts))})
+        _chunked(batch["doc_id"][rows], normalise(texts))
         for batch in batches
         for rows, texts in text_portions(batch["text"])
     )
-    for number, block in enumerate(bundles(chunked, lambda part: part.nbytes, block_bytes)):
-        contents, layout = _take_apart(pa.Table.from_batches(block), shards)
+    for number, block in enumerate(bundles(chunked, lambda part: sum(each.nbytes for each in part), block_bytes)):
+        contents, layout = _take_apart(block, shards)
         block.clear()
+        pa.default_memory_pool().release_unused()
         yield pa.record_batch(
             {
                 "block": np.full(shards, TaskContext.get().partitionId() + number * _BLOCK_STRIDE),
@@ -152,21 +168,26 @@ def _request(
         )
 
 
-def _take_apart(block: pa.Table, shards: int) -> tuple[list[bytes], bytes]:
+def _take_apart(block: list[_Chunked], shards: int) -> tuple[list[bytes], bytes]:
     """A block's distinct chunks for each shard, and its layout."""
-    encoded = pc.list_flatten(block["chunks"]).dictionary_encode().combine_chunks()
-    codes = encoded.indices.to_numpy()
+    merged = pa.concat_arrays([part.chunks.dictionary for part in block]).dictionary_encode()
+    # Arrow would hold on to the memory of its hash table while numpy claims more.
+    pa.default_memory_pool().release_unused()
+    numbers = merged.indices.to_numpy()
+    uses = np.bincount(numbers, np.concatenate([np.bincount(part.chunks.indices.to_numpy()) for part in block]))
     # Small codes for common chunks, and the rest in alphabetical order, both compress best.
-    usage = pa.table({"uses": np.bincount(codes), "chunk": encoded.dictionary})
+    usage = pa.record_batch({"uses": uses, "chunk": merged.dictionary})
     order = pc.sort_indices(usage, [("uses", "descending"), ("chunk", "ascending")]).to_numpy()
-    distinct = encoded.dictionary.take(order).to_numpy(zero_copy_only=False)
-    codes = np.argsort(order).astype(np.int32)[codes]
+    first_entries = _offsets([len(part.chunks.dictionary) for part in block])
+    recodings = np.split(np.argsort(order).astype(np.int32)[numbers], first_entries[1:-1])
+    codes = _pack(np.concatenate([own[part.chunks.indices.to_numpy()] for own, part in zip(recodings, block)]))
 
+    distinct = merged.dictionary.take(order).to_numpy(zero_copy_only=False)
     homes = np.fromiter(map(zlib.crc32, distinct), np.int64) % shards
     dealt = np.split(distinct[np.argsort(homes, stable=True)], np.bincount(homes, minlength=shards).cumsum()[:-1])
     contents = [zstandard.compress(_CHUNK_END.join([*chunks, b""])) for chunks in dealt]
-    lengths = pc.list_value_length(block["chunks"]).to_numpy()
-    return contents, pickle.dumps((block["doc_id"].combine_chunks(), *map(_pack, (lengths, homes, codes))))
+    doc_ids, lengths, _ = zip(*block)
+    return contents, pickle.dumps((pa.concat_arrays(doc_ids), _pack(np.concatenate(lengths)), _pack(homes), codes))
 
 
 def _reply(model: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -186,9 +207,11 @@ def _reply(model: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.R
         yield batch.set_column(batch.schema.get_field_index("content"), "content", answers)
 
 
-def _assemble(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _assemble(model: Broadcast, with_decoded: bool, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    processor = _processor(model.value)
     for _, parcels in groupby((parcel for batch in batches for parcel in batch.to_pylist()), itemgetter("block")):
-        yield from _put_together(list(parcels))
+        for batch in _put_together(list(parcels)):
+            yield batch.append_column("decoded", _decoded(processor, batch["ids"])) if with_decoded else batch
 
 
 def _put_together(parcels: list[dict]) -> Iterator[pa.RecordBatch]:

@@ -132,11 +132,11 @@ def url_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
 def piece_digests(documents: DataFrame, model_path: str) -> DataFrame:
     """Encode and decode each document: ``n_tokens``, digests of the ids and of the decoded text, and the ``ids``."""
     model = pieces.load_model(documents.sparkSession, model_path)
-    return pieces.encode_documents(documents, model).select(
+    return pieces.encode_documents(documents, model, with_decoded=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         sha256(F.array_join(F.col("ids").cast("array<string>"), ",")).alias("ids_sha256"),
-        sha256(pieces.decode("ids", model)).alias("decoded_sha256"),
+        sha256(F.col("decoded")).alias("decoded_sha256"),
         "ids",
     )
 
