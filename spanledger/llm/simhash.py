@@ -65,7 +65,7 @@ def near_duplicate_groups(
 
     components = connected_components(hamming_links(distinct, max_distance)).toDF("fingerprint", "component")
     linked = distinct.join(components, "fingerprint")
-    names = linked.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    names = stage(linked.groupBy("component").agg(F.min("first_id").alias("component_id")))
     named = join_lookup(components, names, ["component"]).drop("component")
     alone = distinct.join(components, "fingerprint", "left_anti").withColumnRenamed("first_id", "component_id")
     placed = join_lookup(members, alone.unionByName(named), ["fingerprint"])
