@@ -1,9 +1,10 @@
 """Running the plans for large data on a few rows, and measuring what they do."""
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -31,6 +32,9 @@ def measured(spark: SparkSession) -> Iterator[Work]:
     yield work
     context.listenerBus().waitUntilEmpty()
     work.jobs = scheduler.nextJobId() - first_job
-    for stage in map(context.statusStore().lastStageAttempt, range(first_stage, scheduler.nextStageId())):
-        work.rows_read += stage.inputRecords()
-        work.rows_shuffled += stage.shuffleWriteRecords()
+    for number in range(first_stage, scheduler.nextStageId()):
+        # Spark remembers a thousand stages. It forgets the skipped ones first, which did no work, and then the oldest.
+        with suppress(Py4JJavaError):
+            stage = context.statusStore().lastStageAttempt(number)
+            work.rows_read += stage.inputRecords()
+            work.rows_shuffled += stage.shuffleWriteRecords()

@@ -61,7 +61,7 @@ def test_a_load_with_one_very_old_row_skips_the_dates_in_between(spark_at_scale,
 
     # Only the outline grows, by a row for each day.
     monkeypatch.setattr(outline, "BLOCKS_PER_BUCKET", ROWS_PER_DAY)
-    assert rows_read(30) - rows_read(3) <= 27 * 5
+    assert 0 < rows_read(30) - rows_read(3) <= 27 * 5
 
 
 def test_a_retried_old_block_does_not_bring_in_the_answers_since(spark_at_scale, sources_with):
@@ -71,7 +71,7 @@ def test_a_retried_old_block_does_not_bring_in_the_answers_since(spark_at_scale,
     answers = rows_with_keys(Sources(spark_at_scale, landing_zone).read("raw_blocks"), due)
     with measured(spark_at_scale) as work:
         assert len(answers.collect()) == 2
-    assert work.rows_read < 3 * ROWS_PER_DAY
+    assert 0 < work.rows_read < 3 * ROWS_PER_DAY
 
 
 def test_reading_one_date_opens_one_folder(spark, sources_with):
@@ -107,14 +107,14 @@ def test_a_micro_batch_reads_no_more_after_ten_times_the_history(name, spark, so
             job.run()
         return work.rows_read
 
-    assert rows_read(40) <= 1.1 * rows_read(4)
+    assert 0 < rows_read(40) <= 1.1 * rows_read(4)
 
 
 def test_a_backfill_shuffles_only_the_transfers_of_its_dates(spark, sources_with):
     sources = Sources(spark, sources_with(stargate_feed=history(20)))
     with measured(spark) as work:
         assert len(rebuilt_dates(sources, date(2024, 1, 17), date(2024, 1, 17), DEFAULT_RUN).collect()) == ROWS_PER_DAY
-    assert work.rows_shuffled <= 3 * ROWS_PER_DAY
+    assert 0 < work.rows_shuffled <= 3 * ROWS_PER_DAY
 
 
 def test_a_long_trail_takes_fewer_jobs_than_hops(spark):
