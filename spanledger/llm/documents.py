@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spanledger.operators.ranking import first_per_key
 from spanledger.sources.workspace import stage
 
 # So many rows of a few numbers each make a hash table of less than 100 MB.
@@ -35,9 +36,25 @@ def without(documents: DataFrame, rejected: DataFrame) -> DataFrame:
 
     While few are rejected, no text is shuffled. Repeated rows stay or go together.
     """
-    keys = stage(rejected.select("document").distinct())
+    _, others = _divided(documents, rejected)
+    return others.select("row.*")
+
+
+def only_once(documents: DataFrame, repeated: DataFrame) -> DataFrame:
+    """The documents, with one row left of each that the ``document`` column of ``repeated`` names.
+
+    That is the row whose columns, read as text, come first.
+    """
+    named, others = _divided(documents, repeated)
+    return others.unionByName(first_per_key(named, ["document"], [F.col("row").cast("string")])).select("row.*")
+
+
+def _divided(documents: DataFrame, named: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ``document`` key and the whole ``row`` of the documents that are named, and of the others."""
+    keys = stage(named.select("document").distinct())
+    keys = F.broadcast(keys) if are_few(keys) else keys
     rows = documents.select(F.struct("*").alias("row"), identity())
-    return rows.join(F.broadcast(keys) if are_few(keys) else keys, "document", "left_anti").select("row.*")
+    return rows.join(keys, "document", "left_semi"), rows.join(keys, "document", "left_anti")
 
 
 def sample_labels(labels: DataFrame, max_rows: int) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spanledger.llm.batches import map_texts
-from spanledger.llm.documents import identity, without
+from spanledger.llm.documents import identity, only_once, without
 from spanledger.llm.hamming_index import hamming_links
 from spanledger.operators.graph import connected_components
 from spanledger.operators.joins import join_lookup
@@ -53,7 +53,7 @@ def _fingerprints(shingle_words: int, texts: list[str]) -> np.ndarray:
 def near_duplicate_groups(
     documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """For each row: ``doc_id``, ``fingerprint``, ``component_id`` and the ``document`` key.
+    """For each row: ``doc_id``, ``fingerprint``, ``component_id``, and never-null ``document`` and ``component`` keys.
 
     Fingerprints that differ in at most ``max_distance`` bits are linked, and the component is named after the
     smallest id that links reach. Null and empty texts share fingerprint zero. A null id is linked like any other,
@@ -66,15 +66,27 @@ def near_duplicate_groups(
     components = connected_components(hamming_links(distinct, max_distance)).toDF("fingerprint", "component")
     linked = distinct.join(components, "fingerprint")
     names = stage(linked.groupBy("component").agg(F.min("first_id").alias("component_id")))
-    named = join_lookup(components, names, ["component"]).drop("component")
-    alone = distinct.join(components, "fingerprint", "left_anti").withColumnRenamed("first_id", "component_id")
+    named = join_lookup(components, names, ["component"])
+    unlinked = distinct.join(components, "fingerprint", "left_anti")
+    alone = unlinked.selectExpr("fingerprint", "fingerprint AS component", "first_id AS component_id")
     placed = join_lookup(members, alone.unionByName(named), ["fingerprint"])
-    return placed.select("document.doc_id", "fingerprint", "component_id", "document")
+    return placed.select("document.doc_id", "fingerprint", "component_id", "document", "component")
 
 
 def drop_near_duplicates(
     documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """Of each of the ``near_duplicate_groups``, the rows with the smallest id, with all their columns."""
-    groups = near_duplicate_groups(documents, shingle_words, max_distance)
-    return without(documents, groups.where(~F.col("doc_id").eqNullSafe(F.col("component_id"))))
+    """Of each of the ``near_duplicate_groups`` exactly one row, that with the smallest id, with all its columns.
+
+    Where that id is repeated or null, the hash of the text decides, and then the other columns.
+    """
+    groups = stage(near_duplicate_groups(documents, shingle_words, max_distance))
+    has_first_id = F.col("doc_id").eqNullSafe(F.col("component_id"))
+    firsts = groups.where(has_first_id)
+    counted = firsts.groupBy("component").agg(F.min("document").alias("winner"), F.count("*").alias("rows"))
+    ties = stage(counted.where("rows > 1"))
+    if ties.isEmpty():
+        return without(documents, groups.where(~has_first_id))
+    beaten = join_lookup(firsts, ties, ["component"], "left_semi", where=F.col("document") != F.col("winner"))
+    kept = without(documents, groups.where(~has_first_id).unionByName(beaten))
+    return only_once(kept, ties.selectExpr("winner AS document"))

@@ -8,6 +8,7 @@ from itertools import combinations
 
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from spanledger.llm import queries
 from spanledger.llm.hamming_index import hamming_links
@@ -87,6 +88,17 @@ def test_the_smallest_id_of_a_group_stays_with_its_columns(spark):
     assert bag(drop_near_duplicates(given)) == bag(given.where("doc_id = 1 OR text = 'alone'"))
 
 
+@pytest.mark.parametrize("session", ["spark", "spark_at_scale"])
+def test_one_row_of_a_group_stays_however_its_ids_tie(request, session):
+    one_id, no_id = prose("original", 3000), prose("article", 3000)
+    rows = [(1, one_id), (1, one_id.upper()), (None, no_id), (None, no_id.upper()), *[(2, "repeated")] * 30, (3, "x")]
+    given = documents(request.getfixturevalue(session), rows).withColumn("part", F.spark_partition_id())
+    kept = drop_near_duplicates(with_clashing_columns(given))
+    assert bag(kept, "doc_id") == {(1,): 1, (None,): 1, (2,): 1, (3,): 1}
+    assert bag(kept, *given.columns) <= bag(given)
+    assert kept.where("doc_id = 2").first().part == 0
+
+
 def test_no_documents_give_no_rows(spark):
     assert drop_near_duplicates(documents(spark, [])).count() == 0
 
