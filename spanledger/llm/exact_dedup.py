@@ -57,6 +57,7 @@ def exact_duplicate_groups(documents: DataFrame, digest: Digest = sha256) -> Dat
 def drop_exact_duplicates(documents: DataFrame, digest: Digest = F.xxhash64) -> DataFrame:
     """Of each group of ``exact_duplicate_groups``, the row that stays, once and with all its columns.
 
+    Of rows with the same id and text, the one stays whose other columns, read as text, come last.
     The winner's columns travel with its text, so nothing is joined back. A cheap digest does, as texts are compared.
     """
     # The row's own copy of the text is blanked; it only remembers whether the text was null.
@@ -78,7 +79,7 @@ def _combine(rows: DataFrame, digests: DataFrame) -> DataFrame:
     salt = F.when(F.col("count").isNotNull(), F.spark_partition_id() % SALTS)
     salted = rows.join(F.broadcast(largest), "digest", "left").withColumn("salt", salt)
 
-    winner = F.max_by("row", F.struct("row.doc_id")).alias("row")
+    winner = F.max_by("row", F.struct("row.doc_id", F.col("row").cast("string"))).alias("row")
     # As an aggregate, this mark is tested after the shuffle, which both branches below then share.
     is_whole = F.max("count").isNull().alias("is_whole")
     pieces = salted.groupBy("digest", "salt", "text").agg(winner, F.count("*").alias("group_size"), is_whole)

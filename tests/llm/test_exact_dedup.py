@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from spanledger.llm import exact_dedup, queries, sql
 from spanledger.llm.exact_dedup import drop_exact_duplicates, exact_duplicate_groups, sha256
 from tests.comparison import assert_matches_sql
-from tests.llm.rows import ODD_DOCUMENTS, bag, documents, plan_of, with_clashing_columns
+from tests.llm.rows import ODD_DOCUMENTS, bag, documents, plan_of, table, with_clashing_columns
 
 ROWS = [*ODD_DOCUMENTS, (20, "word"), (21, "Word"), (22, "Word "), *((100 + n, "a third of all") for n in range(40))]
 
@@ -56,3 +56,9 @@ def test_no_documents_give_no_rows(spark):
 
 def test_the_query_matches_its_sql(spark, sample_dir):
     assert_matches_sql(queries.exact_duplicates(spark, sample_dir), sample_dir, sql.EXACT_DUPLICATES)
+
+
+def test_the_other_columns_decide_between_rows_with_one_id_and_text(spark):
+    given = table(spark, "doc_id long, text string, source string", [(1, "same", name) for name in "bcab"])
+    for order in (given.source.asc(), given.source.desc()):
+        assert bag(drop_exact_duplicates(given.orderBy(order).limit(4))) == {(1, "same", "c"): 1}
