@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from spanledger.llm.batches import map_texts
 from spanledger.llm.documents import labelled_sample, sample_labels, whole_text
-from spanledger.llm.kneser_ney import fit_models, log_likelihoods, unseen_word_margin
+from spanledger.llm.kneser_ney import MAX_ENTRIES, fit_models, log_likelihoods, unseen_word_margin
+from spanledger.operators.ranking import first_per_key
 from spanledger.sources.workspace import staged
 
 THRESHOLD = 0.7
@@ -41,15 +42,22 @@ class ToxicityModel(NamedTuple):
 
 
 def train_toxicity(
-    documents: DataFrame, labels: DataFrame, max_rows_per_class: int = MAX_ROWS_PER_CLASS
+    documents: DataFrame,
+    labels: DataFrame,
+    max_rows_per_class: int = MAX_ROWS_PER_CLASS,
+    max_entries: int = MAX_ENTRIES,
 ) -> ToxicityModel:
-    """Learn from the whole texts of at most ``max_rows_per_class`` ids of each ``label``; 1 is toxic.
+    """Learn from at most ``max_rows_per_class`` whole texts of each ``label``; 1 is toxic.
 
-    Null labels are ignored and repeated texts count once. Without examples of both classes, all scores are 0.5.
+    The models keep the sample's ``max_entries`` most frequent words and as many pairs; the others back off.
+
+    Null labels are ignored and repeated texts count once. An id with several texts gives its first, and one with
+    both labels is toxic. Without examples of both classes, all scores are 0.5.
     """
     texts = documents.select("doc_id", whole_text().alias("text"))
-    ordinary, toxic = (sample_labels(labels.where(F.col("label") == label), max_rows_per_class) for label in (0, 1))
-    sample = labelled_sample(texts, ordinary.union(toxic), 2 * max_rows_per_class)
+    settled = labels.where(F.col("label").isin(0, 1)).groupBy("doc_id").agg(F.max("label").alias("label"))
+    ordinary, toxic = (sample_labels(settled.where(F.col("label") == label), max_rows_per_class) for label in (0, 1))
+    sample = first_per_key(labelled_sample(texts, ordinary.union(toxic), 2 * max_rows_per_class), ["doc_id"], ["text"])
     is_spare = F.xxhash64("text") % _CALIBRATION_EVERY == 0
     with staged(sample.select("text", "label", is_spare.alias("is_spare"))) as examples:
         spare = examples.where("is_spare")
@@ -57,8 +65,8 @@ def train_toxicity(
             counted = examples.where("NOT is_spare")
         else:
             counted = spare = examples
-        models = documents.sparkSession.sparkContext.broadcast(fit_models(counted))
-        scored = spare.select("label", _likelihoods(models).alias("own")).select("label", "own.*").toArrow()
+        models = documents.sparkSession.sparkContext.broadcast(fit_models(counted, max_entries))
+        scored = spare.select("label", _likelihoods(models).alias("own")).select("label", "own.*").distinct().toArrow()
     scored = scored.sort_by([(name, "ascending") for name in scored.column_names])
     label, *likelihoods = (column.to_numpy() for column in scored.columns)
     neutral = unseen_word_margin(models.value)

@@ -83,6 +83,13 @@ def test_the_end_of_a_long_text_counts(spark, toxicity_model):
     assert bag(drop_toxic(documents(spark, rows), toxicity_model), "doc_id") == Counter([(1,)])
 
 
+def test_an_id_with_very_many_rows_is_one_training_example(spark, examples, toxicity_model):
+    variants = [(0, f"zz {sprinkled(number, 'wet sock')}", 1) for number in range(200)]
+    given = table(spark, "doc_id long, text string, label int", examples + examples[:40] * 5 + variants)
+    model = train_toxicity(given.drop("label"), given.drop("text"))
+    assert model[1:] == pytest.approx(toxicity_model[1:])
+
+
 def test_flat_trees_answer_as_walking_them_does():
     chance = np.random.default_rng(1)
     rows = chance.normal(size=(3000, 4))
