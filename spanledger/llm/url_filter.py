@@ -94,6 +94,7 @@ def host_reputation(
 
     It has the ``suffix``, the registered ``domain``, the counts of ``judged`` and ``bad`` pages, the posterior mean
     ``bad_share`` and its lower 95% bound ``bad_share_low``. Ports, user names and final dots make no new host.
+    ``public_suffixes`` are as in the Public Suffix List, with wildcards (``*.ck``) and exceptions (``!www.ck``).
     """
     is_bad = F.col("is_bad").cast("int")
     seen = outcomes.select(url_host("url").alias("host"), "is_bad").unionByName(hosts.select("host"), True)
@@ -119,14 +120,22 @@ def host_reputation(
 def _with_levels(hosts: DataFrame, public_suffixes: Sequence[str]) -> DataFrame:
     """Add the bare name of the ``site``, its ``domain`` and its ``suffix``. An IP address is its own domain."""
     site = F.regexp_replace("host", r"^.*@|\.?(:\d*)?\z", "")
-    suffix, domain = F.substring_index("site", ".", -1), F.substring_index("site", ".", -2)
-    for labels in sorted({name.count(".") + 1 for name in public_suffixes}):
-        tail = F.substring_index("site", ".", -labels)
-        suffix = F.when(tail.isin(*public_suffixes), tail).otherwise(suffix)
-        domain = F.when(tail.isin(*public_suffixes), F.substring_index("site", ".", -labels - 1)).otherwise(domain)
+    measured = hosts.withColumn("site", site).withColumn("labels", _suffix_labels(public_suffixes))
     is_name = ~F.col("site").rlike(r"^[\d.]*\z|^\[")
-    domain, suffix = F.when(is_name, domain).otherwise(F.col("site")), F.when(is_name, suffix).otherwise("")
-    return hosts.withColumn("site", site).withColumns({"domain": domain, "suffix": suffix})
+    domain = F.when(is_name, F.expr("substring_index(site, '.', -labels - 1)")).otherwise(F.col("site"))
+    suffix = F.when(is_name, F.expr("substring_index(site, '.', -labels)")).otherwise("")
+    return measured.withColumns({"domain": domain, "suffix": suffix}).drop("labels")
+
+
+def _suffix_labels(public_suffixes: Sequence[str]) -> Column:
+    """How many of the ``site``'s last labels are its public suffix: by an exception, else by the longest entry."""
+    listed, excepted = F.lit(1), F.lit(None)
+    for labels in sorted({name.count(".") + 1 for name in public_suffixes} - {1}):
+        names = [name for name in public_suffixes if name.count(".") + 1 == labels]
+        tail = F.substring_index("site", ".", -labels)
+        listed = F.when(tail.isin(names) | F.regexp_replace(tail, "^[^.]+", "*").isin(names), labels).otherwise(listed)
+        excepted = F.when(F.concat(F.lit("!"), tail).isin(names), labels - 1).otherwise(excepted)
+    return F.coalesce(excepted, listed)
 
 
 def _updated(groups: DataFrame) -> DataFrame:

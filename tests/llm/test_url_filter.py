@@ -107,3 +107,19 @@ def test_the_query_judges_every_page(spark, sample_dir):
     judged = queries.url_verdicts(spark, sample_dir)
     assert bag(judged, "page_id") == bag(queries.read_table(spark, sample_dir, "pages"), "page_id")
     assert set(bag(judged.dropna(), "rule", "verdict")) == {(host + path, way) for way, host, path in queries.URL_RULES}
+
+
+def test_public_suffixes_may_have_wildcards_and_exceptions(spark):
+    levels = {
+        "a.shop.co.uk": ("shop.co.uk", "co.uk"),
+        "a.shop.uk": ("shop.uk", "uk"),
+        "a.shop.co.ck": ("shop.co.ck", "co.ck"),
+        "a.www.ck": ("www.ck", "ck"),
+        "a.shop.ward.kobe.jp": ("shop.ward.kobe.jp", "ward.kobe.jp"),
+        "a.city.kobe.jp": ("city.kobe.jp", "kobe.jp"),
+        "kobe.jp": ("kobe.jp", "jp"),
+        "co.uk": ("co.uk", "co.uk"),
+    }
+    suffixes = ["uk", "co.uk", "*.ck", "!www.ck", "*.kobe.jp", "!city.kobe.jp"]
+    found = host_reputation(table(spark, "host string", zip(levels)), outcomes(spark, {}).limit(0), suffixes)
+    assert {row.host: (row.domain, row.suffix) for row in found.collect()} == levels
