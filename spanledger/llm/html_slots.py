@@ -96,6 +96,15 @@ def _within(page: Page, is_start: Callable[[Element], bool]) -> set[Element]:
     return found
 
 
+def _around(page: Page, tag: str) -> set[Element]:
+    """The elements that have one with this tag inside them."""
+    found = set()
+    for element in reversed(page.elements):
+        if element.tag == tag or element in found:
+            found.add(element.parent)
+    return found
+
+
 def _totals(amounts: Iterable[int]) -> Callable[[Element], int]:
     """From an amount for each block, a function that adds up those inside an element."""
     running = [0, *accumulate(amounts)]
@@ -112,16 +121,19 @@ def _unfurnished(page: Page) -> list[Block]:
     """The blocks outside the elements that are marked as furniture.
 
     A mark is not believed on a wrapper of the headline that is an article or holds most of the prose, such as
-    ``<div class="has-sidebar">``. An article's own header gives up its title.
+    ``<div class="content-sidebar">``, nor on a box around ``<main>`` or a form around an ``<article>``. An article's
+    own header gives up its title.
     """
     prose = _totals(block.prose for block in page.blocks)
     headlines = _totals(block.element.tag == "h1" for block in page.blocks)
     half = prose(page.elements[0]) / 2
+    around_main, around_article = _around(page, "main"), _around(page, "article")
 
     def is_believed(element: Element) -> bool:
         may_wrap = element.tag in BOXES or element.tag == "form"
         is_large = element.tag in _ARTICLE_TAGS or prose(element) > half
-        return not (may_wrap and is_large and headlines(element))
+        is_frame = element in around_main or (element.tag == "form" and element in around_article)
+        return not (may_wrap and (is_frame or (is_large and headlines(element))))
 
     def is_title(element: Element) -> bool:
         if element.tag != "h1" and not (element.tag in HEADINGS and element.parent.tag == "header"):

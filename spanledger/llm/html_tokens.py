@@ -6,8 +6,10 @@ on all pages of a site, and a paragraph in the sidebar another than one in the a
 
 import re
 from collections import Counter
+from collections.abc import Iterable
 from dataclasses import dataclass
 from html import unescape
+from itertools import takewhile
 from typing import NamedTuple
 
 import xxhash
@@ -36,13 +38,21 @@ _ENDED_BY = {
     **dict.fromkeys((*HEADINGS, "p"), HEADINGS),
 }
 
-# Words in a class, id or role by which sites name what surrounds an article.
-_FURNITURE_NAMES = frozenset(
-    """ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary consent
-    contentinfo cookie cookies footer header masthead menu modal nav navbar navigation newsletter notice pagination
-    popup promo related replies share sharing sidebar social sponsor sponsored subscribe toolbar widget""".split()
+# Inline elements that can hold an advert or hidden text in the middle of a block.
+_INLINE_TAGS = frozenset("a b em font i ins label small span strong sub sup".split())
+
+# Words in a class, id or role by which sites name adverts, and all else that surrounds an article.
+_ADVERT_NAMES = frozenset("ad ads advert advertisement adverts promo sponsor sponsored".split())
+_FURNITURE_NAMES = _ADVERT_NAMES | frozenset(
+    """banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies footer header
+    masthead menu modal nav navbar navigation newsletter notice pagination popup related replies share sharing sidebar
+    social subscribe toolbar widget""".split()
 )
 
+# What follows one of these in a name, as in "has-sidebar" or "tag-cookies", is not what the element is.
+_QUALIFIERS = frozenset("has no with without".split())
+_TOPIC_PREFIXES = ("category-", "tag-")
+
 # Every alternative also matches when the page ends inside it, so nothing is scanned twice.
 _MARKUP = re.compile(
     r"""<(?:(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"?|=\s*+'[^']*+'?|=)*+)>?|!--.*?(?:-->|\Z)|[!?/][^>]*+>?)""",
@@ -98,18 +108,23 @@ class Page:
         root.end = len(self.blocks)
 
     def _read(self, html: str) -> None:
-        position, in_link, never_ended = int(html.startswith("\ufeff")), False, set()
+        position, in_link, never_ended, muting = int(html.startswith("\ufeff")), False, set(), []
         while position < len(html):
             markup = _MARKUP.search(html, position)
-            if text := html[position : markup.start() if markup else None]:
+            if not muting and (text := html[position : markup.start() if markup else None]):
                 self._pieces.append(text := _decoded(text))
                 self._linked += len(text.strip()) + 1 if in_link else 0
             if not markup:
                 break
             position, (is_end, tag, attributes) = markup.end(), markup.groups("")
             tag = tag.lower()
+            if muting[-1:] == [tag] and is_end:
+                muting.pop()
+            elif muting[-1:] == [tag] or (attributes and not (muting or is_end) and _is_muted(tag, attributes)):
+                muting.append(tag)
             if tag in _BLOCK_TAGS or tag == "hr":
                 self._end_block()
+                muting.clear()
                 if is_end:
                     in_link = False
                     self._end_element(tag)
@@ -137,7 +152,7 @@ class Page:
     def _start_element(self, tag: str, attributes: str) -> None:
         while self._current.tag == "p" or self._current.tag in _ENDED_BY.get(tag, ()):
             self._close()
-        name, is_marked = _described(attributes) if attributes else ("", False)
+        name, is_marked = _described(tag, attributes, _FURNITURE_NAMES) if attributes else ("", False)
         element = Element(tag, _role(f"{tag} {name}", self._current), self._current, len(self.blocks))
         element.box = element if tag in BOXES else self._current.box
         element.is_marked = is_marked or tag in _FURNITURE_TAGS
@@ -173,10 +188,22 @@ def _decoded(text: str) -> str:
     return unescape(re.sub(r"&#0*+(\d{0,8})\d*(?<=\d)", r"&#0\1", text)) if "&" in text else text
 
 
-def _described(attributes: str) -> tuple[str, bool]:
-    """The name that tells an element from its siblings, without page-specific digits, and whether it is furniture."""
+def _is_muted(tag: str, attributes: str) -> bool:
+    """Whether a start tag opens a hidden inline element or an inline advert."""
+    return tag in _INLINE_TAGS and not attributes.endswith("/") and _described(tag, attributes, _ADVERT_NAMES)[1]
+
+
+def _own_words(tag: str, name: str) -> Iterable[str]:
+    """The words of a class or id that say what the element is, rather than what it has or is about."""
+    if tag == "article" and name.startswith(_TOPIC_PREFIXES):
+        return ()
+    return takewhile(lambda word: word not in _QUALIFIERS, map(str.lower, _NAME_WORD.findall(name)))
+
+
+def _described(tag: str, attributes: str, marks: frozenset[str]) -> tuple[str, bool]:
+    """The name that tells an element from its siblings, less page-specific digits, and if it is hidden or marked."""
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
     names = " ".join(values.get(name, "") for name in ("class", "id", "role")).split()
-    words = {word.lower() for name in names for word in _NAME_WORD.findall(name)}
+    words = {word for name in names for word in _own_words(tag, name)}
     is_hidden = "hidden" in values or values.get("aria-hidden") == "true" or _INVISIBLE.search(values.get("style", ""))
-    return re.sub(r"(?<=[-_])\d+", "", names[0]) if names else "", bool(is_hidden or words & _FURNITURE_NAMES)
+    return re.sub(r"(?<=[-_])\d+", "", names[0]) if names else "", bool(is_hidden or words & marks)

@@ -93,6 +93,35 @@ def test_markup_is_read_as_browsers_read_it(page, text):
     assert main_text(Page(page), {}) == text
 
 
+@pytest.mark.parametrize(
+    "wrapper",
+    [
+        "<div class='layout with-sidebar'>{}</div>",
+        "<div class=noAds>{}</div>",
+        "<article class='post tag-social category-cookies'>{}</article>",
+        "<div class=content-sidebar-wrap><main>{}</main></div>",
+        "<form id=whole-page><article>{}</article></form>",
+    ],
+)
+def test_an_article_without_a_headline_survives_wrappers_that_look_like_furniture(wrapper):
+    around = f"<div class=sidebar>{NOTICE}</div><section id=comments><article><p>{NOTICE}</article></section>"
+    assert main_text(Page(wrapper.format("<h2>a</h2><p>b</p>") + around), {}) == "a\n\nb"
+
+
+@pytest.mark.parametrize(
+    ("page", "text"),
+    [
+        ("<p>a <span hidden>x <span>y</span> z</span>b", "a b"),
+        ("<p>a <i style='display:none'>x</i><a class='sponsored-link' href=y>Buy</a> b", "a b"),
+        ("<p>a <span class=ad>never closed<p>b", "a\n\nb"),
+        ("<p>a <img class=ad src=x> b <input hidden> c <span hidden/> d", "a b c d"),
+        ("<pre>a <span class=comment># b</span> <a href='/ads/hidden'>c</a></pre>", "a # b c"),
+    ],
+)
+def test_hidden_text_and_adverts_within_a_block_are_left_out(page, text):
+    assert main_text(Page(page), {}) == text
+
+
 def test_only_ordered_and_nested_classes_are_valid():
     outer, inner, innermost, crossing, disordered = [1, 2, 3], [4, 5], [6], [7, 8], [9, 10]
     roles = [1, 4, 6, 5, 4, 6, 6, 5, 7, 2, 8, 9, 10, 10, 9, 3]
