@@ -14,7 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from spanledger.session import own_session
 from spanledger.sources import files
 from spanledger.sources.table import Table
-from spanledger.sources.workspace import stage
+from spanledger.sources.workspace import staging_folder
 from spanledger.streaming.runner import Inbox, each_batch
 
 # RocksDB keeps the state on disk, and saves only what a batch changed.
@@ -53,7 +53,7 @@ def each_batch_with_dates(
     remembered = sightings.groupBy("_id").agg(F.collect_set(F.struct("day")).alias("_days")).drop("_id")
 
     def handle(batch: DataFrame) -> None:
-        both = stage(batch)
+        both = _staged_in(inbox.spark, batch)
         days = both.select(F.inline("_days")).select(F.col("day").cast("string")).distinct().collect()
         apply(both.where(F.col("_days").isNull()).drop("_days"), [day for (day,) in days], mark)
 
@@ -61,6 +61,17 @@ def each_batch_with_dates(
     return each_batch(together, handle, table, *others).outputMode("update")
 
 
+def _staged_in(spark: SparkSession, batch: DataFrame) -> DataFrame:
+    """A written copy of a batch that belongs to the job's session rather than to the stream's.
+
+    Spark runs a stream with state in a session without adaptive execution. There, small shuffle partitions are not
+    merged and a table's rebalancing is ignored, so that every shuffle partition would write a file into every date.
+    """
+    folder = staging_folder(spark)
+    batch.write.parquet(folder)
+    return spark.read.schema(batch.schema).parquet(folder)
+
+
 def _own_mark(inbox: Inbox) -> str:
     """A name for the stream that lasts exactly as long as its state."""
     if not files.exists(inbox.spark, path := f"{inbox.progress_dir}/mark"):

@@ -1,6 +1,7 @@
 """What a job reads and shuffles follows its batch, not the history behind it."""
 
 import re
+from collections import Counter
 from datetime import date, timedelta
 from pathlib import Path
 
@@ -110,6 +111,15 @@ def test_a_micro_batch_reads_no_more_after_ten_times_the_history(name, spark, so
     assert 0 < rows_read(40) <= 1.1 * rows_read(4)
 
 
+@pytest.mark.parametrize("name", "bridge_upsert hourly_volume cross_feed_match sender_sessions".split())
+def test_a_small_micro_batch_writes_one_file_for_each_date(name, spark, empty_dir, tmp_path):
+    job = LiveJob(spark, f"stream_{name}", empty_dir, tmp_path)
+    job.land(stargate_feed=history(3), layerzero_feed=history(3))
+    assert job.run().count() > 0
+    files_in_folder = Counter(file.parent for file in (tmp_path / "output").rglob("*.parquet"))
+    assert set(files_in_folder.values()) == {1}
+
+
 def test_a_backfill_shuffles_only_the_transfers_of_its_dates(spark, sources_with):
     sources = Sources(spark, sources_with(stargate_feed=history(20)))
     with measured(spark) as work:
